@@ -1,0 +1,44 @@
+"""Joins and partitioning that stay balanced when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 16
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate; for a table, the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many facts to a dimension that has one row per key.
+
+    The dimension is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that,
+    each key's facts are dealt over ``SALTS`` tasks, which adaptive execution can split further. The salt
+    is the input partition, so it separates even exact copies and is the same when a task is retried.
+    """
+    if estimated_bytes(dimension) <= _sql_settings(facts).autoBroadcastJoinThreshold():
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def fill_cores(rows: DataFrame) -> DataFrame:
+    """Deal a table over all cores if its files are too small for Spark to split that far.
+
+    Compressed JSON is small on disk and slow to parse. Larger tables are returned unshuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) * 2 > cores * _sql_settings(rows).filesOpenCostInBytes():
+        return rows
+    return rows.repartition(cores)
+
+
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
