@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 _BLANK_VALUES = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
 
 
-def has_path(value: Column, path: str) -> Column:
-    """True if the key exists, even with a null value."""
-    return F.try_variant_get(value, path, "variant").isNotNull()
+def member(value: Column, path: str) -> Column:
+    """The variant at a JSON path such as ``$.branch.reference``; SQL null if the key is absent."""
+    return F.try_variant_get(value, path, "variant")
 
 
-def is_object(value: Column) -> Column:
+def is_object(value: Column, path: str = "$") -> Column:
     """True for a JSON object, false for anything else."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+    return F.try_variant_get(value, path, "struct<>").isNotNull()
 
 
-def is_blank(value: Column) -> Column:
-    """True for an absent value, null, zero, false and the empty text, list or object."""
-    return value.isNull() | F.to_json(value).isin(*_BLANK_VALUES)
+def is_misshapen(value: Column, path: str) -> Column:
+    """True if the key exists but holds null or anything else that is not an object."""
+    return member(value, path).isNotNull() & ~is_object(value, path)
+
+
+def is_blank(value: Column, path: str) -> Column:
+    """True for an absent key, null, zero, false and the empty text, list or object."""
+    return F.coalesce(F.to_json(member(value, path)).isin(*_BLANK_VALUES), F.lit(True))
 
 
 def type_name(value: Column) -> Column:
@@ -41,17 +46,25 @@ def type_name(value: Column) -> Column:
     )
 
 
-def as_text(value: Column) -> Column:
+def printed(value: Column, path: str) -> Column:
+    """Any value as text, for parsers that refuse everything but one format anyway."""
+    return F.try_variant_get(value, path, "string")
+
+
+def as_text(value: Column, path: str) -> Column:
     """The decoded text of a JSON string; null for other types."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(_kind(value, path) == "STRING", printed(value, path))
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: Column, path: str) -> Column:
     """A JSON number written without fraction or exponent that fits a long; null otherwise."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(_kind(value, path) == "BIGINT", F.try_variant_get(value, path, "long"))
+
+
+def as_number(value: Column, path: str) -> Column:
+    """A JSON number as a double; null for other types, even text and booleans that Spark would cast."""
+    return F.when(~_kind(value, path).isin("STRING", "BOOLEAN"), F.try_variant_get(value, path, "double"))
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number as a double; null for other types."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+def _kind(value: Column, path: str) -> Column:
+    return F.schema_of_variant(member(value, path))

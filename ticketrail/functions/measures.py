@@ -25,6 +25,11 @@ def percent_delayed(delayed: Column, valid: Column) -> Column:
     return F.coalesce(two_decimals(F.try_divide(delayed, valid) * 100), F.lit(0.0))
 
 
+def is_paid(price: Column) -> Column:
+    """True for a finite price above zero. Spark sorts NaN above infinity, so that is excluded too."""
+    return (price > 0) & (price < float("inf"))
+
+
 def zero_filled(count: Column | str) -> Column:
     """A count in which null, as left by an outer join or an empty sum, means none."""
     return F.coalesce(count, F.lit(0)).cast("long")
@@ -60,6 +65,16 @@ def mean_minutes() -> Column:
     return F.try_divide(F.sum("centiminutes"), valid_count() * 100)
 
 
+def delay_figures() -> list[Column]:
+    """Aggregates: the usual four figures of a group of timed orders."""
+    return [
+        valid_count().alias("timed_orders"),
+        delayed_count().alias("delayed_orders"),
+        delay_rate().alias("delay_rate"),
+        mean_minutes().alias("mean_minutes"),
+    ]
+
+
 def average_duration() -> Column:
     """Aggregate: the exact mean duration to two decimals, ties to even; null without valid orders."""
     exact = F.try_divide(F.sum("centiminutes").cast("decimal(19,0)"), valid_count().cast("decimal(19,0)"))

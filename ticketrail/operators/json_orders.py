@@ -20,9 +20,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketrail.functions import times
-from ticketrail.functions.json_values import as_integer, as_number, as_text, has_path, is_blank
-from ticketrail.operators.joins import fill_cores
+from ticketrail.functions import json_values, times
+from ticketrail.functions.json_values import as_integer, as_number, as_text, is_misshapen, is_object, printed
+from ticketrail.operators.balance import fill_cores
 from ticketrail.operators.parsing import with_columns_once, with_json
 from ticketrail.operators.timings import with_timing
 from ticketrail.rules import DEFAULT_RULES, Rules
@@ -32,36 +32,33 @@ ACCEPTED_OUTCOMES = ("valid", "invalid")
 
 
 def classify_json_orders(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replace the variant column ``order`` with its timing, ``status`` and ``reject_reason``.
+    """Replace the variant column ``order`` with its timing and ``reject_reason``.
 
     Rejected orders keep their text in ``order_json``, for the quarantine.
     """
-    shape = (
-        "STRUCT<reference: VARIANT, status: VARIANT, subtotal_price: VARIANT, business_date: VARIANT, "
-        "created_at: VARIANT, branch: STRUCT<reference: VARIANT, name_localized: VARIANT>, "
-        f"meta: STRUCT<`{rules.vendor_key}`: STRUCT<kitchen_received_at: VARIANT, kitchen_done_at: VARIANT>>>"
+    order, kitchen = F.col("order"), f"$.meta.{rules.vendor_key}"
+    rows = with_columns_once(
+        rows,
+        received_text=printed(order, f"{kitchen}.kitchen_received_at"),
+        done_text=printed(order, f"{kitchen}.kitchen_done_at"),
     )
-    fields = F.col("fields")
-    kitchen = fields["meta"][rules.vendor_key]
-    rows = with_columns_once(rows, fields=F.try_variant_get("order", "$", shape))
     rows = with_columns_once(
         rows,
-        received_s=times.parse_seconds(kitchen["kitchen_received_at"].try_cast("string")),
-        done_s=times.parse_seconds(kitchen["kitchen_done_at"].try_cast("string")),
+        received_s=times.parse_seconds(F.col("received_text")),
+        done_s=times.parse_seconds(F.col("done_text")),
     )
-    rows = rows.withColumn("reject_reason", _first_fault(rules.vendor_key))
-    columns = {
-        "is_object": fields.isNotNull(),
-        "status": as_number(fields["status"]),
-        "order_ref": as_integer(fields["reference"]),
-        "branch_id": as_text(fields["branch"]["reference"]),
-        "branch_name": as_text(fields["branch"]["name_localized"]),
-        "exc_vat_price": as_number(fields["subtotal_price"]),
-        "business_date": times.parse_date(fields["business_date"].try_cast("string")),
-        "created_s": times.parse_seconds(fields["created_at"].try_cast("string")),
-        "order_json": F.when(F.col("reject_reason").isNotNull(), F.to_json("order")),
-    }
-    return with_timing(rows.withColumns(columns), rules).drop("order", "fields")
+    rows = with_columns_once(rows, reject_reason=_first_fault(order, kitchen)).withColumns(
+        {
+            "order_ref": as_integer(order, "$.reference"),
+            "branch_id": as_text(order, "$.branch.reference"),
+            "branch_name": as_text(order, "$.branch.name_localized"),
+            "exc_vat_price": as_number(order, "$.subtotal_price"),
+            "business_date": printed(order, "$.business_date"),
+            "order_json": F.when(F.col("reject_reason").isNotNull(), F.to_json(order)),
+        }
+    )
+    rows = rows.withColumn("business_date", times.parse_date(F.col("business_date")))
+    return with_timing(rows, rules).drop("order", "received_text", "done_text")
 
 
 def classify_json_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -70,31 +67,25 @@ def classify_json_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     The outcome is ``corrupt`` unless the line is exactly one JSON object, then ``other_status``, a
     reject reason, ``invalid`` or ``valid``.
     """
-    written = fill_cores(lines.where(F.trim("line_text") != ""))
-    orders = classify_json_orders(with_json(written, "order", F.col("line_text")), rules)
-    outcome = (
-        F.when(~F.col("is_object"), "corrupt")
-        .when(~F.col("status").eqNullSafe(rules.status), "other_status")
-        .when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-        .when(F.col("period_minutes").isNull(), "invalid")
-        .otherwise("valid")
-    )
-    return with_columns_once(orders, outcome=outcome)
-
-
-def _first_fault(vendor_key: str) -> Column:
-    """In ``fields``, an absent key is null, and so is a struct whose JSON value is not an object."""
-    order, fields = F.col("order"), F.col("fields")
-    kitchen = fields["meta"][vendor_key]
-    bad_branch = fields["branch"].isNull() & has_path(order, "$.branch")
-    lacks_key = reduce(or_, (F.col(f"fields.{key}").isNull() for key in _REQUIRED_KEYS))
-    bad_meta = fields["meta"].isNull() & has_path(order, "$.meta")
-    bad_kitchen = kitchen.isNull() & has_path(order, f"$.meta.{vendor_key}")
-    bad_received = F.col("received_s").isNull() & ~is_blank(kitchen["kitchen_received_at"])
-    bad_done = F.col("done_s").isNull() & ~is_blank(kitchen["kitchen_done_at"])
-    return (
-        F.when(fields.isNull() | bad_branch, "bad_structure")
-        .when(lacks_key, "missing_key")
-        .when(bad_meta | bad_kitchen, "bad_structure")
-        .when(bad_received | bad_done, "bad_timestamp")
+    order = F.col("order")
+    parsed = with_json(fill_cores(lines.where(F.trim("line_text") != "")), "order", F.col("line_text"))
+    has_status = as_number(order, "$.status").eqNullSafe(rules.status)
+    passed_over = F.when(~is_object(order), "corrupt").when(~has_status, "other_status")
+    orders = classify_json_orders(with_columns_once(parsed, outcome=passed_over), rules)
+    validity = F.when(F.col("period_minutes").isNull(), "invalid").otherwise("valid")
+    return orders.withColumn("outcome", F.coalesce("outcome", "reject_reason", validity))
+
+
+def _first_fault(order: Column, kitchen: str) -> Column:
+    """The checks are nested so that a sound order, the usual case, needs only a look at its keys."""
+    lacks_key = reduce(or_, (json_values.member(order, f"$.{key}").isNull() for key in _REQUIRED_KEYS))
+    bad_parent = ~is_object(order) | is_misshapen(order, "$.branch")
+    key_fault = F.when(bad_parent, "bad_structure").otherwise("missing_key")
+
+    no_received, no_done = F.col("received_s").isNull(), F.col("done_s").isNull()
+    time_fault = (
+        F.when(is_misshapen(order, "$.meta") | is_misshapen(order, kitchen), "bad_structure")
+        .when(no_received & ~json_values.is_blank(order, f"{kitchen}.kitchen_received_at"), "bad_timestamp")
+        .when(no_done & ~json_values.is_blank(order, f"{kitchen}.kitchen_done_at"), "bad_timestamp")
     )
+    return F.when(lacks_key, key_fault).when(no_received | no_done, time_fault)

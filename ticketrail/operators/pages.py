@@ -21,29 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.json_values import as_integer
-from ticketrail.operators.joins import fill_cores
+from ticketrail.operators.balance import fill_cores, lookup
 from ticketrail.operators.json_orders import classify_json_orders
-from ticketrail.operators.parsing import with_columns_once, with_json
+from ticketrail.operators.parsing import with_json
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.api_client import OK, PATIENT, RATE_LIMITED, FetchPolicy
 from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS
+from ticketrail.storage.workspace import checkpoint
 
 PAGES_PER_BLOCK = 256
 POSITION = ("run_id", "page", "order_index")
 # Of two fetched copies of an order, the one fetched later wins.
 FETCH_ORDER = ("started_at", *POSITION)
 
-_ENVELOPE = "STRUCT<data: ARRAY<VARIANT>, meta: STRUCT<current_page: VARIANT, last_page: VARIANT>>"
-
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Add each 200 body's ``data`` array, ``current_page`` and ``last_page``; null where unusable."""
-    parsed = with_json(fill_cores(responses), "json", F.when(F.col("status_code") == OK, F.col("body")))
-    return with_columns_once(parsed, envelope=F.try_variant_get("json", "$", _ENVELOPE)).select(
+    body = F.when(F.col("status_code") == OK, F.col("body"))
+    return with_json(fill_cores(responses), "envelope", body, "data ARRAY<VARIANT>, meta VARIANT").select(
         *responses.columns,
         "envelope.data",
-        as_integer(F.col("envelope.meta.current_page")).alias("current_page"),
-        as_integer(F.col("envelope.meta.last_page")).alias("last_page"),
+        as_integer(F.col("envelope.meta"), "$.current_page").alias("current_page"),
+        as_integer(F.col("envelope.meta"), "$.last_page").alias("last_page"),
     )
 
 
@@ -67,7 +66,7 @@ def visit_pages(runs: DataFrame, responses: DataFrame, policy: FetchPolicy = PAT
 
     Rows also carry the run's ``account_id``, ``started_at`` and the date it asked for, ``run_date``.
     """
-    pages = _page_answers(runs, responses, policy)
+    pages = checkpoint(_page_answers(runs, responses, policy))
     outcome = F.col("outcome")
     is_last = (outcome == "kept") & (F.col("current_page") >= F.col("last_page"))
     ends = (
@@ -80,7 +79,7 @@ def visit_pages(runs: DataFrame, responses: DataFrame, policy: FetchPolicy = PAT
         .join(ends, "run_id")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(F.col("end_page") / PAGES_PER_BLOCK))))
     )
-    return (
+    return checkpoint(
         with_page_block(pages)
         .join(visited_blocks, ["run_id", "block"])
         .where(F.col("page") <= F.col("end_page"))
@@ -104,8 +103,7 @@ def page_orders(pages: DataFrame, responses: DataFrame, rules: Rules = DEFAULT_R
     so a long run is spread like any other.
     """
     origin = kept(pages).select("run_id", "response_id", "page", "account_id", "run_date", "started_at")
-    # Spark sizes unnested orders by their compressed pages and might otherwise broadcast them.
-    return response_orders(responses, rules).hint("merge").join(origin, ["run_id", "response_id"])
+    return lookup(response_orders(responses, rules), origin, ["run_id", "response_id"], "inner", salts=1)
 
 
 def read_pages(spark: SparkSession, data_dir: str, policy: FetchPolicy = PATIENT) -> DataFrame:

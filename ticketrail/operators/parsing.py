@@ -19,8 +19,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` as a variant column that is null unless the text is exactly one JSON value.
+def with_json(rows: DataFrame, name: str, text: Column, shape: str = "variant") -> DataFrame:
+    """Add ``text`` parsed into ``shape``, or null unless the text is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first item of a list
     that ends in a known mark exposes such leftovers.
@@ -28,6 +28,6 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     # Without this, one repeated key in one order would make its whole page unreadable. The last wins.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    parsed = with_columns_once(rows, **{name: wrapped})
-    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+    is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
+    value = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", shape))
+    return with_columns_once(rows.withColumn("_wrapped", wrapped), **{name: value}).drop("_wrapped")

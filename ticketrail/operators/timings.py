@@ -26,6 +26,7 @@ TIMING_SCHEMA = (
     "kitchen_received TIMESTAMP_NTZ, kitchen_done TIMESTAMP_NTZ, period_minutes DOUBLE"
 )
 TIMING_COLUMNS = tuple(field.split()[0] for field in TIMING_SCHEMA.split(", "))
+LONGEST_COOKING_MINUTES = 60
 
 
 def select_orders(
@@ -98,6 +99,7 @@ def parse_export(export: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         {
             "business_date_text": F.col("business_date"),
             "business_date": times.parse_date(F.col("business_date")),
+            "created_at": times.parse_time(F.col("created_at")),
             "created_s": times.parse_seconds(F.col("created_at")),
             "load_date": F.col("loaded_at").cast("date"),
             "reject_reason": no_branch.when(F.col("has_unreadable_time"), "bad_timestamp"),
@@ -135,6 +137,11 @@ def lasting_up_to(orders: DataFrame, minutes: float) -> DataFrame:
     return orders.where((F.col("period_minutes") > 0) & (F.col("period_minutes") <= minutes))
 
 
+def cooked(orders: DataFrame) -> DataFrame:
+    """Orders whose duration is believable as cooking time."""
+    return lasting_up_to(orders, LONGEST_COOKING_MINUTES)
+
+
 def at_branches(orders: DataFrame) -> DataFrame:
     """Orders that name their branch, with its code as ``branch_code``."""
     return orders.where(F.col("branch_id").isNotNull()).withColumn("branch_code", F.col("branch_id"))

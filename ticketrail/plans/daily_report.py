@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.operators.joins import lookup
+from ticketrail.operators.balance import lookup
 from ticketrail.operators.ordering import latest_rows
 from ticketrail.operators.pages import not_kept, page_orders, visit_pages
 from ticketrail.operators.summary import FULL, TIMED, Edition
@@ -26,6 +26,8 @@ from ticketrail.storage.tables import DatedTable
 from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
 
 REPORT_KEY = ("account_id", "business_date")
+# The API lists an account's orders newest first, and the details keep its order.
+AS_FETCHED = ("account_id", "page", "order_index")
 PAGE_PROBLEMS_SCHEMA = (
     "business_date DATE, account_id BIGINT, run_id BIGINT, page INT, outcome STRING, attempt INT, "
     "status_code INT"
@@ -61,7 +63,7 @@ def publish_run_reports(
     keep their reports, so the job can be given one day's runs or all of history, and be repeated.
     """
     spark = runs.sparkSession
-    pages = checkpoint(visit_pages(runs, responses, policy))
+    pages = visit_pages(runs, responses, policy)
     orders = checkpoint(page_orders(pages, responses, rules))
 
     # A report is filed under the date that its run asked for, whatever date an order claims.
@@ -72,7 +74,8 @@ def publish_run_reports(
     winners = checkpoint(_latest_reporting_runs(filed, published.recovered()))
     reported = lookup(filed, winners.select("run_id"), ["run_id"], "left_semi")
 
-    store = ReportStore(filed, output_dir, edition, (*REPORT_KEY, "run_id"), ["order_business_date"])
+    extra = ("order_business_date", *AS_FETCHED)
+    store = ReportStore(filed, output_dir, edition, (*REPORT_KEY, "run_id"), extra, AS_FETCHED)
     problems = DatedTable(spark, f"{output_dir}/page_problems", PAGE_PROBLEMS_SCHEMA)
     problem_pages = not_kept(pages).withColumnRenamed("run_date", "business_date")
     in_parallel(

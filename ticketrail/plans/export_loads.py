@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketrail.operators.joins import lookup
+from ticketrail.operators.balance import lookup
 from ticketrail.operators.json_orders import ACCEPTED_OUTCOMES, classify_json_lines
 from ticketrail.operators.ordering import before, so_far
 from ticketrail.operators.pages import read_page_orders

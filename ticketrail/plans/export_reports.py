@@ -34,7 +34,7 @@ from ticketrail.operators.timings import (
     timed,
 )
 from ticketrail.plans.export_loads import SET_ASIDE_COLUMNS
-from ticketrail.plans.report_store import ReportStore, with_created_at
+from ticketrail.plans.report_store import ReportStore
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import POS_ORDERS
 from ticketrail.storage import files
@@ -47,7 +47,7 @@ log = logging.getLogger(__name__)
 DEFAULT_AS_OF = date(2024, 4, 8)
 SHEET_TITLES = {"valid_orders": "Valid Orders", "invalid_orders": "Invalid Orders"}
 
-_REPORT_INPUT = (*TIMING_COLUMNS, "centiminutes", "is_delayed", "created_s")
+_REPORT_INPUT = (*TIMING_COLUMNS, "centiminutes", "is_delayed", "created_at")
 
 
 def branch_report_full(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -182,7 +182,7 @@ def export_sheets(orders: DataFrame, output_dir: str) -> None:
     """Write the full report of every reportable date as CSV, in a folder per sheet and date."""
     orders = checkpoint(dated(orders).select(*_REPORT_INPUT))
     dates = distinct_dates(dates_with_report(orders), "business_date")
-    reported = with_created_at(orders.where(on_dates("business_date", dates)))
+    reported = orders.where(on_dates("business_date", dates))
     summary = with_heading(full_summary(reported, ["business_date"]))
     writes = [partial(write_sheet, summary, f"{output_dir}/summary", summary.columns, BRANCH)]
     writes += [
@@ -209,7 +209,7 @@ def _fingerprints(orders: DataFrame, store: ReportStore) -> dict[date, str]:
     """For each date with a valid order, a digest of its orders that does not depend on their order."""
     digest = F.xxhash64(*store.detail_columns, "is_delayed").cast("decimal(19,0)")
     per_date = (
-        with_created_at(dated(orders))
+        dated(orders)
         .groupBy("business_date")
         .agg(F.sum(digest).cast("string").alias("mark"), valid_count().alias("valid_orders"))
     )

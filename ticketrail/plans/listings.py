@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.functions import times
 from ticketrail.functions.measures import two_decimals
-from ticketrail.operators.joins import lookup
+from ticketrail.operators.balance import lookup
 from ticketrail.operators.ordering import sort_evenly, with_rank
 from ticketrail.operators.timings import TIMING_COLUMNS, dated, read_accepted, with_timing
-from ticketrail.plans.report_store import with_created_at
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import BRANCHES, POS_ORDERS
 
@@ -24,9 +24,9 @@ def orders_newest_first(spark: SparkSession, data_dir: str, *, rules: Rules = DE
     """List each date's orders newest first, as the detail sheets show them."""
     orders = read_accepted(spark, data_dir, rules)
     narrow = orders.select("business_date", "order_ref", "created_s", "branch_id", "period_minutes")
-    listed = with_created_at(sort_evenly(position_newest_first(narrow), "business_date", "list_position"))
-    return listed.select(
-        "business_date", "list_position", "order_ref", "created_at", "branch_id", "period_minutes"
+    created_at = times.timestamp_of(F.col("created_s")).alias("created_at")
+    return sort_evenly(position_newest_first(narrow), "business_date", "list_position").select(
+        "business_date", "list_position", "order_ref", created_at, "branch_id", "period_minutes"
     )
 
 

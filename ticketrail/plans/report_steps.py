@@ -28,7 +28,7 @@ _KITCHEN_TEXT = ("kitchen_received_at", "kitchen_done_at")
 def page_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every element of every readable page body, before any run or order is judged."""
     elements = unnest_orders(decode_responses(API_RESPONSES.read(spark, data_dir)))
-    number = as_integer(F.try_variant_get("order", "$.reference", "variant")).alias("order_ref")
+    number = as_integer(F.col("order"), "$.reference").alias("order_ref")
     return elements.select("response_id", "order_index", type_name(F.col("order")).alias("json_type"), number)
 
 

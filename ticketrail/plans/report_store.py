@@ -5,21 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from ticketrail.functions import times
 from ticketrail.operators.summary import BRANCH, FULL, Edition, newest_first, with_heading, without_heading
 from ticketrail.operators.timings import TIMING_COLUMNS
 from ticketrail.storage.tables import DatedTable, Dates
 from ticketrail.storage.workspace import in_parallel
 
 
-def with_created_at(orders: DataFrame) -> DataFrame:
-    """Add the UTC time at which each order was opened, by which details are sorted."""
-    return orders.withColumn("created_at", times.timestamp_of(F.col("created_s")))
-
-
 class ReportStore:
     """Publishes reports of accepted orders under ``folder``.
 
@@ -27,6 +20,7 @@ class ReportStore:
         template: Any frame of accepted orders; only its schema is used.
         by: The columns that, with the branch, identify a summary row.
         extra: Further columns for the detail tables.
+        order: How the detail tables are sorted; newest first by default.
     """
 
     def __init__(
@@ -35,18 +29,19 @@ class ReportStore:
         folder: str,
         edition: Edition = FULL,
         by: Sequence[str] = ("business_date",),
-        extra: Sequence[str] = (),
+        extra: Sequence[str] = ("created_at",),
+        order: Sequence[Column | str] = (),
     ) -> None:
         self.spark = template.sparkSession
         self.folder = folder
         self.edition = edition
         self.by = by
-        self.detail_columns = list(dict.fromkeys([*TIMING_COLUMNS, "created_at", *by, *extra]))
-        detail_schema = with_created_at(template).select(self.detail_columns).schema
+        self.detail_columns = list(dict.fromkeys([*TIMING_COLUMNS, *by, *extra]))
+        detail_schema = template.select(self.detail_columns).schema
         summary_schema = with_heading(edition.summarise(template, by)).schema
         self.summary = DatedTable(self.spark, f"{folder}/summary", summary_schema, order=BRANCH)
         self.details = {
-            name: DatedTable(self.spark, f"{folder}/{name}", detail_schema, order=newest_first())
+            name: DatedTable(self.spark, f"{folder}/{name}", detail_schema, order=order or newest_first())
             for name in edition.details
         }
 
@@ -64,6 +59,5 @@ class ReportStore:
 
     def _contents(self, orders: DataFrame) -> list[tuple[DatedTable, DataFrame]]:
         summary = with_heading(self.edition.summarise(orders, self.by))
-        listed = with_created_at(orders)
-        details = [(self.details[name], pick(listed)) for name, pick in self.edition.details.items()]
+        details = [(self.details[name], pick(orders)) for name, pick in self.edition.details.items()]
         return [(self.summary, summary), *details]

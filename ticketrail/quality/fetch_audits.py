@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketrail.functions import times
 from ticketrail.functions.measures import zero_filled
 from ticketrail.operators.intervals import sweep
-from ticketrail.operators.joins import lookup
+from ticketrail.operators.balance import lookup
 from ticketrail.operators.ordering import with_running_totals
 from ticketrail.operators.pages import (
     kept,

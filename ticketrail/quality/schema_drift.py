@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions.json_values import is_object, type_name
-from ticketrail.operators.joins import lookup
+from ticketrail.operators.balance import lookup
 from ticketrail.operators.pages import decode_responses, unnest_orders
 from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS
 from ticketrail.storage.workspace import checkpoint
