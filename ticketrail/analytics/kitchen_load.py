@@ -45,8 +45,8 @@ def kitchen_load_at_receipt(spark: SparkSession, data_dir: str, *, rules: Rules
 
 def load_bands(tickets: DataFrame) -> DataFrame:
     """Delays per branch by the load that tickets met, in bands of 0, 1, 2, 4, 8 and so on."""
-    amounts = {"delayed": F.col("is_delayed"), "centiminutes": F.col("centiminutes")}
-    arrivals = backlog_at_starts(sweep(open_spans(tickets), _KITCHEN, times.DAY, **amounts))
+    spans = open_spans(tickets).withColumn("delayed", F.col("is_delayed").cast("int"))
+    arrivals = backlog_at_starts(sweep(spans, _KITCHEN, times.DAY, at_start=["delayed", "centiminutes"]))
     highest_bit = F.pow(2, F.length(F.bin("backlog")) - 1).cast("long")
     orders = F.sum("started")
     return arrivals.groupBy("branch_code", F.least("backlog", highest_bit).alias("load_band")).agg(

@@ -97,12 +97,16 @@ def heavy_hours(tickets: DataFrame, share: float = 0.002) -> DataFrame:
     """
     tracked, listed_from = F.lit(round(30 / share)), 0.8 * share
     item = F.concat_ws(" ", F.hour("kitchen_received").cast("string"), "branch_code")
+    per_lane = F.call_function("approx_top_k_accumulate", item, tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     overall = (
         tickets.where("is_delayed")
         .withColumn("lane", _lane())
         .groupBy("lane")
-        .agg(F.call_function("approx_top_k_accumulate", item, tracked).alias("sketch"), order_count().alias("delays"))
-        .agg(F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("delays").alias("delays"))
+        .agg(per_lane.alias("sketch"), order_count().alias("delays"))
+        # Spark cannot merge no sketches at all. With a constant key, no delays give no row to merge into.
+        .groupBy(F.lit("fleet"))
+        .agg(merged.alias("sketch"), F.sum("delays").alias("delays"))
     )
     commonest = F.call_function("approx_top_k_estimate", "sketch", F.lit(round(2 / share)))
     items = overall.select(F.inline(commonest), "delays").where(F.col("count") >= F.col("delays") * listed_from)

@@ -25,6 +25,12 @@ def percent_delayed(delayed: Column, valid: Column) -> Column:
     return F.coalesce(two_decimals(F.try_divide(delayed, valid) * 100), F.lit(0.0))
 
 
+def rounded_mean(centiminutes: Column, orders: Column) -> Column:
+    """A total duration over a count, divided exactly and rounded to two decimals with ties to even."""
+    exact = F.try_divide(centiminutes.cast("decimal(19,0)"), orders.cast("decimal(19,0)"))
+    return F.bround(exact).cast("long") / 100
+
+
 def is_paid(price: Column) -> Column:
     """True for a finite price above zero. Spark sorts NaN above infinity, so that is excluded too."""
     return (price > 0) & (price < float("inf"))
@@ -77,5 +83,4 @@ def delay_figures() -> list[Column]:
 
 def average_duration() -> Column:
     """Aggregate: the exact mean duration to two decimals, ties to even; null without valid orders."""
-    exact = F.try_divide(F.sum("centiminutes").cast("decimal(19,0)"), valid_count().cast("decimal(19,0)"))
-    return F.bround(exact).cast("long") / 100
+    return rounded_mean(F.sum("centiminutes"), valid_count())

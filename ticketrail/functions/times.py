@@ -15,6 +15,7 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 MICROS = 1_000_000
+HOURS_PER_DAY = 24
 
 # The accepted shapes of time and date text. Whether they name a real day is left to the cast.
 _PADDED_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"

@@ -1,4 +1,4 @@
-"""Exact order statistics of durations, read from histograms.
+"""Histograms of tickets, and the exact order statistics that can be read from them.
 
 Durations are whole seconds, so a group has only so many distinct ones however many orders it has: 86,400
 cover everything up to a day. They are counted before the shuffle, and windows see only the counts.
@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketrail.functions.measures import order_count
+from ticketrail.functions.measures import delay_figures, order_count
+from ticketrail.functions.times import HOURS_PER_DAY
 from ticketrail.operators.ordering import so_far
 
 
@@ -20,6 +21,24 @@ def duration_histogram(tickets: DataFrame, keys: Sequence[str] = ("branch_code",
     return tickets.groupBy(*keys, "centiminutes").agg(order_count().alias("orders"))
 
 
+def hourly_profiles(tickets: DataFrame) -> DataFrame:
+    """Each branch's delay figures, with its ``hourly_orders`` and ``hourly_centiminutes`` by local hour."""
+
+    def by_hour(amount: Column) -> Column:
+        sums = (F.sum(F.when(F.col("hour") == hour, amount).otherwise(0)) for hour in range(HOURS_PER_DAY))
+        return F.array(*sums)
+
+    return (
+        tickets.withColumn("hour", F.hour("kitchen_received"))
+        .groupBy("branch_code")
+        .agg(
+            *delay_figures(),
+            by_hour(F.lit(1)).alias("hourly_orders"),
+            by_hour(F.col("centiminutes")).alias("hourly_centiminutes"),
+        )
+    )
+
+
 def with_positions(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add how many of a group's orders sort ``ahead`` of each bar by ``value``, and the ``group_orders``."""
     group = Window.partitionBy(*keys)

@@ -15,12 +15,18 @@ from ticketrail.functions.times import DAY, floor_to
 from ticketrail.operators.ordering import before, so_far
 
 
-def sweep(spans: DataFrame, keys: Sequence[str], block_width: int, **amounts: Column) -> DataFrame:
+def sweep(
+    spans: DataFrame,
+    keys: Sequence[str],
+    block_width: int,
+    at_start: Sequence[str] = (),
+    at_end: Sequence[str] = (),
+) -> DataFrame:
     """The number of half-open spans that are ``open`` after each ``moment`` at which it changes.
 
     A span appears in every ``block`` it overlaps: it is ``opened`` at its true start, which may precede
     the block, and ``closed`` at its end or the block's, so each block stands alone. ``started`` and the
-    summed ``amounts`` count a span only once, at the moment and in the block where it starts.
+    sums of the columns ``at_start`` and ``at_end`` count a span only once, where it truly starts or ends.
     """
     start, end, block = F.col("start"), F.col("end"), F.col("block")
     blocks = F.sequence(floor_to(start, block_width), floor_to(end - 1, block_width), F.lit(block_width))
@@ -28,13 +34,14 @@ def sweep(spans: DataFrame, keys: Sequence[str], block_width: int, **amounts: Co
         "*", F.posexplode(F.array(start, F.least(end, block + block_width))).alias("closes", "moment")
     )
     opens = F.col("closes") == 0
-    starts_here = opens & (start >= block)
+    starts_here, ends_here = opens & (start >= block), ~opens & (F.col("moment") == end)
     moments = events.groupBy(*keys, "block", "moment").agg(
         F.count_if(opens).alias("opened"),
         F.count_if(~opens).alias("closed"),
         F.max(F.when(opens, end)).alias("latest_end"),
         F.count_if(starts_here).alias("started"),
-        *(F.sum(F.when(starts_here, value.cast("long"))).alias(name) for name, value in amounts.items()),
+        *(F.sum(F.when(starts_here, F.col(name))).alias(name) for name in at_start),
+        *(F.sum(F.when(ends_here, F.col(name))).alias(name) for name in at_end),
     )
     by_moment = so_far(Window.partitionBy(*keys, "block").orderBy("moment"))
     return moments.withColumn("open", F.sum(F.col("opened") - F.col("closed")).over(by_moment))
@@ -67,18 +74,25 @@ def oldest_backlog_at_starts(moments: DataFrame, keys: Sequence[str]) -> DataFra
 def merge_spans(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str], gap: int = 0) -> DataFrame:
     """Merge spans of seconds that overlap, touch or lie within ``gap`` of each other, summing ``amounts``.
 
-    Spans are merged per start, then per day, and only the resulting stretches across a key's history.
-    The busier a key is, the fewer of those it has.
+    Spans are merged per day first, and only the resulting stretches across a key's history. The busier a
+    key is, the fewer of those it has.
     """
-    sums = [F.sum(name).alias(name) for name in amounts]
+    return merge_stretches(merge_per_day(spans, keys, amounts, gap), keys, amounts, gap)
+
+
+def merge_per_day(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str], gap: int) -> DataFrame:
+    """The first step of ``merge_spans``. Equal starts are summed, which leaves a day 86,400 rows at most."""
+    sums = (F.sum(name).alias(name) for name in amounts)
     per_start = spans.groupBy(*keys, "start").agg(F.max("end").alias("end"), *sums)
-    per_day = _merge_within(per_start.withColumn("day", floor_to(F.col("start"), DAY)), [*keys, "day"], sums, gap)
-    return _merge_within(per_day, keys, sums, gap)
+    per_day = per_start.withColumn("day", floor_to(F.col("start"), DAY))
+    return merge_stretches(per_day, [*keys, "day"], amounts, gap).drop("day")
 
 
-def _merge_within(spans: DataFrame, keys: Sequence[str], sums: Sequence[Column], gap: int) -> DataFrame:
+def merge_stretches(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str], gap: int) -> DataFrame:
+    """The second step of ``merge_spans``, for spans that are few enough per key to be sorted in one task."""
     by_start = Window.partitionBy(*keys).orderBy("start")
     begins_stretch = F.col("start") > F.max("end").over(before(by_start)) + gap
+    sums = (F.sum(name).alias(name) for name in amounts)
     return (
         spans.withColumn("stretch", F.count_if(begins_stretch).over(so_far(by_start)))
         .groupBy(*keys, "stretch")

@@ -105,8 +105,8 @@ def publish_changed_dates(
 
 def backfill(
     export: DataFrame, output_dir: str, edition: Edition = FULL, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Bring the report of every business date in ``export`` up to date and return the stored summary.
+) -> ReportStore:
+    """Bring the report of every business date in ``export`` up to date.
 
     Rejected rows and those without a readable date belong to no report and go to ``unreported_rows``.
     """
@@ -122,7 +122,7 @@ def backfill(
     )
     store = ReportStore(orders, output_dir, edition)
     publish_changed_dates(orders, store)
-    return store.read_summary()
+    return store
 
 
 def backfill_reports(
@@ -130,7 +130,7 @@ def backfill_reports(
 ) -> DataFrame:
     """Publish the full report for every business date in the export, resuming where a stop left off."""
     output_dir = output_folder(spark, output_dir, "backfill_reports")
-    return backfill(POS_ORDERS.read(spark, data_dir), output_dir, FULL, rules)
+    return backfill(POS_ORDERS.read(spark, data_dir), output_dir, FULL, rules).read_summary()
 
 
 def backfill_timed_reports(
@@ -138,7 +138,7 @@ def backfill_timed_reports(
 ) -> DataFrame:
     """Publish the report of timed orders for every business date in the export."""
     output_dir = output_folder(spark, output_dir, "backfill_timed_reports")
-    return backfill(POS_ORDERS.read(spark, data_dir), output_dir, TIMED, rules)
+    return backfill(POS_ORDERS.read(spark, data_dir), output_dir, TIMED, rules).read_summary()
 
 
 def late_order_restatement(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from ticketrail.operators.versions import (
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import ORDER_CHANGES, POS_ORDERS
 from ticketrail.storage import files
-from ticketrail.storage.tables import DatedTable, write_table
+from ticketrail.storage.tables import DatedTable, Dates, write_table
 from ticketrail.storage.workspace import in_parallel, output_folder
 
 
@@ -107,6 +109,7 @@ class RefreshedSummary:
             "delayed_orders BIGINT, mean_minutes DOUBLE",
         )
         self._position_note = f"{folder}/feed_position.json"
+        self._stale_note = f"{folder}/stale_dates.json"
 
     def catch_up(self, changes: DataFrame, batches: int) -> None:
         """Apply the changes sent since the last finished batch, in up to ``batches`` of similar size."""
@@ -128,8 +131,22 @@ class RefreshedSummary:
         counts = is_placed & is_reported & ~F.col("has_unreadable_time")
         offered = parse_changes(changes, self.rules).withColumn("counts", counts)
         states, dates = self.states.merged(offered, "reference", CHANGE_ORDER)
-        figures = (
-            states.where("counts")
+        # The dates are noted first, so that after a stop any later batch sums them again.
+        stale = {day for day in (*dates, *self._stale_dates()) if day}
+        files.write_note(self.spark, self._stale_note, [day.isoformat() for day in stale])
+        self.states.rewrite(states, dates)
+        self.summary.replace_dates(self._figures(stale), stale)
+        files.write_note(self.spark, self._stale_note, [])
+
+    def _stale_dates(self) -> Dates:
+        """The dates that a stopped batch may have left unsummed; all of them if that is unknown."""
+        noted = files.read_note(self.spark, self._stale_note)
+        return self.states.stored_dates() if noted is None else list(map(date.fromisoformat, noted))
+
+    def _figures(self, dates: Dates) -> DataFrame:
+        return (
+            self.states.read(dates)
+            .where("counts")
             .groupBy("business_date", "branch_key")
             .agg(
                 measures.order_count().alias("total_orders"),
@@ -138,9 +155,6 @@ class RefreshedSummary:
                 measures.mean_minutes().alias("mean_minutes"),
             )
         )
-        # The summary goes first: as long as the states are unsaved, a replay finds the same dates to sum.
-        self.summary.replace_dates(figures, dates)
-        self.states.rewrite(states, dates)
 
 
 def incremental_summary_refresh(

@@ -17,9 +17,11 @@ from ticketrail.operators import summary, timings
 from ticketrail.operators.pages import decode_responses, read_page_orders, unnest_orders
 from ticketrail.operators.summary import BRANCH, branch_metric, full_summary, joined_by_code
 from ticketrail.operators.timings import TIMING_COLUMNS, read_accepted
-from ticketrail.plans.export_reports import DEFAULT_AS_OF
+from ticketrail.plans.export_reports import DEFAULT_AS_OF, backfill
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import API_RESPONSES, POS_ORDERS
+from ticketrail.storage.tables import distinct_dates, on_dates
+from ticketrail.storage.workspace import output_folder
 
 _FILTERED_COLUMNS = ("reference", "account_id", "status", "business_date")
 _KITCHEN_TEXT = ("kitchen_received_at", "kitchen_done_at")
@@ -211,3 +213,27 @@ def round_half_even(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAUL
 def summary_layout(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show the summary of the whole export with the columns and headings of the published sheet."""
     return summary.with_heading(full_summary(read_accepted(spark, data_dir, rules)))
+
+
+def summary_sorted(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Preview every date's summary in the order of the published sheets, without storing anything."""
+    orders = read_accepted(spark, data_dir, rules)
+    dates = distinct_dates(summary.dates_with_report(orders), "business_date")
+    reports = full_summary(orders.where(on_dates("business_date", dates)), ["business_date"])
+    return reports.orderBy("business_date", *BRANCH)
+
+
+def report_sink_full(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish every date's full report and count the rows that each of its three tables then holds."""
+    output_dir = output_folder(spark, output_dir, "report_sink_full")
+    return backfill(POS_ORDERS.read(spark, data_dir), output_dir, summary.FULL, rules).manifest()
+
+
+def report_sink_timed(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish every date's timed report and count the rows that each of its two tables then holds."""
+    output_dir = output_folder(spark, output_dir, "report_sink_timed")
+    return backfill(POS_ORDERS.read(spark, data_dir), output_dir, summary.TIMED, rules).manifest()

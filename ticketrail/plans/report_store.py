@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticketrail.operators.summary import BRANCH, FULL, Edition, newest_first, with_heading, without_heading
 from ticketrail.operators.timings import TIMING_COLUMNS
@@ -57,6 +58,14 @@ class ReportStore:
     def read_summary(self, dates: Dates | None = None) -> DataFrame:
         return without_heading(self.summary.read(dates))
 
+    def manifest(self) -> DataFrame:
+        """The number of rows stored in each table for each date."""
+        counts = (
+            table.read().groupBy(F.lit(name).alias("report_table"), "business_date").count()
+            for name, table in {"summary": self.summary, **self.details}.items()
+        )
+        return reduce(DataFrame.unionByName, counts).withColumnRenamed("count", "stored_rows")
+
     def _contents(self, orders: DataFrame) -> list[tuple[DatedTable, DataFrame]]:
         summary = with_heading(self.edition.summarise(orders, self.by))
         details = [(self.details[name], pick(orders)) for name, pick in self.edition.details.items()]

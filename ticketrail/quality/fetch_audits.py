@@ -123,6 +123,37 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_fetches(FETCH_RUNS.read(spark, data_dir), read_pages(spark, data_dir))
 
 
+def short_reports(pages: DataFrame, page_counts: DataFrame) -> DataFrame:
+    """The runs that a report is published from although they missed a page, from ``count_page_orders``."""
+    is_kept = F.col("outcome") == "kept"
+    figures = {
+        "first_problem": F.min_by("outcome", F.when(~is_kept, F.col("page"))),
+        "kept_pages": F.count_if(is_kept),
+        "announced_pages": F.max(F.when(is_kept, F.col("last_page"))),
+        "accepted_orders": F.sum("accepted_orders"),
+    }
+    return (
+        pages.join(page_counts, ["run_id", "page"], "left")
+        .groupBy("account_id", F.col("run_date").alias("business_date"), "started_at", "run_id")
+        .agg(F.sum("valid_orders").alias("valid_orders"), *(value.alias(name) for name, value in figures.items()))
+        .where(F.col("valid_orders") > 0)
+        .groupBy("account_id", "business_date")
+        .agg(
+            F.max(F.struct("started_at", "run_id", *figures)).alias("published"),
+            F.max("accepted_orders").alias("most_orders_of_a_run"),
+        )
+        .select("account_id", "business_date", "published.*", "most_orders_of_a_run")
+        .dropna(subset="first_problem")
+        .drop("started_at")
+    )
+
+
+def partial_reports(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """List the daily reports that rest on an incomplete fetch, and whether another run had more orders."""
+    pages = read_pages(spark, data_dir)
+    return short_reports(pages, count_page_orders(pages, API_RESPONSES.read(spark, data_dir), rules))
+
+
 def profile_requests(runs: DataFrame, responses: DataFrame, policy: FetchPolicy = PATIENT) -> DataFrame:
     """Request outcomes, time spent backing off and the busiest minute, per account and UTC day."""
     key = ["account_id", "request_date"]
@@ -143,9 +174,10 @@ def profile_requests(runs: DataFrame, responses: DataFrame, policy: FetchPolicy
     start = times.micros_of(F.col("answered_at"))
     spans = requests.withColumns(
         {"request_date": F.col("answered_at").cast("date"), "start": start, "end": start + minute}
+        | {name: amount.cast("long") for name, amount in amounts.items()}
     )
     return (
-        sweep(spans, key, minute, **amounts)
+        sweep(spans, key, minute, at_start=list(amounts))
         .groupBy(key)
         .agg(
             F.sum("started").alias("requests"),

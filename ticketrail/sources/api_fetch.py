@@ -11,7 +11,7 @@ legs, and a restarted job goes on after the last landed wave.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, datetime
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticketrail.functions import times
+from ticketrail.operators.balance import lookup
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.api_client import OrderApi
 from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS, InputTable
@@ -31,13 +32,13 @@ from ticketrail.storage.workspace import checkpoint, output_folder
 FETCH_LOG = InputTable(API_RESPONSES.name, f"{API_RESPONSES.schema}, last_page BIGINT, ends_run BOOLEAN")
 
 
-def plan_runs(accounts: DataFrame, business_date: date, started_at: datetime) -> DataFrame:
-    """One run per distinct ``account_id``. The same arguments give the same ids, so a rerun resumes."""
-    settings = {
-        "business_date": F.lit(business_date),
-        "started_at": F.lit(started_at.isoformat()).cast("timestamp_ntz"),
-    }
-    runs = accounts.select("account_id").dropna().distinct().withColumns(settings)
+def plan_runs(wanted: DataFrame, started_at: datetime) -> DataFrame:
+    """One run per distinct ``account_id`` and ``business_date``.
+
+    The same arguments give the same run ids, which is how a repeated job resumes.
+    """
+    start = F.lit(started_at.isoformat()).cast("timestamp_ntz").alias("started_at")
+    runs = wanted.select("account_id", "business_date").dropna().distinct().select("*", start)
     return runs.select(F.shiftrightunsigned(F.xxhash64(*runs.columns), 1).alias("run_id"), "*")
 
 
@@ -68,17 +69,25 @@ def fetch_pages(
     return _read_landed(spark, API_RESPONSES, landing_dir).join(runs, "run_id", "left_semi")
 
 
-def fetch_previous_day(
-    accounts: DataFrame, api: OrderApi, landing_dir: str, started_at: datetime, rules: Rules = DEFAULT_RULES
+def fetch_days(
+    wanted: DataFrame, api: OrderApi, landing_dir: str, started_at: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Fetch each account's orders of the day before ``started_at``; return a row per request made."""
-    runs = checkpoint(plan_runs(accounts, times.day_before(started_at), started_at))
+    """Fetch the orders of each wanted ``account_id`` and ``business_date``; return a row per request."""
+    runs = checkpoint(plan_runs(wanted, started_at))
     requests = fetch_pages(runs, api, landing_dir, rules).withColumn("body_bytes", F.octet_length("body"))
-    return requests.join(runs, "run_id").select(
+    return lookup(requests, runs, ["run_id"]).select(
         "run_id", "account_id", "business_date", "page", "attempt", "status_code", "body_bytes"
     )
 
 
+def fetch_previous_day(
+    accounts: DataFrame, api: OrderApi, landing_dir: str, started_at: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``fetch_days`` for every ``account_id`` and the day before ``started_at``."""
+    wanted = accounts.withColumn("business_date", F.lit(times.day_before(started_at)))
+    return fetch_days(wanted, api, landing_dir, started_at, rules)
+
+
 def live_order_fetch(
     spark: SparkSession,
     data_dir: str,

@@ -18,6 +18,7 @@ from ticketrail.storage import files
 from ticketrail.storage.workspace import checkpoint
 
 Dates = Collection[date | None]
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -70,20 +71,27 @@ class DatedTable:
         rows = self._conform(self.spark.read.schema(self.schema).parquet(self.path))
         return rows if dates is None else rows.where(on_dates(self.date_column, dates))
 
+    def stored_dates(self) -> set[date | None]:
+        """The dates that have a folder, found without reading any rows."""
+        prefix = f"{self.date_column}="
+        folders = (name for name in files.entry_names(self.spark, self.path) if name.startswith(prefix))
+        values = (name.removeprefix(prefix) for name in folders)
+        return {None if value == _UNDATED else date.fromisoformat(value) for value in values}
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, "static")
 
-    def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
-        """Make ``rows`` the whole content of ``dates``; a date without rows ends up empty."""
-        emptied = self._stored_among(dates)
+    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
+        """Make ``rows`` the whole content of their dates, and empty any other of ``dates``."""
+        emptied = self.stored_dates().intersection(dates)
         if emptied:
             emptied -= distinct_dates(rows, self.date_column)
         self._write(rows, "dynamic")
         # Dynamic overwrite passes over a date that has no new rows and would leave its old ones.
         for day in emptied:
             nothing = no_rows(self.spark, self.schema).drop(self.date_column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(day)}")
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.date_column}={day or _UNDATED}")
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Delete the stored rows that equal a row of ``scope`` in its columns, and add ``rows``.
@@ -130,7 +138,7 @@ class DatedTable:
         """
         if not dates:
             return
-        if not self._stored_among(dates):
+        if not self.stored_dates().intersection(dates):
             self._write(rows, "dynamic")
             return
         with files.staging_folder(self.spark, f"{self.path}/_staging") as folder:
@@ -152,21 +160,27 @@ class DatedTable:
             self.replace_dates(staged, [day and date.fromisoformat(day) for day in pending["dates"]])
             files.write_note(self.spark, self._pending_note, None)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, *subfolders: str) -> None:
         # Both layouts give a large date many tasks and a small date one file.
         if self.order:
             rows = self._conform(sort_evenly(rows, self.date_column, *self.order))
         else:
             rows = self._conform(rows).hint("rebalance", self.date_column)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.date_column).parquet(self.path)
+        writer.partitionBy(self.date_column, *subfolders).parquet(self.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema.toNullable())
 
-    def _stored_among(self, dates: Dates) -> set[date | None]:
-        folders = files.entry_names(self.spark, self.path)
-        return {day for day in dates if self._folder_name(day) in folders}
 
-    def _folder_name(self, day: date | None) -> str:
-        return f"{self.date_column}={day or '__HIVE_DEFAULT_PARTITION__'}"
+class BatchLog(DatedTable):
+    """An append-only dated table that a stream can replay a micro-batch into without doubling rows.
+
+    Each date has a subfolder per ``batch_id``, and a replay overwrites just its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str = "business_date") -> None:
+        super().__init__(spark, path, f"{schema}, batch_id BIGINT", date_column)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self._write(rows.withColumn("batch_id", F.lit(batch_id)), "dynamic", "batch_id")
