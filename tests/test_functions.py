@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from fractions import Fraction
+from random import Random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ticketrail import Rules
@@ -27,33 +27,38 @@ def test_readable_times_become_local_wall_clock(spark):
         "2024-02-29 \t 23:59:59": datetime(2024, 3, 1, 2, 59, 59),
         "1969-12-31 23:59:59": datetime(1970, 1, 1, 2, 59, 59),
     }
-    local = times.local_time(times.parse_seconds(F.col("text")), "Asia/Riyadh")
+    local = times.local_time(times.parse_seconds("text"), "Asia/Riyadh")
     assert evaluate(spark, local, "text STRING", [(text,) for text in cases]) == list(cases.values())
 
 
 def test_any_other_time_text_is_unreadable(spark):
     texts = [None, "", " ", "2024-02-30 10:00:00", "2024-01-15 24:00:00", "2024-01-15 10:00:60", "now"]
     texts += ["2024-01-15 10:00:00.5", "2024-01-15T10:00:00", " 2024-01-15 10:00:00", "0000-01-15 10:00:00"]
-    parsed = evaluate(spark, times.parse_time(F.col("text")), "text STRING", [(text,) for text in texts])
+    parsed = evaluate(spark, times.parse_time("text"), "text STRING", [(text,) for text in texts])
     assert set(parsed) == {None}
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.randoms(use_true_random=True))
-def test_time_parsing_agrees_with_strptime(spark, dice):
+def test_time_parsing_agrees_with_python_on_mangled_text(spark):
+    dice = Random(5)
+
     def expected(text: str) -> datetime | None:
+        fields = re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?)\s+(\d\d?):(\d\d?):(\d\d?)", text, re.ASCII)
         try:
-            return datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            return fields and datetime(*map(int, fields.groups()))
         except ValueError:
             return None
 
     def made_up_text() -> str:
         fields = [str(dice.randint(0, top)).zfill(dice.choice([1, 2, 2])) for top in (13, 32, 25, 61, 62)]
-        return "{}-{}-{} {}:{}:{}".format(dice.choice(["0001", "1582", "1900", "2024", "24"]), *fields)
-
-    texts = [made_up_text() for _ in range(500)]
-    parsed = evaluate(spark, times.parse_time(F.col("text")), "text STRING", [(text,) for text in texts])
-    assert parsed == [expected(text) for text in texts]
+        text = "{}-{}-{} {}:{}:{}".format(dice.choice(["0000", "0001", "1582", "1900", "2024"]), *fields)
+        for _ in range(dice.randint(0, 3)):
+            at = dice.randint(0, len(text))
+            text = text[:at] + dice.choice("01-+:. \tTZ") + text[at + dice.randint(0, 2) :]
+        return text
+
+    texts = [made_up_text() for _ in range(60_000)] + ["2024-01-15 1:1:1:00", "2024-01-5  10:00:00"]
+    parsed = evaluate(spark, times.parse_time("text"), "text STRING", [(text,) for text in texts])
+    assert [text for text, value in zip(texts, parsed) if value != expected(text)] == []
 
 
 def test_only_exact_dates_are_readable(spark):

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
+from ticketrail.operators.balance import join_back
 from ticketrail.operators.intervals import backlog_at_starts, merge_spans, oldest_backlog_at_starts, sweep
 from ticketrail.operators.timings import lasting_up_to, read_tickets
 from ticketrail.rules import DEFAULT_RULES, Rules
+from ticketrail.storage.workspace import checkpoint
 
 LONGEST_TICKET_MINUTES = 1440
 _KITCHEN = ["branch_code"]
@@ -24,14 +26,14 @@ def open_spans(tickets: DataFrame) -> DataFrame:
     return plausible.withColumns({"start": F.col("received_s"), "end": F.col("done_s")})
 
 
-def load_met(tickets: DataFrame) -> DataFrame:
+def load_met(tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket with the earlier ones still open when it arrived, and the age of the oldest."""
-    spans = open_spans(tickets)
+    spans = checkpoint(open_spans(tickets).select("order_ref", "branch_code", "period_minutes", "start", "end"))
     backlogs = oldest_backlog_at_starts(sweep(spans, _KITCHEN, times.DAY), _KITCHEN)
-    return spans.join(backlogs.withColumnRenamed("moment", "start"), [*_KITCHEN, "start"]).select(
+    return join_back(spans, backlogs.withColumnRenamed("moment", "start"), [*_KITCHEN, "start"]).select(
         "order_ref",
         "branch_code",
-        "kitchen_received",
+        times.local_time(F.col("start"), rules.zone).alias("kitchen_received"),
         "period_minutes",
         F.col("backlog").alias("open_orders"),
         (F.col("start") - F.col("oldest_start")).alias("oldest_open_seconds"),
@@ -40,7 +42,7 @@ def load_met(tickets: DataFrame) -> DataFrame:
 
 def kitchen_load_at_receipt(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Say for every order how many tickets were already open, and how long the oldest had waited."""
-    return load_met(read_tickets(spark, data_dir, rules))
+    return load_met(read_tickets(spark, data_dir, rules), rules)
 
 
 def load_bands(tickets: DataFrame) -> DataFrame:

@@ -44,9 +44,13 @@ def bootstrap_means(tickets: DataFrame, resamples: int = 500, min_orders: int =
     @F.pandas_udf("array<double>")
     def interval(durations: pd.Series, orders: pd.Series, branch_seeds: pd.Series) -> pd.Series:
         def resample(centiminutes: np.ndarray, counts: np.ndarray, branch_seed: int) -> np.ndarray:
-            total = counts.sum()
-            draws = np.random.default_rng(branch_seed).multinomial(total, counts / total, resamples)
-            return np.quantile(draws @ centiminutes / (total * 100), [0.025, 0.975])
+            dice, total = np.random.default_rng(branch_seed), counts.sum()
+            # Picking single orders is quicker until each duration occurs several times.
+            if total < 8 * len(counts):
+                sums = dice.choice(np.repeat(centiminutes, counts), (resamples, total)).sum(axis=1)
+            else:
+                sums = dice.multinomial(total, counts / total, resamples) @ centiminutes
+            return np.quantile(sums / (total * 100), [0.025, 0.975])
 
         return pd.Series(map(resample, durations, orders, branch_seeds), dtype=object)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions import times
 from ticketrail.functions.measures import delayed_count, zero_filled
+from ticketrail.operators.balance import join_back
 from ticketrail.operators.nesting import count_nested
 from ticketrail.operators.ordering import so_far, with_running_totals
 from ticketrail.operators.timings import dated, read_tickets
@@ -58,11 +59,12 @@ def delay_streaks(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_
 
 def overtakes(tickets: DataFrame) -> DataFrame:
     """Each delayed ticket with the number of its branch's tickets received later and done earlier."""
-    spans = tickets.where(F.col("centiminutes") > 0).withColumnsRenamed({"received_s": "start", "done_s": "end"})
+    shown = ("order_ref", "branch_code", "kitchen_received", "period_minutes")
+    edges = (F.col("received_s").alias("start"), F.col("done_s").alias("end"))
+    spans = checkpoint(tickets.where(F.col("centiminutes") > 0).select(*shown, *edges, "is_delayed"))
     counts = count_nested(spans, "branch_code", F.col("is_delayed"))
-    counted = spans.where("is_delayed").join(counts, ["branch_code", "start", "end"], "left")
-    overtaken_by = zero_filled("nested").alias("overtaken_by")
-    return counted.select("order_ref", "branch_code", "kitchen_received", "period_minutes", overtaken_by)
+    counted = join_back(spans.where("is_delayed"), counts, ["branch_code", "start", "end"])
+    return counted.select(*shown, zero_filled("nested").alias("overtaken_by"))
 
 
 def overtaken_orders(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

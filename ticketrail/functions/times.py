@@ -18,25 +18,37 @@ MICROS = 1_000_000
 HOURS_PER_DAY = 24
 
 # The accepted shapes of time and date text. Whether they name a real day is left to the cast.
-_PADDED_TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_LOOSE_TIME = r"\A(?!0000)\d\d\d\d-\d\d?-\d\d?\s+\d\d?:\d\d?:\d\d?\z"
+_TIME = r"\A(?!0000)\d\d\d\d-\d\d?-\d\d?\s+\d\d?:\d\d?:\d\d?\z"
 _DATE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
 
+# Nearly all times are padded, and a regular expression would be most of the cost of reading them. These
+# few bytes leave no room for the signs, fractions and zones that the cast would otherwise let through.
+_PADDED_TIME = """
+    CASE WHEN octet_length({text}) = 19
+        AND {text} >= '1'
+        AND substr(binary({text}), 5, 1) = binary('-')
+        AND substr(binary({text}), 11, 1) = binary(' ')
+        AND substr(binary({text}), 17, 1) = binary(':')
+        AND substr(binary({text}), 19) >= binary('0')
+        AND substr(binary({text}), 19) <= binary('9')
+    THEN try_cast({text} AS TIMESTAMP_NTZ) END
+"""
+
 
 def is_missing(text: Column) -> Column:
     """True for null or empty text. A lone space is present, though unreadable."""
     return text.isNull() | (text == "")
 
 
-def parse_time(text: Column) -> Column:
-    """``Y-M-D H:M:S`` text, padded or not, as a zoneless timestamp; null for any other text."""
-    usual = F.when(text.rlike(_PADDED_TIME), text)
-    return usual.when(text.rlike(_LOOSE_TIME), F.regexp_replace(text, r"\s+", " ")).try_cast("timestamp_ntz")
+def parse_time(name: str) -> Column:
+    """A column of ``Y-M-D H:M:S`` text, padded or not, as a zoneless timestamp; null for any other text."""
+    spaced = F.when(F.col(name).rlike(_TIME), F.regexp_replace(name, r"\s+", " "))
+    return F.coalesce(F.expr(_PADDED_TIME.format(text=name)), spaced.try_cast("timestamp_ntz"))
 
 
-def parse_seconds(text: Column) -> Column:
-    """UTC time text as seconds since 1970; null if it is missing or unreadable."""
-    return seconds_of(parse_time(text))
+def parse_seconds(name: str) -> Column:
+    """A column of UTC time text as seconds since 1970; null if it is missing or unreadable."""
+    return seconds_of(parse_time(name))
 
 
 def parse_date(text: Column) -> Column:
@@ -51,7 +63,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def seconds_of(timestamp: Column) -> Column:
     """A zoneless timestamp as whole seconds since 1970."""
-    return seconds_between(_epoch(), timestamp)
+    return F.unix_timestamp(timestamp)
 
 
 def micros_of(timestamp: Column) -> Column:

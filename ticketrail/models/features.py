@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
-from ticketrail.functions.measures import is_paid, order_count
-from ticketrail.operators.balance import lookup
+from ticketrail.functions.measures import is_paid
+from ticketrail.operators.balance import join_back
 from ticketrail.operators.intervals import backlog_at_starts, sweep
 from ticketrail.operators.ordering import before
 from ticketrail.operators.timings import LONGEST_COOKING_MINUTES, accepted, at_branches, parse_export
@@ -27,13 +25,19 @@ from ticketrail.storage.workspace import checkpoint
 DEFAULT_CUTOFF = date(2024, 4, 1)
 # Dine-in, pickup, delivery and drive-through.
 ORDER_TYPES = (1, 2, 3, 4)
-# A mean of few tickets is pulled toward its prior as if that had this many tickets behind it.
-PRIOR_TICKETS = 8
 
+# The columns of ``with_circumstances``, by what they describe.
+CIRCUMSTANCES = {
+    "load": ("load", "overload"),
+    "hour": ("hour",),
+    "order_size": ("is_paid", "log_price"),
+    "order_type": ("known_type",),
+}
+NUMBERS = (*CIRCUMSTANCES["load"], *CIRCUMSTANCES["order_size"])
+CATEGORIES = (*CIRCUMSTANCES["hour"], *CIRCUMSTANCES["order_type"])
 
-def log_minutes() -> Column:
-    """The modelled duration. Tickets cleared at once would dominate a log scale, so it starts at two minutes."""
-    return F.log(F.greatest("period_minutes", F.lit(2.0)))
+_ORDER = ("order_ref", "branch_code", "business_date", "order_type", "exc_vat_price")
+_OUTCOME = ("period_minutes", "is_delayed")
 
 
 def with_kitchen_state(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -43,34 +47,19 @@ def with_kitchen_state(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     ``finished`` and ``finished_log_minutes`` sum up those cooked earlier on the same UTC day. An order that
     never reached the screen is placed at its creation.
     """
-    start, received = F.col("start"), F.col("received_s")
-    closed = F.when(received.isNotNull(), F.least("done_s", received + LONGEST_COOKING_MINUTES * times.MINUTE))
-    is_cooked = (F.col("done_s") == closed) & (closed > start)
-    spans = (
-        at_branches(rows)
-        .withColumn("start", F.coalesce(received, "created_s"))
-        .withColumns(
-            {
-                "end": F.greatest(closed, start + 1),
-                "cooked": is_cooked.cast("int"),
-                "log_minutes": F.when(is_cooked, log_minutes()),
-            }
-        )
-    )
-    moments = sweep(spans, ["branch_code"], times.DAY, at_end=["cooked", "log_minutes"])
-    earlier_today = before(Window.partitionBy("branch_code", "block").orderBy("moment"))
-    pace = {
-        "finished": F.sum("cooked").over(earlier_today),
-        "finished_log_minutes": F.sum("log_minutes").over(earlier_today),
-    }
-    states = backlog_at_starts(moments.withColumns(pace))
-    states = states.select("branch_code", F.col("moment").alias("start"), "backlog", *pace)
-
-    orders = accepted(spans).where(F.col("status") == rules.status)
-    return orders.join(states, ["branch_code", "start"], "left").select(
-        *("order_ref", "branch_code", "business_date", "kitchen_received", "period_minutes", "is_delayed"),
-        *("order_type", "exc_vat_price", "backlog", *pace),
-        F.hour(times.local_time(start, rules.zone)).alias("hour"),
+    arrived = F.coalesce("received_s", "created_s").alias("start")
+    needed = (*_ORDER, *_OUTCOME, "status", "reject_reason", "received_s", "done_s", arrived)
+    # Tickets cleared at once would dominate a log scale, so it starts at two minutes.
+    log_minutes = F.log(F.when(F.col("period_minutes") < 2, 2.0).otherwise(F.col("period_minutes")))
+    tickets = checkpoint(at_branches(rows).select(*needed)).withColumn("log_minutes", log_minutes)
+
+    orders = accepted(tickets).where(F.col("status") == rules.status)
+    return join_back(orders, _kitchen_states(tickets), ["branch_code", "start"]).select(
+        *_ORDER,
+        *_OUTCOME,
+        *("log_minutes", "backlog", "finished", "finished_log_minutes"),
+        times.local_time(F.col("received_s"), rules.zone).alias("kitchen_received"),
+        F.hour(times.local_time(F.col("start"), rules.zone)).alias("hour"),
     )
 
 
@@ -79,41 +68,36 @@ def read_arrivals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     return checkpoint(with_kitchen_state(parse_export(POS_ORDERS.read(spark, data_dir), rules), rules))
 
 
-def branch_norms(training: DataFrame, fleet_level: float) -> DataFrame:
-    """Each branch's usual log minutes, its ``level``, and its ``usual_backlog``."""
-    level = (F.sum(log_minutes()) + fleet_level * PRIOR_TICKETS) / (order_count() + PRIOR_TICKETS)
-    return training.groupBy("branch_code").agg(level.alias("level"), F.avg("backlog").alias("usual_backlog"))
-
-
-def with_norms(arrivals: DataFrame, norms: DataFrame, fleet_level: float) -> DataFrame:
-    """Add ``branch_norms``. A branch without any is taken to be as fast as the fleet."""
-    return lookup(arrivals, norms, ["branch_code"]).fillna(fleet_level, "level")
-
-
-def feature_groups() -> dict[str, list[Column]]:
-    """The regression inputs of arrivals ``with_norms``, by what they describe. Null counts as zero."""
+def with_circumstances(arrivals: DataFrame) -> DataFrame:
+    """Add ``NUMBERS`` and ``CATEGORIES`` to arrivals that carry their branch's ``usual_backlog``."""
     load = F.log((F.col("backlog") + 1) / (F.col("usual_backlog") + 1))
     price = F.col("exc_vat_price")
     # Prices beyond this range are typing errors or banquets, and say nothing more about the work.
     size = F.log(F.least(F.greatest(price, F.lit(3.0)), F.lit(400.0)))
-    slower_today = F.col("finished_log_minutes") - F.col("finished") * F.col("level")
-    return {
-        "branch": [F.col("level")],
-        "pace": [slower_today / (F.col("finished") + PRIOR_TICKETS)],
-        "load": [load, F.when(load > 0, F.least(load, F.lit(2.0)) ** 2)],
-        "hour": [F.col("hour") == hour for hour in range(times.HOURS_PER_DAY)],
-        "order_size": [is_paid(price), F.when(is_paid(price), size)],
-        "order_type": [F.col("order_type") == order_type for order_type in ORDER_TYPES],
-    }
-
+    return arrivals.withColumns(
+        {
+            "load": load,
+            "overload": F.when(load > 0, F.least(load, F.lit(2.0)) ** 2),
+            "is_paid": is_paid(price),
+            "log_price": F.when(is_paid(price), size),
+            "known_type": F.when(F.col("order_type").isin(*ORDER_TYPES), F.col("order_type")),
+        }
+    )
 
-def as_numbers(inputs: list[Column]) -> Column:
-    """Regression inputs as one array of doubles, with zero for null."""
-    values = F.array([value.cast("double") for value in inputs])
-    return F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))
 
+def _kitchen_states(tickets: DataFrame) -> DataFrame:
+    """One row per branch and second, ``start``, in which an order arrived."""
+    start, received = F.col("start"), F.col("received_s")
+    given_up = received + LONGEST_COOKING_MINUTES * times.MINUTE
+    closed = F.when(received.isNotNull(), F.least("done_s", given_up))
+    is_cooked = (F.col("done_s") == closed) & (closed > start)
+    amounts = {"cooked": is_cooked.cast("int"), "log_minutes": F.when(is_cooked, F.col("log_minutes"))}
+    spans = tickets.withColumns({"end": F.greatest(closed, start + 1), **amounts})
 
-def least_squares(rows: DataFrame, inputs: Column, target: Column) -> LinearRegressionModel:
-    """Regress ``target`` on an array of ``inputs`` in one pass. A slight ridge settles redundant ones."""
-    examples = rows.select(array_to_vector(inputs).alias("features"), target.cast("double").alias("label"))
-    return LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+    earlier_today = before(Window.partitionBy("branch_code", "block").orderBy("moment"))
+    pace = {
+        "finished": F.sum("cooked").over(earlier_today),
+        "finished_log_minutes": F.sum("log_minutes").over(earlier_today),
+    }
+    moments = sweep(spans, ["branch_code"], times.DAY, at_end=list(amounts)).withColumns(pace)
+    return backlog_at_starts(moments).select("branch_code", F.col("moment").alias("start"), "backlog", *pace)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.operators.histograms import duration_histogram
+from ticketrail.operators.parsing import with_columns_once
 from ticketrail.operators.timings import read_accepted
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.storage.workspace import checkpoint
@@ -41,9 +42,7 @@ def fit_mixture(orders: DataFrame, iterations: int = 20) -> DataFrame:
     """One row per component fitted to all positive durations; no rows if there are none."""
     bars = duration_histogram(orders.where(F.col("centiminutes") > 0), keys=())
     bars = checkpoint(bars.select(F.log(F.col("centiminutes") / 100).alias("x"), "orders"))
-    components, has_orders = FIRST_GUESS, not bars.isEmpty()
-    for _ in range(iterations if has_orders else 0):
-        components = _refit(bars, components)
+    has_orders = not bars.isEmpty()
     rows = [
         F.struct(
             F.lit(component.name).alias("component"),
@@ -51,7 +50,7 @@ def fit_mixture(orders: DataFrame, iterations: int = 20) -> DataFrame:
             F.lit(math.exp(component.mean)).alias("typical_minutes"),
             F.lit(math.sqrt(component.variance)).alias("log_sd"),
         )
-        for component in components
+        for component in _iterate(bars, iterations if has_orders else 0)
     ]
     return orders.sparkSession.tvf.inline(F.array(rows)).where(F.lit(has_orders))
 
@@ -61,27 +60,29 @@ def duration_mixture(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAU
     return fit_mixture(read_accepted(spark, data_dir, rules))
 
 
-def _refit(bars: DataFrame, components: Sequence[Component]) -> list[Component]:
-    """One iteration: share each bar's orders among the components, then take their moments."""
-    names = [component.name for component in components]
-    logs = bars.withColumns({component.name: _log_density(component) for component in components})
-    relative = logs.withColumns({name: F.exp(F.col(name) - F.greatest(*names)) for name in names})
-    per_density = F.col("orders") / sum(map(F.col, names))
-    x = F.col("x")
-    moments = [
-        F.array(F.sum(members), F.sum(members * x), F.sum(members * x * x))
-        for members in (F.col(name) * per_density for name in names)
-    ]
-    total, *sums = relative.agg(F.sum("orders"), *moments).first()
-    return [_from_moments(component, total, *moment) for component, moment in zip(components, sums)]
+def _iterate(bars: DataFrame, iterations: int) -> Sequence[Component]:
+    """Repeatedly share each bar's orders among the components and refit those to their shares."""
+    components, x, names = FIRST_GUESS, F.col("x"), [component.name for component in FIRST_GUESS]
+    log_densities = {name: _log_density(x, F.col("guess")[number]) for number, name in enumerate(names)}
+    densities = {name: F.exp(F.col(name) - F.greatest(*names)) for name in names}
+    shares = (F.col("orders") * F.col(name) / sum(map(F.col, names)) for name in names)
+    moments = [F.array(F.sum(share), F.sum(share * x), F.sum(share * x * x)) for share in shares]
+    for _ in range(iterations):
+        # As a column rather than constants, the guess leaves the generated code the same every time.
+        guessed = with_columns_once(bars, guess=F.lit([list(component[1:]) for component in components]))
+        sums = guessed.withColumns(log_densities).withColumns(densities).agg(*moments).collect()[0]
+        total = sum(members for members, _, _ in sums)
+        components = [_from_moments(old, total, *moment) for old, moment in zip(components, sums)]
+    return components
 
 
-def _log_density(component: Component) -> Column:
-    height = math.log(component.weight) - math.log(component.variance) / 2 if component.weight else -math.inf
-    return height - (F.col("x") - component.mean) ** 2 / (2 * component.variance)
+def _log_density(x: Column, guess: Column) -> Column:
+    weight, mean, variance = guess[0], guess[1], guess[2]
+    log_weight = F.coalesce(F.log(weight), F.lit(-math.inf))
+    return log_weight - F.log(variance) / 2 - (x - mean) ** 2 / (2 * variance)
 
 
-def _from_moments(old: Component, total: int, members: float, sum_x: float, sum_squares: float) -> Component:
+def _from_moments(old: Component, total: float, members: float, sum_x: float, sum_squares: float) -> Component:
     if not members:
         return old._replace(weight=0.0)
     mean = sum_x / members

@@ -8,21 +8,19 @@ baseline and its recent orders, and what is left is ``unexplained``. The contrib
 from __future__ import annotations
 
 from datetime import date
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
 from ticketrail.models import features
-from ticketrail.models.features import DEFAULT_CUTOFF, read_arrivals
+from ticketrail.models.features import CIRCUMSTANCES, DEFAULT_CUTOFF, read_arrivals
+from ticketrail.models.regression import least_squares
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.timings import dated, timed
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.storage.workspace import checkpoint
 
-CAUSES = ("load", "hour", "order_size", "order_type")
-
 
 def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> DataFrame:
     """Per branch whose delay rate is higher from ``cutoff`` on than before: its causes, largest first."""
@@ -30,7 +28,11 @@ def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> D
     norms = tickets.groupBy("branch_code").agg(
         F.avg("delayed").alias("usual_rate"), F.avg("backlog").alias("usual_backlog")
     )
-    priced = _with_prices(lookup(tickets, checkpoint(norms), ["branch_code"]))
+    tickets = features.with_circumstances(lookup(tickets, checkpoint(norms), ["branch_code"]))
+    # The branch's usual rate is an input too, so that slow kitchens do not inflate the price of their menu.
+    fit = least_squares(tickets, "delayed", ["usual_rate", *features.NUMBERS], features.CATEGORIES)
+    prices = {cause: sum(map(fit.term, inputs)) for cause, inputs in CIRCUMSTANCES.items()}
+    priced = tickets.withColumns(prices)
 
     is_recent = F.col("business_date") >= times.as_date(cutoff)
 
@@ -43,14 +45,14 @@ def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> D
         "recent_orders": F.count_if(is_recent),
         "recent_rate": mean("delayed", is_recent),
     }
-    shifts = {cause: mean(f"{cause}_price", is_recent) - mean(f"{cause}_price", ~is_recent) for cause in CAUSES}
+    shifts = {cause: mean(cause, is_recent) - mean(cause, ~is_recent) for cause in prices}
     rise = F.col("recent_rate") - F.col("baseline_rate")
     largest_first = Window.partitionBy("branch_code").orderBy(F.desc("contribution"), "cause")
     return (
         priced.groupBy("branch_code")
         .agg(*(figure.alias(name) for name, figure in (branch_figures | shifts).items()))
         .where(rise > 0)
-        .withColumn("unexplained", rise - sum(map(F.col, CAUSES)))
+        .withColumn("unexplained", rise - sum(map(F.col, shifts)))
         .unpivot(["branch_code", *branch_figures], None, "cause", "contribution")
         .withColumns({"share_of_rise": F.col("contribution") / rise, "place": F.row_number().over(largest_first)})
     )
@@ -61,19 +63,3 @@ def delay_root_causes(
 ) -> DataFrame:
     """Explain each branch's rise in delays by load, hour, order size and order type, ranked by contribution."""
     return explain_rises(read_arrivals(spark, data_dir, rules), cutoff)
-
-
-def _with_prices(tickets: DataFrame) -> DataFrame:
-    """Add each cause's part in a ticket's fitted chance of delay, as ``<cause>_price``.
-
-    The branch's usual rate is an input too, so that slow kitchens do not inflate the price of their menu.
-    """
-    groups = features.feature_groups()
-    inputs = features.as_numbers([*chain.from_iterable(groups[cause] for cause in CAUSES), F.col("usual_rate")])
-    tickets = tickets.withColumn("inputs", inputs)
-    prices = dict.fromkeys(CAUSES, F.lit(0.0))
-    if not tickets.isEmpty():
-        weights = features.least_squares(tickets, F.col("inputs"), F.col("delayed")).coefficients.toArray()
-        for position, cause in enumerate(cause for cause in CAUSES for _ in groups[cause]):
-            prices[cause] += F.col("inputs")[position] * float(weights[position])
-    return tickets.withColumns({f"{cause}_price": price for cause, price in prices.items()})

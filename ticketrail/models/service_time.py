@@ -10,65 +10,66 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from datetime import date
-from itertools import chain
-from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
-from ticketrail.models import features
-from ticketrail.models.features import DEFAULT_CUTOFF, read_arrivals
+from ticketrail.functions.measures import order_count
+from ticketrail.models.features import CATEGORIES, DEFAULT_CUTOFF, NUMBERS, read_arrivals, with_circumstances
+from ticketrail.models.regression import LinearFit, least_squares
+from ticketrail.operators.balance import lookup
 from ticketrail.operators.timings import cooked, timed
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.storage import files
 from ticketrail.storage.tables import write_table
-from ticketrail.storage.workspace import cached, output_folder
+from ticketrail.storage.workspace import checkpoint, output_folder
 
 PROMISES_KEPT = 0.9
+# A mean of few tickets is pulled toward its prior as if that had this many tickets behind it.
+PRIOR_TICKETS = 8
 PREDICTIONS = ("predicted_minutes", "promised_minutes", "delay_probability")
 _TICKET = ("order_ref", "branch_code", "kitchen_received")
 
 
-class Calibration(NamedTuple):
-    """The fleet's mean log minutes, and the median and promised quantile of the training errors."""
-
-    fleet_level: float
-    median_error: float
-    promise_error: float
-
-
 @dataclass(frozen=True)
 class ServiceTimeModel:
-    """A saved model: the branches' norms, the regression and its calibration."""
+    """A saved model of log minutes.
+
+    Attributes:
+        norms: Each known branch's usual log minutes, its ``level``, and its ``usual_backlog``.
+        fit: The regression.
+        fleet_level: The level assumed for any other branch.
+        median_error: The median of the training errors.
+        promise_error: The training error that the promised share of orders stayed within.
+    """
 
     norms: DataFrame
-    regression: LinearRegressionModel
-    calibration: Calibration
+    fit: LinearFit
+    fleet_level: float
+    median_error: float
+    promise_error: float
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> ServiceTimeModel:
-        calibration = files.read_note(spark, f"{model_dir}/calibration.json")
-        if calibration is None:
+        saved = files.read_note(spark, f"{model_dir}/weights.json")
+        if saved is None:
             raise FileNotFoundError(f"{model_dir} holds no complete model")
-        norms = spark.read.schema("branch_code STRING, level DOUBLE, usual_backlog DOUBLE")
-        regression = LinearRegressionModel.load(f"{model_dir}/regression")
-        return cls(norms.parquet(f"{model_dir}/branch_norms"), regression, Calibration(**calibration))
+        reader = spark.read.schema("branch_code STRING, level DOUBLE, usual_backlog DOUBLE")
+        return cls(reader.parquet(f"{model_dir}/branch_norms"), LinearFit(**saved.pop("fit")), **saved)
 
     def predict(self, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Add ``PREDICTIONS``. Unseen branches and null inputs get them too."""
-        fleet_level, median_error, promise_error = self.calibration
-        inputs = features.with_norms(arrivals, self.norms, fleet_level)
-        estimates = self.regression.transform(inputs.withColumn("features", array_to_vector(_inputs())))
-        typical = F.exp(F.col("prediction") + median_error)
-
+        typical, margin = F.col("predicted_minutes"), self.promise_error - self.median_error
         # The risk comes from the log-logistic distribution that has this median and this promise.
-        steepness = math.log(PROMISES_KEPT / (1 - PROMISES_KEPT)) / max(promise_error - median_error, 0.01)
+        steepness = math.log(PROMISES_KEPT / (1 - PROMISES_KEPT)) / max(margin, 0.01)
         risk = 1 / (1 + (rules.threshold_minutes / typical) ** steepness)
-        values = (typical, F.exp(F.col("prediction") + promise_error), risk)
-        return estimates.select(*arrivals.columns, *(value.alias(name) for name, value in zip(PREDICTIONS, values)))
+        return (
+            _with_inputs(arrivals, self.norms, self.fleet_level)
+            .withColumn("predicted_minutes", F.exp(self.fit.prediction() + self.median_error))
+            .withColumns({"promised_minutes": typical * math.exp(margin), "delay_probability": risk})
+            .select(*arrivals.columns, *PREDICTIONS)
+        )
 
 
 def train(arrivals: DataFrame, model_dir: str) -> bool:
@@ -76,22 +77,22 @@ def train(arrivals: DataFrame, model_dir: str) -> bool:
 
     A repeated row is no further evidence and counts once.
     """
-    spark = arrivals.sparkSession
-    with cached(cooked(arrivals).distinct()) as training:
-        fleet_level = training.agg(F.avg(features.log_minutes())).first()[0]
-        if fleet_level is None:
-            return False
-        # The calibration is withdrawn first and saved last, so a half-replaced model cannot be loaded.
-        files.write_note(spark, f"{model_dir}/calibration.json", None)
-        norms = write_table(features.branch_norms(training, fleet_level), f"{model_dir}/branch_norms")
-        examples, inputs = features.with_norms(training, norms, fleet_level), _inputs()
-        regression = features.least_squares(examples, inputs, features.log_minutes())
-        regression.write().overwrite().save(f"{model_dir}/regression")
-
-        error = F.log("period_minutes") - F.col("prediction")
-        fitted = regression.transform(examples.withColumn("features", array_to_vector(inputs)))
-        errors = fitted.select(error.alias("error")).approxQuantile("error", [0.5, PROMISES_KEPT], 0.0005)
-    files.write_note(spark, f"{model_dir}/calibration.json", Calibration(fleet_level, *errors)._asdict())
+    spark, weights_note = arrivals.sparkSession, f"{model_dir}/weights.json"
+    training = checkpoint(cooked(arrivals).distinct())
+    fleet_level = training.agg(F.avg("log_minutes")).first()[0]
+    if fleet_level is None:
+        return False
+    level = (F.sum("log_minutes") + fleet_level * PRIOR_TICKETS) / (order_count() + PRIOR_TICKETS)
+    norms = training.groupBy("branch_code").agg(level.alias("level"), F.avg("backlog").alias("usual_backlog"))
+
+    # The weights are withdrawn first and saved last, so a half-replaced model cannot be loaded.
+    files.write_note(spark, weights_note, None)
+    examples = _with_inputs(training, write_table(norms, f"{model_dir}/branch_norms"), fleet_level)
+    fit = least_squares(examples, "log_minutes", ["level", "pace", *NUMBERS], CATEGORIES)
+    error = F.log("period_minutes") - fit.prediction()
+    median, promise = examples.agg(F.percentile_approx(error, [0.5, PROMISES_KEPT], 2000)).first()[0]
+    errors = {"median_error": median, "promise_error": promise}
+    files.write_note(spark, weights_note, {"fit": fit._asdict(), "fleet_level": fleet_level, **errors})
     return True
 
 
@@ -136,5 +137,8 @@ def service_time_estimate(
     return cooked(predicted).select(*_TICKET, "period_minutes", "predicted_minutes", "promised_minutes")
 
 
-def _inputs() -> Column:
-    return features.as_numbers(list(chain.from_iterable(features.feature_groups().values())))
+def _with_inputs(arrivals: DataFrame, norms: DataFrame, fleet_level: float) -> DataFrame:
+    """Add the circumstances, the branch's ``level``, and its ``pace``: how much slower it has been today."""
+    known = lookup(arrivals, norms, ["branch_code"]).fillna(fleet_level, "level")
+    slower_today = F.col("finished_log_minutes") - F.col("finished") * F.col("level")
+    return with_circumstances(known).withColumn("pace", slower_today / (F.col("finished") + PRIOR_TICKETS))

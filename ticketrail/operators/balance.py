@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 SALTS = 16
+HOT_KEY_ROWS = 10_000
+_SAMPLED_SHARE = 0.005
+# A key that is not among so many commonest holds under a thousandth of the rows.
+_MOST_HOT_KEYS = 1000
 _WORD_BYTES = 8
 
 
@@ -19,14 +23,25 @@ def lookup(
 
     The dimension is measured first, so it should be a stored table or a checkpoint. It is broadcast only if
     it fits ``spark.sql.autoBroadcastJoinThreshold`` uncompressed. Beyond that, each key's facts are dealt
-    over ``salts`` tasks, which adaptive execution can split further. The salt is the input partition, so it
-    separates even exact copies and is the same when a task is retried.
+    over ``salts`` tasks, which adaptive execution can split further.
     """
     if measured_bytes(dimension) <= _sql_settings(facts).autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), list(keys), how)
-    dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(facts, dimension, keys, how, F.lit(salts))
+
+
+def join_back(facts: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join checkpointed facts to figures that were computed from them and are nearly as many.
+
+    Copying every figure for each salt would multiply the shuffle, so only keys that are common in a sample
+    of the facts are salted. The sample decides where rows go, never which rows match.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = facts.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
+    commonest = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    is_hot = key_hash.isin([row[0] for row in commonest.take(_MOST_HOT_KEYS)])
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _salted_join(facts, figures, keys, "left", F.when(is_hot, tasks * SALTS).otherwise(1))
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -48,6 +63,13 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     return rows if is_splittable else rows.repartition(cores)
 
 
+def _salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
+    """The salt is the input partition, so it separates even exact copies and survives a task's retry."""
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     size = F.lit(_WORD_BYTES)
     if isinstance(data_type, StructType):

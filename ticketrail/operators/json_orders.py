@@ -44,8 +44,8 @@ def classify_json_orders(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
     rows = with_columns_once(
         rows,
-        received_s=times.parse_seconds(F.col("received_text")),
-        done_s=times.parse_seconds(F.col("done_text")),
+        received_s=times.parse_seconds("received_text"),
+        done_s=times.parse_seconds("done_text"),
     )
     rows = with_columns_once(rows, reject_reason=_first_fault(order, kitchen)).withColumns(
         {

@@ -53,12 +53,12 @@ def with_kitchen_text(rows: DataFrame) -> DataFrame:
 
 def with_kitchen_instants(rows: DataFrame) -> DataFrame:
     """Parse the raw kitchen times into ``received_s`` and ``done_s``, and flag ``has_unreadable_time``."""
-    received, done = F.col("kitchen_received_at"), F.col("kitchen_done_at")
+    received, done = "kitchen_received_at", "kitchen_done_at"
     parsed = with_columns_once(
         rows, received_s=times.parse_seconds(received), done_s=times.parse_seconds(done)
     )
-    bad_received = F.col("received_s").isNull() & ~times.is_missing(received)
-    bad_done = F.col("done_s").isNull() & ~times.is_missing(done)
+    bad_received = F.col("received_s").isNull() & ~times.is_missing(F.col(received))
+    bad_done = F.col("done_s").isNull() & ~times.is_missing(F.col(done))
     return parsed.withColumn("has_unreadable_time", bad_received | bad_done)
 
 
@@ -94,13 +94,14 @@ def flatten_export(export: DataFrame) -> DataFrame:
 def parse_export(export: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every export row, whatever its status, with its timing and its ``reject_reason``, if any."""
     rows = with_timing(with_kitchen_instants(flatten_export(export)), rules)
+    created_at = times.parse_time("created_at")
     no_branch = F.when(~F.col("has_branch"), "bad_structure")
     return rows.withColumns(
         {
             "business_date_text": F.col("business_date"),
             "business_date": times.parse_date(F.col("business_date")),
-            "created_at": times.parse_time(F.col("created_at")),
-            "created_s": times.parse_seconds(F.col("created_at")),
+            "created_at": created_at,
+            "created_s": times.seconds_of(created_at),
             "load_date": F.col("loaded_at").cast("date"),
             "reject_reason": no_branch.when(F.col("has_unreadable_time"), "bad_timestamp"),
         }

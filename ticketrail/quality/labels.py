@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions import times
 from ticketrail.functions.measures import order_count
+from ticketrail.operators.parsing import with_columns_once
 from ticketrail.operators.summary import BRANCH, branch_metric
 from ticketrail.operators.timings import read_accepted
 from ticketrail.rules import DEFAULT_RULES, Rules
@@ -41,7 +42,7 @@ def doubtful_dates(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         .when(days_off < -1, "too_early")
         .when(days_off > 0, "too_late")
     )
-    listed = orders.withColumn("opened_on", opened_on).select(
+    listed = with_columns_once(orders, opened_on=opened_on).select(
         "order_ref", "account_id", "branch_id", "business_date_text", "opened_on", problem.alias("problem")
     )
     return listed.dropna(subset="problem")

@@ -99,7 +99,9 @@ class DatedTable:
         A scope with the date column must cover ``rows`` and confines all reading to its dates. Otherwise
         one scan of the scope's columns finds the dates to rewrite.
         """
-        self._finish_interrupted_rewrite()
+        if self._is_new():
+            self._write(rows, "dynamic")
+            return
         if self.date_column in scope.columns:
             touched = scope
         else:
@@ -114,7 +116,10 @@ class DatedTable:
 
     def merge(self, updates: DataFrame, key: str, version: Sequence[str]) -> None:
         """Keep the row with the greatest ``version`` per ``key``, whatever order updates come in."""
-        self.rewrite(*self.merged(updates, key, version))
+        if self._is_new():
+            self._write(latest_rows(self._conform(updates), [key], version), "dynamic")
+        else:
+            self.rewrite(*self.merged(updates, key, version))
 
     def merged(self, updates: DataFrame, key: str, version: Sequence[str]) -> tuple[DataFrame, Dates]:
         """What ``merge`` would write: the new content of the dates that change, and those dates."""
@@ -153,6 +158,10 @@ class DatedTable:
         self._finish_interrupted_rewrite()
         return self.read()
 
+    def _is_new(self) -> bool:
+        self._finish_interrupted_rewrite()
+        return not self.stored_dates()
+
     def _finish_interrupted_rewrite(self) -> None:
         pending = files.read_note(self.spark, self._pending_note)
         if pending:
