@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -133,8 +134,33 @@ def test_a_rerun_replaces_only_its_own_account_and_date(spark, data_dir_of, outp
     assert publish(older_run, run_without_valid_order) == after_rerun
 
 
+def test_partial_runs_are_recorded_and_can_be_held_back_or_refused(spark, data_dir_of, output_dir):
+    cut_short = [response(2, 1, page_body([json_order()], 1, 2)), response(2, 2, status=504)]
+    responses = [*pages_of(1, [json_order()]), *cut_short]
+    data_dir = data_dir_of(fetch_runs=[run(1), run(2, hour=9)], api_responses=responses)
+
+    def published(partial_runs: str) -> list[tuple]:
+        summary = daily_report_full(spark, data_dir, partial_runs=partial_runs, output_dir=output_dir)
+        return rows_of(summary, "run_id")
+
+    with pytest.raises(RuntimeError, match="page 2 of run 2"):
+        published("fail")
+    assert not Path(output_dir).exists()
+    assert [published("hold"), published("publish")] == [[(1,)], [(2,)]]
+    problems = spark.read.parquet(f"{output_dir}/page_problems")
+    assert rows_of(problems, "run_id", "page", "outcome", "status_code") == [(2, 2, "failed", 504)]
+
+
+def test_a_scheduled_run_reports_only_the_day_before(spark, data_dir_of):
+    runs = [run(1), run(2, day=DAY + timedelta(1))]
+    responses = pages_of(1, [json_order()], [json_order()]) + pages_of(2, [json_order()])
+    data_dir = data_dir_of(fetch_runs=runs, api_responses=responses)
+    assert rows_of(daily_report_full(spark, data_dir, as_of="2024-01-16"), "run_id", "total_orders") == [(1, 2)]
+    assert daily_report_full(spark, data_dir, as_of="2024-06-01").isEmpty()
+
+
 def test_a_stopped_job_can_be_repeated(spark, awkward_dir, output_dir):
-    with stopped_after(DatedTable, "read", calls=4):
+    with stopped_after(DatedTable, "stored_dates", calls=5):
         daily_report_full(spark, awkward_dir, output_dir=output_dir)
     summary = daily_report_full(spark, awkward_dir, output_dir=output_dir)
     assert_same_rows(summary, by_definition("daily_report_full", awkward_dir))

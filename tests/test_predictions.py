@@ -148,7 +148,7 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
     assert sum(abs(row.actual_orders - row.forecast_orders) for row in forecast) < 0.85 * naive_error
 
 
-def test_the_forecast_knows_rest_days_and_closures_but_not_the_future(spark, data_dir_of):
+def test_the_forecast_heeds_rest_days_and_closures_but_not_spikes_or_the_future(spark, data_dir_of):
     march = [datetime(2024, 3, day, 10) for day in range(4, 32)]
     rows = [order(1, "rests", at=at) for at in march if at.weekday() != 2] * 5
     rows += [order(1, "closed", at=at) for at in march[:14]] + [order(1, "ancient", business_date="1900-01-01")]
@@ -159,5 +159,6 @@ def test_the_forecast_knows_rest_days_and_closures_but_not_the_future(spark, dat
 
     forecast = forecast_of(rows)
     assert [orders for _, _, orders in forecast] == pytest.approx([0] * 14 + [5, 5, 0, 5, 5, 5, 5])
+    assert forecast_of(rows + [rows[0]] * 2000) == forecast
     assert forecast[16][1] == date(2024, 4, 3)
     assert forecast_of(rows + [order(1, "closed", at=APRIL), order(1, "new", at=APRIL)] * 9) == forecast

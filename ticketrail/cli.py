@@ -16,7 +16,7 @@ from typing import Any
 from ticketrail.jobs import JOBS, Job
 from ticketrail.session import build_session
 
-_CONVERTERS: dict[str, Callable[[str], Any]] = {"int": int, "float": float, "date | str": date.fromisoformat}
+_CONVERTERS: dict[str, Callable[[str], Any]] = {"int": int, "float": float, "date": date.fromisoformat}
 
 
 def build_parser() -> ArgumentParser:
@@ -67,7 +67,7 @@ def _add_options(command: ArgumentParser, name: str, annotation: str, default: A
     is_required = default is inspect.Parameter.empty or name == "output_dir"
     command.add_argument(
         f"--{name.replace('_', '-')}",
-        type=_CONVERTERS.get(annotation, str),
+        type=_CONVERTERS.get(annotation.split(" | ")[0], str),
         required=is_required,
         default=None if is_required else default,
         help=name.replace("_", " "),

@@ -6,10 +6,17 @@ order in which Spark adds them, so every mean is the same under any partitioning
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for ``agg`` and ``select``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def to_centiminutes(seconds: Column) -> Column:
     """Whole seconds as the nearest hundredth of a minute. Thirds never tie, so this is exact."""
     return F.rint(seconds * 100 / 60).cast("long")

@@ -20,6 +20,7 @@ from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.storage.workspace import checkpoint
 
 WEEK = 7
+SPIKE_FACTOR = 5
 LEVEL_HALF_LIFE_DAYS = 14
 TRADING_HALF_LIFE_DAYS = 2
 # A branch is still trading if it was open on this share of recent days: two closed days do not end that.
@@ -28,6 +29,14 @@ MIN_TRADING_SHARE = 0.4
 RHYTHM_PRIOR_ORDERS = 300
 
 
+def without_spikes(history: DataFrame) -> DataFrame:
+    """Put a branch's median in place of days far above it, such as those on which an export repeated itself."""
+    median = F.median("orders").over(Window.partitionBy("branch_code"))
+    is_spike = F.col("orders") > F.col("median") * SPIKE_FACTOR
+    steadied = F.when(is_spike, F.col("median")).otherwise(F.col("orders"))
+    return history.withColumn("median", median).withColumn("orders", steadied).drop("median")
+
+
 def weekday_factors(history: DataFrame) -> list[float]:
     """From Monday on, the fleet's orders on each weekday relative to an average day of the same branches."""
     usual = F.avg("orders").over(Window.partitionBy("branch_code"))
@@ -65,7 +74,7 @@ def forecast_beside_actuals(orders: DataFrame, cutoff: date | str = DEFAULT_CUTO
     first_day, key = times.as_date(cutoff), ["branch_code", "business_date"]
     days = checkpoint(dated(at_branches(orders)).groupBy(key).agg(order_count().alias("orders")))
     is_past = F.col("business_date") < first_day
-    compared = forecast_week(days.where(is_past), first_day).join(days.where(~is_past), key, "left")
+    compared = forecast_week(without_spikes(days.where(is_past)), first_day).join(days.where(~is_past), key, "left")
     return compared.select(*key, zero_filled("orders").alias("actual_orders"), "forecast_orders")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
@@ -50,7 +50,7 @@ def with_kitchen_state(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     arrived = F.coalesce("received_s", "created_s").alias("start")
     needed = (*_ORDER, *_OUTCOME, "status", "reject_reason", "received_s", "done_s", arrived)
     # Tickets cleared at once would dominate a log scale, so it starts at two minutes.
-    log_minutes = F.log(F.when(F.col("period_minutes") < 2, 2.0).otherwise(F.col("period_minutes")))
+    log_minutes = F.log(_within(F.col("period_minutes"), 2, LONGEST_COOKING_MINUTES))
     tickets = checkpoint(at_branches(rows).select(*needed)).withColumn("log_minutes", log_minutes)
 
     orders = accepted(tickets).where(F.col("status") == rules.status)
@@ -68,16 +68,21 @@ def read_arrivals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     return checkpoint(with_kitchen_state(parse_export(POS_ORDERS.read(spark, data_dir), rules), rules))
 
 
+def usual_load() -> Column:
+    """Aggregate: a branch's typical backlog, on a log scale so that one flood of tickets hardly moves it."""
+    return F.avg(F.log1p("backlog")).alias("usual_load")
+
+
 def with_circumstances(arrivals: DataFrame) -> DataFrame:
-    """Add ``NUMBERS`` and ``CATEGORIES`` to arrivals that carry their branch's ``usual_backlog``."""
-    load = F.log((F.col("backlog") + 1) / (F.col("usual_backlog") + 1))
+    """Add ``NUMBERS`` and ``CATEGORIES`` to arrivals that carry their branch's ``usual_load``."""
+    load = _within(F.log1p("backlog") - F.col("usual_load"), -2, 2)
     price = F.col("exc_vat_price")
     # Prices beyond this range are typing errors or banquets, and say nothing more about the work.
-    size = F.log(F.least(F.greatest(price, F.lit(3.0)), F.lit(400.0)))
+    size = F.log(_within(price, 3, 400))
     return arrivals.withColumns(
         {
             "load": load,
-            "overload": F.when(load > 0, F.least(load, F.lit(2.0)) ** 2),
+            "overload": F.when(load > 0, load * load),
             "is_paid": is_paid(price),
             "log_price": F.when(is_paid(price), size),
             "known_type": F.when(F.col("order_type").isin(*ORDER_TYPES), F.col("order_type")),
@@ -85,6 +90,10 @@ def with_circumstances(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def _within(value: Column, low: float, high: float) -> Column:
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def _kitchen_states(tickets: DataFrame) -> DataFrame:
     """One row per branch and second, ``start``, in which an order arrived."""
     start, received = F.col("start"), F.col("received_s")

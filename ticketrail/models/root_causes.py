@@ -25,9 +25,7 @@ from ticketrail.storage.workspace import checkpoint
 def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> DataFrame:
     """Per branch whose delay rate is higher from ``cutoff`` on than before: its causes, largest first."""
     tickets = dated(timed(arrivals)).withColumn("delayed", F.col("is_delayed").cast("double"))
-    norms = tickets.groupBy("branch_code").agg(
-        F.avg("delayed").alias("usual_rate"), F.avg("backlog").alias("usual_backlog")
-    )
+    norms = tickets.groupBy("branch_code").agg(F.avg("delayed").alias("usual_rate"), features.usual_load())
     tickets = features.with_circumstances(lookup(tickets, checkpoint(norms), ["branch_code"]))
     # The branch's usual rate is an input too, so that slow kitchens do not inflate the price of their menu.
     fit = least_squares(tickets, "delayed", ["usual_rate", *features.NUMBERS], features.CATEGORIES)

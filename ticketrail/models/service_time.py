@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions import times
 from ticketrail.functions.measures import order_count
-from ticketrail.models.features import CATEGORIES, DEFAULT_CUTOFF, NUMBERS, read_arrivals, with_circumstances
+from ticketrail.models import features
+from ticketrail.models.features import DEFAULT_CUTOFF, read_arrivals
 from ticketrail.models.regression import LinearFit, least_squares
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.timings import cooked, timed
@@ -37,7 +38,7 @@ class ServiceTimeModel:
     """A saved model of log minutes.
 
     Attributes:
-        norms: Each known branch's usual log minutes, its ``level``, and its ``usual_backlog``.
+        norms: Each known branch's usual log minutes, its ``level``, and its ``usual_load``.
         fit: The regression.
         fleet_level: The level assumed for any other branch.
         median_error: The median of the training errors.
@@ -55,7 +56,7 @@ class ServiceTimeModel:
         saved = files.read_note(spark, f"{model_dir}/weights.json")
         if saved is None:
             raise FileNotFoundError(f"{model_dir} holds no complete model")
-        reader = spark.read.schema("branch_code STRING, level DOUBLE, usual_backlog DOUBLE")
+        reader = spark.read.schema("branch_code STRING, level DOUBLE, usual_load DOUBLE")
         return cls(reader.parquet(f"{model_dir}/branch_norms"), LinearFit(**saved.pop("fit")), **saved)
 
     def predict(self, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -83,12 +84,12 @@ def train(arrivals: DataFrame, model_dir: str) -> bool:
     if fleet_level is None:
         return False
     level = (F.sum("log_minutes") + fleet_level * PRIOR_TICKETS) / (order_count() + PRIOR_TICKETS)
-    norms = training.groupBy("branch_code").agg(level.alias("level"), F.avg("backlog").alias("usual_backlog"))
+    norms = training.groupBy("branch_code").agg(level.alias("level"), features.usual_load())
 
     # The weights are withdrawn first and saved last, so a half-replaced model cannot be loaded.
     files.write_note(spark, weights_note, None)
     examples = _with_inputs(training, write_table(norms, f"{model_dir}/branch_norms"), fleet_level)
-    fit = least_squares(examples, "log_minutes", ["level", "pace", *NUMBERS], CATEGORIES)
+    fit = least_squares(examples, "log_minutes", ["level", "pace", *features.NUMBERS], features.CATEGORIES)
     error = F.log("period_minutes") - fit.prediction()
     median, promise = examples.agg(F.percentile_approx(error, [0.5, PROMISES_KEPT], 2000)).first()[0]
     errors = {"median_error": median, "promise_error": promise}
@@ -141,4 +142,5 @@ def _with_inputs(arrivals: DataFrame, norms: DataFrame, fleet_level: float) -> D
     """Add the circumstances, the branch's ``level``, and its ``pace``: how much slower it has been today."""
     known = lookup(arrivals, norms, ["branch_code"]).fillna(fleet_level, "level")
     slower_today = F.col("finished_log_minutes") - F.col("finished") * F.col("level")
-    return with_circumstances(known).withColumn("pace", slower_today / (F.col("finished") + PRIOR_TICKETS))
+    pace = slower_today / (F.col("finished") + PRIOR_TICKETS)
+    return features.with_circumstances(known).withColumn("pace", pace)

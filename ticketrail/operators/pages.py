@@ -17,6 +17,9 @@ task ever has to hold a whole run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from ticketrail.functions.json_values import as_integer
 from ticketrail.operators.balance import fill_cores, lookup
 from ticketrail.operators.json_orders import classify_json_orders
 from ticketrail.operators.parsing import with_json
+from ticketrail.operators.timings import TIMING_COLUMNS, accepted
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.api_client import OK, PATIENT, RATE_LIMITED, FetchPolicy
 from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS
@@ -34,26 +38,67 @@ POSITION = ("run_id", "page", "order_index")
 # Of two fetched copies of an order, the one fetched later wins.
 FETCH_ORDER = ("started_at", *POSITION)
 
+_ANSWER = ("attempt", "response_id", "status_code", "current_page", "last_page", "orders_seen")
+
+
+@dataclass(frozen=True)
+class Harvest:
+    """What some fetch runs brought in, with every body parsed once and checkpointed.
+
+    Attributes:
+        runs: The runs.
+        pages: Their visited pages, as from ``visit_pages``.
+        elements: The accepted and rejected orders in every readable body, whatever became of its page.
+    """
+
+    runs: DataFrame
+    pages: DataFrame
+    elements: DataFrame
+
+    def kept_orders(self) -> DataFrame:
+        """The accepted and rejected orders on kept pages, with their page and run."""
+        return on_pages(self.elements, kept(self.pages))
+
+
+def harvest(
+    runs: DataFrame,
+    responses: DataFrame,
+    columns: Sequence[str] = TIMING_COLUMNS,
+    policy: FetchPolicy = PATIENT,
+    rules: Rules = DEFAULT_RULES,
+) -> Harvest:
+    """Walk the runs and extract each order's ``order_index``, ``reject_reason`` and the given columns.
+
+    Bodies are reduced to these columns where they are read, so no JSON is ever shuffled.
+    """
+    index = F.col("order_index")
+    # A response travels with its first element, or alone if it has none.
+    response = F.when(index.isNull() | (index == 0), F.struct("run_id", "page", *_ANSWER)).alias("response")
+    elements = classify_json_orders(unnest_orders(decode_responses(responses), keep_empty=True), rules)
+    rows = checkpoint(elements.select(response, "response_id", index, "reject_reason", *columns))
+    pages = visit_pages(runs, rows.where(F.col("response").isNotNull()).select("response.*"), policy)
+    return Harvest(runs, pages, rows.where(index.isNotNull()).drop("response"))
+
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Add each 200 body's ``data`` array, ``current_page`` and ``last_page``; null where unusable."""
+    """Add each 200 body's ``data`` array, ``orders_seen`` and two page numbers; null where unusable."""
     body = F.when(F.col("status_code") == OK, F.col("body"))
     return with_json(fill_cores(responses), "envelope", body, "data ARRAY<VARIANT>, meta VARIANT").select(
         *responses.columns,
         "envelope.data",
+        F.array_size("envelope.data").cast("long").alias("orders_seen"),
         as_integer(F.col("envelope.meta"), "$.current_page").alias("current_page"),
         as_integer(F.col("envelope.meta"), "$.last_page").alias("last_page"),
     )
 
 
-def unnest_orders(decoded: DataFrame) -> DataFrame:
-    """One row per element of ``data``: the variant ``order`` and its ``order_index``, from 0."""
-    return decoded.select("run_id", "response_id", F.posexplode("data").alias("order_index", "order"))
-
+def unnest_orders(decoded: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+    """One row per element of ``data``: the variant ``order`` and its ``order_index``, from 0.
 
-def response_orders(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The accepted and rejected orders in every readable body, whatever became of its page."""
-    return classify_json_orders(unnest_orders(decode_responses(responses)), rules)
+    With ``keep_empty``, a response without any keeps one row in which both are null.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return decoded.select("*", explode("data").alias("order_index", "order")).drop("data")
 
 
 def with_page_block(pages: DataFrame) -> DataFrame:
@@ -61,12 +106,12 @@ def with_page_block(pages: DataFrame) -> DataFrame:
     return pages.withColumn("block", F.floor(F.col("page") / PAGES_PER_BLOCK))
 
 
-def visit_pages(runs: DataFrame, responses: DataFrame, policy: FetchPolicy = PATIENT) -> DataFrame:
-    """One row per run and visited page, with its ``outcome`` and the response that answered it.
+def visit_pages(runs: DataFrame, decoded: DataFrame, policy: FetchPolicy = PATIENT) -> DataFrame:
+    """One row per run and visited page, with its ``outcome`` and the decoded response that answered it.
 
     Rows also carry the run's ``account_id``, ``started_at`` and the date it asked for, ``run_date``.
     """
-    pages = checkpoint(_page_answers(runs, responses, policy))
+    pages = checkpoint(_page_answers(runs, decoded, policy))
     outcome = F.col("outcome")
     is_last = (outcome == "kept") & (F.col("current_page") >= F.col("last_page"))
     ends = (
@@ -96,61 +141,63 @@ def not_kept(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("outcome") != "kept")
 
 
-def page_orders(pages: DataFrame, responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The accepted and rejected orders on the kept ones of ``visit_pages``' pages, with their run.
+def on_pages(elements: DataFrame, pages: DataFrame) -> DataFrame:
+    """The elements that are on one of ``pages``, with their page and run.
 
-    Orders are extracted before the join, so no body is shuffled, and the join key is a single response,
-    so a long run is spread like any other.
+    The join key is a single response, so a long run is spread like any other and needs no salt.
     """
-    origin = kept(pages).select("run_id", "response_id", "page", "account_id", "run_date", "started_at")
-    return lookup(response_orders(responses, rules), origin, ["run_id", "response_id"], "inner", salts=1)
+    origin = pages.select("response_id", "run_id", "page", "account_id", "run_date", "started_at")
+    return lookup(elements, origin, ["response_id"], "inner", salts=1)
 
 
 def read_pages(spark: SparkSession, data_dir: str, policy: FetchPolicy = PATIENT) -> DataFrame:
-    """The visited pages of every fetch run in ``data_dir``."""
-    return visit_pages(FETCH_RUNS.read(spark, data_dir), API_RESPONSES.read(spark, data_dir), policy)
+    """The visited pages of every fetch run in ``data_dir``, without a look at their orders."""
+    decoded = decode_responses(API_RESPONSES.read(spark, data_dir))
+    return visit_pages(FETCH_RUNS.read(spark, data_dir), decoded, policy)
+
 
+def read_harvest(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = TIMING_COLUMNS
+) -> Harvest:
+    """The ``harvest`` of every fetch run in ``data_dir``."""
+    runs, responses = FETCH_RUNS.read(spark, data_dir), API_RESPONSES.read(spark, data_dir)
+    return harvest(runs, responses, columns, rules=rules)
 
-def read_page_orders(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The accepted and rejected orders that the fetch runs in ``data_dir`` kept."""
-    return page_orders(read_pages(spark, data_dir), API_RESPONSES.read(spark, data_dir), rules)
 
+def read_fetched(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = TIMING_COLUMNS
+) -> DataFrame:
+    """The accepted orders that the fetch runs in ``data_dir`` kept."""
+    return accepted(read_harvest(spark, data_dir, rules, columns).kept_orders())
 
-def _page_answers(runs: DataFrame, responses: DataFrame, policy: FetchPolicy) -> DataFrame:
+
+def _page_answers(runs: DataFrame, decoded: DataFrame, policy: FetchPolicy) -> DataFrame:
     """The outcome that each page would have if its run got that far."""
     status = F.col("status_code")
-    tries = decode_responses(responses.where((F.col("page") >= 1) & (F.col("attempt") <= policy.attempts)))
-    is_whole = F.col("data").isNotNull() & F.col("current_page").isNotNull() & F.col("last_page").isNotNull()
-    answer = F.struct(
-        "attempt",
-        "response_id",
-        "status_code",
-        "current_page",
-        "last_page",
-        F.array_size("data").cast("long").alias("orders_seen"),
-        is_whole.alias("is_whole"),
-    )
+    tries = decoded.where((F.col("page") >= 1) & (F.col("attempt") <= policy.attempts))
     is_answer = ~status.eqNullSafe(RATE_LIMITED) | F.lit(not policy.skip_throttled_pages)
-    logged = F.struct("page", F.lit(True).alias("is_logged"), F.when(is_answer, answer).alias("answer"))
 
     # A gap in the log can only begin at page 1 or right after a logged page, so those get a placeholder.
-    following = F.struct(
-        F.try_add("page", F.lit(1)).alias("page"), F.lit(False).alias("is_logged"), F.lit(None).alias("answer")
+    is_logged = F.col("is_logged")
+    logged_and_next = tries.withColumn("is_logged", F.explode(F.lit([True, False]))).select(
+        "run_id",
+        F.try_add("page", (~is_logged).cast("int")).alias("page"),
+        is_logged,
+        F.when(is_logged & is_answer, F.struct(*_ANSWER)).alias("answer"),
     )
     first_pages = runs.select("run_id", F.lit(1).alias("page"), F.lit(False).alias("is_logged"))
     pages = (
-        tries.select("run_id", F.inline(F.array(logged, following)))
-        .unionByName(first_pages, allowMissingColumns=True)
-        .where(F.col("run_id").isNotNull() & F.col("page").isNotNull())
+        logged_and_next.unionByName(first_pages, allowMissingColumns=True)
         .groupBy("run_id", "page")
-        .agg(F.max("is_logged").alias("is_logged"), F.min("answer").alias("answer"))
-        .select("run_id", "page", "is_logged", "answer.*")
+        .agg(F.max(is_logged).alias("is_logged"), F.min("answer").alias("answer"))
+        .select("run_id", "page", is_logged, "answer.*")
     )
+    is_whole = F.isnotnull("orders_seen") & F.isnotnull("current_page") & F.isnotnull("last_page")
     outcome = (
-        F.when(~F.col("is_logged"), "unlogged")
+        F.when(~is_logged, "unlogged")
         .when(F.col("attempt").isNull(), "skipped")
-        .when(F.col("is_whole"), "kept")
+        .when(is_whole, "kept")
         .when(status.isNull() | (status == OK), "crashed")
         .otherwise("failed")
     )
-    return pages.withColumn("outcome", outcome).drop("is_logged", "is_whole")
+    return pages.withColumn("outcome", outcome).drop("is_logged")

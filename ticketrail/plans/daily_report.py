@@ -9,18 +9,21 @@ The output folder gets the report's tables, and beside them
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.functions import times
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.ordering import latest_rows
-from ticketrail.operators.pages import not_kept, page_orders, visit_pages
+from ticketrail.operators.pages import Harvest, harvest, kept, not_kept, on_pages
 from ticketrail.operators.summary import FULL, TIMED, Edition
-from ticketrail.operators.timings import accepted, timed
+from ticketrail.operators.timings import TIMING_COLUMNS, accepted, timed
 from ticketrail.plans.page_loads import quarantine_orders
 from ticketrail.plans.report_store import ReportStore
 from ticketrail.rules import DEFAULT_RULES, Rules
-from ticketrail.sources.api_client import PATIENT, SINGLE_TRY, FetchPolicy
+from ticketrail.sources.api_client import PATIENT, SINGLE_TRY
 from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS, require_tables
 from ticketrail.storage.tables import DatedTable
 from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
@@ -28,85 +31,127 @@ from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
 REPORT_KEY = ("account_id", "business_date")
 # The API lists an account's orders newest first, and the details keep its order.
 AS_FETCHED = ("account_id", "page", "order_index")
+PARTIAL_RUN_CHOICES = ("publish", "hold", "fail")
 PAGE_PROBLEMS_SCHEMA = (
     "business_date DATE, account_id BIGINT, run_id BIGINT, page INT, outcome STRING, attempt INT, "
     "status_code INT"
 )
+REPORT_COLUMNS = (*TIMING_COLUMNS, "centiminutes", "is_delayed", "order_json")
 
 
 def daily_report_full(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date | str | None = None,
+    partial_runs: str = "publish",
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Publish each account's daily report of all orders, from fetches that retry rate-limited pages."""
-    return _run_daily_job(spark, data_dir, output_dir, FULL, PATIENT, rules)
+    """Publish each account's daily report of all orders, from fetches that retry rate-limited pages.
+
+    With ``as_of``, only the runs for the day before it are read. ``partial_runs`` says what to do about a
+    run that missed a page: ``publish`` it, ``hold`` it back, or ``fail`` the job before anything is written.
+    """
+    output_dir = _checked_output(spark, data_dir, output_dir, partial_runs)
+    fetched = harvest(*_read_log(spark, data_dir, as_of), REPORT_COLUMNS, PATIENT, rules)
+    return publish_run_reports(fetched, output_dir, FULL, partial_runs)
 
 
 def daily_report_timed(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date | str | None = None,
+    partial_runs: str = "publish",
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Publish each account's daily report of timed orders only, from fetches that try each page once."""
-    return _run_daily_job(spark, data_dir, output_dir, TIMED, SINGLE_TRY, rules)
+    """Publish each account's daily report of timed orders only, from fetches that try each page once.
+
+    The settings are those of ``daily_report_full``.
+    """
+    output_dir = _checked_output(spark, data_dir, output_dir, partial_runs)
+    fetched = harvest(*_read_log(spark, data_dir, as_of), REPORT_COLUMNS, SINGLE_TRY, rules)
+    return publish_run_reports(fetched, output_dir, TIMED, partial_runs)
 
 
 def publish_run_reports(
-    runs: DataFrame,
-    responses: DataFrame,
-    output_dir: str,
-    edition: Edition = FULL,
-    policy: FetchPolicy = PATIENT,
-    rules: Rules = DEFAULT_RULES,
+    fetched: Harvest, output_dir: str, edition: Edition = FULL, partial_runs: str = "publish"
 ) -> DataFrame:
-    """Publish the reports of ``runs`` and return the stored summary.
+    """Publish the reports of a harvest with ``REPORT_COLUMNS``, and return the stored summary.
 
     A run reports if it collected a valid order. The latest such run of an account and date replaces the
-    others, even if it is partial; an older run that is processed later does not. Other accounts and dates
-    keep their reports, so the job can be given one day's runs or all of history, and be repeated.
+    others; an older run that is processed later does not. Other accounts and dates keep their reports, so
+    the job can be given one day's runs or all of history, and be repeated.
     """
-    spark = runs.sparkSession
-    pages = visit_pages(runs, responses, policy)
-    orders = checkpoint(page_orders(pages, responses, rules))
+    spark = fetched.runs.sparkSession
+    problem_pages = not_kept(fetched.pages).withColumnRenamed("run_date", "business_date")
+    if partial_runs == "fail" and (problem := problem_pages.first()):
+        raise RuntimeError(f"page {problem.page} of run {problem.run_id} was {problem.outcome}")
 
-    # A report is filed under the date that its run asked for, whatever date an order claims.
-    filed = accepted(orders).withColumns(
-        {"order_business_date": F.col("business_date"), "business_date": F.col("run_date")}
-    )
     published = DatedTable(spark, f"{output_dir}/published_runs", FETCH_RUNS.schema)
-    winners = checkpoint(_latest_reporting_runs(filed, published.recovered()))
-    reported = lookup(filed, winners.select("run_id"), ["run_id"], "left_semi")
+    offered = _reporting_runs(fetched, complete_only=partial_runs == "hold")
+    winners = checkpoint(_not_superseded(offered, published.recovered()))
+    winning_pages = lookup(kept(fetched.pages), winners.select("run_id"), ["run_id"], "left_semi")
+
+    # A report is filed under the date that its run asked for, whatever date an order claims.
+    dates = {"order_business_date": F.col("business_date"), "business_date": F.col("run_date")}
+    orders = checkpoint(on_pages(accepted(fetched.elements), winning_pages).withColumns(dates))
 
     extra = ("order_business_date", *AS_FETCHED)
-    store = ReportStore(filed, output_dir, edition, (*REPORT_KEY, "run_id"), extra, AS_FETCHED)
+    store = ReportStore(orders, output_dir, edition, (*REPORT_KEY, "run_id"), extra, AS_FETCHED)
     problems = DatedTable(spark, f"{output_dir}/page_problems", PAGE_PROBLEMS_SCHEMA)
-    problem_pages = not_kept(pages).withColumnRenamed("run_date", "business_date")
     in_parallel(
         spark,
         [
-            lambda: store.replace(reported, winners.select(*REPORT_KEY)),
+            lambda: store.replace(orders, winners.select(*REPORT_KEY)),
             lambda: published.upsert(winners, REPORT_KEY),
-            lambda: problems.replace(problem_pages, runs.select("business_date", "run_id")),
-            lambda: quarantine_orders(orders, runs, output_dir),
+            lambda: problems.replace(problem_pages, fetched.runs.select("business_date", "run_id")),
+            lambda: quarantine_orders(fetched, output_dir),
         ],
     )
     return store.read_summary()
 
 
-def _latest_reporting_runs(orders: DataFrame, published: DataFrame) -> DataFrame:
-    """The runs among ``orders`` that no other run, offered now or published before, supersedes."""
-    offered = timed(orders).select(*published.columns).distinct().withColumn("is_offered", F.lit(True))
-    candidates = offered.unionByName(published.withColumn("is_offered", F.lit(False)))
-    latest = latest_rows(candidates, REPORT_KEY, ["started_at", "run_id", "is_offered"])
-    return latest.where("is_offered").drop("is_offered")
+def _checked_output(spark: SparkSession, data_dir: str, output_dir: str | None, partial_runs: str) -> str:
+    if partial_runs not in PARTIAL_RUN_CHOICES:
+        raise ValueError(f"partial_runs must be one of {PARTIAL_RUN_CHOICES}, got {partial_runs!r}")
+    require_tables(spark, data_dir, FETCH_RUNS, API_RESPONSES)
+    return output_folder(spark, output_dir, "daily_report")
 
 
-def _run_daily_job(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    edition: Edition,
-    policy: FetchPolicy,
-    rules: Rules,
-) -> DataFrame:
-    require_tables(spark, data_dir, FETCH_RUNS, API_RESPONSES)
-    output_dir = output_folder(spark, output_dir, "daily_report")
+def _read_log(spark: SparkSession, data_dir: str, as_of: date | str | None) -> tuple[DataFrame, DataFrame]:
+    """The runs to report and their responses."""
     runs, responses = FETCH_RUNS.read(spark, data_dir), API_RESPONSES.read(spark, data_dir)
-    return publish_run_reports(runs, responses, output_dir, edition, policy, rules)
+    if as_of is None:
+        return runs, responses
+    runs = runs.where(F.col("business_date") == times.day_before(as_of))
+    # Finding when these runs were answered costs two narrow columns, and lets the scan skip older bodies.
+    answered = lookup(responses.select("run_id", "answered_at"), runs.select("run_id"), ["run_id"], "left_semi")
+    span = answered.agg(F.min("answered_at").cast("string"), F.max("answered_at").cast("string")).first()
+    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
+    return runs, responses.where(F.col("answered_at").between(first, last))
+
+
+def _reporting_runs(fetched: Harvest, *, complete_only: bool) -> DataFrame:
+    """The runs that kept a valid order."""
+    with_valid_order = timed(accepted(fetched.elements)).groupBy("response_id").count()
+    is_kept = F.col("outcome") == "kept"
+    reports = F.bool_or(is_kept & F.col("count").isNotNull())
+    if complete_only:
+        reports &= F.every(is_kept)
+    return (
+        fetched.pages.join(with_valid_order, "response_id", "left")
+        .groupBy("run_id", "account_id", F.col("run_date").alias("business_date"), "started_at")
+        .agg(reports.alias("reports"))
+        .where("reports")
+        .drop("reports")
+    )
+
+
+def _not_superseded(offered: DataFrame, published: DataFrame) -> DataFrame:
+    """The offered runs that are the latest of their account and date, those published before included."""
+    candidates = offered.withColumn("is_offered", F.lit(True)).unionByName(published, allowMissingColumns=True)
+    latest = latest_rows(candidates, REPORT_KEY, ["started_at", "run_id", "is_offered"])
+    return latest.where("is_offered").drop("is_offered")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.json_orders import ACCEPTED_OUTCOMES, classify_json_lines
 from ticketrail.operators.ordering import before, so_far
-from ticketrail.operators.pages import read_page_orders
+from ticketrail.operators.pages import read_fetched
 from ticketrail.operators.timings import (
     TIMING_COLUMNS,
     TIMING_SCHEMA,
@@ -142,7 +142,7 @@ def union_order_sources(spark: SparkSession, data_dir: str, *, rules: Rules = DE
     lines = classify_json_lines(ORDER_JSON_LINES.read(spark, data_dir), rules)
     sources = {
         "export": read_accepted(spark, data_dir, rules),
-        "api": accepted(read_page_orders(spark, data_dir, rules)),
+        "api": read_fetched(spark, data_dir, rules),
         "file": lines.where(F.col("outcome").isin(*ACCEPTED_OUTCOMES)),
     }
     labelled = (rows.select(F.lit(name).alias("source"), *TIMING_COLUMNS) for name, rows in sources.items())

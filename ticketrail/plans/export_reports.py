@@ -112,16 +112,13 @@ def backfill(
     """
     rows = classify_export(export, rules)
     reason = F.coalesce("reject_reason", F.when(F.col("business_date").isNull(), "undated"))
-    unreported = rows.withColumn("reject_reason", reason).dropna(subset="reject_reason")
-    orders, _ = in_parallel(
-        export.sparkSession,
-        [
-            lambda: checkpoint(dated(accepted(rows)).select(*_REPORT_INPUT)),
-            lambda: write_table(unreported.select(*SET_ASIDE_COLUMNS), f"{output_dir}/unreported_rows"),
-        ],
-    )
-    store = ReportStore(orders, output_dir, edition)
-    publish_changed_dates(orders, store)
+    unreported = F.when(F.col("reject_reason").isNotNull(), F.struct(*SET_ASIDE_COLUMNS)).alias("unreported")
+    rows = checkpoint(rows.withColumn("reject_reason", reason).select(*_REPORT_INPUT, unreported))
+
+    is_reported = F.col("unreported").isNull()
+    write_table(rows.where(~is_reported).select("unreported.*"), f"{output_dir}/unreported_rows")
+    store = ReportStore(rows, output_dir, edition)
+    publish_changed_dates(rows.where(is_reported), store)
     return store
 
 

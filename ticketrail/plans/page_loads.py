@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.operators.pages import FETCH_ORDER, POSITION, read_page_orders, read_pages
+from ticketrail.operators.pages import FETCH_ORDER, POSITION, Harvest, read_harvest, read_pages
 from ticketrail.operators.timings import TIMING_COLUMNS, TIMING_SCHEMA, accepted, rejected
 from ticketrail.rules import DEFAULT_RULES, Rules
-from ticketrail.sources.tables import FETCH_RUNS
 from ticketrail.storage.tables import DatedTable
-from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
+from ticketrail.storage.workspace import in_parallel, output_folder
 
 _POSITION_SCHEMA = "run_date DATE, account_id BIGINT, run_id BIGINT, page INT, order_index INT"
 QUARANTINE_SCHEMA = f"{_POSITION_SCHEMA}, order_ref BIGINT, reject_reason STRING, order_json STRING"
@@ -26,10 +25,11 @@ def paged_order_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("run_id", "page", "outcome", "attempt", "status_code", last_page, orders_seen)
 
 
-def quarantine_orders(orders: DataFrame, runs: DataFrame, output_dir: str) -> DatedTable:
-    """Store the rejected ones among the page orders of ``runs``, in place of those runs' earlier rows."""
-    table = DatedTable(orders.sparkSession, f"{output_dir}/rejected_orders", QUARANTINE_SCHEMA, "run_date")
-    table.replace(rejected(orders), _run_scope(runs))
+def quarantine_orders(fetched: Harvest, output_dir: str) -> DatedTable:
+    """Store the rejected orders of a harvest with ``order_json``, in place of its runs' earlier ones."""
+    spark = fetched.runs.sparkSession
+    table = DatedTable(spark, f"{output_dir}/rejected_orders", QUARANTINE_SCHEMA, "run_date")
+    table.replace(rejected(fetched.kept_orders()), _run_scope(fetched.runs))
     return table
 
 
@@ -37,37 +37,35 @@ def page_order_timings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Extract the timing of every usable order on a kept page, and quarantine the others."""
-    orders = checkpoint(read_page_orders(spark, data_dir, rules))
-    output_dir = output_folder(spark, output_dir, "page_order_timings")
-    quarantine_orders(orders, FETCH_RUNS.read(spark, data_dir), output_dir)
-    return accepted(orders).select(*POSITION, *TIMING_COLUMNS)
+    fetched = read_harvest(spark, data_dir, rules, [*TIMING_COLUMNS, "order_json"])
+    quarantine_orders(fetched, output_folder(spark, output_dir, "page_order_timings"))
+    return accepted(fetched.kept_orders()).select(*POSITION, *TIMING_COLUMNS)
 
 
 def rejected_orders(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Quarantine the fetched orders that cannot be used, and list each with the first rule it breaks."""
-    orders, runs = read_page_orders(spark, data_dir, rules), FETCH_RUNS.read(spark, data_dir)
-    table = quarantine_orders(orders, runs, output_folder(spark, output_dir, "rejected_orders"))
+    fetched = read_harvest(spark, data_dir, rules, ["order_ref", "order_json"])
+    table = quarantine_orders(fetched, output_folder(spark, output_dir, "rejected_orders"))
     return table.read().select(*POSITION, "order_ref", "reject_reason")
 
 
-def merge_fetched_orders(orders: DataFrame, runs: DataFrame, output_dir: str) -> DataFrame:
-    """Upsert the accepted page orders of ``runs`` into ``fetched_orders`` and return that table.
+def merge_fetched_orders(fetched: Harvest, output_dir: str) -> DataFrame:
+    """Upsert the accepted orders of a harvest into ``fetched_orders`` and return that table.
 
     Each stored row remembers when it was fetched, so runs can be merged in any order or twice. Orders
     without a number cannot be matched and go to ``unnumbered_orders``.
     """
-    spark = orders.sparkSession
+    spark = fetched.runs.sparkSession
     table = DatedTable(spark, f"{output_dir}/fetched_orders", FETCHED_ORDER_SCHEMA, "run_date")
     aside = DatedTable(spark, f"{output_dir}/unnumbered_orders", FETCHED_ORDER_SCHEMA, "run_date")
-    orders = checkpoint(orders.select(table.schema.names))
-    is_numbered = F.col("order_ref").isNotNull()
+    orders, is_numbered = accepted(fetched.kept_orders()), F.col("order_ref").isNotNull()
     in_parallel(
         spark,
         [
             lambda: table.merge(orders.where(is_numbered), "order_ref", FETCH_ORDER),
-            lambda: aside.replace(orders.where(~is_numbered), _run_scope(runs)),
+            lambda: aside.replace(orders.where(~is_numbered), _run_scope(fetched.runs)),
         ],
     )
     return table.read()
@@ -77,8 +75,8 @@ def merge_partial_runs(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Combine all fetch runs, complete or cut short, into one stored table with each order once."""
-    orders, runs = accepted(read_page_orders(spark, data_dir, rules)), FETCH_RUNS.read(spark, data_dir)
-    merged = merge_fetched_orders(orders, runs, output_folder(spark, output_dir, "merge_partial_runs"))
+    output_dir = output_folder(spark, output_dir, "merge_partial_runs")
+    merged = merge_fetched_orders(read_harvest(spark, data_dir, rules), output_dir)
     return merged.select("run_id", *TIMING_COLUMNS)
 
 

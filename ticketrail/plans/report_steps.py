@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ticketrail.functions import measures, times
 from ticketrail.functions.json_values import as_integer, type_name
 from ticketrail.operators import summary, timings
-from ticketrail.operators.pages import decode_responses, read_page_orders, unnest_orders
+from ticketrail.operators.pages import decode_responses, read_fetched, unnest_orders
 from ticketrail.operators.summary import BRANCH, branch_metric, full_summary, joined_by_code
 from ticketrail.operators.timings import TIMING_COLUMNS, read_accepted
 from ticketrail.plans.export_reports import DEFAULT_AS_OF, backfill
@@ -36,7 +36,7 @@ def page_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_pages(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pool the accepted orders of each run's pages, keeping those that came on more than one."""
-    return timings.accepted(read_page_orders(spark, data_dir, rules)).select("run_id", *TIMING_COLUMNS)
+    return read_fetched(spark, data_dir, rules).select("run_id", *TIMING_COLUMNS)
 
 
 def filter_business_date(spark: SparkSession, data_dir: str, *, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
-from ticketrail.functions.measures import zero_filled
+from ticketrail.functions.measures import named, order_count, zero_filled
 from ticketrail.operators.intervals import sweep
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.ordering import with_running_totals
 from ticketrail.operators.pages import (
+    Harvest,
     kept,
     not_kept,
-    read_page_orders,
+    read_fetched,
+    read_harvest,
     read_pages,
-    response_orders,
     with_page_block,
 )
 from ticketrail.operators.timings import accepted
@@ -25,46 +26,50 @@ from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS
 from ticketrail.storage.workspace import checkpoint
 
 GATEWAY_TIMEOUT = 504
+COUNTED_COLUMNS = ("period_minutes", "branch_id", "branch_name")
+PAGE_COUNTS = ("kept_pages", "seen_orders", "accepted_orders", "valid_orders", "invalid_orders", "unkeyed_orders")
 
 
-def count_page_orders(pages: DataFrame, responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per kept page, empty ones included: its orders seen, accepted, valid and lacking a branch label."""
-    is_unkeyed = F.col("branch_id").isNull() | F.col("branch_name").isNull()
-    counts = (
-        accepted(response_orders(responses, rules))
-        .groupBy("run_id", "response_id")
-        .agg(
-            F.count(F.lit(1)).alias("accepted_orders"),
-            F.count("period_minutes").alias("valid_orders"),
-            F.count_if(is_unkeyed).alias("unkeyed_orders"),
-        )
+def count_page_orders(fetched: Harvest) -> DataFrame:
+    """The visited pages of a harvest with ``COUNTED_COLUMNS``, each with counts that are 0 unless it was kept."""
+    counts = {
+        "accepted_orders": order_count(),
+        "valid_orders": F.count("period_minutes"),
+        "invalid_orders": F.count_if(F.col("period_minutes").isNull()),
+        "unkeyed_orders": F.count_if(F.col("branch_id").isNull() | F.col("branch_name").isNull()),
+    }
+    per_response = accepted(fetched.elements).groupBy("response_id").agg(*named(counts))
+    amounts = {"kept_pages": F.lit(1), "seen_orders": F.col("orders_seen")} | {name: F.col(name) for name in counts}
+    is_kept = F.col("outcome") == "kept"
+    return fetched.pages.join(per_response, "response_id", "left").withColumns(
+        {name: zero_filled(F.when(is_kept, amount)) for name, amount in amounts.items()}
+    )
+
+
+def total_runs(page_counts: DataFrame) -> DataFrame:
+    """``count_page_orders`` summed per run, with its ``first_problem`` and its ``announced_pages``."""
+    is_kept = F.col("outcome") == "kept"
+    return page_counts.groupBy("run_id", "account_id", F.col("run_date").alias("business_date"), "started_at").agg(
+        *(F.sum(name).alias(name) for name in PAGE_COUNTS),
+        F.min_by("outcome", F.when(~is_kept, F.col("page"))).alias("first_problem"),
+        F.max(F.when(is_kept, F.col("last_page"))).alias("announced_pages"),
     )
-    filled = [zero_filled(name).alias(name) for name in ("accepted_orders", "valid_orders", "unkeyed_orders")]
-    counted = kept(pages).join(counts, ["run_id", "response_id"], "left")
-    return counted.select("run_id", "page", F.col("orders_seen").alias("seen_orders"), *filled)
 
 
 def run_totals(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count what each fetch run collected and say whether that is enough for a report."""
-    pages = count_page_orders(read_pages(spark, data_dir), API_RESPONSES.read(spark, data_dir), rules)
-    totals = pages.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("kept_pages"),
-        *(F.sum(name).alias(name) for name in ("seen_orders", "accepted_orders", "valid_orders")),
-        F.sum(F.col("accepted_orders") - F.col("valid_orders")).alias("invalid_orders"),
-        F.sum("unkeyed_orders").alias("unkeyed_orders"),
-    )
     verdict = (
         F.when(F.col("accepted_orders") == 0, "no_orders")
         .when(F.col("valid_orders") == 0, "no_valid_orders")
         .otherwise("report")
     )
-    runs = FETCH_RUNS.read(spark, data_dir).drop("started_at")
-    return runs.join(totals, "run_id", "left").fillna(0, totals.columns[1:]).withColumn("verdict", verdict)
+    totals = total_runs(count_page_orders(read_harvest(spark, data_dir, rules, COUNTED_COLUMNS)))
+    return totals.select("run_id", "account_id", "business_date", *PAGE_COUNTS, verdict.alias("verdict"))
 
 
 def page_audit(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count the orders seen, accepted and rejected on each kept page, with the run's running total."""
-    counts = count_page_orders(read_pages(spark, data_dir), API_RESPONSES.read(spark, data_dir), rules)
+    counts = kept(count_page_orders(read_harvest(spark, data_dir, rules, COUNTED_COLUMNS)))
     rejected = (F.col("seen_orders") - F.col("accepted_orders")).alias("rejected_orders")
     pages = checkpoint(counts.select("run_id", "page", "seen_orders", "accepted_orders", rejected))
     running = with_running_totals(
@@ -76,7 +81,7 @@ def page_audit(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RUL
 def page_overlap_duplicates(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find orders that one run fetched more than once because new orders shifted the pages under it."""
     return (
-        accepted(read_page_orders(spark, data_dir, rules))
+        read_fetched(spark, data_dir, rules, ["order_ref"])
         .groupBy("run_id", "order_ref")
         .agg(
             F.count("order_ref").alias("copies"),
@@ -123,23 +128,14 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_fetches(FETCH_RUNS.read(spark, data_dir), read_pages(spark, data_dir))
 
 
-def short_reports(pages: DataFrame, page_counts: DataFrame) -> DataFrame:
-    """The runs that a report is published from although they missed a page, from ``count_page_orders``."""
-    is_kept = F.col("outcome") == "kept"
-    figures = {
-        "first_problem": F.min_by("outcome", F.when(~is_kept, F.col("page"))),
-        "kept_pages": F.count_if(is_kept),
-        "announced_pages": F.max(F.when(is_kept, F.col("last_page"))),
-        "accepted_orders": F.sum("accepted_orders"),
-    }
+def short_reports(totals: DataFrame) -> DataFrame:
+    """Among ``total_runs``, those that a report is published from although they missed a page."""
+    shown = ("run_id", "first_problem", "kept_pages", "announced_pages", "accepted_orders")
     return (
-        pages.join(page_counts, ["run_id", "page"], "left")
-        .groupBy("account_id", F.col("run_date").alias("business_date"), "started_at", "run_id")
-        .agg(F.sum("valid_orders").alias("valid_orders"), *(value.alias(name) for name, value in figures.items()))
-        .where(F.col("valid_orders") > 0)
+        totals.where(F.col("valid_orders") > 0)
         .groupBy("account_id", "business_date")
         .agg(
-            F.max(F.struct("started_at", "run_id", *figures)).alias("published"),
+            F.max(F.struct("started_at", *shown)).alias("published"),
             F.max("accepted_orders").alias("most_orders_of_a_run"),
         )
         .select("account_id", "business_date", "published.*", "most_orders_of_a_run")
@@ -150,8 +146,7 @@ def short_reports(pages: DataFrame, page_counts: DataFrame) -> DataFrame:
 
 def partial_reports(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List the daily reports that rest on an incomplete fetch, and whether another run had more orders."""
-    pages = read_pages(spark, data_dir)
-    return short_reports(pages, count_page_orders(pages, API_RESPONSES.read(spark, data_dir), rules))
+    return short_reports(total_runs(count_page_orders(read_harvest(spark, data_dir, rules, COUNTED_COLUMNS))))
 
 
 def profile_requests(runs: DataFrame, responses: DataFrame, policy: FetchPolicy = PATIENT) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.operators.ordering import latest_rows
-from ticketrail.operators.pages import FETCH_ORDER, read_page_orders
+from ticketrail.operators.pages import FETCH_ORDER, read_fetched
 from ticketrail.operators.summary import BRANCH, joined_by_code
-from ticketrail.operators.timings import accepted, at_branches, read_accepted
+from ticketrail.operators.timings import at_branches, read_accepted
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import FETCH_RUNS
 from ticketrail.storage.tables import Dates, distinct_dates, on_dates
 
+_COMPARED = {"minutes": "period_minutes", "price": "exc_vat_price", "date": "business_date"}
+
 
 def compare_sources(fetched: DataFrame, exported: DataFrame, fetched_dates: Dates) -> DataFrame:
     """The orders whose latest fetched and latest exported versions disagree, or that one side lacks.
@@ -39,7 +41,7 @@ def compare_sources(fetched: DataFrame, exported: DataFrame, fetched_dates: Date
 
 def api_export_reconciliation(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find orders on which the API and the export disagree, or that only one of them has."""
-    fetched = accepted(read_page_orders(spark, data_dir, rules))
+    fetched = read_fetched(spark, data_dir, rules, ["order_ref", *_COMPARED.values()])
     fetched_dates = distinct_dates(FETCH_RUNS.read(spark, data_dir), "business_date")
     return compare_sources(fetched, read_accepted(spark, data_dir, rules), fetched_dates)
 
@@ -82,10 +84,6 @@ def metric_joins_by_code(spark: SparkSession, data_dir: str, *, rules: Rules = D
 
 def _latest_values(orders: DataFrame, version: Sequence[str], side: str) -> DataFrame:
     """Per order number, a struct of the compared values in its latest version; they also break ties."""
-    values = F.struct(
-        F.col("period_minutes").alias("minutes"),
-        F.col("exc_vat_price").alias("price"),
-        F.col("business_date").alias("date"),
-    )
+    values = F.struct([F.col(column).alias(name) for name, column in _COMPARED.items()])
     versions = orders.dropna(subset="order_ref").select("order_ref", *version, values.alias(side))
     return latest_rows(versions, ["order_ref"], version).drop(*version)

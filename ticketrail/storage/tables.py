@@ -66,10 +66,13 @@ class DatedTable:
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The stored rows, or only those of ``dates``. A table never written is empty."""
-        if not files.exists(self.spark, self.path):
+        stored = self.stored_dates()
+        wanted = stored if dates is None else stored.intersection(dates)
+        if not wanted:
             return no_rows(self.spark, self.schema)
-        rows = self._conform(self.spark.read.schema(self.schema).parquet(self.path))
-        return rows if dates is None else rows.where(on_dates(self.date_column, dates))
+        # Naming the folders spares Spark from listing the files of every other date.
+        folders = [self.path] if wanted == stored else map(self._folder, wanted)
+        return self._conform(self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders))
 
     def stored_dates(self) -> set[date | None]:
         """The dates that have a folder, found without reading any rows."""
@@ -91,7 +94,7 @@ class DatedTable:
         # Dynamic overwrite passes over a date that has no new rows and would leave its old ones.
         for day in emptied:
             nothing = no_rows(self.spark, self.schema).drop(self.date_column)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.date_column}={day or _UNDATED}")
+            nothing.write.mode("overwrite").parquet(self._folder(day))
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Delete the stored rows that equal a row of ``scope`` in its columns, and add ``rows``.
@@ -158,6 +161,9 @@ class DatedTable:
         self._finish_interrupted_rewrite()
         return self.read()
 
+    def _folder(self, day: date | None) -> str:
+        return f"{self.path}/{self.date_column}={day or _UNDATED}"
+
     def _is_new(self) -> bool:
         self._finish_interrupted_rewrite()
         return not self.stored_dates()

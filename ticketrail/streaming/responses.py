@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.json_orders import classify_json_orders
-from ticketrail.operators.pages import decode_responses
+from ticketrail.operators.pages import decode_responses, unnest_orders
 from ticketrail.operators.timings import TIMING_COLUMNS, TIMING_SCHEMA, accepted, rejected
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.api_client import OK
@@ -30,10 +30,8 @@ PROGRESS_SCHEMA = (
 def extract_on_arrival(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The accepted and rejected orders of 200 responses, and one ``unusable_body`` row for each without any."""
     decoded = decode_responses(responses.where(F.col("status_code") == OK))
-    unusable_body = F.when(F.col("data").isNull(), F.coalesce("body", F.lit(""))).alias("unusable_body")
-    elements = decoded.select("response_id", "answered_at", unusable_body, "data").select(
-        "*", F.posexplode_outer("data").alias("order_index", "order")
-    )
+    unusable_body = F.when(F.col("orders_seen").isNull(), F.coalesce("body", F.lit("")))
+    elements = unnest_orders(decoded.withColumn("unusable_body", unusable_body), keep_empty=True)
     is_unusable = F.col("unusable_body").isNotNull()
     orders = classify_json_orders(elements.where(is_unusable | F.col("order_index").isNotNull()), rules)
     return orders.select(
