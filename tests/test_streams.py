@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -98,3 +100,21 @@ def test_a_late_order_joins_two_rushes_across_midnight(after_landing):
 
     assert rushes_after(-12, -11, -10, 10, 11, 12) == [(3,), (3,)]
     assert rushes_after(0) == [(7,)]
+
+
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "data", pos_orders=[order(1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            JOBS["stream_daily_report"], spark, data_dir, output_dir=output_dir, pace=Pace(interval="1 second")
+        )
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(tmp_path / "data", pos_orders=[order(2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "total_orders") == [(2,)]

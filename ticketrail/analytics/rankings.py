@@ -39,7 +39,7 @@ def roll_up_weeks(orders: DataFrame, branches: DataFrame) -> DataFrame:
     return (
         located.fillna("unknown", "city")
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
-        .agg(grain.alias("grain"), *(figure.alias(name) for name, figure in figures.items()))
+        .agg(grain.alias("grain"), *measures.named(figures))
         .select("grain", *levels, *figures)
     )
 

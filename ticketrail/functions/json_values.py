@@ -46,22 +46,22 @@ def type_name(value: Column) -> Column:
     )
 
 
-def printed(value: Column, path: str) -> Column:
+def printed(value: Column, path: str = "$") -> Column:
     """Any value as text, for parsers that refuse everything but one format anyway."""
     return F.try_variant_get(value, path, "string")
 
 
-def as_text(value: Column, path: str) -> Column:
+def as_text(value: Column, path: str = "$") -> Column:
     """The decoded text of a JSON string; null for other types."""
     return F.when(_kind(value, path) == "STRING", printed(value, path))
 
 
-def as_integer(value: Column, path: str) -> Column:
+def as_integer(value: Column, path: str = "$") -> Column:
     """A JSON number written without fraction or exponent that fits a long; null otherwise."""
     return F.when(_kind(value, path) == "BIGINT", F.try_variant_get(value, path, "long"))
 
 
-def as_number(value: Column, path: str) -> Column:
+def as_number(value: Column, path: str = "$") -> Column:
     """A JSON number as a double; null for other types, even text and booleans that Spark would cast."""
     return F.when(~_kind(value, path).isin("STRING", "BOOLEAN"), F.try_variant_get(value, path, "double"))
 

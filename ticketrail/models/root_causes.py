@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
+from ticketrail.functions.measures import named
 from ticketrail.models import features
 from ticketrail.models.features import CIRCUMSTANCES, DEFAULT_CUTOFF, read_arrivals
 from ticketrail.models.regression import least_squares
@@ -48,7 +49,7 @@ def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> D
     largest_first = Window.partitionBy("branch_code").orderBy(F.desc("contribution"), "cause")
     return (
         priced.groupBy("branch_code")
-        .agg(*(figure.alias(name) for name, figure in (branch_figures | shifts).items()))
+        .agg(*named(branch_figures | shifts))
         .where(rise > 0)
         .withColumn("unexplained", rise - sum(map(F.col, shifts)))
         .unpivot(["branch_code", *branch_figures], None, "cause", "contribution")

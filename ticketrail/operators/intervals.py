@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import DAY, floor_to
@@ -68,7 +68,8 @@ def oldest_backlog_at_starts(moments: DataFrame, keys: Sequence[str]) -> DataFra
     by_event = so_far(Window.partitionBy(*keys, "block").orderBy("at", "is_probe"))
     oldest = F.max(F.when(F.col("is_probe") == 0, F.col("moment"))).over(by_event)
     probes = backlog_at_starts(events.withColumn("oldest_start", oldest).where(F.col("is_probe") == 1))
-    return probes.select(*keys, "moment", "backlog", F.when(F.col("backlog") > 0, F.col("oldest_start")).alias("oldest_start"))
+    oldest_start = F.when(F.col("backlog") > 0, F.col("oldest_start")).alias("oldest_start")
+    return probes.select(*keys, "moment", "backlog", oldest_start)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str], gap: int = 0) -> DataFrame:

@@ -20,14 +20,30 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketrail.functions import json_values, times
-from ticketrail.functions.json_values import as_integer, as_number, as_text, is_misshapen, is_object, printed
+from ticketrail.functions import times
+from ticketrail.functions.json_values import (
+    as_integer,
+    as_number,
+    as_text,
+    is_blank,
+    is_misshapen,
+    is_object,
+    member,
+    printed,
+)
 from ticketrail.operators.balance import fill_cores
 from ticketrail.operators.parsing import with_columns_once, with_json
 from ticketrail.operators.timings import with_timing
 from ticketrail.rules import DEFAULT_RULES, Rules
 
-_REQUIRED_KEYS = ("branch.reference", "branch.name_localized", "reference", "subtotal_price", "business_date")
+# The keys that an order must have, by the column that each becomes.
+_REQUIRED_KEYS = {
+    "order_ref": "$.reference",
+    "branch_id": "$.branch.reference",
+    "branch_name": "$.branch.name_localized",
+    "exc_vat_price": "$.subtotal_price",
+    "business_date": "$.business_date",
+}
 ACCEPTED_OUTCOMES = ("valid", "invalid")
 
 
@@ -39,21 +55,20 @@ def classify_json_orders(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     order, kitchen = F.col("order"), f"$.meta.{rules.vendor_key}"
     rows = with_columns_once(
         rows,
+        **{name: member(order, path) for name, path in _REQUIRED_KEYS.items()},
         received_text=printed(order, f"{kitchen}.kitchen_received_at"),
         done_text=printed(order, f"{kitchen}.kitchen_done_at"),
     )
     rows = with_columns_once(
-        rows,
-        received_s=times.parse_seconds("received_text"),
-        done_s=times.parse_seconds("done_text"),
+        rows, received_s=times.parse_seconds("received_text"), done_s=times.parse_seconds("done_text")
     )
     rows = with_columns_once(rows, reject_reason=_first_fault(order, kitchen)).withColumns(
         {
-            "order_ref": as_integer(order, "$.reference"),
-            "branch_id": as_text(order, "$.branch.reference"),
-            "branch_name": as_text(order, "$.branch.name_localized"),
-            "exc_vat_price": as_number(order, "$.subtotal_price"),
-            "business_date": printed(order, "$.business_date"),
+            "order_ref": as_integer(F.col("order_ref")),
+            "branch_id": as_text(F.col("branch_id")),
+            "branch_name": as_text(F.col("branch_name")),
+            "exc_vat_price": as_number(F.col("exc_vat_price")),
+            "business_date": printed(F.col("business_date")),
             "order_json": F.when(F.col("reject_reason").isNotNull(), F.to_json(order)),
         }
     )
@@ -78,14 +93,14 @@ def classify_json_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def _first_fault(order: Column, kitchen: str) -> Column:
     """The checks are nested so that a sound order, the usual case, needs only a look at its keys."""
-    lacks_key = reduce(or_, (json_values.member(order, f"$.{key}").isNull() for key in _REQUIRED_KEYS))
+    lacks_key = reduce(or_, map(F.isnull, _REQUIRED_KEYS))
     bad_parent = ~is_object(order) | is_misshapen(order, "$.branch")
     key_fault = F.when(bad_parent, "bad_structure").otherwise("missing_key")
 
     no_received, no_done = F.col("received_s").isNull(), F.col("done_s").isNull()
     time_fault = (
         F.when(is_misshapen(order, "$.meta") | is_misshapen(order, kitchen), "bad_structure")
-        .when(no_received & ~json_values.is_blank(order, f"{kitchen}.kitchen_received_at"), "bad_timestamp")
-        .when(no_done & ~json_values.is_blank(order, f"{kitchen}.kitchen_done_at"), "bad_timestamp")
+        .when(no_received & ~is_blank(order, f"{kitchen}.kitchen_received_at"), "bad_timestamp")
+        .when(no_done & ~is_blank(order, f"{kitchen}.kitchen_done_at"), "bad_timestamp")
     )
     return F.when(lacks_key, key_fault).when(no_received | no_done, time_fault)

@@ -23,7 +23,7 @@ def account_headlines(orders: DataFrame) -> DataFrame:
     per_branch = (
         dated(orders)
         .groupBy("account_id", "business_date", "branch_id")
-        .agg(*(count.alias(name) for name, count in counts.items()), F.sum("centiminutes").alias("centiminutes"))
+        .agg(*measures.named(counts), F.sum("centiminutes").alias("centiminutes"))
     )
     delayed, valid = F.sum("delayed_orders"), F.sum("valid_orders")
     has_delays = F.col("branch_id").isNotNull() & (F.col("delayed_orders") > 0)

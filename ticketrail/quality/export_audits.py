@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions import times
 from ticketrail.functions.measures import order_count, valid_count
-from ticketrail.operators.balance import lookup
 from ticketrail.operators.timings import at_branches, dated, parse_export, read_accepted
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import BRANCHES, POS_ORDERS

@@ -68,7 +68,6 @@ BRANCHES = InputTable(
     "branch_key BIGINT, account_id BIGINT, reference STRING, name_localized STRING, "
     "city STRING, time_zone STRING",
 )
-INPUT_TABLES = (POS_ORDERS, FETCH_RUNS, API_RESPONSES, ORDER_JSON_LINES, ORDER_CHANGES, BRANCHES)
 
 
 def require_tables(spark: SparkSession, data_dir: str, *tables: InputTable) -> None:

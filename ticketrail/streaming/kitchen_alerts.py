@@ -22,10 +22,12 @@ MIN_RUSH_ORDERS = 3
 
 def sliding_hours(tickets: DataFrame) -> DataFrame:
     """Timed and delayed tickets per branch by local done time, in hours that start every quarter hour."""
-    hours = tickets.groupBy("branch_code", F.window("kitchen_done", "60 minutes", "15 minutes").start.alias("window_start"))
-    return hours.agg(
-        measures.valid_count().alias("timed_orders"), measures.delayed_count().alias("delayed_orders")
-    ).withColumn("window_date", F.col("window_start").cast("date"))
+    window_start = F.window("kitchen_done", "60 minutes", "15 minutes")["start"].alias("window_start")
+    return (
+        tickets.groupBy("branch_code", window_start)
+        .agg(measures.valid_count().alias("timed_orders"), measures.delayed_count().alias("delayed_orders"))
+        .withColumn("window_date", F.col("window_start").cast("date"))
+    )
 
 
 def stream_delay_alert_windows(
