@@ -8,7 +8,7 @@ from __future__ import annotations
 import dataclasses
 import inspect
 import logging
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -18,15 +18,34 @@ from ticketrail.session import build_session
 
 _CONVERTERS: dict[str, Callable[[str], Any]] = {"int": int, "float": float, "date": date.fromisoformat}
 
+_HELP = {
+    "as_of": "the date of the run; the day before it is reported",
+    "base_url": "address of the order API",
+    "batches": "how many batches to apply the waiting changes in",
+    "cursor": "the last order number already seen",
+    "cutoff": "the first business date that is not learnt from",
+    "files_per_batch": "the most new files in one micro-batch",
+    "first_run_hour": "the UTC hour at which a date's first report runs",
+    "interval": "keep running and look for new files this often, such as '5 minutes'",
+    "lines_dir": "read the JSON-lines files in this folder instead of the table",
+    "output_dir": "folder of this job's stored tables",
+    "partial_runs": "publish, hold or fail",
+    "seed": "seed of the random draws",
+    "size": "orders to draw per branch",
+    "started_at": "the scheduled UTC start as ISO text; repeat it to resume",
+    "status": "the order status that is reported",
+    "threshold_minutes": "orders that take longer are delayed",
+    "vendor_key": "the object under a JSON order's meta that holds the kitchen times",
+    "zone": "IANA name of the local time zone",
+}
+
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("ticketrail", description="Kitchen service-time reporting on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, help=purpose.splitlines()[0], description=purpose, formatter_class=ArgumentDefaultsHelpFormatter
-        )
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--result-dir", help="new folder for the result as Parquet, instead of a preview")
         for setting in _settings(job):
@@ -63,14 +82,15 @@ def _add_options(command: ArgumentParser, name: str, annotation: str, default: A
         for field in dataclasses.fields(default):
             _add_options(command, field.name, field.type, getattr(default, field.name))
         return
-    # A scheduled job that stores tables must say where, or its next run would start from nothing.
-    is_required = default is inspect.Parameter.empty or name == "output_dir"
+    # A schedule must not fall back on a fixed date, nor on a new folder that makes each run start from nothing.
+    is_required = default is inspect.Parameter.empty or isinstance(default, date) or name == "output_dir"
+    shown_default = "" if is_required or default is None else f" (default: {default})"
     command.add_argument(
         f"--{name.replace('_', '-')}",
         type=_CONVERTERS.get(annotation.split(" | ")[0], str),
         required=is_required,
         default=None if is_required else default,
-        help=name.replace("_", " "),
+        help=_HELP[name] + shown_default,
     )
 
 

@@ -86,6 +86,12 @@ def local_time(seconds: Column, zone: Column | str) -> Column:
     return timestamp_of(local_seconds(seconds, zone))
 
 
+def filing_date(timestamp: Column) -> Column:
+    """The date to store a time under. A sentinel that was shifted past the year 9999 stays on its last day."""
+    day, last_day = timestamp.cast("date"), F.lit(date.max)
+    return F.when(day > last_day, last_day).otherwise(day)
+
+
 def midnight_after(day: Column) -> Column:
     """The zoneless midnight that ends a date."""
     return F.date_add(day, 1).cast("timestamp_ntz")

@@ -45,7 +45,7 @@ def count_nested(spans: DataFrame, key: str, is_asked: Column) -> DataFrame:
 
     def count_in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in _whole_groups(batches, group):
-            group_no = chunk.groupby(group, sort=False).ngroup().to_numpy()
+            group_no = (chunk[group] != chunk[group].shift()).any(axis=1).cumsum().to_numpy()
             ranks = np.argsort(np.lexsort((chunk["y"].to_numpy(), group_no)))
             counted = chunk.assign(spans=later_and_lower(ranks, chunk["spans"].to_numpy()))
             yield counted[counted["is_asked"] & (counted["spans"] > 0)]

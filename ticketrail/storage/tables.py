@@ -39,7 +39,9 @@ def distinct_dates(rows: DataFrame, column: Column | str) -> set[date | None]:
 
 def on_dates(column: str, dates: Dates) -> Column:
     """A filter for the given dates, where ``None`` selects undated rows."""
-    dated = F.col(column).isin([day for day in dates if day is not None])
+    # Written as SQL, because Python dates before 1583 do not reach the JVM intact.
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day is not None)
+    dated = F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
     return dated | F.col(column).isNull() if None in dates else dated
 
 
@@ -156,10 +158,10 @@ class DatedTable:
             self.replace_dates(staged, dates)
             files.write_note(self.spark, self._pending_note, None)
 
-    def recovered(self) -> DataFrame:
+    def recovered(self, dates: Dates | None = None) -> DataFrame:
         """The stored rows for a writer to build on, after completing any rewrite that was cut short."""
         self._finish_interrupted_rewrite()
-        return self.read()
+        return self.read(dates)
 
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{self.date_column}={day or _UNDATED}"

@@ -72,7 +72,7 @@ def ticket_deadlines(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
             F.min("due_at").alias("due_at"),
             times.timestamp_of(F.min("done_s")).alias("done_at"),
             F.max("changed_at").alias("changed_at"),
-            F.collect_set(F.col("due_at").cast("date")).alias("dates"),
+            F.collect_set(times.filing_date(F.col("due_at"))).alias("dates"),
         )
     )
 
@@ -101,7 +101,7 @@ class OverdueAlerts:
         )
         tickets = changed.unionByName(
             waiting.withColumn("dates", F.array("due_date")), allowMissingColumns=True
-        ).withColumns({"alert": alert, "due_date": F.col("due_at").cast("date")})
+        ).withColumns({"alert": alert, "due_date": times.filing_date(F.col("due_at"))})
         scope = tickets.select("reference", F.explode("dates").alias("due_date"))
         # Alerts go first: a ticket that is still listed as open after a stop just raises its alert again.
         self.alerts.replace(tickets.dropna(subset="alert"), scope)

@@ -26,7 +26,7 @@ def sliding_hours(tickets: DataFrame) -> DataFrame:
     return (
         tickets.groupBy("branch_code", window_start)
         .agg(measures.valid_count().alias("timed_orders"), measures.delayed_count().alias("delayed_orders"))
-        .withColumn("window_date", F.col("window_start").cast("date"))
+        .withColumn("window_date", times.filing_date(F.col("window_start")))
     )
 
 
@@ -98,7 +98,7 @@ class Bursts:
     def add(self, bursts: DataFrame, batch_id: int) -> None:
         """Merge in a micro-batch. A date remembers its last batch, so a replay adds nothing twice."""
         dates = distinct_dates(bursts, "received_date")
-        stored = self.table.recovered().where(on_dates("received_date", dates))
+        stored = self.table.recovered(dates)
         dates -= distinct_dates(stored.where(F.col("batch_id") >= batch_id), "received_date")
         parts = stored.drop("batch_id").unionByName(bursts).where(on_dates("received_date", dates))
         merged = merge_per_day(parts, ["branch_code", "received_date"], self._AMOUNTS, RUSH_GAP_SECONDS)
