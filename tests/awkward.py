@@ -14,7 +14,8 @@ from tests.builders import ABSENT, json_order, kitchen, order, page_body, respon
 START = datetime(2024, 3, 8)
 DAYS = 31
 CODES = ["B01"] * 8 + ["B02"] * 4 + ["B03", "b01", "B01 ", "", None]
-NAMES = ["Café", "Cafe\N{COMBINING ACUTE ACCENT}", "café ", 'a, "b"\nc\\', "x\r\ny", " فرع ", "#1", "null", '""', "", None]
+NAMES = ["Café", "Cafe\N{COMBINING ACUTE ACCENT}", "café ", " فرع ", "", None]
+NAMES += ['a, "b"\nc\\', "x\r\ny", "#1", "null", '""']
 SECONDS = [-300, 0, 1, 300, 600, 899, 900, 901, 1200, 1800, 3600, 3601, 9000, 86_400, 86_401, 400_000, None]
 PRICES = [0.0, -4.5, 0.1, 19.99, 1e9, float("nan"), float("inf"), None]
 DATE_TEXT = ["2024-02-30", "2024-3-9", "09/03/2024", " 2024-03-09", "2024-03-09\n", "2024-01-01", "", None]

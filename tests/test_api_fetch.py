@@ -16,10 +16,11 @@ from tests.builders import DAY, json_order, page_body, pages_of, response, run
 from tests.support import rows_of, stopped_after
 from ticketrail.plans import refetch
 from ticketrail.plans.daily_report import daily_report_full
+from ticketrail.plans.page_loads import next_fetch_cursors
 from ticketrail.quality.fetch_audits import refetch_plan
 from ticketrail.sources import api_client
 from ticketrail.sources.api_client import PATIENT, SINGLE_TRY, OrderApi, http_get, token_from_environment
-from ticketrail.sources.api_fetch import fetch_previous_day
+from ticketrail.sources.api_fetch import fetch_days, fetch_previous_day
 
 BASE_URL = "https://orders.invalid/v1/"
 STARTED_AT = datetime(2024, 1, 16, 5)
@@ -118,6 +119,17 @@ def test_a_stopped_fetch_resumes_and_feeds_the_daily_report(spark, output_dir):
     assert rows_of(summary, "account_id", "business_date", "total_orders") == [(1, DAY, 2), (2, DAY, 530)]
 
 
+def test_a_top_up_asks_only_beyond_the_cursor_of_complete_runs(spark, data_dir_of, output_dir):
+    responses = [*pages_of(1, [json_order(7)]), response(2, 1, page_body([json_order(9)], 1, 2))]
+    data_dir = data_dir_of(fetch_runs=[run(1), run(2, hour=4)], api_responses=responses)
+    echo = OrderApi(BASE_URL, token_for=str, get=lambda url, _headers: (400, url))
+
+    fetch_days(next_fetch_cursors(spark, data_dir), echo, output_dir, STARTED_AT)
+
+    ((url,),) = rows_of(spark.read.parquet(f"{output_dir}/api_responses.parquet"), "body")
+    assert dict(parse_qsl(urlsplit(url).query))["filter[reference_after]"] == "7"
+
+
 def test_a_refetch_completes_the_log(spark, data_dir_of):
     responses = [*pages_of(1, [json_order()]), response(2, 1, status=504)]
     data_dir = data_dir_of(fetch_runs=[run(1), run(2, account_id=2)], api_responses=responses)

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -55,8 +56,10 @@ def test_sorted_results_come_back_sorted(spark, awkward_dir):
 
 def test_stored_reports_are_sorted_across_their_files(spark, data_dir_of, output_dir):
     rows = [order(n, f"B{n % 17:02}", at=TEN + timedelta(minutes=n)) for n in Random(1).sample(range(99), 99)]
+    data_dir = data_dir_of(pos_orders=[*rows, order(at=NEXT_TEN)])
     with settings(spark, AS_IF_LARGE):
-        yesterday_report(spark, data_dir_of(pos_orders=rows), as_of="2024-01-16", output_dir=output_dir)
+        yesterday_report(spark, data_dir, as_of="2024-01-16", output_dir=output_dir)
+        report_csv_export(spark, data_dir, output_dir=f"{output_dir}/csv")
 
     def stored(table: str, column: str) -> list:
         parts = files_of(f"{output_dir}/{table}", DAY)
@@ -64,6 +67,8 @@ def test_stored_reports_are_sorted_across_their_files(spark, data_dir_of, output
 
     assert stored("summary", "branch_code") == [f"B{n:02}" for n in range(17)]
     assert stored("valid_orders", "order_ref") == list(range(98, -1, -1))
+    sheet = pd.concat(map(pd.read_csv, files_of(f"{output_dir}/csv/valid_orders", DAY)))
+    assert (list(sheet.order_ref), set(sheet.business_date)) == (list(range(98, -1, -1)), {"2024-01-15"})
 
 
 def test_a_rerun_replaces_its_date_even_with_an_empty_detail(spark, data_dir_of, output_dir):

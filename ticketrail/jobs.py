@@ -45,6 +45,7 @@ _ALL: tuple[Job, ...] = (
     page_loads.page_order_timings,
     page_loads.rejected_orders,
     page_loads.merge_partial_runs,
+    page_loads.next_fetch_cursors,
     export_loads.order_timings,
     export_loads.json_file_ingest,
     export_loads.cursor_incremental_load,

@@ -13,6 +13,7 @@ HOT_KEY_ROWS = 10_000
 _SAMPLED_SHARE = 0.005
 # A key that is not among so many commonest holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
+_HASHED_BYTES_PER_TASK = 16 * 2**20
 _WORD_BYTES = 8
 
 
@@ -23,11 +24,15 @@ def lookup(
 
     The dimension is measured first, so it should be a stored table or a checkpoint. It is broadcast only if
     it fits ``spark.sql.autoBroadcastJoinThreshold`` uncompressed. Beyond that, each key's facts are dealt
-    over ``salts`` tasks, which adaptive execution can split further.
+    over ``salts`` tasks, which adaptive execution can split further. The facts are sorted only if even one
+    task's share of the dimension is too large to hash.
     """
-    if measured_bytes(dimension) <= _sql_settings(facts).autoBroadcastJoinThreshold():
+    size = measured_bytes(dimension)
+    if size <= _sql_settings(facts).autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return _salted_join(facts, dimension, keys, how, F.lit(salts))
+    fits_tasks = size * salts <= _HASHED_BYTES_PER_TASK * _shuffle_tasks(facts)
+    dealt, copies = _salted(facts, dimension, F.lit(salts))
+    return dealt.join(copies.hint("shuffle_hash" if fits_tasks else "merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_back(facts: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,8 +45,8 @@ def join_back(facts: DataFrame, figures: DataFrame, keys: Sequence[str]) -> Data
     counts = facts.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
     commonest = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
     is_hot = key_hash.isin([row[0] for row in commonest.take(_MOST_HOT_KEYS)])
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _salted_join(facts, figures, keys, "left", F.when(is_hot, tasks * SALTS).otherwise(1))
+    dealt, copies = _salted(facts, figures, F.when(is_hot, _shuffle_tasks(facts) * SALTS).otherwise(1))
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -63,11 +68,14 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     return rows if is_splittable else rows.repartition(cores)
 
 
-def _salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
+def _salted(facts: DataFrame, other: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
     """The salt is the input partition, so it separates even exact copies and survives a task's retry."""
     dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return dealt, other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

@@ -62,8 +62,9 @@ def attach_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_branch_clocks(orders: DataFrame, branches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Restate kitchen times in each branch's ``time_zone``; the rules' zone stands in for unusable ones."""
-    is_real = F.col("time_zone").isin(_region_zones(orders.sparkSession))
-    zoned = lookup(orders, branches.where(is_real).select("branch_key", "time_zone"), ["branch_key"])
+    is_real = F.array_contains(_region_zones(orders.sparkSession), F.col("time_zone"))
+    abroad = branches.where((F.col("time_zone") != rules.zone) & is_real)
+    zoned = lookup(orders, abroad.select("branch_key", "time_zone"), ["branch_key"])
     return with_timing(zoned.fillna(rules.zone, "time_zone"), rules, F.col("time_zone"))
 
 
@@ -75,10 +76,11 @@ def branch_local_timings(spark: SparkSession, data_dir: str, *, rules: Rules = D
     )
 
 
-def _region_zones(spark: SparkSession) -> list[str]:
+def _region_zones(spark: SparkSession) -> Column:
     """The IANA ``Area/Location`` names known to the JVM, which fails a task on a zone it does not know."""
     known = spark._jvm.String.join(" ", spark._jvm.java.time.ZoneId.getAvailableZoneIds()).split()
-    return [name for name in known if "/" in name and not name.startswith("SystemV/")]
+    regions = (name for name in known if "/" in name and not name.startswith("SystemV/"))
+    return F.split(F.lit(" ".join(regions)), " ")
 
 
 def _descending(name: str) -> list[Column]:

@@ -80,5 +80,30 @@ def merge_partial_runs(
     return merged.select("run_id", *TIMING_COLUMNS)
 
 
+def cursors_after(fetched: Harvest) -> DataFrame:
+    """Per account and date that was asked for, the highest order number of its complete runs, at least 0.
+
+    Pages come newest first, so a run that was cut short has the highest numbers but lacks lower ones. It
+    must not move the cursor, or those would never be fetched.
+    """
+    highest = accepted(fetched.elements).groupBy("response_id").agg(F.max("order_ref").alias("order_ref"))
+    is_complete = F.every(F.col("outcome") == "kept")
+    return (
+        fetched.pages.join(highest, "response_id", "left")
+        .groupBy("account_id", F.col("run_date").alias("business_date"), "run_id")
+        .agg(F.when(is_complete, F.max("order_ref")).alias("order_ref"))
+        .groupBy("account_id", "business_date")
+        .agg(F.greatest(F.max("order_ref"), F.lit(0)).alias("reference_after"))
+    )
+
+
+def next_fetch_cursors(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Give the order number above which each account and date can be topped up without a full fetch.
+
+    Pass the result to ``fetch_days``, and combine what it lands through ``merge_partial_runs``.
+    """
+    return cursors_after(read_harvest(spark, data_dir, rules, ["order_ref"]))
+
+
 def _run_scope(runs: DataFrame) -> DataFrame:
     return runs.select(F.col("business_date").alias("run_date"), "run_id")

@@ -33,12 +33,14 @@ FETCH_LOG = InputTable(API_RESPONSES.name, f"{API_RESPONSES.schema}, last_page B
 
 
 def plan_runs(wanted: DataFrame, started_at: datetime) -> DataFrame:
-    """One run per distinct ``account_id`` and ``business_date``.
+    """One run per distinct ``account_id`` and ``business_date``, with its ``reference_after`` if given.
 
     The same arguments give the same run ids, which is how a repeated job resumes.
     """
     start = F.lit(started_at.isoformat()).cast("timestamp_ntz").alias("started_at")
-    runs = wanted.select("account_id", "business_date").dropna().distinct().select("*", start)
+    key = ["account_id", "business_date"]
+    cursor = ["reference_after"] if "reference_after" in wanted.columns else []
+    runs = wanted.dropna(subset=key).select(*key, *cursor, start).distinct()
     return runs.select(F.shiftrightunsigned(F.xxhash64(*runs.columns), 1).alias("run_id"), "*")
 
 

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketrail.operators.ordering import sort_evenly
@@ -26,14 +27,18 @@ _DIALECT = {
 
 
 def write_sheet(rows: DataFrame, path: str, columns: Sequence[str], order: Sequence[Column | str]) -> None:
-    """Replace the sheet at ``path`` with one folder of sorted files per business date that has rows."""
-    sheet = sort_evenly(rows, "business_date", *order).select(*columns)
+    """Replace the sheet at ``path`` with one folder of sorted files per business date that has rows.
+
+    Folders are named by ``report_date``, so that ``business_date`` stays in a file that is passed on alone.
+    """
+    in_order = sort_evenly(rows, "business_date", *order)
+    sheet = in_order.select(*columns, F.col("business_date").alias("report_date"))
     writer = sheet.write.mode("overwrite").options(partitionOverwriteMode="static", **_DIALECT)
-    writer.partitionBy("business_date").csv(path)
+    writer.partitionBy("report_date").csv(path)
 
 
 def read_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a sheet back, failing on any header or value that does not fit ``schema``."""
     # The reader nulls empty fields and whatever equals nullValue. A value that occurs nowhere spares "".
     options = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
+    return spark.read.schema(schema).options(**_DIALECT, **options).csv(path).drop("report_date")
