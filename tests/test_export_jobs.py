@@ -182,6 +182,15 @@ def test_a_cursor_load_stores_the_same_in_steps_as_at_once(spark, awkward_dir, d
     assert tables[0].count() == appended
 
 
+def test_a_cursor_load_fills_in_a_date_that_a_stop_left_out(spark, data_dir_of, output_dir):
+    rows = [order(1), order(2, loaded_at=NEXT_TEN)]
+    # Spark commits dates in no particular order, so a stop can leave only the later one behind.
+    with stopped_after(DatedTable, "_write"):
+        cursor_incremental_load(spark, data_dir_of(pos_orders=rows[1:]), output_dir=output_dir)
+    cursor_incremental_load(spark, data_dir_of(pos_orders=rows), output_dir=output_dir)
+    assert rows_of(spark.read.parquet(f"{output_dir}/cursor_timings"), "order_ref") == [(1,), (2,)]
+
+
 def test_compaction_sets_unnumbered_rows_aside(spark, data_dir_of, output_dir):
     rows = [order(1), order(1), order(1, status=7), order(None)]
     latest = latest_order_versions(spark, data_dir_of(pos_orders=rows), output_dir=output_dir)

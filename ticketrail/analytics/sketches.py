@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.measures import order_count
 from ticketrail.operators.ordering import so_far
-from ticketrail.operators.timings import dated, read_accepted, read_tickets, timed
+from ticketrail.operators.timings import dated, read_accepted, read_tickets, select_orders, timed
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import POS_ORDERS
-from ticketrail.storage.tables import DatedTable, distinct_dates
-from ticketrail.storage.workspace import checkpoint, output_folder
+from ticketrail.storage.tables import DatedTable
+from ticketrail.storage.workspace import output_folder
 
 LANES = 64
 # A KLL sketch of this size misplaces a percentile by about 0.001 of the ranks at worst.
@@ -58,17 +58,17 @@ def refresh_order_sketches(export: DataFrame, output_dir: str) -> DataFrame:
     """
     schema = "load_date DATE, loaded_rows BIGINT, sketch BINARY"
     table = DatedTable(export.sparkSession, f"{output_dir}/order_sketches", schema, "load_date")
-    if stored := distinct_dates(table.recovered(), "load_date"):
-        export = export.where(F.col("loaded_at") >= F.lit(max(stored)).cast("timestamp_ntz"))
-    sketches = checkpoint(
-        export.where(F.col("reference").isNotNull())
+    sketches = (
+        select_orders(export, loaded_from=table.complete_through())
+        .where(F.col("reference").isNotNull())
         .withColumn("lane", _lane())
         .groupBy(F.col("loaded_at").cast("date").alias("load_date"), "lane")
         .agg(order_count().alias("loaded_rows"), F.hll_sketch_agg("reference", HLL_BITS).alias("sketch"))
         .groupBy("load_date")
         .agg(F.sum("loaded_rows").alias("loaded_rows"), F.hll_union_agg("sketch").alias("sketch"))
     )
-    table.rewrite(sketches, distinct_dates(sketches, "load_date"))
+    table.replace_dates(sketches)
+    table.mark_complete()
     return table.read()
 
 

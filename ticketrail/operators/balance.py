@@ -35,6 +35,16 @@ def lookup(
     return dealt.join(copies.hint("shuffle_hash" if fits_tasks else "merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns. If the keys are few, the rows are not shuffled."""
+    return lookup(rows, keys, keys.columns, "left_semi", salts=1)
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``matching`` leaves out."""
+    return lookup(rows, keys, keys.columns, "left_anti", salts=1)
+
+
 def join_back(facts: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join checkpointed facts to figures that were computed from them and are nearly as many.
 

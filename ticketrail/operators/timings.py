@@ -35,14 +35,17 @@ def select_orders(
     status: int | None = None,
     business_date: date | None = None,
     reference_after: int | None = None,
+    loaded_from: date | None = None,
 ) -> DataFrame:
-    """Apply the order API's filters to the export. All of them reach the Parquet scan."""
+    """Narrow the raw export by whichever conditions are given. All of them reach the Parquet scan."""
     if status is not None:
         export = export.where(F.col("status") == status)
     if business_date is not None:
         export = export.where(F.col("business_date") == business_date.isoformat())
     if reference_after is not None:
         export = export.where(F.col("reference") > reference_after)
+    if loaded_from is not None:
+        export = export.where(F.col("loaded_at") >= F.lit(loaded_from.isoformat()).cast("timestamp_ntz"))
     return export
 
 

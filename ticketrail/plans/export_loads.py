@@ -19,10 +19,11 @@ from ticketrail.operators.timings import (
     dated,
     read_accepted,
     rejected,
+    select_orders,
 )
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import ORDER_JSON_LINES, POS_ORDERS, read_json_lines
-from ticketrail.storage.tables import DatedTable, distinct_dates, write_table
+from ticketrail.storage.tables import DatedTable, distinct_dates, on_dates, write_table
 from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
 
 # What is kept of an export row that is set aside: enough to find it and to see what is wrong with it.
@@ -102,18 +103,17 @@ def json_file_ingest(
     return ingest_json_lines(lines, output_folder(spark, output_dir, "json_file_ingest"), rules)
 
 
-def append_beyond_cursor(orders: DataFrame, output_dir: str) -> DataFrame:
-    """Append accepted orders to ``cursor_timings``, one batch per load date, and return the load log.
+def append_beyond_cursor(orders: DataFrame, table: DatedTable) -> DataFrame:
+    """Append accepted orders to a table by ``load_date``, one batch per date, and return the load log.
 
     A batch stores only numbers above its cursor, the highest number stored so far for the account and
     business date. Cursors are read from the table itself, so there is nothing else to lose in a stop.
     A batch always raises the cursor to its own highest number, which makes the cursors a running maximum
     and lets any number of batches be caught up in one pass.
     """
-    schema = f"load_date DATE, account_id BIGINT, {TIMING_SCHEMA}"
-    table = DatedTable(orders.sparkSession, f"{output_dir}/cursor_timings", schema, "load_date")
     offered = checkpoint(dated(orders).select(table.schema.names))
-    judged = lookup(offered, checkpoint(_cursors(offered, table.recovered())), BATCH_KEY)
+    stored = table.recovered().where(on_dates("business_date", distinct_dates(offered, "business_date")))
+    judged = lookup(offered, checkpoint(_cursors(offered, stored)), BATCH_KEY)
 
     is_beyond = F.coalesce(F.col("order_ref") > F.col("cursor_before"), F.lit(False))
     log = checkpoint(
@@ -126,15 +126,22 @@ def append_beyond_cursor(orders: DataFrame, output_dir: str) -> DataFrame:
     dates = distinct_dates(log.where(F.col("appended_orders") > 0), "load_date")
     # A load date is stored whole or not at all; half a batch would push the cursor past the other half.
     table.rewrite(table.read(dates).unionByName(judged.where(is_beyond).drop("cursor_before")), dates)
+    table.mark_complete()
     return log
 
 
 def cursor_incremental_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Load only orders numbered beyond those already stored, and count the late ones this passes over."""
+    """Load only orders numbered beyond those already stored, and count the late ones this passes over.
+
+    A later run reads the export only from the last stored load date on.
+    """
     output_dir = output_folder(spark, output_dir, "cursor_incremental_load")
-    return append_beyond_cursor(read_accepted(spark, data_dir, rules), output_dir)
+    schema = f"load_date DATE, account_id BIGINT, {TIMING_SCHEMA}"
+    table = DatedTable(spark, f"{output_dir}/cursor_timings", schema, "load_date")
+    export = select_orders(POS_ORDERS.read(spark, data_dir), loaded_from=table.complete_through())
+    return append_beyond_cursor(accepted(classify_export(export, rules)), table)
 
 
 def union_order_sources(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketrail.operators.balance import matching, not_matching
 from ticketrail.operators.ordering import latest_rows, sort_evenly
 from ticketrail.storage import files
 from ticketrail.storage.workspace import checkpoint
@@ -65,6 +66,7 @@ class DatedTable:
         self.date_column = date_column
         self.order = order
         self._pending_note = f"{path}/_pending.json"
+        self._complete_note = f"{path}/_complete_through.json"
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The stored rows, or only those of ``dates``. A table never written is empty."""
@@ -107,13 +109,10 @@ class DatedTable:
         if self._is_new():
             self._write(rows, "dynamic")
             return
-        if self.date_column in scope.columns:
-            touched = scope
-        else:
-            touched = self.read().join(scope, scope.columns, "left_semi").unionByName(self._conform(rows))
+        rows = self._conform(rows)
+        touched = scope if self.date_column in scope.columns else matching(self.read(), scope).unionByName(rows)
         dates = distinct_dates(touched, self.date_column)
-        others = self.read(dates).join(scope, scope.columns, "left_anti")
-        self.rewrite(others.unionByName(self._conform(rows)), dates)
+        self.rewrite(not_matching(self.read(dates), scope).unionByName(rows), dates)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows``, each in place of any stored row with the same non-null ``key``."""
@@ -128,17 +127,17 @@ class DatedTable:
 
     def merged(self, updates: DataFrame, key: str, version: Sequence[str]) -> tuple[DataFrame, Dates]:
         """What ``merge`` would write: the new content of the dates that change, and those dates."""
-        self._finish_interrupted_rewrite()
-        stored = self.read().select(
+        offered = checkpoint(latest_rows(self._conform(updates), [key], version))
+        if self._is_new():
+            return offered, distinct_dates(offered, self.date_column)
+        stored = matching(self.read(), offered.select(key)).select(
             key, F.struct(*version).alias("_stored"), F.col(self.date_column).alias("_stored_on")
         )
         is_new = F.col("_stored").isNull()
-        offered = latest_rows(self._conform(updates), [key], version).join(stored, key, "left")
-        winners = checkpoint(offered.where(is_new | (F.struct(*version) > F.col("_stored"))))
+        winners = checkpoint(offered.join(stored, key, "left").where(is_new | (F.struct(*version) > F.col("_stored"))))
         old_date = F.when(is_new, F.col(self.date_column)).otherwise(F.col("_stored_on"))
         dates = distinct_dates(winners, F.explode(F.array(self.date_column, old_date)))
-        others = self.read(dates).join(winners.select(key), key, "left_anti")
-        return others.unionByName(self._conform(winners)), dates
+        return not_matching(self.read(dates), winners.select(key)).unionByName(self._conform(winners)), dates
 
     def rewrite(self, rows: DataFrame, dates: Dates) -> None:
         """``replace_dates`` for rows that were derived from this table itself.
@@ -163,6 +162,16 @@ class DatedTable:
         self._finish_interrupted_rewrite()
         return self.read(dates)
 
+    def complete_through(self) -> date | None:
+        """The date from which an incremental load goes on; ``None`` if it must start from the beginning."""
+        noted = files.read_note(self.spark, self._complete_note)
+        return noted and date.fromisoformat(noted)
+
+    def mark_complete(self) -> None:
+        """Record that no date up to the last stored one is missing. Folders alone cannot tell after a stop."""
+        if dates := self.stored_dates() - {None}:
+            files.write_note(self.spark, self._complete_note, max(dates).isoformat())
+
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{self.date_column}={day or _UNDATED}"
 

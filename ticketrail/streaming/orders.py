@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.operators.balance import matching
 from ticketrail.operators.summary import BRANCH, full_summary
 from ticketrail.operators.timings import TIMING_COLUMNS, TIMING_SCHEMA, accepted, classify_export, dated
 from ticketrail.rules import DEFAULT_RULES, Rules
@@ -45,9 +46,12 @@ def stream_daily_report(
 def first_deliveries(timings: DataFrame, delivered: DataFrame) -> DataFrame:
     """One copy of each timing not yet ``delivered``. Unnumbered orders cannot be told apart and all pass."""
     is_numbered = F.col("order_ref").isNotNull()
-    offered, known = timings.where(is_numbered).distinct(), delivered.where(is_numbered)
-    is_same = [offered[name].eqNullSafe(known[name]) for name in TIMING_COLUMNS]
-    return offered.join(known, is_same, "left_anti").unionByName(timings.where(~is_numbered))
+    fresh = timings.where(is_numbered).distinct()
+    if not delivered.isEmpty():
+        known = matching(delivered, timings.where(is_numbered).select("order_ref").distinct())
+        is_same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"known.{name}")) for name in TIMING_COLUMNS]
+        fresh = fresh.alias("fresh").join(known.alias("known"), is_same, "left_anti")
+    return fresh.unionByName(timings.where(~is_numbered))
 
 
 def stream_dedup_orders(

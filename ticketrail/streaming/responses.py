@@ -112,7 +112,7 @@ def stream_run_progress(
         log.append(news, batch_id)
         # The range lets the scan skip the files of runs that ended long ago.
         nearby = log.read().where(F.col("run_id").between(*news.agg(F.min("run_id"), F.max("run_id")).first()))
-        touched = nearby.join(news.select("run_id").distinct(), "run_id", "left_semi")
+        touched = lookup(nearby, news.select("run_id").distinct(), ["run_id"], "left_semi")
         with cached(touched) as requests, cached(request_totals(requests)) as totals:
             filed_under = requests.select("run_id", "answered_date").distinct()
             progress.replace(progress_of_runs(requests, totals), filed_under)
