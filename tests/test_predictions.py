@@ -93,6 +93,16 @@ def test_the_kitchen_state_uses_nothing_from_the_future(spark, data_dir_of):
         assert state_at_ten(**fate) == [(1, 1, pytest.approx(np.log(5)))]
 
 
+def test_a_prediction_ignores_whatever_was_done_after_it_was_made(spark, data_dir_of):
+    def risk_if_later_orders_take(seconds: int) -> list[tuple]:
+        rows = [order(number, seconds=100 * number, at=TEN + timedelta(days=number)) for number in range(3, 15)]
+        misdated = order(2, seconds=seconds, at=APRIL - timedelta(minutes=1), business_date="2024-03-31")
+        data_dir = data_dir_of(pos_orders=[*rows, misdated, order(1, seconds=seconds, at=APRIL)])
+        return rows_of(delay_risk_model(spark, data_dir), "order_ref", "delay_probability")
+
+    assert risk_if_later_orders_take(200) == risk_if_later_orders_take(3000) != []
+
+
 def test_imputation_corrects_the_rate_when_large_orders_go_untimed(spark, sample_dir, output_dir):
     known = read_arrivals(spark, sample_dir).dropna(subset="period_minutes")
     is_hidden = F.coalesce((F.col("exc_vat_price") > 50) & (F.hash("order_ref") % 4 != 0), F.lit(False))

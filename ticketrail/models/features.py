@@ -49,7 +49,7 @@ def with_kitchen_state(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """
     arrived = F.coalesce("received_s", "created_s").alias("start")
     needed = (*_ORDER, *_OUTCOME, "status", "reject_reason", "received_s", "done_s", arrived)
-    # Tickets cleared at once would dominate a log scale, so it starts at two minutes.
+    # Tickets that were cleared at once or forgotten would dominate a fit, so the scale is bounded.
     log_minutes = F.log(_within(F.col("period_minutes"), 2, LONGEST_COOKING_MINUTES))
     tickets = checkpoint(at_branches(rows).select(*needed)).withColumn("log_minutes", log_minutes)
 
@@ -59,6 +59,7 @@ def with_kitchen_state(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         *_OUTCOME,
         *("log_minutes", "backlog", "finished", "finished_log_minutes"),
         times.local_time(F.col("received_s"), rules.zone).alias("kitchen_received"),
+        times.local_time(F.col("done_s"), rules.zone).alias("kitchen_done"),
         F.hour(times.local_time(F.col("start"), rules.zone)).alias("hour"),
     )
 

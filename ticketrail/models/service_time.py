@@ -74,12 +74,12 @@ class ServiceTimeModel:
 
 
 def train(arrivals: DataFrame, model_dir: str) -> bool:
-    """Fit a model to the ``cooked`` arrivals and save it; without any, save nothing and return false.
+    """Fit a model to the timed arrivals and save it; without any, save nothing and return false.
 
     A repeated row is no further evidence and counts once.
     """
     spark, weights_note = arrivals.sparkSession, f"{model_dir}/weights.json"
-    training = checkpoint(cooked(arrivals).distinct())
+    training = checkpoint(timed(arrivals).distinct())
     fleet_level = training.agg(F.avg("log_minutes")).first()[0]
     if fleet_level is None:
         return False
@@ -90,7 +90,7 @@ def train(arrivals: DataFrame, model_dir: str) -> bool:
     files.write_note(spark, weights_note, None)
     examples = _with_inputs(training, write_table(norms, f"{model_dir}/branch_norms"), fleet_level)
     fit = least_squares(examples, "log_minutes", ["level", "pace", *features.NUMBERS], features.CATEGORIES)
-    error = F.log("period_minutes") - fit.prediction()
+    error = F.col("log_minutes") - fit.prediction()
     median, promise = examples.agg(F.percentile_approx(error, [0.5, PROMISES_KEPT], 2000)).first()[0]
     errors = {"median_error": median, "promise_error": promise}
     files.write_note(spark, weights_note, {"fit": fit._asdict(), "fleet_level": fleet_level, **errors})
@@ -105,9 +105,14 @@ def train_and_predict(training: DataFrame, arrivals: DataFrame, model_dir: str,
 
 
 def predict_from(arrivals: DataFrame, cutoff: date | str, model_dir: str, rules: Rules) -> DataFrame:
-    """Learn from the business dates before ``cutoff`` and predict the orders dated from then on."""
-    is_past = F.col("business_date") < times.as_date(cutoff)
-    return train_and_predict(arrivals.where(is_past), arrivals.where(~is_past), model_dir, rules)
+    """Learn from the business dates before ``cutoff`` and predict the orders dated from then on.
+
+    The model is the one that could have been trained at that midnight: an order done later is left out.
+    """
+    first_day = times.as_date(cutoff)
+    is_past = F.col("business_date") < first_day
+    training = arrivals.where(is_past & (F.col("kitchen_done").cast("date") < first_day))
+    return train_and_predict(training, arrivals.where(~is_past), model_dir, rules)
 
 
 def delay_risk_model(
@@ -120,8 +125,8 @@ def delay_risk_model(
 ) -> DataFrame:
     """Predict, as a ticket reaches the kitchen, the chance that it will be delayed."""
     model_dir = f"{output_folder(spark, output_dir, 'delay_risk_model')}/model"
-    predicted = predict_from(read_arrivals(spark, data_dir, rules), cutoff, model_dir, rules)
-    return timed(predicted).select(*_TICKET, "is_delayed", "delay_probability")
+    predicted = predict_from(timed(read_arrivals(spark, data_dir, rules)), cutoff, model_dir, rules)
+    return predicted.select(*_TICKET, "is_delayed", "delay_probability")
 
 
 def service_time_estimate(
@@ -134,8 +139,8 @@ def service_time_estimate(
 ) -> DataFrame:
     """Predict each new order's kitchen time, and a promise for the guest that nine in ten orders meet."""
     model_dir = f"{output_folder(spark, output_dir, 'service_time_estimate')}/model"
-    predicted = predict_from(read_arrivals(spark, data_dir, rules), cutoff, model_dir, rules)
-    return cooked(predicted).select(*_TICKET, "period_minutes", "predicted_minutes", "promised_minutes")
+    predicted = predict_from(cooked(read_arrivals(spark, data_dir, rules)), cutoff, model_dir, rules)
+    return predicted.select(*_TICKET, "period_minutes", "predicted_minutes", "promised_minutes")
 
 
 def _with_inputs(arrivals: DataFrame, norms: DataFrame, fleet_level: float) -> DataFrame:

@@ -14,7 +14,7 @@ from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import BRANCHES, POS_ORDERS
 
 WAIT_HOURS = (0, 3, 6, 12, 24, 48, 96, 168)
-NUMBERS_PER_BLOCK = 2**16
+WORDS_PER_BLOCK = 1024
 
 
 def field_rules() -> dict[str, Column]:
@@ -70,11 +70,21 @@ def order_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_number_ranges(export: DataFrame) -> DataFrame:
     """Each account's maximal ranges of absent order numbers between two present ones.
 
-    Gaps are found inside blocks of consecutive numbers and between the blocks' edges, so a large account
-    is spread over many tasks.
+    Numbers are shuffled as bits, 64 to a row. Gaps are then found inside blocks of consecutive numbers and
+    between the blocks' edges, so a large account is spread over many tasks.
     """
-    block = F.floor(F.col("reference") / NUMBERS_PER_BLOCK).alias("block")
-    numbers = export.select("account_id", "reference").dropna(subset="reference").distinct().select("*", block)
+    words = (
+        export.where(F.col("reference").isNotNull())
+        .groupBy("account_id", F.shiftright("reference", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(reference & 63)))").alias("bits"))
+        .withColumn("block", times.floor_to(F.col("word"), WORDS_PER_BLOCK))
+        .repartition("account_id", "block")
+    )
+    numbers = (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("bits", "bit") == 1)
+        .select("account_id", "block", (F.col("word") * 64 + F.col("bit")).alias("reference"))
+    )
     next_number = F.lead("reference").over(Window.partitionBy("account_id", "block").orderBy("reference"))
     inside = numbers.withColumn("next", next_number)
     next_block = F.lead(F.min("reference")).over(Window.partitionBy("account_id").orderBy("block"))
