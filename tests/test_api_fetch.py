@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from io import BytesIO
 from unittest.mock import Mock, patch
 from urllib.error import HTTPError, URLError
@@ -84,7 +84,18 @@ def test_trouble_on_the_second_page(policy, statuses, later_answers, waits):
 
 
 def test_parallel_lanes_share_the_pace():
-    assert walk({}, lanes=4)[1] == [8, 8]
+    assert walk({}, lanes=4)[1] == [8, 8, 8]
+
+
+def test_the_dates_of_one_account_share_its_pace(spark, output_dir):
+    waits = []
+    tell_wait = OrderApi(BASE_URL, token_for=str, sleep=waits.append, get=lambda *_: (400, str(waits and waits.pop())))
+    wanted = [(1, DAY - timedelta(days)) for days in range(20)] + [(2, DAY)]
+
+    fetch_days(spark.createDataFrame(wanted, "account_id LONG, business_date DATE"), tell_wait, output_dir, STARTED_AT)
+
+    landed = spark.read.parquet(f"{output_dir}/api_responses.parquet")
+    assert rows_of(landed.groupBy("body").count()) == [("16", 20), ("[]", 1)]
 
 
 def test_error_statuses_and_broken_connections_become_replies():

@@ -89,6 +89,10 @@ def test_the_day_before_needs_no_clock():
     assert times.day_before("2024-03-01") == times.day_before(datetime(2024, 3, 1, 3)) == date(2024, 2, 29)
 
 
+def test_a_start_time_with_an_offset_is_taken_to_utc():
+    assert times.as_utc("2024-04-08T02:00+03:00") == times.as_utc("2024-04-07T23:00") == datetime(2024, 4, 7, 23)
+
+
 @pytest.mark.parametrize("setting", [{"zone": "Mars/Olympus"}, {"threshold_minutes": -1}, {"vendor_key": "a.b"}])
 def test_bad_rules_are_refused(setting):
     with pytest.raises(ValueError):

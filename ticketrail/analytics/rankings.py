@@ -29,7 +29,8 @@ def roll_up_weeks(orders: DataFrame, branches: DataFrame) -> DataFrame:
     )
     located = per_branch.join(branches.select("branch_key", "city"), "branch_key", "left")
     levels = ["week_start", "account_id", "city"]
-    grain = F.when(F.grouping("account_id") == 1, "all").when(F.grouping("city") == 1, "account").otherwise("city")
+    over_accounts, over_cities = F.grouping("account_id") == 1, F.grouping("city") == 1
+    grain = F.when(over_accounts, "all").when(over_cities, "account").otherwise("city")
     figures = {
         **{name: F.sum(name) for name in ("total_orders", "valid_orders", "delayed_orders")},
         "active_branches": F.count_distinct("branch_key"),

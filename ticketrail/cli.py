@@ -41,6 +41,7 @@ _HELP = {
 
 
 def build_parser() -> ArgumentParser:
+    """A subcommand for every job."""
     parser = ArgumentParser("ticketrail", description="Kitchen service-time reporting on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -54,6 +55,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and save or preview its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job = JOBS[options["job"]]

@@ -15,6 +15,7 @@ _USES = "-- Uses: "
 
 
 def has_definition(name: str) -> bool:
+    """False for jobs whose result is an estimate, a sample or a prediction."""
     return name in _FILES
 
 

@@ -6,7 +6,7 @@ zoneless timestamps only for output. Nothing here depends on the session's time
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -112,6 +112,12 @@ def as_date(day: date | str) -> date:
     return date.fromisoformat(day) if isinstance(day, str) else date(day.year, day.month, day.day)
 
 
+def as_utc(text: str) -> datetime:
+    """A job's time setting as zoneless UTC, from ISO text that is UTC unless it names an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def day_before(as_of: date | str) -> date:
     """The business date that a run on ``as_of`` reports. The clock is never consulted."""
     return as_date(as_of) - timedelta(days=1)

@@ -74,7 +74,8 @@ def forecast_beside_actuals(orders: DataFrame, cutoff: date | str = DEFAULT_CUTO
     first_day, key = times.as_date(cutoff), ["branch_code", "business_date"]
     days = checkpoint(dated(at_branches(orders)).groupBy(key).agg(order_count().alias("orders")))
     is_past = F.col("business_date") < first_day
-    compared = forecast_week(without_spikes(days.where(is_past)), first_day).join(days.where(~is_past), key, "left")
+    forecast = forecast_week(without_spikes(days.where(is_past)), first_day)
+    compared = forecast.join(days.where(~is_past), key, "left")
     return compared.select(*key, zero_filled("orders").alias("actual_orders"), "forecast_orders")
 
 

@@ -11,7 +11,7 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Settles inputs that are constant or redundant, and weighs no more than a single row.
@@ -29,10 +29,11 @@ class LinearFit(NamedTuple):
         """One input's part in the prediction; zero for null and for a value that was never seen."""
         if name in self.slopes:
             return _or_zero(name) * self.slopes[name]
-        branches = " ".join(f"WHEN {value} THEN {effect!r}D" for value, effect in self.effects[name])
-        return F.expr(f"CASE {name} {branches} ELSE 0D END") if branches else F.lit(0.0)
+        cases = " ".join(f"WHEN {value} THEN {effect!r}D" for value, effect in self.effects[name])
+        return F.expr(f"CASE {name} {cases} ELSE 0D END") if cases else F.lit(0.0)
 
     def prediction(self) -> Column:
+        """The fitted value of a row."""
         return sum(map(self.term, [*self.slopes, *self.effects]), F.lit(self.intercept))
 
 
@@ -44,22 +45,31 @@ def least_squares(rows: DataFrame, target: str, numbers: Sequence[str], categori
     cells = filled.groupBy(*categories).agg(F.expr(f"array({', '.join(products)})").alias("sums")).collect()
 
     levels = sorted({(name, cell[name]) for cell in cells for name in categories if cell[name] is not None})
-    moments = np.zeros((len(levels) + len(names),) * 2)
-    for cell in cells:
-        own = np.zeros((len(names),) * 2)
-        own[np.triu_indices(len(names))] = cell.sums
-        # Within a cell, the indicator of each level is either the column of ones or zero.
-        indicators = np.outer([cell[name] == value for name, value in levels], np.eye(len(names))[0])
-        columns = np.vstack([indicators, np.eye(len(names))])
-        moments += columns @ (own + np.triu(own, 1).T) @ columns.T
-
+    moments = _moments(cells, levels, len(names))
     inputs = [*levels, "_one", *numbers]
     penalty = np.diag([0.0 if name == "_one" else RIDGE for name in inputs])
     solution = np.linalg.lstsq(moments[:-1, :-1] + penalty, moments[:-1, -1])[0]
+
     weights = dict(zip(inputs, solution.tolist()))
-    effects = {name: [(level[1], weights[level]) for level in levels if level[0] == name] for name in categories}
+    effects = {name: [] for name in categories}
+    for name, value in levels:
+        effects[name].append((value, weights[name, value]))
     return LinearFit(weights["_one"], {name: weights[name] for name in numbers}, effects)
 
 
+def _moments(cells: Sequence[Row], levels: Sequence[tuple[str, int]], width: int) -> np.ndarray:
+    """The summed products of all pairs among the levels' indicators and the ``width`` summed columns."""
+    identity = np.eye(width)
+    moments = np.zeros((len(levels) + width, len(levels) + width))
+    for cell in cells:
+        upper = np.zeros((width, width))
+        upper[np.triu_indices(width)] = cell.sums
+        # Within a cell, the indicator of each level is either the column of ones, the first, or zero.
+        indicators = np.outer([cell[name] == value for name, value in levels], identity[0])
+        columns = np.vstack([indicators, identity])
+        moments += columns @ (upper + np.triu(upper, 1).T) @ columns.T
+    return moments
+
+
 def _or_zero(name: str) -> Column:
     return F.coalesce(F.col(name).cast("double"), F.lit(0.0))

@@ -53,7 +53,8 @@ def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> D
         .where(rise > 0)
         .withColumn("unexplained", rise - sum(map(F.col, shifts)))
         .unpivot(["branch_code", *branch_figures], None, "cause", "contribution")
-        .withColumns({"share_of_rise": F.col("contribution") / rise, "place": F.row_number().over(largest_first)})
+        .withColumn("share_of_rise", F.col("contribution") / rise)
+        .withColumn("place", F.row_number().over(largest_first))
     )
 
 

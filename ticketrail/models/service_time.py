@@ -53,6 +53,7 @@ class ServiceTimeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> ServiceTimeModel:
+        """Read the model that ``train`` saved."""
         saved = files.read_note(spark, f"{model_dir}/weights.json")
         if saved is None:
             raise FileNotFoundError(f"{model_dir} holds no complete model")

@@ -30,9 +30,9 @@ def lookup(
     size = measured_bytes(dimension)
     if size <= _sql_settings(facts).autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), list(keys), how)
-    fits_tasks = size * salts <= _HASHED_BYTES_PER_TASK * _shuffle_tasks(facts)
+    strategy = "shuffle_hash" if size * salts <= _HASHED_BYTES_PER_TASK * _shuffle_tasks(facts) else "merge"
     dealt, copies = _salted(facts, dimension, F.lit(salts))
-    return dealt.join(copies.hint("shuffle_hash" if fits_tasks else "merge"), [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

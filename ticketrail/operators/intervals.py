@@ -63,7 +63,8 @@ def oldest_backlog_at_starts(moments: DataFrame, keys: Sequence[str]) -> DataFra
     takes_over_at = F.greatest("moment", "earlier_end")
     takeover = F.when(F.col("latest_end") > takes_over_at, takes_over_at)
     probe = F.when(F.col("started") > 0, F.col("moment"))
-    events = moments.select("*", F.posexplode(F.array(takeover, probe)).alias("is_probe", "at")).dropna(subset="at")
+    events = moments.select("*", F.posexplode(F.array(takeover, probe)).alias("is_probe", "at"))
+    events = events.dropna(subset="at")
 
     by_event = so_far(Window.partitionBy(*keys, "block").orderBy("at", "is_probe"))
     oldest = F.max(F.when(F.col("is_probe") == 0, F.col("moment"))).over(by_event)

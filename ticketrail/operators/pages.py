@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.json_values import as_integer
@@ -34,6 +34,8 @@ from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS
 from ticketrail.storage.workspace import checkpoint
 
 PAGES_PER_BLOCK = 256
+# The fetch derives response ids by hashing, so they are only trusted to be unique within their run.
+RESPONSE = ("run_id", "response_id")
 POSITION = ("run_id", "page", "order_index")
 # Of two fetched copies of an order, the one fetched later wins.
 FETCH_ORDER = ("started_at", *POSITION)
@@ -59,6 +61,11 @@ class Harvest:
         """The accepted and rejected orders on kept pages, with their page and run."""
         return on_pages(self.elements, kept(self.pages))
 
+    def pages_with(self, *aggregates: Column) -> DataFrame:
+        """All visited pages with aggregates of the accepted orders in their body; null without any."""
+        figures = accepted(self.elements).groupBy(*RESPONSE).agg(*aggregates)
+        return self.pages.join(figures, list(RESPONSE), "left")
+
 
 def harvest(
     runs: DataFrame,
@@ -69,13 +76,13 @@ def harvest(
 ) -> Harvest:
     """Walk the runs and extract each order's ``order_index``, ``reject_reason`` and the given columns.
 
-    Bodies are reduced to these columns where they are read, so no JSON is ever shuffled.
+    Bodies are reduced to these columns where they are read, so no join has to carry them.
     """
     index = F.col("order_index")
     # A response travels with its first element, or alone if it has none.
     response = F.when(index.isNull() | (index == 0), F.struct("run_id", "page", *_ANSWER)).alias("response")
     elements = classify_json_orders(unnest_orders(decode_responses(responses), keep_empty=True), rules)
-    rows = checkpoint(elements.select(response, "response_id", index, "reject_reason", *columns))
+    rows = checkpoint(elements.select(response, *RESPONSE, index, "reject_reason", *columns))
     pages = visit_pages(runs, rows.where(F.col("response").isNotNull()).select("response.*"), policy)
     return Harvest(runs, pages, rows.where(index.isNotNull()).drop("response"))
 
@@ -113,7 +120,7 @@ def visit_pages(runs: DataFrame, decoded: DataFrame, policy: FetchPolicy = PATIE
     """
     pages = checkpoint(_page_answers(runs, decoded, policy))
     outcome = F.col("outcome")
-    is_last = (outcome == "kept") & (F.col("current_page") >= F.col("last_page"))
+    is_last = is_kept() & (F.col("current_page") >= F.col("last_page"))
     ends = (
         pages.where(is_last | ~outcome.isin("kept", "skipped"))
         .groupBy("run_id")
@@ -128,17 +135,29 @@ def visit_pages(runs: DataFrame, decoded: DataFrame, policy: FetchPolicy = PATIE
         with_page_block(pages)
         .join(visited_blocks, ["run_id", "block"])
         .where(F.col("page") <= F.col("end_page"))
-        .withColumn("outcome", F.when(F.col("crashed") & (outcome == "kept"), "lost").otherwise(outcome))
+        .withColumn("outcome", F.when(F.col("crashed") & is_kept(), "lost").otherwise(outcome))
         .drop("block", "end_page", "crashed", "current_page")
     )
 
 
+def is_kept() -> Column:
+    """True for a page whose orders the run keeps."""
+    return F.col("outcome") == "kept"
+
+
 def kept(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("outcome") == "kept")
+    """The pages whose orders count."""
+    return pages.where(is_kept())
 
 
 def not_kept(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("outcome") != "kept")
+    """The pages that make their run incomplete."""
+    return pages.where(~is_kept())
+
+
+def by_run(pages: DataFrame) -> GroupedData:
+    """Visited pages grouped by their run, under the column names of ``fetch_runs``."""
+    return pages.groupBy("run_id", "account_id", F.col("run_date").alias("business_date"), "started_at")
 
 
 def on_pages(elements: DataFrame, pages: DataFrame) -> DataFrame:
@@ -146,8 +165,8 @@ def on_pages(elements: DataFrame, pages: DataFrame) -> DataFrame:
 
     The join key is a single response, so a long run is spread like any other and needs no salt.
     """
-    origin = pages.select("response_id", "run_id", "page", "account_id", "run_date", "started_at")
-    return lookup(elements, origin, ["response_id"], "inner", salts=1)
+    origin = pages.select(*RESPONSE, "page", "account_id", "run_date", "started_at")
+    return lookup(elements, origin, RESPONSE, "inner", salts=1)
 
 
 def read_pages(spark: SparkSession, data_dir: str, policy: FetchPolicy = PATIENT) -> DataFrame:

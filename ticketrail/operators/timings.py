@@ -117,22 +117,27 @@ def classify_export(export: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def accepted(orders: DataFrame) -> DataFrame:
+    """The orders that reports count."""
     return orders.where(F.col("reject_reason").isNull())
 
 
 def rejected(orders: DataFrame) -> DataFrame:
+    """The orders that are set aside."""
     return orders.where(F.col("reject_reason").isNotNull())
 
 
 def timed(orders: DataFrame) -> DataFrame:
+    """The orders with a duration, even a zero or negative one."""
     return orders.where(F.col("period_minutes").isNotNull())
 
 
 def untimed(orders: DataFrame) -> DataFrame:
+    """The orders that lack a kitchen time."""
     return orders.where(F.col("period_minutes").isNull())
 
 
 def dated(orders: DataFrame) -> DataFrame:
+    """The orders with a readable business date."""
     return orders.where(F.col("business_date").isNotNull())
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
+from ticketrail.functions.measures import valid_count
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.ordering import latest_rows
-from ticketrail.operators.pages import Harvest, harvest, kept, not_kept, on_pages
+from ticketrail.operators.pages import Harvest, by_run, harvest, is_kept, kept, not_kept, on_pages
 from ticketrail.operators.summary import FULL, TIMED, Edition
-from ticketrail.operators.timings import TIMING_COLUMNS, accepted, timed
+from ticketrail.operators.timings import TIMING_COLUMNS, accepted
 from ticketrail.plans.page_loads import quarantine_orders
 from ticketrail.plans.report_store import ReportStore
 from ticketrail.rules import DEFAULT_RULES, Rules
@@ -136,18 +137,11 @@ def _read_log(spark: SparkSession, data_dir: str, as_of: date | str | None) -> t
 
 def _reporting_runs(fetched: Harvest, *, complete_only: bool) -> DataFrame:
     """The runs that kept a valid order."""
-    with_valid_order = timed(accepted(fetched.elements)).groupBy("response_id").count()
-    is_kept = F.col("outcome") == "kept"
-    reports = F.bool_or(is_kept & F.col("count").isNotNull())
+    pages = fetched.pages_with(valid_count().alias("valid_orders"))
+    reports = F.bool_or(is_kept() & (F.col("valid_orders") > 0))
     if complete_only:
-        reports &= F.every(is_kept)
-    return (
-        fetched.pages.join(with_valid_order, "response_id", "left")
-        .groupBy("run_id", "account_id", F.col("run_date").alias("business_date"), "started_at")
-        .agg(reports.alias("reports"))
-        .where("reports")
-        .drop("reports")
-    )
+        reports &= F.every(is_kept())
+    return by_run(pages).agg(reports.alias("reports")).where("reports").drop("reports")
 
 
 def _not_superseded(offered: DataFrame, published: DataFrame) -> DataFrame:

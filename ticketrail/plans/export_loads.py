@@ -73,7 +73,8 @@ def ingest_json_lines(lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_
     is_accepted = F.col("outcome").isin(*ACCEPTED_OUTCOMES)
     is_faulty = ~is_accepted & (F.col("outcome") != "other_status")
     faulty_text = F.when(is_faulty, F.col("line_text")).alias("line_text")
-    judged = checkpoint(classify_json_lines(lines, rules).select("file_name", "outcome", faulty_text, *TIMING_COLUMNS))
+    parsed = classify_json_lines(lines, rules)
+    judged = checkpoint(parsed.select("file_name", "outcome", faulty_text, *TIMING_COLUMNS))
     faulty = judged.where(is_faulty).withColumnRenamed("outcome", "reason")
     loaded_files = lines.select("file_name").distinct()
     in_parallel(
@@ -84,7 +85,8 @@ def ingest_json_lines(lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_
         ],
     )
     shown = ("order_ref", "branch_id", "business_date", "period_minutes")
-    return judged.select("file_name", "outcome", *(F.when(is_accepted, F.col(name)).alias(name) for name in shown))
+    if_accepted = (F.when(is_accepted, F.col(name)).alias(name) for name in shown)
+    return judged.select("file_name", "outcome", *if_accepted)
 
 
 def json_file_ingest(

@@ -56,11 +56,13 @@ class CurrentOrders:
         self.table = DatedTable(spark, path, schema, "order_date")
 
     def merge_export(self, export: DataFrame) -> None:
+        """Take in export rows, each as a version from the time it was loaded."""
         marks = {"is_export": F.lit(True), "is_deleted": F.lit(False), "change_id": F.lit(None).cast("long")}
         numbered = with_kitchen_text(export.where(F.col("reference").isNotNull()))
         self._merge(numbered.withColumns({"version_at": F.col("loaded_at"), **marks}))
 
     def merge_changes(self, changes: DataFrame) -> None:
+        """Take in inserts, corrections and deletions, each as a version from the time it happened."""
         marks = {"version_at": F.col("changed_at"), "is_export": F.lit(False)}
         self._merge(flatten_changes(changes).withColumns(marks))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.operators.pages import FETCH_ORDER, POSITION, Harvest, read_harvest, read_pages
+from ticketrail.operators.pages import FETCH_ORDER, POSITION, Harvest, by_run, is_kept, read_harvest, read_pages
 from ticketrail.operators.timings import TIMING_COLUMNS, TIMING_SCHEMA, accepted, rejected
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.storage.tables import DatedTable
@@ -18,9 +18,8 @@ FETCHED_ORDER_SCHEMA = f"{_POSITION_SCHEMA}, started_at TIMESTAMP_NTZ, {TIMING_S
 
 def paged_order_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what became of every page that each fetch run visited."""
-    is_kept = F.col("outcome") == "kept"
-    last_page = F.when(is_kept, F.col("last_page").try_cast("int")).alias("last_page")
-    orders_seen = F.when(is_kept, F.col("orders_seen")).alias("orders_seen")
+    last_page = F.when(is_kept(), F.col("last_page").try_cast("int")).alias("last_page")
+    orders_seen = F.when(is_kept(), F.col("orders_seen")).alias("orders_seen")
     pages = read_pages(spark, data_dir)
     return pages.select("run_id", "page", "outcome", "attempt", "status_code", last_page, orders_seen)
 
@@ -86,12 +85,9 @@ def cursors_after(fetched: Harvest) -> DataFrame:
     Pages come newest first, so a run that was cut short has the highest numbers but lacks lower ones. It
     must not move the cursor, or those would never be fetched.
     """
-    highest = accepted(fetched.elements).groupBy("response_id").agg(F.max("order_ref").alias("order_ref"))
-    is_complete = F.every(F.col("outcome") == "kept")
     return (
-        fetched.pages.join(highest, "response_id", "left")
-        .groupBy("account_id", F.col("run_date").alias("business_date"), "run_id")
-        .agg(F.when(is_complete, F.max("order_ref")).alias("order_ref"))
+        by_run(fetched.pages_with(F.max("order_ref").alias("order_ref")))
+        .agg(F.when(F.every(is_kept()), F.max("order_ref")).alias("order_ref"))
         .groupBy("account_id", "business_date")
         .agg(F.greatest(F.max("order_ref"), F.lit(0)).alias("reference_after"))
     )

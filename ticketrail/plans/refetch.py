@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketrail.functions import times
 from ticketrail.quality.fetch_audits import refetch_plan
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.api_client import OrderApi
@@ -27,6 +26,6 @@ def refetch_incomplete_days(
     Each new run starts at page 1, because pages will have shifted since the broken one and a report is
     built from a single run. With the data folder as ``output_dir``, the next daily report picks them up.
     """
-    api, start = OrderApi(base_url), datetime.fromisoformat(started_at)
+    api, start = OrderApi(base_url), times.as_utc(started_at)
     output_dir = output_folder(spark, output_dir, "refetch_incomplete_days")
     return fetch_days(refetch_plan(spark, data_dir), api, output_dir, start, rules)

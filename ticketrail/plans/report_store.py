@@ -56,6 +56,7 @@ class ReportStore:
         in_parallel(self.spark, (partial(table.replace, rows, scope) for table, rows in self._contents(orders)))
 
     def read_summary(self, dates: Dates | None = None) -> DataFrame:
+        """The stored summary of all or the given dates, with plain column names."""
         return without_heading(self.summary.read(dates))
 
     def manifest(self) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
-from ticketrail.functions.measures import named, order_count, zero_filled
+from ticketrail.functions.measures import order_count, zero_filled
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.intervals import sweep
 from ticketrail.operators.ordering import with_running_totals
 from ticketrail.operators.pages import (
     Harvest,
+    by_run,
+    is_kept,
     kept,
     not_kept,
     read_fetched,
@@ -19,7 +21,6 @@ from ticketrail.operators.pages import (
     read_pages,
     with_page_block,
 )
-from ticketrail.operators.timings import accepted
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.api_client import OK, PATIENT, RATE_LIMITED, FetchPolicy
 from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS
@@ -31,28 +32,27 @@ PAGE_COUNTS = ("kept_pages", "seen_orders", "accepted_orders", "valid_orders", "
 
 
 def count_page_orders(fetched: Harvest) -> DataFrame:
-    """The visited pages of a harvest with ``COUNTED_COLUMNS``, each with counts that are 0 unless it was kept."""
-    counts = {
-        "accepted_orders": order_count(),
-        "valid_orders": F.count("period_minutes"),
-        "invalid_orders": F.count_if(F.col("period_minutes").isNull()),
-        "unkeyed_orders": F.count_if(F.col("branch_id").isNull() | F.col("branch_name").isNull()),
-    }
-    per_response = accepted(fetched.elements).groupBy("response_id").agg(*named(counts))
-    amounts = {"kept_pages": F.lit(1), "seen_orders": F.col("orders_seen")} | {name: F.col(name) for name in counts}
-    is_kept = F.col("outcome") == "kept"
-    return fetched.pages.join(per_response, "response_id", "left").withColumns(
-        {name: zero_filled(F.when(is_kept, amount)) for name, amount in amounts.items()}
+    """The visited pages of a harvest with ``COUNTED_COLUMNS``, each with its ``PAGE_COUNTS``.
+
+    All counts are 0 for a page that was not kept.
+    """
+    is_unkeyed = F.col("branch_id").isNull() | F.col("branch_name").isNull()
+    pages = fetched.pages_with(
+        order_count().alias("accepted_orders"),
+        F.count("period_minutes").alias("valid_orders"),
+        F.count_if(F.col("period_minutes").isNull()).alias("invalid_orders"),
+        F.count_if(is_unkeyed).alias("unkeyed_orders"),
     )
+    pages = pages.withColumns({"kept_pages": F.lit(1), "seen_orders": F.col("orders_seen")})
+    return pages.withColumns({name: zero_filled(F.when(is_kept(), F.col(name))) for name in PAGE_COUNTS})
 
 
 def total_runs(page_counts: DataFrame) -> DataFrame:
     """``count_page_orders`` summed per run, with its ``first_problem`` and its ``announced_pages``."""
-    is_kept = F.col("outcome") == "kept"
-    return page_counts.groupBy("run_id", "account_id", F.col("run_date").alias("business_date"), "started_at").agg(
+    return by_run(page_counts).agg(
         *(F.sum(name).alias(name) for name in PAGE_COUNTS),
-        F.min_by("outcome", F.when(~is_kept, F.col("page"))).alias("first_problem"),
-        F.max(F.when(is_kept, F.col("last_page"))).alias("announced_pages"),
+        F.min_by("outcome", F.when(~is_kept(), F.col("page"))).alias("first_problem"),
+        F.max(F.when(is_kept(), F.col("last_page"))).alias("announced_pages"),
     )
 
 

@@ -36,6 +36,7 @@ class Rules:
 
     @property
     def threshold_seconds(self) -> int:
+        """The threshold to the nearest second."""
         return round(self.threshold_minutes * 60)
 
 

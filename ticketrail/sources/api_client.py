@@ -8,7 +8,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -42,6 +42,7 @@ class FetchPolicy:
     skip_throttled_pages: bool
 
     def backoff_seconds(self, attempt: int) -> float:
+        """The wait after an attempt, counted from 1, that was rate limited."""
         return self.pause_seconds * 2**attempt
 
 
@@ -127,7 +128,7 @@ class OrderApi:
             query["filter[reference_after]"] = reference_after
         headers = {"Authorization": f"Bearer {self.token_for(account_id)}"}
         for page in pages:
-            if page > 1:
+            if page > 1 or lanes > 1:
                 self.sleep(self.policy.pause_seconds * lanes)
             url = f"{self.base_url.rstrip('/')}/orders?{urlencode({'page': page, **query})}"
             responses = list(self._attempts(url, headers, page))
@@ -138,7 +139,7 @@ class OrderApi:
     def _attempts(self, url: str, headers: Mapping[str, str], page: int) -> Iterator[Response]:
         for attempt in range(1, self.policy.attempts + 1):
             status, body = self.get(url, headers)
-            now = datetime.now(timezone.utc).replace(tzinfo=None)
+            now = datetime.now(UTC).replace(tzinfo=None)
             if status != RATE_LIMITED:
                 current, last = _page_numbers(body) if status == OK else (None, None)
                 yield Response(page, attempt, now, status, body, last, last is None or current >= last)
@@ -153,7 +154,7 @@ def _page_numbers(body: str | None) -> tuple[int, int] | tuple[None, None]:
     """The current and last page of a well-formed body."""
     try:
         envelope = json.loads(body or "")
-    except ValueError:
+    except (ValueError, RecursionError):
         return None, None
     match envelope:
         case {"data": list(), "meta": {"current_page": int(current), "last_page": int(last)}}:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,7 +56,7 @@ def fetch_pages(
     """Fetch whatever ``runs`` still lack into ``landing_dir``, and return their landed responses.
 
     ``runs`` has the columns of ``fetch_runs``, and may add ``reference_after`` to ask only for orders
-    numbered above it. No run is fetched by more than ``lanes`` tasks at once.
+    numbered above it. An account is fetched by at most ``lanes`` tasks at once, which share its pace.
     """
     spark = runs.sparkSession
     _land_runs(runs, landing_dir)
@@ -66,7 +66,7 @@ def fetch_pages(
         if not leg_count:
             break
         tasks = min(leg_count, spark.sparkContext.defaultParallelism)
-        responses = _fetch_legs(legs.repartition(tasks), api, rules.status)
+        responses = _fetch_legs(legs.repartitionByRange(tasks, "lane", "account_id"), api, rules.status)
         responses.write.mode("append").parquet(FETCH_LOG.path(landing_dir))
     return _read_landed(spark, API_RESPONSES, landing_dir).join(runs, "run_id", "left_semi")
 
@@ -103,7 +103,7 @@ def live_order_fetch(
 
     ``started_at`` is the scheduled UTC start as ISO text. Repeat it to resume, or change it to fetch anew.
     """
-    api, start = OrderApi(base_url), datetime.fromisoformat(started_at)
+    api, start = OrderApi(base_url), times.as_utc(started_at)
     output_dir = output_folder(spark, output_dir, "live_order_fetch")
     return fetch_previous_day(FETCH_RUNS.read(spark, data_dir), api, output_dir, start, rules)
 
@@ -121,7 +121,7 @@ def _land_runs(runs: DataFrame, landing_dir: str) -> None:
 
 
 def _next_legs(runs: DataFrame, log: DataFrame, pages_per_leg: int, lanes: int) -> DataFrame:
-    """The page ranges to fetch now.
+    """The page ranges to fetch now, each in one ``lane`` of its account's ``lanes``.
 
     A run that has started goes on only up to the last page the API has announced. One that got nothing
     but rate limits in its first leg has heard of no page and ends there.
@@ -131,14 +131,19 @@ def _next_legs(runs: DataFrame, log: DataFrame, pages_per_leg: int, lanes: int)
     )
     is_new = F.col("fetched").isNull()
     pages_left = F.when(is_new, pages_per_leg).when(~F.col("ended"), F.col("known") - F.col("fetched"))
-    first_page = F.coalesce("fetched", F.lit(0)) + F.col("lane") * pages_per_leg + 1
+    leg_count = F.least(F.ceil(pages_left / pages_per_leg), F.lit(lanes))
+    first_page = F.coalesce("fetched", F.lit(0)) + F.col("leg_no") * pages_per_leg + 1
+    account = Window.partitionBy("account_id")
     return (
         runs.join(progress, "run_id", "left")
         .where(pages_left > 0)
-        .withColumn("lanes", F.least(F.ceil(pages_left / pages_per_leg), F.lit(lanes)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .withColumn("leg_no", F.explode(F.sequence(F.lit(0), leg_count - 1)))
         .select(
-            *runs.columns, "lanes", first_page.alias("first"), (first_page + pages_per_leg).alias("beyond")
+            *runs.columns,
+            first_page.alias("first"),
+            (first_page + pages_per_leg).alias("beyond"),
+            (F.row_number().over(account.orderBy("run_id", "leg_no")) % lanes).alias("lane"),
+            F.least(F.count("run_id").over(account), F.lit(lanes)).alias("lanes"),
         )
     )
 

@@ -24,7 +24,8 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).limit(0)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -134,7 +135,8 @@ class DatedTable:
             key, F.struct(*version).alias("_stored"), F.col(self.date_column).alias("_stored_on")
         )
         is_new = F.col("_stored").isNull()
-        winners = checkpoint(offered.join(stored, key, "left").where(is_new | (F.struct(*version) > F.col("_stored"))))
+        is_newer = F.struct(*version) > F.col("_stored")
+        winners = checkpoint(offered.join(stored, key, "left").where(is_new | is_newer))
         old_date = F.when(is_new, F.col(self.date_column)).otherwise(F.col("_stored_on"))
         dates = distinct_dates(winners, F.explode(F.array(self.date_column, old_date)))
         return not_matching(self.read(dates), winners.select(key)).unionByName(self._conform(winners)), dates
@@ -209,4 +211,5 @@ class BatchLog(DatedTable):
         super().__init__(spark, path, f"{schema}, batch_id BIGINT", date_column)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch, in place of any that an earlier attempt at it left."""
         self._write(rows.withColumn("batch_id", F.lit(batch_id)), "dynamic", "batch_id")
