@@ -46,6 +46,6 @@ def branch_peer_groups(spark: SparkSession, data_dir: str, *, rules: Rules = DEF
 
 
 def _best_clustering(branches: DataFrame, groups: int, starts: int) -> KMeansModel:
-    attempts = (KMeans(k=groups, seed=seed, predictionCol="peer_group") for seed in range(starts))
+    attempts = (KMeans(k=groups, initSteps=groups, seed=seed, predictionCol="peer_group") for seed in range(starts))
     models = in_parallel(branches.sparkSession, (partial(attempt.fit, branches) for attempt in attempts))
     return min(models, key=lambda model: model.summary.trainingCost)

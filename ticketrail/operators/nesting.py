@@ -55,7 +55,7 @@ def count_nested(spans: DataFrame, key: str, is_asked: Column) -> DataFrame:
     asked = spans.where(is_asked).select(key, "start", "end").distinct()
     return (
         asked.select("*", F.inline(_views()))
-        .join(counts, [key, *_POINT])
+        .join(counts.hint("merge"), [key, *_POINT])
         .groupBy(key, "start", "end")
         .agg(F.sum("spans").alias("nested"))
     )

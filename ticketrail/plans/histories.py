@@ -64,7 +64,7 @@ def status_spells(changes: DataFrame) -> DataFrame:
         {"run_no": _run_number("order_state", within_hour), "next_at": F.lead("changed_at").over(within_hour)}
     )
     spells = (
-        steps.join(_spells_before_each_hour(steps), ["reference", "hour"])
+        steps.join(_spells_before_each_hour(steps).hint("merge"), ["reference", "hour"])
         .withColumn("spell_no", (F.col("earlier_spells") + F.col("run_no")).cast("int"))
         .withColumn("next_at", F.coalesce("next_at", "next_hour_at"))
         .groupBy("reference", "spell_no", "order_state")

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketrail.functions import measures, times
 from ticketrail.operators.timings import with_kitchen_text
@@ -28,16 +29,15 @@ def latest_order_versions(spark: SparkSession, data_dir: str, *, output_dir: str
     """Compact the export to the last loaded version of each order, setting unnumbered rows aside."""
     output_dir = output_folder(spark, output_dir, "latest_order_versions")
     export = POS_ORDERS.read(spark, data_dir)
-    schema = f"{RAW_ORDER_SCHEMA}, loaded_at TIMESTAMP_NTZ, copies BIGINT, versions BIGINT, order_date DATE"
-    table = DatedTable(spark, f"{output_dir}/latest_orders", schema, "order_date")
-    in_parallel(
+    columns = [*StructType.fromDDL(RAW_ORDER_SCHEMA).names, "loaded_at", "copies", "versions"]
+    latest, _ = in_parallel(
         spark,
         [
-            lambda: table.overwrite(_with_order_date(compact_export(export))),
+            lambda: write_table(compact_export(export).select(columns), f"{output_dir}/latest_orders"),
             lambda: write_table(export.where(F.col("reference").isNull()), f"{output_dir}/unnumbered_rows"),
         ],
     )
-    return table.read().drop("order_date")
+    return latest
 
 
 class CurrentOrders:

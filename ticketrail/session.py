@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Order files compress more than tenfold and are costly to parse, so small ones are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Jobs with many stages reuse generated code, which the default cache of 100 classes soon evicts.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The streams accept rows however late, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
