@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import datetime, timedelta
 from io import BytesIO
-from unittest.mock import Mock, patch
-from urllib.error import HTTPError, URLError
+from unittest.mock import patch
+from urllib.error import URLError
 from urllib.parse import parse_qsl, urlsplit
+from urllib.request import HTTPSHandler, build_opener
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -98,10 +101,37 @@ def test_the_dates_of_one_account_share_its_pace(spark, output_dir):
     assert rows_of(landed.groupBy("body").count()) == [("16", 20), ("[]", 1)]
 
 
-def test_error_statuses_and_broken_connections_become_replies():
-    throttled = HTTPError(BASE_URL, 429, "Too Many Requests", None, BytesIO(b"slow down"))
-    with patch.object(api_client, "urlopen", Mock(side_effect=[throttled, URLError("unreachable")])):
-        assert [http_get(BASE_URL, {}), http_get(BASE_URL, {})] == [(429, "slow down"), (None, None)]
+class ScriptedWire(HTTPSHandler):
+    """Stands in for the connection only, so that urllib's handling of errors and redirects is real."""
+
+    def __init__(self, *replies: tuple[int, dict, bytes]) -> None:
+        super().__init__()
+        self.replies, self.tokens = list(replies), []
+
+    def https_open(self, request):
+        self.tokens.append(request.get_header("Authorization"))
+        if not self.replies:
+            raise URLError("unreachable")
+        status, headers, body = self.replies.pop(0)
+        reply = addinfourl(BytesIO(body), headers, request.full_url, status)
+        reply.msg = ""
+        return reply
+
+    def get(self):
+        with patch.object(api_client, "urlopen", build_opener(self).open):
+            return http_get(BASE_URL, {"Authorization": "Bearer secret"})
+
+
+def test_any_outcome_of_a_request_becomes_a_reply():
+    packed, encoding = gzip.compress("فرع".encode()), {"Content-Encoding": "gzip"}
+    wire = ScriptedWire((200, encoding, packed), (429, {}, b"slow down"), (200, encoding, packed[:-9]))
+    assert [wire.get() for _ in range(4)] == [(200, "فرع"), (429, "slow down"), (None, None), (None, None)]
+
+
+def test_a_redirect_does_not_get_the_token():
+    wire = ScriptedWire((302, {"location": "https://elsewhere.invalid/"}, b""), (200, {}, b"moved"))
+    assert wire.get() == (200, "moved")
+    assert wire.tokens == ["Bearer secret", None]
 
 
 def test_an_account_may_have_its_own_token(monkeypatch):

@@ -6,12 +6,12 @@ import re
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, by_definition, plan_of, settings
 from ticketrail.jobs import JOBS
 from ticketrail.operators.json_orders import classify_json_orders
 from ticketrail.operators.pages import decode_responses, unnest_orders
 from ticketrail.operators.timings import TIMING_COLUMNS, accepted
-from ticketrail.sources.tables import API_RESPONSES
+from ticketrail.sources.tables import API_RESPONSES, POS_ORDERS
 
 SHUFFLES = {
     "delayed_orders": 0,
@@ -53,6 +53,15 @@ def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
     assert pushed in plan_of(JOBS[name](spark, sample_dir))
 
 
+def test_an_export_partitioned_by_date_is_pruned_and_reports_the_same(spark, sample_dir, tmp_path):
+    data_dir = str(tmp_path)
+    POS_ORDERS.read(spark, sample_dir).write.partitionBy("business_date").parquet(POS_ORDERS.path(data_dir))
+
+    assert re.search("PartitionFilters: .*2024-04-07", plan_of(JOBS["filter_business_date"](spark, data_dir)))
+    for name in ("yesterday_report", "stream_daily_report"):
+        assert_same_rows(JOBS[name](spark, data_dir), by_definition(name, sample_dir))
+
+
 def test_each_kitchen_time_is_parsed_once_and_unused_names_are_not_read(spark, sample_dir):
     plan = plan_of(JOBS["service_time_percentiles"](spark, sample_dir))
     assert plan.count("regexp_replace") == 2

@@ -53,7 +53,10 @@ def sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
-    """Add the running sum of each amount per non-null key. ``rows.block`` must rise with ``order``."""
+    """Add the running sum of each amount per non-null key. ``rows.block`` must rise with ``order``.
+
+    Without keys, Spark warns of a window in a single partition. That window holds one row per block.
+    """
     earlier_blocks = before(Window.partitionBy(*keys).orderBy("block"))
     within_block = so_far(Window.partitionBy(*keys, "block").orderBy(*order))
     carried = rows.groupBy(*keys, "block").agg(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import sys
 import time
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -63,8 +65,8 @@ class Response(NamedTuple):
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout_seconds: float = 60) -> Reply:
-    """The status and body of a GET; both ``None`` if the connection fails."""
-    request = Request(url)
+    """The status and body of a GET; both ``None`` if the connection fails or breaks off."""
+    request = Request(url, headers={"Accept-Encoding": "gzip"})
     for name, value in headers.items():
         # A redirect must not carry the token to another host.
         request.add_unredirected_header(name, value)
@@ -74,8 +76,11 @@ def http_get(url: str, headers: Mapping[str, str], timeout_seconds: float = 60)
         except HTTPError as error_reply:
             reply = error_reply
         with reply:
-            return reply.status, reply.read().decode("utf-8", errors="replace")
-    except (OSError, HTTPException):
+            body = reply.read()
+        if reply.headers.get("Content-Encoding") == "gzip":
+            body = gzip.decompress(body)
+        return reply.status, body.decode("utf-8", errors="replace")
+    except (OSError, HTTPException, EOFError, zlib.error):
         return None, None
 
 

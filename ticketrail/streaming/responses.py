@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.operators.balance import lookup
+from ticketrail.operators.balance import lookup, matching
 from ticketrail.operators.json_orders import classify_json_orders
 from ticketrail.operators.pages import decode_responses, unnest_orders
 from ticketrail.operators.timings import TIMING_COLUMNS, TIMING_SCHEMA, accepted, rejected
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.api_client import OK
 from ticketrail.sources.tables import API_RESPONSES
-from ticketrail.storage.tables import BatchLog, DatedTable
+from ticketrail.storage.tables import BatchLog, DatedTable, distinct_dates
 from ticketrail.storage.workspace import cached, in_parallel, output_folder
 from ticketrail.streaming.runner import CATCH_UP, Pace, finish, start
 
@@ -23,7 +23,7 @@ QUARANTINE_SCHEMA = f"{_POSITION_SCHEMA}, reject_reason STRING, rejected_text ST
 REQUESTS_SCHEMA = "run_id BIGINT, page INT, attempt INT, last_page BIGINT, answered_date DATE"
 PROGRESS_SCHEMA = (
     "run_id BIGINT, requests BIGINT, pages_received BIGINT, last_page INT, missing_pages BIGINT, "
-    "is_complete BOOLEAN, answered_date DATE"
+    "is_complete BOOLEAN, dates ARRAY<DATE>, answered_date DATE"
 )
 
 
@@ -87,11 +87,12 @@ def progress_of_runs(requests: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def request_totals(requests: DataFrame) -> DataFrame:
-    """Per run: its requests, its first date, and the last page that its furthest good response announced."""
+    """Per run: its requests, their dates, and the last page that its furthest good response announced."""
     furthest = F.max(F.when(F.col("last_page").isNotNull(), F.struct("page", "attempt", "last_page")))
     return requests.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requests"),
         furthest["last_page"].alias("last_page"),
+        F.collect_set("answered_date").alias("dates"),
         F.min("answered_date").alias("answered_date"),
     )
 
@@ -110,11 +111,12 @@ def stream_run_progress(
 
     def save(news: DataFrame, batch_id: int) -> None:
         log.append(news, batch_id)
-        # The range lets the scan skip the files of runs that ended long ago.
-        nearby = log.read().where(F.col("run_id").between(*news.agg(F.min("run_id"), F.max("run_id")).first()))
-        touched = lookup(nearby, news.select("run_id").distinct(), ["run_id"], "left_semi")
+        runs = news.select("run_id").distinct()
+        earlier_dates = distinct_dates(matching(progress.recovered(), runs), F.explode("dates"))
+        nearby = log.read(earlier_dates | distinct_dates(news, "answered_date"))
+        touched = lookup(nearby, runs, ["run_id"], "left_semi")
         with cached(touched) as requests, cached(request_totals(requests)) as totals:
-            filed_under = requests.select("run_id", "answered_date").distinct()
+            filed_under = totals.select("run_id", F.explode("dates").alias("answered_date"))
             progress.replace(progress_of_runs(requests, totals), filed_under)
 
     requests = decode_responses(API_RESPONSES.stream(spark, data_dir, pace.files_per_batch)).select(
@@ -125,4 +127,4 @@ def stream_run_progress(
         F.col("answered_at").cast("date").alias("answered_date"),
     )
     finish(start(requests, save, output_dir, "run_progress", pace))
-    return progress.read().drop("answered_date")
+    return progress.read().drop("dates", "answered_date")
