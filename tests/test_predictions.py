@@ -145,6 +145,12 @@ def test_planted_causes_are_ranked_first(spark, data_dir_of):
 
     assert rows_of(explained.where("place = 1"), "branch_code", "cause") == list(zip(causes, causes))
     assert np.allclose(explained.toPandas().groupby("branch_code").share_of_rise.sum(), 1)
+    assert explained.where("rise_z_score < 3").isEmpty()
+
+
+def test_a_rise_on_few_orders_is_marked_as_possible_chance(spark, data_dir_of):
+    explained = delay_root_causes(spark, data_dir_of(pos_orders=[order(1), order(2, seconds=1000, at=APRIL)]))
+    assert rows_of(explained, "rise_z_score") == [pytest.approx((2**0.5,))] * 5
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir):

@@ -1,7 +1,8 @@
 """What the report would show if every order had been timed.
 
 Untimed orders are no random sample: screens are skipped in a rush or stay off for days. Each one is
-therefore predicted from its own branch, hour, size and type rather than given its branch's rate.
+therefore predicted from its own branch, hour, size and type rather than given its branch's rate. A branch
+that never timed an order is assumed to be as fast as the fleet, so its restated rate is only a guess.
 """
 
 from __future__ import annotations

@@ -24,7 +24,10 @@ from ticketrail.storage.workspace import checkpoint
 
 
 def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> DataFrame:
-    """Per branch whose delay rate is higher from ``cutoff`` on than before: its causes, largest first."""
+    """Per branch whose delay rate is higher from ``cutoff`` on than before: its causes, largest first.
+
+    A ``rise_z_score`` below about 2 means that the rise itself could well be chance.
+    """
     tickets = dated(timed(arrivals)).withColumn("delayed", F.col("is_delayed").cast("double"))
     norms = tickets.groupBy("branch_code").agg(F.avg("delayed").alias("usual_rate"), features.usual_load())
     tickets = features.with_circumstances(lookup(tickets, checkpoint(norms), ["branch_code"]))
@@ -51,8 +54,9 @@ def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> D
         priced.groupBy("branch_code")
         .agg(*named(branch_figures | shifts))
         .where(rise > 0)
+        .withColumn("rise_z_score", rise / _standard_error())
         .withColumn("unexplained", rise - sum(map(F.col, shifts)))
-        .unpivot(["branch_code", *branch_figures], None, "cause", "contribution")
+        .unpivot(["branch_code", *branch_figures, "rise_z_score"], None, "cause", "contribution")
         .withColumn("share_of_rise", F.col("contribution") / rise)
         .withColumn("place", F.row_number().over(largest_first))
     )
@@ -63,3 +67,10 @@ def delay_root_causes(
 ) -> DataFrame:
     """Explain each branch's rise in delays by load, hour, order size and order type, ranked by contribution."""
     return explain_rises(read_arrivals(spark, data_dir, rules), cutoff)
+
+
+def _standard_error() -> Column:
+    """Of the difference between the two periods' rates, had both the same true rate."""
+    baseline, recent = F.col("baseline_orders"), F.col("recent_orders")
+    pooled = (F.col("baseline_rate") * baseline + F.col("recent_rate") * recent) / (baseline + recent)
+    return F.sqrt(pooled * (1 - pooled) * (1 / baseline + 1 / recent))
