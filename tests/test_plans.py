@@ -73,6 +73,13 @@ def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, sample_dir)))
 
 
+@pytest.mark.parametrize("name", ["order_status_history", "reference_gaps", "delayed_order_audit_sample"])
+def test_a_frame_that_is_used_twice_is_shuffled_once(spark, sample_dir, name):
+    result = JOBS[name](spark, sample_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
 def test_bodies_are_parsed_once_in_code_that_the_jvm_will_compile(spark, sample_dir, capsys):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         elements = unnest_orders(decode_responses(API_RESPONSES.read(spark, sample_dir)))

@@ -57,7 +57,9 @@ def status_spells(changes: DataFrame) -> DataFrame:
     status = F.coalesce(F.col("status").cast("string"), F.lit("unknown"))
     state = F.when(F.col("is_deleted"), "deleted").otherwise(status).alias("order_state")
     hour = times.floor_to(times.seconds_of(F.col("changed_at")), times.HOUR).alias("hour")
-    steps = flatten_changes(changes).select("reference", hour, *CHANGE_ORDER, state).distinct()
+    steps = flatten_changes(changes).select("reference", hour, *CHANGE_ORDER, state)
+    # Spark would infer this filter on one side of the join below only, and then not share their shuffles.
+    steps = steps.where(F.col("hour").isNotNull()).distinct()
 
     within_hour = Window.partitionBy("reference", "hour").orderBy(*CHANGE_ORDER)
     steps = steps.withColumns(
