@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, settings
 from ticketrail.models.regression import least_squares
-from ticketrail.operators.balance import join_back, lookup
+from ticketrail.operators.balance import fan_out, join_back, lookup
 from ticketrail.operators.intervals import merge_spans, oldest_backlog_at_starts, sweep
 from ticketrail.operators.nesting import count_nested
 from ticketrail.operators.ordering import sort_evenly, with_rank, with_running_totals
@@ -18,7 +18,7 @@ from ticketrail.storage.workspace import checkpoint
 
 DICE = Random(11)
 SPANS = [
-    (DICE.choice("ab"), start, start + DICE.choice([1, 600, 1800, 3600, 7200, 30_000]))
+    (DICE.choice("ab"), start, start + DICE.choice([1, 600, 1800, 3600, 7200, 30_000, 90_000, 300_000]))
     for start in (DICE.randrange(-200_000, 200_000, 600) for _ in range(300))
 ]
 
@@ -95,6 +95,15 @@ def test_joins_spread_a_hot_key_and_lose_no_row(spark, skewed, join):
     assert fullest_task_share(spread) < 0.2 < 0.33 < fullest_task_share(plain)
 
 
+def test_the_products_of_one_key_are_made_by_many_tasks(spark):
+    joined = spark.range(30).selectExpr("id DIV 30 AS key", "id AS name")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        for figure in ("invalid", "delayed", "mean"):
+            joined = fan_out(joined, spark.range(30).selectExpr("id DIV 30 AS key", f"id AS {figure}"), "key")
+        assert joined.distinct().count() == joined.count() == 810_000
+        assert fullest_task_share(joined) < 0.25
+
+
 def test_a_sort_spreads_copies(skewed):
     assert fullest_task_share(checkpoint(sort_evenly(skewed, "key"))) < 0.2
 

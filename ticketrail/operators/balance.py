@@ -23,16 +23,16 @@ def lookup(
     """Join many facts to a dimension that has one row per key.
 
     The dimension is measured first, so it should be a stored table or a checkpoint. It is broadcast only if
-    it fits ``spark.sql.autoBroadcastJoinThreshold`` uncompressed. Beyond that, each key's facts are dealt
-    over ``salts`` tasks, which adaptive execution can split further. The facts are sorted only if even one
-    task's share of the dimension is too large to hash.
+    it fits ``spark.sql.autoBroadcastJoinThreshold`` uncompressed. Beyond that, hot keys are salted unless
+    ``salts`` is 1. The facts are sorted only if even one task's share of the dimension is too large to hash.
     """
     size = measured_bytes(dimension)
     if size <= _sql_settings(facts).autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(dimension), list(keys), how)
-    strategy = "shuffle_hash" if size * salts <= _HASHED_BYTES_PER_TASK * _shuffle_tasks(facts) else "merge"
-    dealt, copies = _salted(facts, dimension, F.lit(salts))
-    return dealt.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+    strategy = "shuffle_hash" if size <= _HASHED_BYTES_PER_TASK * _shuffle_tasks(facts) else "merge"
+    if salts == 1:
+        return facts.join(dimension.hint(strategy), list(keys), how)
+    return _join_salting_hot_keys(facts, dimension, keys, how, strategy, salts)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -46,17 +46,20 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def join_back(facts: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join checkpointed facts to figures that were computed from them and are nearly as many.
+    """Left-join checkpointed facts to figures that were computed from them and are nearly as many."""
+    return _join_salting_hot_keys(facts, figures, keys, "left", "merge", SALTS)
+
+
+def fan_out(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """A left join in which a key may have many rows on both sides, with its products made by many tasks.
 
-    Copying every figure for each salt would multiply the shuffle, so only keys that are common in a sample
-    of the facts are salted. The sample decides where rows go, never which rows match.
+    Rows are salted by their content, and ``others`` is copied only to the salts that its key has. The number of
+    tasks is fixed, since adaptive execution would size them by the small input.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = facts.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
-    commonest = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
-    is_hot = key_hash.isin([row[0] for row in commonest.take(_MOST_HOT_KEYS)])
-    dealt, copies = _salted(facts, figures, F.when(is_hot, _shuffle_tasks(facts) * SALTS).otherwise(1))
-    return dealt.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    tasks = _shuffle_tasks(rows)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(tasks * SALTS)))
+    copies = others.join(dealt.select(key, "_salt").distinct(), key).hint("shuffle_hash")
+    return dealt.repartition(tasks, key, "_salt").join(copies, [key, "_salt"], "left").drop("_salt")
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -78,10 +81,22 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     return rows if is_splittable else rows.repartition(cores)
 
 
-def _salted(facts: DataFrame, other: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
-    """The salt is the input partition, so it separates even exact copies and survives a task's retry."""
+def _join_salting_hot_keys(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, strategy: str, salts_per_task: int
+) -> DataFrame:
+    """Copying every row for each salt would multiply the shuffle, so only keys common in a sample are salted.
+
+    The sample decides where rows go, never which rows match. The salt is the input partition, so it separates
+    even exact copies and survives a task's retry.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    counts = facts.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
+    commonest = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    is_hot = key_hash.isin([row[0] for row in commonest.take(_MOST_HOT_KEYS)])
+    salts = F.when(is_hot, _shuffle_tasks(facts) * salts_per_task).otherwise(1)
     dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    return dealt, other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:

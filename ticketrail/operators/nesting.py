@@ -7,8 +7,9 @@ a given one is found in exactly one of three *views*:
 * it starts in a later hour and ends in the same hour;
 * it starts in a later hour and ends in an earlier one, which the hours alone reveal.
 
-Each view splits into groups of weighted points whose number the clock bounds, however busy a key is.
-Within a group the answer is an inversion count.
+The last is the same question about whole hours, and is answered in the same way by cutting time into days.
+Each view splits into groups of weighted points whose number the clock bounds, however busy a key is. Only its
+pairs of whole days share one group. Within a group the answer is an inversion count.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketrail.functions.times import HOUR, floor_to
+from ticketrail.functions.times import DAY, HOUR, floor_to
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_POINT = ["view", "hour", "x", "y"]
+_POINT = ["view", "period", "x", "y"]
 
 
 def count_nested(spans: DataFrame, key: str, is_asked: Column) -> DataFrame:
@@ -41,7 +42,7 @@ def count_nested(spans: DataFrame, key: str, is_asked: Column) -> DataFrame:
         .groupBy(key, *_POINT)
         .agg(F.count(F.lit(1)).alias("spans"), F.max("is_asked").alias("is_asked"))
     )
-    group = [key, "view", "hour"]
+    group = [key, "view", "period"]
 
     def count_in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in _whole_groups(batches, group):
@@ -80,15 +81,14 @@ def later_and_lower(ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _views() -> Column:
     """A span as a point of each view; ``view`` is null where the span plays no part."""
-    start, end = F.col("start"), F.col("end")
-    start_hour, end_hour = floor_to(start, HOUR), floor_to(end, HOUR)
-    points = [
-        # The first two views share their groups. A span from an earlier hour enters with its start
-        # rounded down, so that others from that hour, counted there already, tie with it.
-        (F.lit("hour"), start_hour, start, end),
-        (F.when(end_hour > start_hour, "hour"), end_hour, start_hour, end),
-        (F.lit("all"), F.lit(0).cast("long"), start_hour, end_hour),
-    ]
+    start, end, points = F.col("start"), F.col("end"), []
+    for view, width in (("hour", HOUR), ("day", DAY)):
+        first, last = floor_to(F.col("start"), width), floor_to(F.col("end"), width)
+        # The two views share their groups. A span from an earlier period enters with its start
+        # rounded down, so that others from that period, counted there already, tie with it.
+        points += [(F.lit(view), first, start, end), (F.when(last > first, view), last, first, end)]
+        start, end = first, last
+    points.append((F.lit("all"), F.lit(0).cast("long"), start, end))
     return F.array([F.struct([value.alias(name) for name, value in zip(_POINT, point)]) for point in points])
 
 

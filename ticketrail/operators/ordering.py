@@ -31,6 +31,8 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     a much-repeated key before the shuffle, and it works on streams.
     """
     others = [name for name in rows.columns if name not in (*keys, *version)]
+    if not version and not others:
+        return rows.distinct()
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 

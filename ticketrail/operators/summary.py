@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions import measures
+from ticketrail.operators.balance import fan_out
 from ticketrail.operators.timings import dated, timed, untimed
 from ticketrail.storage.workspace import checkpoint
 
@@ -26,7 +27,7 @@ def keyed(orders: DataFrame) -> DataFrame:
     return orders.where(has_label).withColumn("branch_code", F.col("branch_id"))
 
 
-def full_summary(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def full_summary(orders: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:
     """Total, invalid, valid and delayed orders, percentage delayed and mean minutes per branch.
 
     A single aggregate yields every figure, so only partial sums are shuffled and a busy branch costs no
@@ -43,6 +44,7 @@ def full_summary(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             delayed.alias("delayed_orders"),
             measures.percent_delayed(delayed, valid).alias("pct_delayed"),
             measures.average_duration().alias("average_duration_orders"),
+            *more,
         )
     )
 
@@ -95,13 +97,15 @@ def joined_by_code(orders: DataFrame, *figures: str) -> DataFrame:
     Old reports were assembled this way. A code with several names gets every combination of its names'
     figures, so the result is larger than the summary by exactly the rows that those reports showed. A
     code that lacks a count gets 0, and one that lacks a mean gets null.
+
+    The input is too small for Spark to see the growth coming, so the names are dealt over all tasks first.
     """
     summary = checkpoint(full_summary(orders).select(*BRANCH, "total_orders", *figures))
     joined = summary.select(*BRANCH, "total_orders")
     for name in figures:
         is_count = name != "average_duration_orders"
         listed = summary.where(F.col(name) > 0 if is_count else F.col(name).isNotNull())
-        joined = joined.join(listed.select("branch_code", name), "branch_code", "left")
+        joined = fan_out(joined, listed.select("branch_code", name), "branch_code")
         if is_count:
             joined = joined.withColumn(name, measures.zero_filled(name))
     return joined

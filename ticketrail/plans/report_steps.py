@@ -180,8 +180,11 @@ def join_mean_duration(spark: SparkSession, data_dir: str, *, rules: Rules = DEF
 
 def zero_filled_counts(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count invalid and delayed orders for every branch, with 0 where it has none."""
-    figures = full_summary(read_accepted(spark, data_dir, rules))
-    return figures.select(*BRANCH, "invalid_orders", "delayed_orders")
+    kind = F.when(F.col("period_minutes").isNull(), "invalid_orders").when(F.col("is_delayed"), "delayed_orders")
+    orders = summary.keyed(read_accepted(spark, data_dir, rules)).withColumn("kind", kind)
+    names = ["invalid_orders", "delayed_orders"]
+    counts = orders.groupBy(*BRANCH).pivot("kind", names).count()
+    return counts.withColumns({name: measures.zero_filled(name) for name in names})
 
 
 def derived_valid_count(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
