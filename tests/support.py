@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -22,15 +22,20 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+FETCHING_JOBS = {"live_order_fetch", "refetch_incomplete_days", "fetch_and_report", "cursor_top_up_report"}
 
 
 def by_definition(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL definition, computed by DuckDB."""
+    return by_statement(definition(name), data_dir)
+
+
+def by_statement(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in COLUMNS:
             path = Path(data_dir) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(definition(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -57,14 +62,17 @@ def plan_of(result: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name) for name in values}
+    previous = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -82,6 +90,21 @@ def stopped_after(owner: object, function: str, calls: int = 1) -> Iterator[None
         yield
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the action's tasks read from files and wrote to files, by Spark's own count."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def newest_stages_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, gateway.new_array(gateway.jvm.double, 0), None)
+        return map(stages.apply, range(stages.size()))
+
+    last_before = next(newest_stages_first()).stageId()
+    action()
+    stages = list(takewhile(lambda stage: stage.stageId() > last_before, newest_stages_first()))
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [_sortable(value) for value in row]
 

@@ -10,17 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import TEN, order
-from tests.support import by_definition, rows_of
+from tests.support import FETCHING_JOBS, by_definition, rows_of
 from ticketrail.definitions import has_definition
 from ticketrail.jobs import JOBS
 from ticketrail.models.demand import order_volume_forecast
-from ticketrail.models.features import DEFAULT_CUTOFF, read_arrivals
+from ticketrail.models.features import DEFAULT_CUTOFF, Limits, read_arrivals
 from ticketrail.models.imputation import impute_durations, restate_rates, untimed_order_imputation
 from ticketrail.models.root_causes import delay_root_causes
 from ticketrail.models.service_time import ServiceTimeModel, delay_risk_model, service_time_estimate
 
 APRIL = datetime(2024, 4, 2, 10)
-ESTIMATING_JOBS = [name for name in JOBS if not has_definition(name) and "fetch" not in name]
+ESTIMATING_JOBS = [name for name in JOBS if not has_definition(name) and name not in FETCHING_JOBS]
 
 
 def split_tickets(data_dir: str):
@@ -76,6 +76,21 @@ def test_one_training_order_is_enough_but_none_is_not(spark, data_dir_of):
     assert rows_of(estimates, "order_ref", "predicted_minutes") == [(2, pytest.approx(10))]
 
 
+def test_an_order_done_after_the_last_midnight_still_trains_both_models(spark, data_dir_of):
+    data_dir = data_dir_of(pos_orders=[order(1, seconds=1200, at=datetime(2024, 3, 31, 20, 50)), order(2, at=APRIL)])
+    assert rows_of(service_time_estimate(spark, data_dir), "predicted_minutes") == [(pytest.approx(20),)]
+    assert delay_risk_model(spark, data_dir).first().delay_probability > 0.5
+
+
+def test_repeats_count_and_limits_are_settings(spark, data_dir_of):
+    def predicted(copies: int, **settings) -> float:
+        rows = [order(1, seconds=300), order(2, seconds=300), *[order(3, seconds=1800)] * copies, order(4, at=APRIL)]
+        return service_time_estimate(spark, data_dir_of(pos_orders=rows), **settings).first().predicted_minutes
+
+    found = predicted(1), predicted(50), predicted(50, limits=Limits(longest_minutes=20))
+    assert found == pytest.approx((5, 30, 20))
+
+
 def test_the_kitchen_state_uses_nothing_from_the_future(spark, data_dir_of):
     def state_at_ten(**fate):
         rows = [
@@ -96,8 +111,8 @@ def test_the_kitchen_state_uses_nothing_from_the_future(spark, data_dir_of):
 def test_a_prediction_ignores_whatever_was_done_after_it_was_made(spark, data_dir_of):
     def risk_if_later_orders_take(seconds: int) -> list[tuple]:
         rows = [order(number, seconds=100 * number, at=TEN + timedelta(days=number)) for number in range(3, 15)]
-        misdated = order(2, seconds=seconds, at=APRIL - timedelta(minutes=1), business_date="2024-03-31")
-        data_dir = data_dir_of(pos_orders=[*rows, misdated, order(1, seconds=seconds, at=APRIL)])
+        still_open = order(2, seconds=seconds, at=APRIL - timedelta(minutes=1))
+        data_dir = data_dir_of(pos_orders=[*rows, still_open, order(1, seconds=seconds, at=APRIL)])
         return rows_of(delay_risk_model(spark, data_dir), "order_ref", "delay_probability")
 
     assert risk_if_later_orders_take(200) == risk_if_later_orders_take(3000) != []

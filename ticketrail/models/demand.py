@@ -29,10 +29,10 @@ MIN_TRADING_SHARE = 0.4
 RHYTHM_PRIOR_ORDERS = 300
 
 
-def without_spikes(history: DataFrame) -> DataFrame:
+def without_spikes(history: DataFrame, spike_factor: float = SPIKE_FACTOR) -> DataFrame:
     """Put a branch's median in place of days far above it, such as those on which an export repeated itself."""
     median = F.median("orders").over(Window.partitionBy("branch_code"))
-    is_spike = F.col("orders") > F.col("median") * SPIKE_FACTOR
+    is_spike = F.col("orders") > F.col("median") * spike_factor
     steadied = F.when(is_spike, F.col("median")).otherwise(F.col("orders"))
     return history.withColumn("median", median).withColumn("orders", steadied).drop("median")
 
@@ -69,18 +69,25 @@ def forecast_week(history: DataFrame, first_day: date) -> DataFrame:
     return history.groupBy("branch_code").agg(week.alias("week")).select("branch_code", F.inline("week"))
 
 
-def forecast_beside_actuals(orders: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> DataFrame:
+def forecast_beside_actuals(
+    orders: DataFrame, cutoff: date | str = DEFAULT_CUTOFF, spike_factor: float = SPIKE_FACTOR
+) -> DataFrame:
     """The week from ``cutoff`` as forecast from earlier accepted orders, beside the orders known for it."""
     first_day, key = times.as_date(cutoff), ["branch_code", "business_date"]
     days = checkpoint(dated(at_branches(orders)).groupBy(key).agg(order_count().alias("orders")))
     is_past = F.col("business_date") < first_day
-    forecast = forecast_week(without_spikes(days.where(is_past)), first_day)
+    forecast = forecast_week(without_spikes(days.where(is_past), spike_factor), first_day)
     compared = forecast.join(days.where(~is_past), key, "left")
     return compared.select(*key, zero_filled("orders").alias("actual_orders"), "forecast_orders")
 
 
 def order_volume_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: date | str = DEFAULT_CUTOFF, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date | str = DEFAULT_CUTOFF,
+    spike_factor: float = SPIKE_FACTOR,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Forecast each branch's orders for the coming seven days, so that kitchens can be staffed in time."""
-    return forecast_beside_actuals(read_accepted(spark, data_dir, rules), cutoff)
+    return forecast_beside_actuals(read_accepted(spark, data_dir, rules), cutoff, spike_factor)

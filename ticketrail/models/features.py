@@ -6,6 +6,7 @@ with, and uses a done time only once that time has passed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,21 +41,49 @@ _ORDER = ("order_ref", "branch_code", "business_date", "order_type", "exc_vat_pr
 _OUTCOME = ("period_minutes", "is_delayed")
 
 
-def with_kitchen_state(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@dataclass(frozen=True)
+class Limits:
+    """How far one odd value may pull on a fit. Values beyond a limit count as the limit; no order is left out.
+
+    Attributes:
+        shortest_minutes: Shorter tickets were cleared at once rather than cooked.
+        longest_minutes: Longer tickets were forgotten on the screen.
+        forgotten_after_minutes: How long a ticket that is not done counts toward its kitchen's load.
+        load_limit: How far the log of a load may lie from its branch's usual one.
+        lowest_price: Lower prices say nothing more about the work.
+        highest_price: Higher prices are typing errors or banquets.
+    """
+
+    shortest_minutes: float = 2
+    longest_minutes: float = LONGEST_COOKING_MINUTES
+    forgotten_after_minutes: int = LONGEST_COOKING_MINUTES
+    load_limit: float = 2
+    lowest_price: float = 3
+    highest_price: float = 400
+
+    def __post_init__(self) -> None:
+        in_order = 0 < self.shortest_minutes <= self.longest_minutes and 0 < self.lowest_price <= self.highest_price
+        if not in_order or min(self.forgotten_after_minutes, self.load_limit) <= 0:
+            raise ValueError("limits must be positive, and no lower one may exceed its upper one")
+
+
+DEFAULT_LIMITS = Limits()
+
+
+def with_kitchen_state(rows: DataFrame, rules: Rules = DEFAULT_RULES, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The accepted orders among parsed export ``rows``, with the state of their kitchen on arrival.
 
-    ``backlog`` counts open tickets, each for an hour at most, after which it is presumed forgotten.
+    ``backlog`` counts open tickets, each until it is presumed forgotten.
     ``finished`` and ``finished_log_minutes`` sum up those cooked earlier on the same UTC day. An order that
     never reached the screen is placed at its creation.
     """
     arrived = F.coalesce("received_s", "created_s").alias("start")
     needed = (*_ORDER, *_OUTCOME, "status", "reject_reason", "received_s", "done_s", arrived)
-    # Tickets that were cleared at once or forgotten would dominate a fit, so the scale is bounded.
-    log_minutes = F.log(_within(F.col("period_minutes"), 2, LONGEST_COOKING_MINUTES))
+    log_minutes = F.log(_within(F.col("period_minutes"), limits.shortest_minutes, limits.longest_minutes))
     tickets = checkpoint(at_branches(rows).select(*needed)).withColumn("log_minutes", log_minutes)
 
     orders = accepted(tickets).where(F.col("status") == rules.status)
-    return join_back(orders, _kitchen_states(tickets), ["branch_code", "start"]).select(
+    return join_back(orders, _kitchen_states(tickets, limits), ["branch_code", "start"]).select(
         *_ORDER,
         *_OUTCOME,
         *("log_minutes", "backlog", "finished", "finished_log_minutes"),
@@ -64,9 +93,11 @@ def with_kitchen_state(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
-def read_arrivals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """``with_kitchen_state`` of the export in ``data_dir``, computed once for both training and scoring."""
-    return checkpoint(with_kitchen_state(parse_export(POS_ORDERS.read(spark, data_dir), rules), rules))
+    return checkpoint(with_kitchen_state(parse_export(POS_ORDERS.read(spark, data_dir), rules), rules, limits))
 
 
 def usual_load() -> Column:
@@ -74,12 +105,11 @@ def usual_load() -> Column:
     return F.avg(F.log1p("backlog")).alias("usual_load")
 
 
-def with_circumstances(arrivals: DataFrame) -> DataFrame:
+def with_circumstances(arrivals: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Add ``NUMBERS`` and ``CATEGORIES`` to arrivals that carry their branch's ``usual_load``."""
-    load = _within(F.log1p("backlog") - F.col("usual_load"), -2, 2)
+    load = _within(F.log1p("backlog") - F.col("usual_load"), -limits.load_limit, limits.load_limit)
     price = F.col("exc_vat_price")
-    # Prices beyond this range are typing errors or banquets, and say nothing more about the work.
-    size = F.log(_within(price, 3, 400))
+    size = F.log(_within(price, limits.lowest_price, limits.highest_price))
     return arrivals.withColumns(
         {
             "load": load,
@@ -95,10 +125,10 @@ def _within(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def _kitchen_states(tickets: DataFrame) -> DataFrame:
+def _kitchen_states(tickets: DataFrame, limits: Limits) -> DataFrame:
     """One row per branch and second, ``start``, in which an order arrived."""
     start, received = F.col("start"), F.col("received_s")
-    given_up = received + LONGEST_COOKING_MINUTES * times.MINUTE
+    given_up = received + limits.forgotten_after_minutes * times.MINUTE
     closed = F.when(received.isNotNull(), F.least("done_s", given_up))
     is_cooked = (F.col("done_s") == closed) & (closed > start)
     amounts = {"cooked": is_cooked.cast("int"), "log_minutes": F.when(is_cooked, F.col("log_minutes"))}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.measures import delayed_count, order_count
-from ticketrail.models.features import read_arrivals
+from ticketrail.models.features import DEFAULT_LIMITS, Limits, read_arrivals
 from ticketrail.models.service_time import train_and_predict
 from ticketrail.operators.timings import timed, untimed
 from ticketrail.rules import DEFAULT_RULES, Rules
@@ -23,10 +23,12 @@ IMPUTED_SCHEMA = (
 )
 
 
-def impute_durations(arrivals: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def impute_durations(
+    arrivals: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Store and return ``imputed_orders``: each untimed order's likely minutes and its chance of delay."""
     table = DatedTable(arrivals.sparkSession, f"{output_dir}/imputed_orders", IMPUTED_SCHEMA)
-    table.overwrite(train_and_predict(arrivals, untimed(arrivals), f"{output_dir}/model", rules))
+    table.overwrite(train_and_predict(arrivals, untimed(arrivals), f"{output_dir}/model", rules, limits))
     return table.read()
 
 
@@ -55,9 +57,14 @@ def restate_rates(arrivals: DataFrame, imputed: DataFrame) -> DataFrame:
 
 
 def untimed_order_imputation(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Estimate the durations of untimed orders, and restate each branch's delay rate with them."""
-    arrivals = read_arrivals(spark, data_dir, rules)
-    imputed = impute_durations(arrivals, output_folder(spark, output_dir, "untimed_order_imputation"), rules)
+    arrivals = read_arrivals(spark, data_dir, rules, limits)
+    imputed = impute_durations(arrivals, output_folder(spark, output_dir, "untimed_order_imputation"), rules, limits)
     return restate_rates(arrivals, imputed)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticketrail.functions import times
 from ticketrail.functions.measures import named
 from ticketrail.models import features
-from ticketrail.models.features import CIRCUMSTANCES, DEFAULT_CUTOFF, read_arrivals
+from ticketrail.models.features import CIRCUMSTANCES, DEFAULT_CUTOFF, DEFAULT_LIMITS, Limits, read_arrivals
 from ticketrail.models.regression import least_squares
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.timings import dated, timed
@@ -23,14 +23,16 @@ from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.storage.workspace import checkpoint
 
 
-def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> DataFrame:
+def explain_rises(
+    arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Per branch whose delay rate is higher from ``cutoff`` on than before: its causes, largest first.
 
     A ``rise_z_score`` below about 2 means that the rise itself could well be chance.
     """
     tickets = dated(timed(arrivals)).withColumn("delayed", F.col("is_delayed").cast("double"))
     norms = tickets.groupBy("branch_code").agg(F.avg("delayed").alias("usual_rate"), features.usual_load())
-    tickets = features.with_circumstances(lookup(tickets, checkpoint(norms), ["branch_code"]))
+    tickets = features.with_circumstances(lookup(tickets, checkpoint(norms), ["branch_code"]), limits)
     # The branch's usual rate is an input too, so that slow kitchens do not inflate the price of their menu.
     fit = least_squares(tickets, "delayed", ["usual_rate", *features.NUMBERS], features.CATEGORIES)
     prices = {cause: sum(map(fit.term, inputs)) for cause, inputs in CIRCUMSTANCES.items()}
@@ -63,10 +65,15 @@ def explain_rises(arrivals: DataFrame, cutoff: date | str = DEFAULT_CUTOFF) -> D
 
 
 def delay_root_causes(
-    spark: SparkSession, data_dir: str, *, cutoff: date | str = DEFAULT_CUTOFF, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date | str = DEFAULT_CUTOFF,
+    rules: Rules = DEFAULT_RULES,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Explain each branch's rise in delays by load, hour, order size and order type, ranked by contribution."""
-    return explain_rises(read_arrivals(spark, data_dir, rules), cutoff)
+    return explain_rises(read_arrivals(spark, data_dir, rules, limits), cutoff, limits)
 
 
 def _standard_error() -> Column:

@@ -8,7 +8,7 @@ turns each estimate into a distribution. Training takes a fixed number of passes
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from ticketrail.functions import times
 from ticketrail.functions.measures import order_count
 from ticketrail.models import features
-from ticketrail.models.features import DEFAULT_CUTOFF, read_arrivals
+from ticketrail.models.features import DEFAULT_CUTOFF, DEFAULT_LIMITS, Limits, read_arrivals
 from ticketrail.models.regression import LinearFit, least_squares
 from ticketrail.operators.balance import lookup
 from ticketrail.operators.timings import cooked, timed
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.storage import files
 from ticketrail.storage.tables import write_table
-from ticketrail.storage.workspace import checkpoint, output_folder
+from ticketrail.storage.workspace import output_folder
 
 PROMISES_KEPT = 0.9
 # A mean of few tickets is pulled toward its prior as if that had this many tickets behind it.
@@ -40,6 +40,7 @@ class ServiceTimeModel:
     Attributes:
         norms: Each known branch's usual log minutes, its ``level``, and its ``usual_load``.
         fit: The regression.
+        limits: The limits that its inputs were held to.
         fleet_level: The level assumed for any other branch.
         median_error: The median of the training errors.
         promise_error: The training error that the promised share of orders stayed within.
@@ -47,6 +48,7 @@ class ServiceTimeModel:
 
     norms: DataFrame
     fit: LinearFit
+    limits: Limits
     fleet_level: float
     median_error: float
     promise_error: float
@@ -58,7 +60,8 @@ class ServiceTimeModel:
         if saved is None:
             raise FileNotFoundError(f"{model_dir} holds no complete model")
         reader = spark.read.schema("branch_code STRING, level DOUBLE, usual_load DOUBLE")
-        return cls(reader.parquet(f"{model_dir}/branch_norms"), LinearFit(**saved.pop("fit")), **saved)
+        fit, limits = LinearFit(**saved.pop("fit")), Limits(**saved.pop("limits"))
+        return cls(reader.parquet(f"{model_dir}/branch_norms"), fit, limits, **saved)
 
     def predict(self, arrivals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Add ``PREDICTIONS``. Unseen branches and null inputs get them too."""
@@ -67,20 +70,20 @@ class ServiceTimeModel:
         steepness = math.log(PROMISES_KEPT / (1 - PROMISES_KEPT)) / max(margin, 0.01)
         risk = 1 / (1 + (rules.threshold_minutes / typical) ** steepness)
         return (
-            _with_inputs(arrivals, self.norms, self.fleet_level)
+            _with_inputs(arrivals, self.norms, self.fleet_level, self.limits)
             .withColumn("predicted_minutes", F.exp(self.fit.prediction() + self.median_error))
             .withColumns({"promised_minutes": typical * math.exp(margin), "delay_probability": risk})
             .select(*arrivals.columns, *PREDICTIONS)
         )
 
 
-def train(arrivals: DataFrame, model_dir: str) -> bool:
+def train(arrivals: DataFrame, model_dir: str, limits: Limits = DEFAULT_LIMITS) -> bool:
     """Fit a model to the timed arrivals and save it; without any, save nothing and return false.
 
-    A repeated row is no further evidence and counts once.
+    Repeated rows count each time, as they do in the report. The arrivals are read several times.
     """
     spark, weights_note = arrivals.sparkSession, f"{model_dir}/weights.json"
-    training = checkpoint(timed(arrivals).distinct())
+    training = timed(arrivals)
     fleet_level = training.agg(F.avg("log_minutes")).first()[0]
     if fleet_level is None:
         return False
@@ -89,31 +92,30 @@ def train(arrivals: DataFrame, model_dir: str) -> bool:
 
     # The weights are withdrawn first and saved last, so a half-replaced model cannot be loaded.
     files.write_note(spark, weights_note, None)
-    examples = _with_inputs(training, write_table(norms, f"{model_dir}/branch_norms"), fleet_level)
+    examples = _with_inputs(training, write_table(norms, f"{model_dir}/branch_norms"), fleet_level, limits)
     fit = least_squares(examples, "log_minutes", ["level", "pace", *features.NUMBERS], features.CATEGORIES)
     error = F.col("log_minutes") - fit.prediction()
     median, promise = examples.agg(F.percentile_approx(error, [0.5, PROMISES_KEPT], 2000)).first()[0]
-    errors = {"median_error": median, "promise_error": promise}
-    files.write_note(spark, weights_note, {"fit": fit._asdict(), "fleet_level": fleet_level, **errors})
+    figures = {"fleet_level": fleet_level, "median_error": median, "promise_error": promise}
+    files.write_note(spark, weights_note, {"fit": fit._asdict(), "limits": asdict(limits), **figures})
     return True
 
 
-def train_and_predict(training: DataFrame, arrivals: DataFrame, model_dir: str, rules: Rules) -> DataFrame:
+def train_and_predict(
+    training: DataFrame, arrivals: DataFrame, model_dir: str, rules: Rules, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Save a model of ``training`` and score ``arrivals`` with the saved one; no rows without a model."""
-    if not train(training, model_dir):
+    if not train(training, model_dir, limits):
         return arrivals.limit(0).withColumns(dict.fromkeys(PREDICTIONS, F.lit(None).cast("double")))
     return ServiceTimeModel.load(arrivals.sparkSession, model_dir).predict(arrivals, rules)
 
 
-def predict_from(arrivals: DataFrame, cutoff: date | str, model_dir: str, rules: Rules) -> DataFrame:
-    """Learn from the business dates before ``cutoff`` and predict the orders dated from then on.
-
-    The model is the one that could have been trained at that midnight: an order done later is left out.
-    """
-    first_day = times.as_date(cutoff)
-    is_past = F.col("business_date") < first_day
-    training = arrivals.where(is_past & (F.col("kitchen_done").cast("date") < first_day))
-    return train_and_predict(training, arrivals.where(~is_past), model_dir, rules)
+def predict_from(
+    arrivals: DataFrame, cutoff: date | str, model_dir: str, rules: Rules, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Learn from all orders of the business dates before ``cutoff``, and predict those dated from then on."""
+    is_past = F.col("business_date") < times.as_date(cutoff)
+    return train_and_predict(arrivals.where(is_past), arrivals.where(~is_past), model_dir, rules, limits)
 
 
 def delay_risk_model(
@@ -123,10 +125,11 @@ def delay_risk_model(
     cutoff: date | str = DEFAULT_CUTOFF,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Predict, as a ticket reaches the kitchen, the chance that it will be delayed."""
     model_dir = f"{output_folder(spark, output_dir, 'delay_risk_model')}/model"
-    predicted = predict_from(timed(read_arrivals(spark, data_dir, rules)), cutoff, model_dir, rules)
+    predicted = predict_from(timed(read_arrivals(spark, data_dir, rules, limits)), cutoff, model_dir, rules, limits)
     return predicted.select(*_TICKET, "is_delayed", "delay_probability")
 
 
@@ -137,16 +140,17 @@ def service_time_estimate(
     cutoff: date | str = DEFAULT_CUTOFF,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Predict each new order's kitchen time, and a promise for the guest that nine in ten orders meet."""
     model_dir = f"{output_folder(spark, output_dir, 'service_time_estimate')}/model"
-    predicted = predict_from(cooked(read_arrivals(spark, data_dir, rules)), cutoff, model_dir, rules)
+    predicted = predict_from(cooked(read_arrivals(spark, data_dir, rules, limits)), cutoff, model_dir, rules, limits)
     return predicted.select(*_TICKET, "period_minutes", "predicted_minutes", "promised_minutes")
 
 
-def _with_inputs(arrivals: DataFrame, norms: DataFrame, fleet_level: float) -> DataFrame:
+def _with_inputs(arrivals: DataFrame, norms: DataFrame, fleet_level: float, limits: Limits) -> DataFrame:
     """Add the circumstances, the branch's ``level``, and its ``pace``: how much slower it has been today."""
     known = lookup(arrivals, norms, ["branch_code"]).fillna(fleet_level, "level")
     slower_today = F.col("finished_log_minutes") - F.col("finished") * F.col("level")
     pace = slower_today / (F.col("finished") + PRIOR_TICKETS)
-    return features.with_circumstances(known).withColumn("pace", pace)
+    return features.with_circumstances(known, limits).withColumn("pace", pace)
