@@ -7,9 +7,11 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import rows_of, stopped_after
-from ticketrail.storage import files
+from ticketrail.storage import files, keyed
+from ticketrail.storage.keyed import KeyedTable
 from ticketrail.storage.tables import BatchLog, DatedTable
 from ticketrail.storage.workspace import checkpoint, shared_folder
 
@@ -52,6 +54,23 @@ def test_a_replayed_batch_is_not_appended_twice(spark, output_dir, rows):
     assert rows_of(log.read(), "key", "batch_id") == [(1, 0), (1, 1), (2, 0), (2, 1)]
 
 
+def test_a_keyed_table_stays_right_and_small_through_merges_and_a_stop(spark, output_dir, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "APPENDS_PER_TIER", 3)
+    table = KeyedTable(spark, output_dir, SCHEMA, ["key"], ["version"])
+    table.upsert(rows((1, 99, MONDAY), (-(2**63), 0, None)))
+    table.upsert(rows((2, 0, None)))
+    # Stopped when the merged rows are in the next tier and the old ones are not yet gone.
+    with stopped_after(DataFrameWriter, "parquet", calls=2):
+        table.upsert(rows((2, 1, None)))
+    for version in range(1, 7):
+        table.upsert(rows((1, version, TUESDAY), (2, version, TUESDAY)))
+
+    assert rows_of(table.read()) == [(-(2**63), 0, None), (1, 99, MONDAY), (2, 6, TUESDAY)]
+    assert table.versions().count() <= 7
+    wanted = spark.createDataFrame([(2,), (2,), (None,), (5,), (-(2**63),)], "key LONG")
+    assert rows_of(table.lookup(wanted)) == [(-(2**63), 0, None), (2, 6, TUESDAY)]
+
+
 def test_a_note_that_was_cut_short_reads_as_none(spark, tmp_path):
     (tmp_path / "note.json").write_text('{"dates": [')
     assert files.read_note(spark, str(tmp_path / "note.json")) is None

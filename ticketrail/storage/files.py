@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,6 +29,11 @@ def entry_names(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in file_system.listStatus(location)}
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of the data files at any depth. None is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Save a job's progress as a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -1,13 +1,15 @@
 """Output tables: plain Parquet, partitioned by a date and updated one date at a time.
 
-Every update is Spark's dynamic partition overwrite, so other dates stay untouched and any Parquet reader
-can use the result. Updates are repeatable, which is what lets jobs restart. A table has one writer.
+Every update is an append or Spark's dynamic partition overwrite, so other dates stay untouched and any Parquet
+reader can use the result. Updates are repeatable, which is what lets jobs restart. A table has one writer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from ticketrail.storage import files
 from ticketrail.storage.workspace import checkpoint
 
 Dates = Collection[date | None]
+TARGET_FILE_BYTES = 128 * 2**20
+_ROWS_PER_APPENDING_TASK = 2_000_000
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -69,6 +73,19 @@ class DatedTable:
         self._pending_note = f"{path}/_pending.json"
         self._complete_note = f"{path}/_complete_through.json"
 
+    @staticmethod
+    def at(spark: SparkSession, path: str) -> DatedTable:
+        """The table stored at ``path``, with the schema and date column that its files show."""
+        pending = files.read_note(spark, f"{path}/_pending.json")
+        if pending:
+            return DatedTable(spark, path, spark.read.parquet(pending["folder"]).schema, pending["date_column"])
+        columns = {name.partition("=")[0] for name in files.entry_names(spark, path) if "=" in name}
+        if len(columns) != 1:
+            raise ValueError(f"{path} is not a table with a folder for each date")
+        (date_column,) = columns
+        schema = spark.read.parquet(path).withColumn(date_column, F.lit(None).cast("date")).schema
+        return DatedTable(spark, path, schema, date_column)
+
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The stored rows, or only those of ``dates``. A table never written is empty."""
         stored = self.stored_dates()
@@ -86,16 +103,46 @@ class DatedTable:
         values = (name.removeprefix(prefix) for name in folders)
         return {None if value == _UNDATED else date.fromisoformat(value) for value in values}
 
+    def file_sizes(self) -> DataFrame:
+        """Each ``date`` with the number of its data ``files`` and their ``bytes``."""
+        if not self.stored_dates():
+            return no_rows(self.spark, StructType.fromDDL("date DATE, files BIGINT, bytes BIGINT"))
+        day = F.regexp_extract("path", "=([^/]+)/[^/]+$", 1).try_cast("date").alias("date")
+        by_date = files.data_files(self.spark, self.path).groupBy(day)
+        return by_date.agg(F.count("path").alias("files"), F.sum("length").alias("bytes"))
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, spare_files: int = 0) -> None:
+        """Rewrite the dates that have over ``spare_files`` more files than their size needs. No row changes.
+
+        Merged files are smaller than their parts, so this repeats until a further call would change nothing.
+        """
+        if target_bytes < 1 or self.order:
+            raise ValueError("only a table without an order can be compacted, and only toward a positive size")
+        self._finish_interrupted_rewrite()
+        needed = F.ceil(F.col("bytes") / target_bytes)
+        while True:
+            scattered = self.file_sizes().where(F.col("files") > needed + spare_files)
+            file_counts = dict(scattered.select("date", needed).collect())
+            if not file_counts:
+                return
+            self.rewrite(self.read(file_counts), file_counts, file_counts)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, "static")
 
-    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
-        """Make ``rows`` the whole content of their dates, and empty any other of ``dates``."""
+    def replace_dates(self, rows: DataFrame, dates: Dates = (), file_counts: Mapping | None = None) -> None:
+        """Make ``rows`` the whole content of their dates, and empty any other of ``dates``.
+
+        ``file_counts`` may say into how many files each of the dates goes.
+        """
         emptied = self.stored_dates().intersection(dates)
         if emptied:
             emptied -= distinct_dates(rows, self.date_column)
-        self._write(rows, "dynamic")
+        if file_counts:
+            self._save(_dealt(self._conform(rows), self.date_column, file_counts), "dynamic")
+        else:
+            self._write(rows, "dynamic")
         # Dynamic overwrite passes over a date that has no new rows and would leave its old ones.
         for day in emptied:
             nothing = no_rows(self.spark, self.schema).drop(self.date_column)
@@ -121,16 +168,11 @@ class DatedTable:
 
     def merge(self, updates: DataFrame, key: str, version: Sequence[str]) -> None:
         """Keep the row with the greatest ``version`` per ``key``, whatever order updates come in."""
+        offered = latest_rows(self._conform(updates), [key], version)
         if self._is_new():
-            self._write(latest_rows(self._conform(updates), [key], version), "dynamic")
-        else:
-            self.rewrite(*self.merged(updates, key, version))
-
-    def merged(self, updates: DataFrame, key: str, version: Sequence[str]) -> tuple[DataFrame, Dates]:
-        """What ``merge`` would write: the new content of the dates that change, and those dates."""
-        offered = checkpoint(latest_rows(self._conform(updates), [key], version))
-        if self._is_new():
-            return offered, distinct_dates(offered, self.date_column)
+            self._write(offered, "dynamic")
+            return
+        offered = checkpoint(offered)
         stored = matching(self.read(), offered.select(key)).select(
             key, F.struct(*version).alias("_stored"), F.col(self.date_column).alias("_stored_on")
         )
@@ -139,9 +181,9 @@ class DatedTable:
         winners = checkpoint(offered.join(stored, key, "left").where(is_new | is_newer))
         old_date = F.when(is_new, F.col(self.date_column)).otherwise(F.col("_stored_on"))
         dates = distinct_dates(winners, F.explode(F.array(self.date_column, old_date)))
-        return not_matching(self.read(dates), winners.select(key)).unionByName(self._conform(winners)), dates
+        self.rewrite(not_matching(self.read(dates), winners.select(key)).unionByName(self._conform(winners)), dates)
 
-    def rewrite(self, rows: DataFrame, dates: Dates) -> None:
+    def rewrite(self, rows: DataFrame, dates: Dates, file_counts: Mapping | None = None) -> None:
         """``replace_dates`` for rows that were derived from this table itself.
 
         Spark swaps partitions one by one, and a stop in between could lose rows that exist nowhere else.
@@ -154,9 +196,10 @@ class DatedTable:
             return
         with files.staging_folder(self.spark, f"{self.path}/_staging") as folder:
             staged = write_table(self._conform(rows), folder)
-            pending = {"folder": folder, "dates": [day and day.isoformat() for day in dates]}
+            days = [day and day.isoformat() for day in dates]
+            pending = {"folder": folder, "date_column": self.date_column, "dates": days}
             files.write_note(self.spark, self._pending_note, pending)
-            self.replace_dates(staged, dates)
+            self.replace_dates(staged, dates, file_counts)
             files.write_note(self.spark, self._pending_note, None)
 
     def recovered(self, dates: Dates | None = None) -> DataFrame:
@@ -188,28 +231,85 @@ class DatedTable:
             self.replace_dates(staged, [day and date.fromisoformat(day) for day in pending["dates"]])
             files.write_note(self.spark, self._pending_note, None)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, *subfolders: str) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         # Both layouts give a large date many tasks and a small date one file.
         if self.order:
-            rows = self._conform(sort_evenly(rows, self.date_column, *self.order))
+            self._save(self._conform(sort_evenly(rows, self.date_column, *self.order)), mode)
+        else:
+            self._save(self._conform(rows).hint("rebalance", self.date_column), mode)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        """``mode`` is ``append``, or ``static`` or ``dynamic`` to overwrite the table or only the rows' dates."""
+        writer = rows.write.partitionBy(self.date_column)
+        if mode == "append":
+            writer.mode("append").parquet(self.path)
         else:
-            rows = self._conform(rows).hint("rebalance", self.date_column)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.date_column, *subfolders).parquet(self.path)
+            writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema.toNullable())
 
 
 class BatchLog(DatedTable):
-    """An append-only dated table that a stream can replay a micro-batch into without doubling rows.
+    """An append-only dated table that a batch can be replayed into without doubling rows.
 
-    Each date has a subfolder per ``batch_id``, and a replay overwrites just its own.
+    Rows keep their ``batch_id``, also through compaction. A batch above all earlier ones is simply appended.
+    Any other is first compared with what the table holds of it.
     """
 
+    # A stream merges the files of a date once it has gathered so many too many.
+    SPARE_FILES = 64
+
     def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str = "business_date") -> None:
         super().__init__(spark, path, f"{schema}, batch_id BIGINT", date_column)
+        self._highest_note = f"{path}/_highest_batch.json"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch, in place of any that an earlier attempt at it left."""
-        self._write(rows.withColumn("batch_id", F.lit(batch_id)), "dynamic", "batch_id")
+        self._write(self._unstored(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id]), "append")
+        if (batch_id + 1) % self.SPARE_FILES == 0:
+            self.compact(spare_files=self.SPARE_FILES)
+
+    def append_batches(self, rows: DataFrame) -> None:
+        """``append`` for a few thousand batches at most, named by ``rows.batch_id``. No file gets two of them."""
+        sizes = dict(rows.groupBy("batch_id").count().collect())
+        if sizes:
+            tasks = {batch_id: math.ceil(size / _ROWS_PER_APPENDING_TASK) for batch_id, size in sizes.items()}
+            self._save(_dealt(self._unstored(rows, sizes), "batch_id", tasks), "append")
+
+    def _unstored(self, rows: DataFrame, batch_ids: Collection[int]) -> DataFrame:
+        """The rows of the batches that are not stored as they are, after removing what is stored of those."""
+        rows, is_new = self._conform(rows), self._is_new()
+        highest = None if is_new else files.read_note(self.spark, self._highest_note)
+        if highest is None and not is_new:
+            highest = self.read().agg(F.max("batch_id")).first()[0]
+        files.write_note(self.spark, self._highest_note, max({highest, *batch_ids} - {None}))
+        if highest is None or min(batch_ids) > highest:
+            return rows
+
+        stored = self.read().where(F.col("batch_id").isin(*batch_ids))
+        marks = (set(side.groupBy("batch_id").agg(fingerprint(*side.columns)).collect()) for side in (rows, stored))
+        unchanged = {batch_id for batch_id, _ in set.intersection(*marks)}
+        is_due = F.col("batch_id").isin([batch_id for batch_id in batch_ids if batch_id not in unchanged])
+        dates = distinct_dates(stored.where(is_due), self.date_column)
+        self.rewrite(self.read(dates).where(~is_due), dates)
+        return rows.where(is_due)
+
+
+def fingerprint(*columns: str) -> Column:
+    """Aggregate: a digest of the rows that does not depend on their order.
+
+    Spark's hash passes over nulls, so each value goes with a flag. Otherwise it could move to a null neighbour
+    unnoticed.
+    """
+    flagged = (part for name in columns for part in (F.isnull(name), name))
+    return F.sum(F.xxhash64(*flagged).cast("decimal(19,0)")).cast("string")
+
+
+def _dealt(rows: DataFrame, column: str, tasks: Mapping) -> DataFrame:
+    """Give each value of the column as many tasks of its own as ``tasks`` says."""
+    firsts = accumulate(tasks.values(), initial=0)
+    entries = (f"'{value}', array({first}, {count})" for (value, count), first in zip(tasks.items(), firsts))
+    own = F.expr(f"map({', '.join(entries)})")[F.coalesce(F.col(column).cast("string"), F.lit(str(None)))]
+    task = own[0] + F.pmod(F.hash(F.spark_partition_id(), *rows.columns), own[1])
+    return rows.withColumn("_task", task).repartitionById(sum(tasks.values()), "_task").drop("_task")
