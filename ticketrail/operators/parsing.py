@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "ticketrail:end-of-json"
-
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that later filters read instead of computing again.
@@ -23,11 +23,10 @@ def with_json(rows: DataFrame, name: str, text: Column, shape: str = "variant")
     """Add ``text`` parsed into ``shape``, or null unless the text is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first item of a list
-    that ends in a known mark exposes such leftovers.
+    that ends in a mark exposes such leftovers. The mark is drawn anew each time, so no text can imitate it.
     """
-    # Without this, one repeated key in one order would make its whole page unreadable. The last wins.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
+    end_mark = secrets.token_hex(12)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{end_mark}"]')))
+    is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == end_mark
     value = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", shape))
     return with_columns_once(rows.withColumn("_wrapped", wrapped), **{name: value}).drop("_wrapped")

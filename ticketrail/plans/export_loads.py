@@ -18,12 +18,11 @@ from ticketrail.operators.timings import (
     classify_export,
     dated,
     read_accepted,
-    rejected,
     select_orders,
 )
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import ORDER_JSON_LINES, POS_ORDERS, read_json_lines
-from ticketrail.storage.tables import DatedTable, distinct_dates, on_dates, write_table
+from ticketrail.storage.tables import DatedTable, distinct_dates, on_dates
 from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
 
 # What is kept of an export row that is set aside: enough to find it and to see what is wrong with it.
@@ -44,39 +43,45 @@ BATCH_KEY = ("load_date", *CURSOR_KEY)
 def order_timings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Rebuild the flat timing table from the whole export, setting rejected rows aside."""
-    output_dir = output_folder(spark, output_dir, "order_timings")
-    orders = classify_export(POS_ORDERS.read(spark, data_dir), rules)
-    table = DatedTable(spark, f"{output_dir}/order_timings", TIMING_SCHEMA)
-    in_parallel(
-        spark,
-        [
-            lambda: table.overwrite(accepted(orders)),
-            lambda: write_table(rejected(orders).select(*SET_ASIDE_COLUMNS), f"{output_dir}/rejected_rows"),
-        ],
+    """Rebuild the flat timing table from the whole export, setting rejected rows aside.
+
+    One pass writes both: the table is ``order_timings/outcome=accepted``, and each reject reason has a folder
+    beside it whose rows hold what is known of them in ``set_aside``.
+    """
+    folder = f"{output_folder(spark, output_dir, 'order_timings')}/order_timings"
+    is_accepted = F.col("reject_reason").isNull()
+    rows = classify_export(POS_ORDERS.read(spark, data_dir), rules).select(
+        F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"),
+        *(F.when(is_accepted, F.col(name)).alias(name) for name in TIMING_COLUMNS),
+        F.when(~is_accepted, F.struct(*SET_ASIDE_COLUMNS)).alias("set_aside"),
     )
-    return table.read()
+    writer = rows.hint("rebalance", "outcome", "business_date").write.partitionBy("outcome", "business_date")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    return DatedTable(spark, f"{folder}/outcome=accepted", TIMING_SCHEMA).read()
 
 
 def ingest_json_lines(lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load lines into ``file_timings`` and ``quarantined_lines``, and return each line's outcome.
 
-    Rows remember their file, and loading a file replaces all its earlier rows in both tables.
+    Rows remember their file, and loading a file replaces all its earlier rows in both tables. A file is known by
+    its ``file_path``, or by its ``file_name`` if the lines have no paths.
     """
     spark = lines.sparkSession
-    timings = DatedTable(spark, f"{output_dir}/file_timings", f"file_name STRING, {TIMING_SCHEMA}")
+    if "file_path" not in lines.columns:
+        lines = lines.withColumn("file_path", F.col("file_name"))
+    timings = DatedTable(spark, f"{output_dir}/file_timings", f"file_path STRING, file_name STRING, {TIMING_SCHEMA}")
     quarantine = DatedTable(
         spark,
         f"{output_dir}/quarantined_lines",
-        "file_name STRING, line_text STRING, reason STRING, business_date DATE",
+        "file_path STRING, file_name STRING, line_text STRING, reason STRING, business_date DATE",
     )
     is_accepted = F.col("outcome").isin(*ACCEPTED_OUTCOMES)
     is_faulty = ~is_accepted & (F.col("outcome") != "other_status")
     faulty_text = F.when(is_faulty, F.col("line_text")).alias("line_text")
     parsed = classify_json_lines(lines, rules)
-    judged = checkpoint(parsed.select("file_name", "outcome", faulty_text, *TIMING_COLUMNS))
+    judged = checkpoint(parsed.select("file_path", "file_name", "outcome", faulty_text, *TIMING_COLUMNS))
     faulty = judged.where(is_faulty).withColumnRenamed("outcome", "reason")
-    loaded_files = lines.select("file_name").distinct()
+    loaded_files = lines.select("file_path").distinct()
     in_parallel(
         spark,
         [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions.json_values import is_object, type_name
-from ticketrail.operators.balance import lookup
+from ticketrail.operators.balance import lookup, matching
 from ticketrail.operators.pages import decode_responses, unnest_orders
 from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS
 from ticketrail.storage.workspace import checkpoint
@@ -39,19 +39,23 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_shapes(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per business date and order shape, the number of ``orders`` and one of them as ``value``."""
-    per_run = (
-        unnest_orders(decode_responses(responses))
-        .where(is_object(F.col("order")))
-        .groupBy("run_id", F.schema_of_variant("order").alias("shape"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.first("order").alias("value"))
-    )
-    return (
-        lookup(per_run, runs.select("run_id", "business_date"), ["run_id"], "inner")
-        .groupBy("business_date", "shape")
-        .agg(F.sum("orders").alias("orders"), F.first("value").alias("value"))
-        .drop("shape")
-    )
+    """Per business date and order shape, the number of ``orders`` and one order of that shape as ``value``.
+
+    The count carries only numbers. The few responses that it names as examples are then parsed again.
+    """
+    per_run = _shapes(responses).groupBy("run_id", "shape").agg(F.count("*").alias("orders"), F.min("response_id"))
+    dated = lookup(checkpoint(per_run.toDF("run_id", "shape", "orders", "response_id")), runs, ["run_id"], "inner")
+    figures = F.sum("orders").alias("orders"), F.min("response_id").alias("example")
+    counts = checkpoint(dated.groupBy("business_date", "shape").agg(*figures))
+    wanted = counts.groupBy("shape").agg(F.min("example").alias("response_id")).select("response_id")
+    examples = _shapes(matching(responses, wanted)).select("shape", F.col("order").alias("value"))
+    examples = examples.groupBy("shape").agg(F.first("value").alias("value"))
+    return counts.join(examples, "shape").select("business_date", "orders", "value")
+
+
+def _shapes(responses: DataFrame) -> DataFrame:
+    orders = unnest_orders(decode_responses(responses)).where(is_object(F.col("order")))
+    return orders.withColumn("shape", F.schema_of_variant("order"))
 
 
 def _members(objects: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 RECOMMENDED_SETTINGS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when a later step must shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Jobs with many stages reuse generated code, which the default cache of 100 classes soon evicts.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The streams accept rows however late, so their state belongs on disk, not on the heap.
+    # The live report accepts rows however late, so its state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,3 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """The one setting that jobs change, as they open a source of JSON; Spark offers it for no single expression.
+
+    Without it, one repeated key in one order would make its whole page unreadable. With it, the last wins.
+    """
+    spark.conf.set(REPEATED_JSON_KEYS, "true")

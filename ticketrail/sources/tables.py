@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.session import accept_repeated_json_keys
 from ticketrail.storage import files
 
 _KITCHEN_META = "STRUCT<pos: STRUCT<kitchen_received_at: STRING, kitchen_done_at: STRING>>"
@@ -22,16 +23,20 @@ class InputTable:
 
     name: str
     schema: str
+    holds_json: bool = False
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        self._prepare(spark)
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the table's files, taking at most ``files_per_batch`` new ones per micro-batch."""
-        reader = spark.readStream.schema(self.schema)
+        self._prepare(spark)
+        # By default Spark ignores a file that is stamped over a week before the newest, as a restored one may be.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         require_tables(spark, data_dir, self)
@@ -40,6 +45,10 @@ class InputTable:
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
+    def _prepare(self, spark: SparkSession) -> None:
+        if self.holds_json:
+            accept_repeated_json_keys(spark)
+
 
 POS_ORDERS = InputTable(
     "pos_orders",
@@ -55,8 +64,9 @@ API_RESPONSES = InputTable(
     "api_responses",
     "response_id BIGINT, run_id BIGINT, page INT, attempt INT, answered_at TIMESTAMP_NTZ, "
     "status_code INT, body STRING",
+    holds_json=True,
 )
-ORDER_JSON_LINES = InputTable("order_json_lines", "line_id BIGINT, file_name STRING, line_text STRING")
+ORDER_JSON_LINES = InputTable("order_json_lines", "line_id BIGINT, file_name STRING, line_text STRING", holds_json=True)
 ORDER_CHANGES = InputTable(
     "order_changes",
     "change_id BIGINT, reference BIGINT, change_type STRING, changed_at TIMESTAMP_NTZ, "
@@ -80,8 +90,8 @@ def require_tables(spark: SparkSession, data_dir: str, *tables: InputTable) -> N
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file directly in ``folder``, as ``file_name`` and ``line_text``."""
+    """The lines of every file directly in ``folder``, as ``file_path``, ``file_name`` and ``line_text``."""
+    accept_repeated_json_keys(spark)
     # Spark reports names URI-escaped, where a plus sign is literal rather than a space.
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = spark.read.text(folder)
-    return lines.select(F.url_decode(escaped).alias("file_name"), F.col("value").alias("line_text"))
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return spark.read.text(folder).select("_metadata.file_path", name, F.col("value").alias("line_text"))
