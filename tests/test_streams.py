@@ -7,12 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
 from tests.builders import TEN, change, json_order, kitchen, order, page_body, response, write_tables
 from tests.support import assert_same_rows, by_definition, rows_of, stopped_after
 from ticketrail.jobs import JOBS
-from ticketrail.storage.tables import DatedTable
 from ticketrail.streaming.runner import Pace
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -43,7 +43,7 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, tmp_path, output_di
     def run_stream():
         return JOBS[name](spark, data_dir, output_dir=output_dir, pace=Pace(files_per_batch=1))
 
-    with stopped_after(DatedTable, "_write", calls=2):
+    with stopped_after(DataFrameWriter, "parquet", calls=3):
         run_stream()
     assert_same_rows(run_stream(), by_definition(name, data_dir))
     assert not spark.streams.active

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketrail.functions import measures, times
+from ticketrail.functions import times
+from ticketrail.functions.measures import zero_filled
+from ticketrail.operators.ordering import latest_rows
 from ticketrail.operators.timings import with_kitchen_text
 from ticketrail.operators.versions import (
     CHANGE_ORDER,
@@ -21,8 +23,9 @@ from ticketrail.operators.versions import (
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import ORDER_CHANGES, POS_ORDERS
 from ticketrail.storage import files
-from ticketrail.storage.tables import DatedTable, Dates, write_table
-from ticketrail.storage.workspace import in_parallel, output_folder
+from ticketrail.storage.keyed import KeyedTable
+from ticketrail.storage.tables import DatedTable, distinct_dates, write_table
+from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
 
 
 def latest_order_versions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -90,73 +93,95 @@ def merge_order_changes(spark: SparkSession, data_dir: str, *, output_dir: str |
 class RefreshedSummary:
     """A stored summary per business date and branch key that follows the change feed.
 
-    ``order_states`` holds what each order currently contributes. A batch replaces the states that it
-    supersedes, and only the dates that an order entered, left or changed on are summed again. That
-    withdraws earlier contributions without any subtraction that a replay could repeat.
+    ``order_states`` holds what each order currently contributes. A batch looks up only its own orders, subtracts
+    their old contributions and adds the new ones. Its outcome is written down before either table is touched,
+    so a batch that was cut short is completed rather than counted again.
     """
 
+    _GROUP = ("business_date", "branch_key")
+    _SUMS = ("total_orders", "valid_orders", "delayed_orders", "centiminutes")
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
+        self.folder = folder
         self.rules = rules
-        self.states = DatedTable(
+        self.states = KeyedTable(
             spark,
             f"{folder}/order_states",
             "reference BIGINT, changed_at TIMESTAMP_NTZ, change_id BIGINT, business_date DATE, "
             "branch_key BIGINT, counts BOOLEAN, centiminutes BIGINT, is_delayed BOOLEAN",
+            ["reference"],
+            CHANGE_ORDER,
         )
         self.summary = DatedTable(
             spark,
             f"{folder}/branch_summary",
             "business_date DATE, branch_key BIGINT, total_orders BIGINT, valid_orders BIGINT, "
-            "delayed_orders BIGINT, mean_minutes DOUBLE",
+            "delayed_orders BIGINT, mean_minutes DOUBLE, centiminutes BIGINT",
         )
-        self._position_note = f"{folder}/feed_position.json"
-        self._stale_note = f"{folder}/stale_dates.json"
-
-    def catch_up(self, changes: DataFrame, batches: int) -> None:
-        """Apply the changes sent since the last finished batch, in up to ``batches`` of similar size."""
-        sent = times.micros_of(F.col("sent_at"))
-        position = files.read_note(self.spark, self._position_note)
-        # More changes may since have been sent at the very instant of the position, so it is read again.
-        waiting = changes if position is None else changes.where(sent >= position)
-        shares = [number / batches for number in range(1, batches + 1)]
-        cuts, last = waiting.agg(F.percentile_approx(sent, shares, 100), F.max(sent)).first()
-        for cut in sorted({*cuts[:-1], last}) if cuts else ():
-            self.apply(waiting.where(sent <= cut))
-            files.write_note(self.spark, self._position_note, cut)
-            waiting = changes.where(sent > cut)
+        self._consumed_note = f"{folder}/consumed_files.json"
+        self._pending_note = f"{folder}/pending_batch.json"
+
+    def catch_up(self, data_dir: str, batches: int) -> None:
+        """Apply the feed's new and altered files, whatever times they hold, in up to ``batches`` by ``sent_at``."""
+        listed = files.data_files(self.spark, ORDER_CHANGES.path(data_dir))
+        present = dict(listed.select("path", F.xxhash64("modificationTime", "length")).collect())
+        consumed = files.read_note(self.spark, self._consumed_note) or {}
+        new_files = [path for path, stamp in present.items() if consumed.get(path) != stamp]
+        if not new_files:
+            return
+        waiting, sent = self.spark.read.schema(ORDER_CHANGES.schema).parquet(*new_files), F.col("sent_at")
+        cuts = F.percentile_approx(sent, [number / batches for number in range(1, batches + 1)], 100)
+        cuts, last = waiting.agg(cuts.cast("array<string>"), F.max(sent).cast("string")).first()
+        for cut in dict.fromkeys([*cuts[:-1], last]) if cuts else ():
+            is_due = sent <= F.lit(cut).cast("timestamp_ntz")
+            self.apply(waiting.where(is_due))
+            waiting = waiting.where(~is_due)
+        files.write_note(self.spark, self._consumed_note, present)
 
     def apply(self, changes: DataFrame) -> None:
         """Apply one batch. Changes that were already applied or superseded have no effect."""
+        self._complete_pending()
         is_placed = F.col("branch_key").isNotNull() & F.col("business_date").isNotNull()
         is_reported = ~F.col("is_deleted") & F.col("status").eqNullSafe(self.rules.status)
         counts = is_placed & is_reported & ~F.col("has_unreadable_time")
-        offered = parse_changes(changes, self.rules).withColumn("counts", counts)
-        states, dates = self.states.merged(offered, "reference", CHANGE_ORDER)
-        # The dates are noted first, so that after a stop any later batch sums them again.
-        stale = {day for day in (*dates, *self._stale_dates()) if day}
-        files.write_note(self.spark, self._stale_note, [day.isoformat() for day in stale])
-        self.states.rewrite(states, dates)
-        self.summary.replace_dates(self._figures(stale), stale)
-        files.write_note(self.spark, self._stale_note, [])
-
-    def _stale_dates(self) -> Dates:
-        """The dates that a stopped batch may have left unsummed; all of them if that is unknown."""
-        noted = files.read_note(self.spark, self._stale_note)
-        return self.states.stored_dates() if noted is None else list(map(date.fromisoformat, noted))
-
-    def _figures(self, dates: Dates) -> DataFrame:
-        return (
-            self.states.read(dates)
-            .where("counts")
-            .groupBy("business_date", "branch_key")
-            .agg(
-                measures.order_count().alias("total_orders"),
-                measures.valid_count().alias("valid_orders"),
-                measures.delayed_count().alias("delayed_orders"),
-                measures.mean_minutes().alias("mean_minutes"),
-            )
-        )
+        offered = parse_changes(changes, self.rules).withColumn("counts", counts).to(self.states.schema)
+        known = self.states.lookup(changes.select("reference"))
+
+        with files.staging_folder(self.spark, f"{self.folder}/_staging") as folder:
+            current = latest_rows(offered.unionByName(known), ["reference"], CHANGE_ORDER)
+            current = write_table(current, f"{folder}/states")
+            shifts = self._summed(self._contributions(current, 1), self._contributions(known, -1))
+            shifts = checkpoint(shifts.where(" OR ".join(f"{name} <> 0" for name in self._SUMS)))
+            dates = distinct_dates(shifts, "business_date")
+            figures = self._summed(shifts, self.summary.read(dates)).where(F.col("total_orders") > 0)
+            mean = F.try_divide("centiminutes", F.col("valid_orders") * 100)
+            write_table(figures.withColumn("mean_minutes", mean), f"{folder}/summary")
+            files.write_note(self.spark, self._pending_note, {"folder": folder, "dates": list(map(str, dates))})
+            self._complete_pending()
+
+    def read(self) -> DataFrame:
+        return self.summary.read().drop("centiminutes")
+
+    def _complete_pending(self) -> None:
+        pending = files.read_note(self.spark, self._pending_note)
+        if not pending:
+            return
+        states = self.spark.read.schema(self.states.schema).parquet(f"{pending['folder']}/states")
+        figures = self.spark.read.schema(self.summary.schema).parquet(f"{pending['folder']}/summary")
+        dates = list(map(date.fromisoformat, pending["dates"]))
+        writes = [lambda: self.states.upsert(states), lambda: self.summary.replace_dates(figures, dates)]
+        in_parallel(self.spark, writes)
+        files.write_note(self.spark, self._pending_note, None)
+
+    def _contributions(self, states: DataFrame, sign: int) -> DataFrame:
+        amounts = (F.lit(1), F.col("centiminutes").isNotNull(), F.col("is_delayed"), zero_filled("centiminutes"))
+        signed = ((amount.cast("long") * sign).alias(name) for name, amount in zip(self._SUMS, amounts))
+        return states.where("counts").select(*self._GROUP, *signed)
+
+    def _summed(self, some: DataFrame, more: DataFrame) -> DataFrame:
+        both = some.unionByName(more, allowMissingColumns=True)
+        return both.groupBy(*self._GROUP).agg(*(F.sum(name).alias(name) for name in self._SUMS))
 
 
 def incremental_summary_refresh(
@@ -171,8 +196,8 @@ def incremental_summary_refresh(
     if batches < 1:
         raise ValueError("batches must be at least 1")
     view = RefreshedSummary(spark, output_folder(spark, output_dir, "incremental_summary_refresh"), rules)
-    view.catch_up(ORDER_CHANGES.read(spark, data_dir), batches)
-    return view.summary.read()
+    view.catch_up(data_dir, batches)
+    return view.read()
 
 
 def _with_order_date(orders: DataFrame) -> DataFrame:

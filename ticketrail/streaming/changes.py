@@ -1,8 +1,7 @@
 """Streams over the change feed: a live board of orders, and alerts on overdue tickets.
 
 Each order's state is a minimum or maximum over its changes, so repeats and arrival order cannot matter.
-The state also lists the dates under which the order may have been stored, which spares every other date
-of a table from being searched.
+The streams hold no state of their own. Their memory is a keyed table, to which a micro-batch only appends.
 """
 
 from __future__ import annotations
@@ -12,36 +11,36 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions import times
 from ticketrail.operators.balance import lookup
+from ticketrail.operators.ordering import latest_rows
 from ticketrail.operators.versions import CHANGE_ORDER, parse_changes
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import BRANCHES, ORDER_CHANGES
-from ticketrail.storage.tables import DatedTable
-from ticketrail.storage.workspace import output_folder
+from ticketrail.storage import files
+from ticketrail.storage.keyed import KeyedTable
+from ticketrail.storage.workspace import checkpoint, output_folder
 from ticketrail.streaming.runner import CATCH_UP, Pace, finish, start
 
 BOARD_SCHEMA = (
     "reference BIGINT, change_id BIGINT, status INT, branch_code STRING, stage STRING, "
-    "period_minutes DOUBLE, changed_date DATE"
+    "period_minutes DOUBLE, changed_at TIMESTAMP_NTZ, is_deleted BOOLEAN"
 )
-ALERT_SCHEMA = "reference BIGINT, alert STRING, due_at TIMESTAMP_NTZ, done_at TIMESTAMP_NTZ, due_date DATE"
+_MICROS = 1_000_000
 
 
-def latest_states(changes: DataFrame) -> DataFrame:
-    """Each order's latest change, deletions included, with its kitchen ``stage`` and all its ``dates``."""
+def order_board(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The stored board. A deleted order stays in it, marked ``is_deleted``."""
+    return KeyedTable(spark, f"{output_dir}/order_board", BOARD_SCHEMA, ["reference"], CHANGE_ORDER)
+
+
+def order_states(changes: DataFrame) -> DataFrame:
+    """What each change makes of its order, with its kitchen ``stage``."""
     stage = (
         F.when(F.col("done_s").isNotNull(), "done")
         .when(F.col("received_s").isNotNull(), "cooking")
         .otherwise("waiting")
     )
-    changed_date = F.col("changed_at").cast("date")
-    state = F.struct(*CHANGE_ORDER, "is_deleted", "status", "branch_key", stage.alias("stage"), "period_minutes")
-    return (
-        parse_changes(changes)
-        .groupBy("reference")
-        .agg(F.max(state).alias("state"), F.collect_set(changed_date).alias("dates"))
-        .select("reference", "state.*", "dates")
-        .withColumn("changed_date", changed_date)
-    )
+    state = (*CHANGE_ORDER, "is_deleted", "status", "branch_key", stage.alias("stage"), "period_minutes")
+    return parse_changes(changes).select("reference", *state)
 
 
 def stream_order_board(
@@ -49,63 +48,68 @@ def stream_order_board(
 ) -> DataFrame:
     """Keep a board of every order's latest state, with its branch; a deleted order leaves the board."""
     output_dir = output_folder(spark, output_dir, "stream_order_board")
-    board = DatedTable(spark, f"{output_dir}/order_board", BOARD_SCHEMA, "changed_date")
+    board = order_board(spark, output_dir)
 
     def save(states: DataFrame, _batch_id: int) -> None:
         codes = BRANCHES.read(spark, data_dir).select("branch_key", F.col("reference").alias("branch_code"))
-        shown = lookup(states.where(~F.col("is_deleted")), codes, ["branch_key"])
-        board.replace(shown, states.select("reference", F.explode("dates").alias("changed_date")))
+        board.upsert(lookup(latest_rows(states, ["reference"], CHANGE_ORDER), codes, ["branch_key"]))
 
-    states = latest_states(ORDER_CHANGES.stream(spark, data_dir, pace.files_per_batch))
+    states = order_states(ORDER_CHANGES.stream(spark, data_dir, pace.files_per_batch))
     finish(start(states, save, output_dir, "order_board", pace))
-    return board.read().drop("changed_date")
+    return board.read().where(~F.col("is_deleted")).drop("changed_at", "is_deleted")
 
 
 def ticket_deadlines(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each order's earliest due and done times, and one row without a reference that totals the feed."""
-    due_at = times.timestamp_of(F.col("received_s") + rules.threshold_seconds)
-    return (
-        parse_changes(changes, rules)
-        .withColumn("due_at", due_at)
-        .rollup("reference")
-        .agg(
-            F.min("due_at").alias("due_at"),
-            times.timestamp_of(F.min("done_s")).alias("done_at"),
-            F.max("changed_at").alias("changed_at"),
-            F.collect_set(times.filing_date(F.col("due_at"))).alias("dates"),
-        )
+    """What each change says of its ticket, in UTC seconds. ``clock_s`` is the change's own time, rounded up."""
+    micros = times.micros_of(F.col("changed_at"))
+    return parse_changes(changes, rules).select(
+        "reference",
+        (F.col("received_s") + rules.threshold_seconds).alias("due_s"),
+        "done_s",
+        F.ceil(micros.cast("decimal(19,0)") / _MICROS).cast("long").alias("clock_s"),
     )
 
 
 class OverdueAlerts:
-    """The stored ``overdue_alerts``, and the ``open_tickets`` that will raise one unless they are done first.
+    """The stored ``overdue_alerts``, where a withdrawn alert is null, and all the ``tickets`` behind them.
 
-    The feed is its own clock: time is the latest change seen of any order. Each micro-batch holds the open
-    tickets against that clock, so an alert does not wait for its own order to change.
+    The feed is its own clock: time is the latest change seen of any order. A micro-batch looks at its own
+    tickets and at those that fell due since the batch before, so an alert does not wait for its order to change.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.alerts = DatedTable(spark, f"{folder}/overdue_alerts", ALERT_SCHEMA, "due_date")
-        self.open_tickets = DatedTable(
-            spark, f"{folder}/open_tickets", "reference BIGINT, due_at TIMESTAMP_NTZ, due_date DATE", "due_date"
-        )
-
-    def update(self, deadlines: DataFrame, _batch_id: int) -> None:
-        """Apply the changed rows of ``ticket_deadlines``, which always include the feed's total."""
-        now = deadlines.agg(times.micros_of(F.max("changed_at"))).first()[0]
-        changed = deadlines.dropna(subset=["reference", "due_at"])
-        waiting = self.open_tickets.recovered().join(changed, "reference", "left_anti")
-        is_open = F.col("done_at").isNull()
-        alert = F.when(F.col("done_at") > F.col("due_at"), "done_late").when(
-            is_open & (times.micros_of(F.col("due_at")) < now), "still_open"
+        def table(name: str, columns: str) -> KeyedTable:
+            schema = f"reference BIGINT, alert STRING, {columns}, batch_id BIGINT"
+            return KeyedTable(spark, f"{folder}/{name}", schema, ["reference"], ["batch_id"])
+
+        self.spark = spark
+        self.alerts = table("overdue_alerts", "due_at TIMESTAMP_NTZ, done_at TIMESTAMP_NTZ")
+        self.tickets = table("tickets", "due_s BIGINT, done_s BIGINT, clock_s BIGINT")
+        self._clock_note = f"{folder}/clock.json"
+
+    def update(self, deadlines: DataFrame, batch_id: int) -> None:
+        """Apply a micro-batch of ``ticket_deadlines``."""
+        earlier, stored = files.read_note(self.spark, self._clock_note), self.tickets.versions()
+        clocks = deadlines if earlier is not None else deadlines.unionByName(stored, allowMissingColumns=True)
+        now = clocks.agg(F.greatest(F.max("clock_s"), F.lit(earlier))).first()[0]
+        due, done = F.col("due_s"), F.col("done_s")
+        is_overdue = done.isNull() & (due < now)
+        fell_due = stored.where(is_overdue if earlier is None else is_overdue & (due >= earlier))
+        known = self.tickets.lookup(deadlines.select("reference").union(fell_due.select("reference")))
+
+        earliest = (F.min(name).alias(name) for name in ("due_s", "done_s"))
+        alert = F.when(done > due, "done_late").when(is_overdue, "still_open")
+        tickets = checkpoint(
+            deadlines.unionByName(known, allowMissingColumns=True)
+            .groupBy("reference")
+            .agg(*earliest, F.max("clock_s").alias("clock_s"), F.max("alert").alias("earlier_alert"))
+            .withColumns({"alert": alert, "batch_id": F.lit(batch_id)})
         )
-        tickets = changed.unionByName(
-            waiting.withColumn("dates", F.array("due_date")), allowMissingColumns=True
-        ).withColumns({"alert": alert, "due_date": times.filing_date(F.col("due_at"))})
-        scope = tickets.select("reference", F.explode("dates").alias("due_date"))
-        # Alerts go first: a ticket that is still listed as open after a stop just raises its alert again.
-        self.alerts.replace(tickets.dropna(subset="alert"), scope)
-        self.open_tickets.replace(tickets.where(is_open & F.col("alert").isNull()), scope)
+        # Alerts go first and the clock last, so after a stop the same tickets come up again.
+        alerts = tickets.dropna("all", subset=["alert", "earlier_alert"])
+        self.alerts.upsert(alerts.withColumns({"due_at": times.timestamp_of(due), "done_at": times.timestamp_of(done)}))
+        self.tickets.upsert(tickets)
+        files.write_note(self.spark, self._clock_note, now)
 
 
 def stream_overdue_alerts(
@@ -121,4 +125,4 @@ def stream_overdue_alerts(
     overdue = OverdueAlerts(spark, output_dir)
     deadlines = ticket_deadlines(ORDER_CHANGES.stream(spark, data_dir, pace.files_per_batch), rules)
     finish(start(deadlines, overdue.update, output_dir, "overdue_alerts", pace))
-    return overdue.alerts.read().drop("due_date")
+    return overdue.alerts.read().dropna(subset="alert").drop("batch_id")

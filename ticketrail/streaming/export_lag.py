@@ -1,7 +1,7 @@
 """How long a closed order takes to get from the change feed into the export.
 
 A stream-to-stream outer join would have to drop late rows and hold back the last unmatched ones. Instead
-both streams are logged by date, and each micro-batch matches again only the dates that it can affect.
+both streams are logged by order, and a micro-batch matches again only its own orders around its own times.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from ticketrail.functions import times
 from ticketrail.operators.ordering import so_far
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import ORDER_CHANGES, POS_ORDERS
-from ticketrail.storage.tables import BatchLog, DatedTable, distinct_dates, on_dates
-from ticketrail.storage.workspace import output_folder
+from ticketrail.storage.keyed import KeyedTable
+from ticketrail.storage.workspace import in_parallel, output_folder
 from ticketrail.streaming.runner import CATCH_UP, Pace, finish, start
 
 LONGEST_LAG = timedelta(hours=1)
-EVENT_SCHEMA = "change_id BIGINT, reference BIGINT, at TIMESTAMP_NTZ, event_date DATE"
+EVENT_SCHEMA = "change_id BIGINT, reference BIGINT, at TIMESTAMP_NTZ"
 LAG_SCHEMA = (
     "change_id BIGINT, reference BIGINT, changed_at TIMESTAMP_NTZ, first_loaded_at TIMESTAMP_NTZ, "
-    "lag_seconds BIGINT, event_date DATE"
+    "lag_seconds BIGINT, batch_id BIGINT"
 )
 
 
@@ -32,8 +32,7 @@ def order_events(changes: DataFrame, export: DataFrame, rules: Rules = DEFAULT_R
     closed = changes.where(F.col("status") == rules.status)
     closings = closed.select("change_id", "reference", F.col("changed_at").alias("at"))
     landings = export.where(F.col("reference").isNotNull()).select("reference", F.col("loaded_at").alias("at"))
-    events = closings.unionByName(landings, allowMissingColumns=True)
-    return events.withColumn("event_date", F.col("at").cast("date"))
+    return closings.unionByName(landings, allowMissingColumns=True)
 
 
 def match_landings(events: DataFrame) -> DataFrame:
@@ -49,8 +48,7 @@ def match_landings(events: DataFrame) -> DataFrame:
     next_landing = F.min(F.when(is_landing, F.col("at"))).over(so_far(latest_first))
     in_time = F.when(F.col("next_landing") <= F.col("at") + LONGEST_LAG, F.col("next_landing"))
     return (
-        events.select("change_id", "reference", "at", "event_date")
-        .distinct()
+        events.distinct()
         .withColumn("block", F.explode(blocks))
         .withColumn("next_landing", next_landing)
         .where(~is_landing)
@@ -69,17 +67,18 @@ def stream_export_lag(
 ) -> DataFrame:
     """Match closed orders in the change feed to the export, and show those that do not land within an hour."""
     output_dir = output_folder(spark, output_dir, "stream_export_lag")
-    log = BatchLog(spark, f"{output_dir}/order_events", EVENT_SCHEMA, "event_date")
-    lags = DatedTable(spark, f"{output_dir}/export_lags", LAG_SCHEMA, "event_date")
+    log = KeyedTable(spark, f"{output_dir}/order_events", EVENT_SCHEMA, ["reference", "at", "change_id"])
+    lags = KeyedTable(spark, f"{output_dir}/export_lags", LAG_SCHEMA, ["change_id"], ["batch_id"])
 
     def save(events: DataFrame, batch_id: int) -> None:
-        log.append(events, batch_id)
-        earliest_closing = (F.col("at") - LONGEST_LAG).cast("date")
-        dates = distinct_dates(events, F.explode(F.array("event_date", earliest_closing)))
-        in_reach = log.read(dates | {day + timedelta(days=1) for day in dates})
-        lags.replace_dates(match_landings(in_reach).where(on_dates("event_date", dates)))
+        span = events.agg(F.min("at").cast("string"), F.max("at").cast("string")).first()
+        first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
+        in_reach = log.lookup(events.select("reference"), F.col("at").between(first - LONGEST_LAG, last + LONGEST_LAG))
+        matched = match_landings(events.unionByName(in_reach)).where(F.col("changed_at") <= last)
+        matched = matched.withColumn("batch_id", F.lit(batch_id))
+        in_parallel(spark, [lambda: lags.upsert(matched), lambda: log.upsert(events.dropna(subset="reference"))])
 
     changes = ORDER_CHANGES.stream(spark, data_dir, pace.files_per_batch)
     export = POS_ORDERS.stream(spark, data_dir, pace.files_per_batch)
     finish(start(order_events(changes, export, rules), save, output_dir, "export_lag", pace))
-    return lags.read().drop("event_date")
+    return lags.read().drop("batch_id")

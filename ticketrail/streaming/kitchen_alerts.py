@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions import measures, times
 from ticketrail.operators.intervals import merge_per_day, merge_stretches
 from ticketrail.operators.timings import TIMING_COLUMNS, TIMING_SCHEMA, at_branches, timed
 from ticketrail.rules import DEFAULT_RULES, Rules
+from ticketrail.storage.keyed import KeyedTable
 from ticketrail.storage.tables import BatchLog, DatedTable, distinct_dates, on_dates
-from ticketrail.storage.workspace import output_folder
+from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
 from ticketrail.streaming.orders import follow_accepted
 from ticketrail.streaming.runner import CATCH_UP, Pace, finish, start
 
@@ -26,10 +27,51 @@ def sliding_hours(tickets: DataFrame) -> DataFrame:
     return (
         tickets.groupBy("branch_code", window_start)
         .agg(measures.valid_count().alias("timed_orders"), measures.delayed_count().alias("delayed_orders"))
-        .withColumn("window_date", times.filing_date(F.col("window_start")))
+        .withColumn("window_s", times.seconds_of(F.col("window_start")))
     )
 
 
+class DelayAlerts:
+    """The stored ``delay_alerts``, where a withdrawn one is no longer ``is_alarming``, and all ``window_counts``.
+
+    A micro-batch looks up and appends only its own windows. Each window remembers the last batch that it took
+    in, so a replay adds nothing twice.
+    """
+
+    _WINDOW = ("window_s", "branch_code")
+    _SCHEMA = (
+        "window_s BIGINT, branch_code STRING, window_start TIMESTAMP_NTZ, timed_orders BIGINT, "
+        "delayed_orders BIGINT, is_alarming BOOLEAN, batch_id BIGINT"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.alerts = KeyedTable(spark, f"{folder}/delay_alerts", self._SCHEMA, self._WINDOW, ["batch_id"])
+        self.counts = KeyedTable(spark, f"{folder}/window_counts", self._SCHEMA, self._WINDOW, ["batch_id"])
+
+    def add(self, tickets: DataFrame, batch_id: int) -> None:
+        added = checkpoint(sliding_hours(tickets))
+        known = self.counts.lookup(added.select(*self._WINDOW))
+
+        def total(name: str) -> Column:
+            return F.coalesce(F.max(F.when(F.col("batch_id") == batch_id, F.col(name))), F.sum(name)).alias(name)
+
+        orders = F.col("timed_orders")
+        is_alarming = (orders >= MIN_WINDOW_ORDERS) & (F.col("delayed_orders") * 2 > orders)
+        windows = (
+            added.unionByName(known, allowMissingColumns=True)
+            .groupBy(*self._WINDOW, "window_start")
+            .agg(total("timed_orders"), total("delayed_orders"), F.max("is_alarming").alias("was_alarming"))
+            .withColumns({"is_alarming": is_alarming, "batch_id": F.lit(batch_id)})
+        )
+        # Alerts go first, because the counts remember which alerts there are to withdraw.
+        self.alerts.upsert(windows.where(F.col("is_alarming") | F.col("was_alarming")))
+        self.counts.upsert(windows)
+
+    def read(self) -> DataFrame:
+        """The alerts that stand."""
+        return self.alerts.read().where("is_alarming").drop("window_s", "is_alarming", "batch_id")
+
+
 def stream_delay_alert_windows(
     spark: SparkSession,
     data_dir: str,
@@ -45,25 +87,19 @@ def stream_delay_alert_windows(
     watermark, so a replay of history raises the same alerts.
     """
     output_dir = output_folder(spark, output_dir, "stream_delay_alert_windows")
-    tickets = at_branches(timed(follow_accepted(spark, data_dir, pace, rules)))
-    is_stale = F.col("loaded_at") > times.timestamp_of(F.col("done_s") + STALE_AFTER_SECONDS)
-    windows = sliding_hours(tickets.where(~is_stale))
-    stale = tickets.where(is_stale).select(*TIMING_COLUMNS, "loaded_at", "load_date")
-
-    alerts = DatedTable(spark, f"{output_dir}/delay_alerts", windows.schema, "window_date")
+    alerts = DelayAlerts(spark, output_dir)
     late_schema = f"{TIMING_SCHEMA}, loaded_at TIMESTAMP_NTZ, load_date DATE"
     late_orders = BatchLog(spark, f"{output_dir}/late_orders", late_schema, "load_date")
-    orders = F.col("timed_orders")
-    is_alarming = (orders >= MIN_WINDOW_ORDERS) & (F.col("delayed_orders") * 2 > orders)
+    is_stale = F.col("loaded_at") > times.timestamp_of(F.col("done_s") + STALE_AFTER_SECONDS)
 
-    def save(changed: DataFrame, _batch_id: int) -> None:
-        alerts.replace(changed.where(is_alarming), changed.select("window_date", "branch_code", "window_start"))
+    def save(tickets: DataFrame, batch_id: int) -> None:
+        fresh, stale = tickets.where(~is_stale), tickets.where(is_stale)
+        in_parallel(spark, [lambda: alerts.add(fresh, batch_id), lambda: late_orders.append(stale, batch_id)])
 
-    finish(
-        start(windows, save, output_dir, "delay_alerts", pace),
-        start(stale, late_orders.append, output_dir, "late_orders", pace),
-    )
-    return alerts.read().drop("window_date")
+    needed = (*TIMING_COLUMNS, "branch_code", "centiminutes", "is_delayed", "done_s", "loaded_at", "load_date")
+    landing = at_branches(timed(follow_accepted(spark, data_dir, pace, rules))).select(*needed)
+    finish(start(landing, save, output_dir, "delay_alerts", pace))
+    return alerts.read()
 
 
 class Bursts:
