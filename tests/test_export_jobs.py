@@ -11,22 +11,26 @@ from random import Random
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.builders import DAY, TEN, change, json_order, kitchen, order
-from tests.support import AS_IF_LARGE, assert_same_rows, by_definition, rows_of, settings, stopped_after
+from tests.builders import DAY, TEN, change, json_order, kitchen, order, write_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, by_definition, rows_moved, rows_of, settings, stopped_after
 from ticketrail import Rules
 from ticketrail.plans.export_loads import cursor_incremental_load, json_file_ingest, order_timings
 from ticketrail.plans.export_reports import (
+    backfill,
     backfill_reports,
     branch_report_full,
     late_order_restatement,
     report_csv_export,
     yesterday_report,
+    yesterday_timed_report,
 )
 from ticketrail.plans.listings import orders_newest_first
 from ticketrail.plans.order_tables import CurrentOrders, incremental_summary_refresh, latest_order_versions
+from ticketrail.plans.report_steps import summary_sorted
 from ticketrail.sources.tables import ORDER_CHANGES, POS_ORDERS
 from ticketrail.storage.tables import DatedTable
 
@@ -42,14 +46,14 @@ def test_rejected_rows_are_set_aside_with_their_reason(spark, data_dir_of, outpu
     timings = order_timings(spark, data_dir_of(pos_orders=rows), output_dir=output_dir)
 
     assert rows_of(timings, "order_ref") == [(1,)]
-    assert files_of(f"{output_dir}/order_timings", DAY)
-    aside = spark.read.parquet(f"{output_dir}/rejected_rows")
+    assert files_of(f"{output_dir}/order_timings/outcome=accepted", DAY)
+    aside = spark.read.parquet(f"{output_dir}/order_timings").where("outcome <> 'accepted'").select("set_aside.*")
     assert rows_of(aside, "order_ref", "reject_reason") == [(2, "bad_structure"), (3, "bad_timestamp")]
 
 
 def test_sorted_results_come_back_sorted(spark, awkward_dir):
     with settings(spark, AS_IF_LARGE):
-        for job in (branch_report_full, orders_newest_first):
+        for job in (branch_report_full, orders_newest_first, summary_sorted):
             keys = [row[:2] for row in job(spark, awkward_dir).collect()]
             assert keys == sorted(keys)
 
@@ -121,6 +125,45 @@ def test_a_backfill_resumes_and_then_has_nothing_to_do(spark, awkward_dir, outpu
     assert set(Path(output_dir).glob("*/business_date=*/part-*")) == published
 
 
+def test_a_repeated_backfill_stores_what_a_fresh_one_does(spark, data_dir_of, tmp_path):
+    def stored(folder: str, rows: list[dict]) -> list:
+        backfill(POS_ORDERS.read(spark, data_dir_of(pos_orders=rows)), str(tmp_path / folder), dates_per_step=2)
+        tables = ("summary", "valid_orders", "invalid_orders", "unreported_rows")
+        return [rows_of(spark.read.parquet(str(tmp_path / folder / name))) for name in tables]
+
+    staying = [order(1), order(2, branch=None), order(3, business_date="soon")]
+    stored("rerun", [*staying, order(4, meta=kitchen(TEN, None)), order(5, at=NEXT_TEN), order(6, business_date=None)])
+    # A time moves to the other column, one date is voided altogether, and an undated order gets its date.
+    corrected = [*staying, order(4, meta=kitchen(None, TEN)), order(5, at=NEXT_TEN, status=7), order(6)]
+    assert stored("rerun", corrected) == stored("fresh", corrected)
+
+
+def test_the_export_is_read_once_by_a_timing_load_and_by_an_unchanged_backfill(spark, data_dir_of, output_dir):
+    data_dir = data_dir_of(pos_orders=[*map(order, range(50)), order(branch=None)])
+    backfill_reports(spark, data_dir, output_dir=output_dir)
+    assert rows_moved(spark, lambda: backfill_reports(spark, data_dir, output_dir=output_dir)) == (51, 0)
+    assert rows_moved(spark, lambda: order_timings(spark, data_dir)) == (51, 51)
+
+
+def test_the_timed_report_of_one_day_replaces_only_that_day(spark, data_dir_of, output_dir):
+    def publish(as_of: str, *rows: dict) -> None:
+        yesterday_timed_report(spark, data_dir_of(pos_orders=list(rows)), as_of=as_of, output_dir=output_dir)
+
+    publish("2024-01-17", order(1, at=NEXT_TEN))
+    publish("2024-01-16", order(2), order(9, at=NEXT_TEN))
+    publish("2024-01-16", order(3, seconds=901), order(4, None), order(5, "B02", None))
+
+    summary = rows_of(spark.read.parquet(f"{output_dir}/summary"), "business_date", "% of delayed orders")
+    assert summary == [(DAY, 100.0), (NEXT_TEN.date(), 0.0)]
+    assert rows_of(spark.read.parquet(f"{output_dir}/timed_orders"), "order_ref") == [(1,), (3,), (4,)]
+
+
+def test_a_line_cannot_hide_leftovers_behind_an_end_mark(spark, data_dir_of):
+    # Crafted for the test: what follows the order closes the list that the parser wraps around it.
+    line = {"line_id": 1, "file_name": "a", "line_text": json.dumps(json_order()) + ',"ticketrail:end-of-json"] junk'}
+    assert rows_of(json_file_ingest(spark, data_dir_of(order_json_lines=[line])), "outcome") == [("corrupt",)]
+
+
 def test_a_restatement_rewrites_only_dates_with_late_rows(spark, data_dir_of, output_dir):
     on_time = [order(1, loaded_at=datetime(2024, 1, 16, 3)), order(2, at=NEXT_TEN)]
     assert late_order_restatement(spark, data_dir_of(pos_orders=on_time), output_dir=output_dir).isEmpty()
@@ -148,9 +191,9 @@ def test_a_second_csv_export_replaces_the_first(spark, data_dir_of, output_dir):
     assert (row["branch_name"], row["% of delayed orders"]) == (name, "0.0")
 
 
-def test_loading_a_json_file_again_replaces_its_rows(spark, tmp_path, output_dir):
+def test_loading_a_json_file_again_replaces_its_rows_but_not_those_of_a_namesake(spark, tmp_path, output_dir):
     def load(folder: str, **files: list[str]):
-        (tmp_path / folder).mkdir()
+        (tmp_path / folder).mkdir(exist_ok=True)
         for name, lines in files.items():
             (tmp_path / folder / f"{name} +1.jsonl").write_text("\n".join(lines))
         return json_file_ingest(spark, "", lines_dir=str(tmp_path / folder), output_dir=output_dir)
@@ -160,9 +203,10 @@ def test_loading_a_json_file_again_replaces_its_rows(spark, tmp_path, output_dir
     outcomes = load("first", a=lines, b=[json.dumps(json_order(4))])
     assert rows_of(outcomes, "outcome") == [("bad_structure",), ("corrupt",), ("valid",), ("valid",)]
 
-    load("second", a=[json.dumps(json_order(1, at=NEXT_TEN)), lines[1]])
+    load("first", a=[json.dumps(json_order(1, at=NEXT_TEN)), lines[1]])
+    load("second", a=[json.dumps(json_order(5))])
     timings = spark.read.parquet(f"{output_dir}/file_timings")
-    assert rows_of(timings, "order_ref", "business_date") == [(1, NEXT_TEN.date()), (4, DAY)]
+    assert rows_of(timings, "order_ref", "business_date") == [(1, NEXT_TEN.date()), (4, DAY), (5, DAY)]
     quarantine = spark.read.parquet(f"{output_dir}/quarantined_lines")
     assert rows_of(quarantine, "file_name", "line_text", "reason") == [("a +1.jsonl", lines[1], "corrupt")]
 
@@ -223,9 +267,17 @@ def test_a_refresh_withdraws_moved_orders_and_leaves_other_dates(spark, data_dir
     assert files_of(f"{output_dir}/branch_summary", date(2024, 1, 10)) == untouched
 
 
-@pytest.mark.parametrize("writes", [1, 3, 4])
+def test_a_refresh_takes_a_file_that_lands_late_with_older_changes(spark, tmp_path, output_dir):
+    def total_after(*changes: dict) -> list[tuple]:
+        data_dir = write_tables(tmp_path / "data", order_changes=list(changes))
+        return rows_of(incremental_summary_refresh(spark, data_dir, output_dir=output_dir), "total_orders")
+
+    assert [total_after(change(2, 2, 60)), total_after(change(1, 1, 0))] == [[(1,)], [(2,)]]
+
+
+@pytest.mark.parametrize("writes", [2, 6, 7, 8])
 def test_a_refresh_resumes_without_counting_twice(spark, awkward_dir, output_dir, writes):
-    with stopped_after(DatedTable, "_write", writes):
+    with stopped_after(DataFrameWriter, "parquet", writes):
         incremental_summary_refresh(spark, awkward_dir, output_dir=output_dir)
     summary = incremental_summary_refresh(spark, awkward_dir, batches=1, output_dir=output_dir)
     assert_same_rows(summary, by_definition("incremental_summary_refresh", awkward_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 from itertools import batched
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
-from ticketrail.functions.measures import valid_count, zero_filled
+from ticketrail.functions.measures import zero_filled
 from ticketrail.operators.summary import (
     BRANCH,
     FULL,
@@ -39,14 +40,16 @@ from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.tables import POS_ORDERS
 from ticketrail.storage import files
 from ticketrail.storage.csv_sheets import read_sheet, write_sheet
-from ticketrail.storage.tables import distinct_dates, on_dates, write_table
-from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
+from ticketrail.storage.tables import DatedTable, Dates, distinct_dates, fingerprint, no_rows, on_dates
+from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder, shared_folder
 
 log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = date(2024, 4, 8)
 SHEET_TITLES = {"valid_orders": "Valid Orders", "invalid_orders": "Invalid Orders"}
 
+# In the ledger: this date has a report, but the next backfill must publish it again.
+_UNCHECKED = "unchecked"
 _REPORT_INPUT = (*TIMING_COLUMNS, "centiminutes", "is_delayed", "created_at")
 
 
@@ -69,56 +72,63 @@ def yesterday_report(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish the report of the day before ``as_of``, replacing that date and touching no other."""
-    day = times.day_before(as_of)
-    export = select_orders(POS_ORDERS.read(spark, data_dir), business_date=day)
-    orders = checkpoint(accepted(classify_export(export, rules)).select(*_REPORT_INPUT))
-    store = ReportStore(orders, output_folder(spark, output_dir, "yesterday_report"))
+    output_dir = output_folder(spark, output_dir, "yesterday_report")
+    return publish_day(POS_ORDERS.read(spark, data_dir), times.day_before(as_of), output_dir, FULL, rules)
+
+
+def yesterday_timed_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date | str = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish the report of the timed orders of the day before ``as_of``, and touch no other date."""
+    output_dir = output_folder(spark, output_dir, "yesterday_timed_report")
+    return publish_day(POS_ORDERS.read(spark, data_dir), times.day_before(as_of), output_dir, TIMED, rules)
+
+
+def publish_day(
+    export: DataFrame, day: date, output_dir: str, edition: Edition = FULL, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Replace one date's report and return its summary. Without a valid order, write nothing and say why."""
+    orders = accepted(classify_export(select_orders(export, business_date=day), rules))
+    orders = checkpoint(orders.select(*_REPORT_INPUT))
+    store = ReportStore(orders, output_dir, edition)
     if timed(orders).isEmpty():
         reason = "it has no accepted orders" if orders.isEmpty() else "none of its orders has a duration"
         log.warning("No report was written for %s: %s.", day, reason)
         return store.read_summary(dates=[])
-    publish_changed_dates(orders, store, force=True)
+    _write_ledger(store, _read_ledger(store) | {day: _UNCHECKED})
+    store.replace_dates(orders, [day])
     return store.read_summary([day])
 
 
-def publish_changed_dates(
-    orders: DataFrame, store: ReportStore, *, force: bool = False, dates_per_step: int = 92
-) -> list[date]:
-    """Publish each reportable date whose orders differ from its stored report's; return those dates.
-
-    A ledger beside the tables holds a fingerprint of every fully published date. A date leaves the ledger
-    before it is rewritten and returns once all tables have it, so a restart redoes only the step that
-    was cut short. ``orders`` is read many times and should be checkpointed.
-    """
-    ledger = _read_ledger(store)
-    fingerprints = _fingerprints(orders, store)
-    changed = sorted(day for day, mark in fingerprints.items() if force or ledger.get(day) != mark)
-    for dates in batched(changed, dates_per_step):
-        ledger = {day: mark for day, mark in ledger.items() if day not in dates}
-        _write_ledger(store, ledger)
-        store.replace_dates(orders.where(on_dates("business_date", dates)), dates)
-        ledger.update({day: fingerprints[day] for day in dates})
-        _write_ledger(store, ledger)
-    log.info("Published %d dates; %d were up to date.", len(changed), len(fingerprints) - len(changed))
-    return changed
-
-
 def backfill(
-    export: DataFrame, output_dir: str, edition: Edition = FULL, rules: Rules = DEFAULT_RULES
+    export: DataFrame, output_dir: str, edition: Edition = FULL, rules: Rules = DEFAULT_RULES, dates_per_step: int = 92
 ) -> ReportStore:
-    """Bring the report of every business date in ``export`` up to date.
+    """Bring every business date that ``export`` covers up to date; one that no longer reports is emptied.
 
     Rejected rows and those without a readable date belong to no report and go to ``unreported_rows``.
-    """
-    rows = classify_export(export, rules)
-    reason = F.coalesce("reject_reason", F.when(F.col("business_date").isNull(), "undated"))
-    unreported = F.when(F.col("reject_reason").isNotNull(), F.struct(*SET_ASIDE_COLUMNS)).alias("unreported")
-    rows = checkpoint(rows.withColumn("reject_reason", reason).select(*_REPORT_INPUT, unreported))
 
-    is_reported = F.col("unreported").isNull()
-    write_table(rows.where(~is_reported).select("unreported.*"), f"{output_dir}/unreported_rows")
-    store = ReportStore(rows, output_dir, edition)
-    publish_changed_dates(rows.where(is_reported), store)
+    A ledger beside the tables holds a fingerprint of the raw rows of every fully published date, so unchanged
+    dates cost one scan and are neither parsed nor copied. A date loses its fingerprint before it is rewritten
+    and gets the new one once all tables have it, so a restart redoes only the step that was cut short.
+    """
+    store = _report_store(export, output_dir, edition, rules)
+    ledger, fingerprints = _read_ledger(store), _fingerprints(export, rules)
+    changed = sorted((day for day, mark in fingerprints.items() if ledger.get(day) != mark), key=str)
+    steps = list(batched(changed, dates_per_step))
+    if steps:
+        with files.staging_folder(store.spark, shared_folder(store.spark)) as folder:
+            staged = _staged_by_step(export, steps, folder, rules)
+            for number, dates in enumerate(steps):
+                _write_ledger(store, ledger | dict.fromkeys(dates, _UNCHECKED))
+                _publish_step(staged.where(F.col("step") == number), dates, store)
+                ledger |= {day: fingerprints[day] for day in dates}
+                _write_ledger(store, ledger)
+    log.info("Published %d dates; %d were up to date.", len(changed), len(fingerprints) - len(changed))
     return store
 
 
@@ -151,18 +161,17 @@ def late_order_restatement(
     A date's first report holds what had landed by ``first_run_hour`` UTC of the next day. It is written
     for dates that have no report yet; then only the dates with later rows are replaced.
     """
-    orders = checkpoint(dated(read_accepted(spark, data_dir, rules)).select(*_REPORT_INPUT, "loaded_at"))
-    first_run = times.midnight_after(F.col("business_date")) + F.lit(first_run_hour).cast("interval hour")
-    in_time = orders.where(F.col("loaded_at") <= first_run)
-    first_dates = distinct_dates(dates_with_report(in_time), "business_date")
-
-    store = ReportStore(orders, output_folder(spark, output_dir, "late_order_restatement"))
-    unpublished = first_dates - _read_ledger(store).keys()
-    publish_changed_dates(in_time.where(on_dates("business_date", unpublished)), store)
-    publish_changed_dates(orders, store)
-
-    key = ["business_date", *BRANCH]
-    first = full_summary(in_time.where(on_dates("business_date", first_dates)), ["business_date"])
+    export, output_dir = POS_ORDERS.read(spark, data_dir), output_folder(spark, output_dir, "late_order_restatement")
+    first_run = times.midnight_after(F.col("day")) + F.lit(first_run_hour).cast("interval hour")
+    in_time = _with_day(export).where(F.col("loaded_at") <= first_run)
+
+    published = _read_ledger(_report_store(export, output_dir, FULL, rules))
+    backfill(in_time.where(~on_dates("day", published)), output_dir, FULL, rules)
+    store = backfill(export, output_dir, FULL, rules)
+
+    key, first_orders = ["business_date", *BRANCH], accepted(classify_export(in_time, rules))
+    first_dates = distinct_dates(dates_with_report(first_orders), "business_date")
+    first = full_summary(first_orders.where(on_dates("business_date", first_dates)), ["business_date"])
     compared = store.read_summary().alias("now").join(first.alias("first"), key, "left")
     return compared.select(
         *key,
@@ -202,22 +211,53 @@ def report_csv_export(
     return reduce(DataFrame.unionByName, sheets).select("sheet", *TIMING_COLUMNS)
 
 
-def _fingerprints(orders: DataFrame, store: ReportStore) -> dict[date, str]:
-    """For each date with a valid order, a digest of its orders that does not depend on their order."""
-    digest = F.xxhash64(*store.detail_columns, "is_delayed").cast("decimal(19,0)")
-    per_date = (
-        dated(orders)
-        .groupBy("business_date")
-        .agg(F.sum(digest).cast("string").alias("mark"), valid_count().alias("valid_orders"))
-    )
-    return {row.business_date: row.mark for row in per_date.where(F.col("valid_orders") > 0).collect()}
+def _report_store(export: DataFrame, output_dir: str, edition: Edition, rules: Rules) -> ReportStore:
+    template = no_rows(export.sparkSession, classify_export(export, rules).select(*_REPORT_INPUT).schema)
+    return ReportStore(template, output_dir, edition)
+
+
+def _with_day(export: DataFrame) -> DataFrame:
+    return export.withColumn("day", times.parse_date(F.col("business_date")))
+
+
+def _fingerprints(export: DataFrame, rules: Rules) -> dict[date | None, str]:
+    """For each date that has rows of any status, a digest of all that its report depends on."""
+    raw = ("reference", "status", "subtotal_price", "created_at", "account_id", "branch_key", "loaded_at", "branch")
+    nested = ("branch.reference", "meta.pos.kitchen_received_at", "meta.pos.kitchen_done_at")
+    per_date = _with_day(export).groupBy("day").agg(fingerprint("business_date", *raw, *nested))
+    return {day: f"{mark} {rules.status} {rules.threshold_minutes:g} {rules.zone}" for day, mark in per_date.collect()}
+
+
+def _staged_by_step(export: DataFrame, steps: Sequence[Dates], folder: str, rules: Rules) -> DataFrame:
+    """Parse the rows of the steps' dates once, into a folder for each ``step``."""
+    if all(None not in dates for dates in steps):
+        export = export.where(F.col("business_date").isin([day.isoformat() for dates in steps for day in dates]))
+    step = F.coalesce(*(F.when(on_dates("day", dates), number) for number, dates in enumerate(steps)))
+    rows = classify_export(_with_day(export).withColumn("step", step).dropna(subset="step"), rules)
+    rows = rows.withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.col("day").isNull(), "undated")))
+    unreported = F.when(F.col("reject_reason").isNotNull(), F.struct(*SET_ASIDE_COLUMNS)).alias("unreported")
+    rows = rows.select(*_REPORT_INPUT, unreported, "step")
+    rows.write.mode("append").partitionBy("step").parquet(folder)
+    return export.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _publish_step(rows: DataFrame, dates: Dates, store: ReportStore) -> None:
+    orders = rows.where(F.col("unreported").isNull())
+    unreported = rows.where(F.col("unreported").isNotNull()).select("unreported.*", "business_date")
+    aside = DatedTable(store.spark, f"{store.folder}/unreported_rows", unreported.schema)
+
+    def publish() -> None:
+        reporting = distinct_dates(dates_with_report(orders), "business_date")
+        store.replace_dates(orders.where(on_dates("business_date", reporting)), dates)
+
+    in_parallel(store.spark, [publish, lambda: aside.replace_dates(unreported, dates)])
 
 
-def _read_ledger(store: ReportStore) -> dict[date, str]:
+def _read_ledger(store: ReportStore) -> dict[date | None, str]:
     ledger = files.read_note(store.spark, f"{store.folder}/published_dates.json") or {}
-    return {date.fromisoformat(day): mark for day, mark in ledger.items()}
+    return {date.fromisoformat(day) if day else None: mark for day, mark in ledger.items()}
 
 
-def _write_ledger(store: ReportStore, ledger: dict[date, str]) -> None:
-    content = {day.isoformat(): mark for day, mark in sorted(ledger.items())}
+def _write_ledger(store: ReportStore, ledger: dict[date | None, str]) -> None:
+    content = dict(sorted((day.isoformat() if day else "", mark) for day, mark in ledger.items()))
     files.write_note(store.spark, f"{store.folder}/published_dates.json", content)
