@@ -17,9 +17,9 @@ from pyspark.sql import DataFrameWriter
 
 from tests.builders import DAY, json_order, page_body, pages_of, response, run
 from tests.support import rows_of, stopped_after
-from ticketrail.plans import refetch
 from ticketrail.plans.daily_report import daily_report_full
 from ticketrail.plans.page_loads import next_fetch_cursors
+from ticketrail.plans.refetch import refetch_incomplete_days
 from ticketrail.quality.fetch_audits import refetch_plan
 from ticketrail.sources import api_client
 from ticketrail.sources.api_client import PATIENT, SINGLE_TRY, OrderApi, http_get, token_from_environment
@@ -155,7 +155,10 @@ def test_a_stopped_fetch_resumes_and_feeds_the_daily_report(spark, output_dir):
         fetch_previous_day(accounts, api, output_dir, STARTED_AT)
     requests = fetch_previous_day(accounts, api, output_dir, STARTED_AT)
 
-    assert rows_of(requests.groupBy("account_id").count()) == [(1, 2), (2, 530), (3, 150)]
+    # The throttled account has its first leg of 50 pages, and the patience of the second attempt at the job.
+    throttled_requests = 3 * (50 + PATIENT.patience_pages)
+    assert rows_of(requests.groupBy("account_id").count()) == [(1, 2), (2, 530), (3, throttled_requests)]
+    assert rows_of(requests.dropna(subset="failure").select("account_id", "failure").distinct()) == [(3, "throttled")]
     summary = daily_report_full(spark, output_dir)
     assert rows_of(summary, "account_id", "business_date", "total_orders") == [(1, DAY, 2), (2, DAY, 530)]
 
@@ -167,16 +170,14 @@ def test_a_top_up_asks_only_beyond_the_cursor_of_complete_runs(spark, data_dir_o
 
     fetch_days(next_fetch_cursors(spark, data_dir), echo, output_dir, STARTED_AT)
 
-    ((url,),) = rows_of(spark.read.parquet(f"{output_dir}/api_responses.parquet"), "body")
+    ((url,),) = rows_of(spark.read.parquet(f"{output_dir}/top_ups/api_responses.parquet"), "body")
     assert dict(parse_qsl(urlsplit(url).query))["filter[reference_after]"] == "7"
 
 
 def test_a_refetch_completes_the_log(spark, data_dir_of):
     responses = [*pages_of(1, [json_order()]), response(2, 1, status=504)]
     data_dir = data_dir_of(fetch_runs=[run(1), run(2, account_id=2)], api_responses=responses)
-    with patch.object(refetch, "OrderApi", lambda _base_url: api_with({2: 2})):
-        requests = refetch.refetch_incomplete_days(
-            spark, data_dir, base_url=BASE_URL, started_at=STARTED_AT.isoformat(), output_dir=data_dir
-        )
+    service = {"base_url": BASE_URL, "connect": lambda *_: api_with({2: 2})}
+    requests = refetch_incomplete_days(spark, data_dir, started_at=str(STARTED_AT), output_dir=data_dir, **service)
     assert rows_of(requests, "account_id", "page", "status_code") == [(2, 1, 200), (2, 2, 200)]
     assert refetch_plan(spark, data_dir).isEmpty()

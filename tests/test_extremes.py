@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 from tests.builders import change, json_order, kitchen, order, page_body, response, run, write_tables
-from tests.support import assert_same_rows
+from tests.support import FETCHING_JOBS, assert_same_rows
 from ticketrail.jobs import JOBS
 from ticketrail.streaming.runner import Pace
 
@@ -50,7 +50,7 @@ def test_every_job_survives_extreme_values(spark, tmp_path):
             return f"{name}: {str(error)[:200]} {str(error)[-200:]}"
         return None
 
-    names = [name for name, job in JOBS.items() if not job.__module__.endswith(("fetch", "report_steps"))]
+    names = {name for name, job in JOBS.items() if not job.__module__.endswith("report_steps")} - FETCHING_JOBS
     with ThreadPoolExecutor(5) as pool:
         errors = list(filter(None, pool.map(error_of, names)))
     assert not errors, "\n".join(errors)

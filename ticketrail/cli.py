@@ -13,27 +13,46 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
-from ticketrail.jobs import JOBS, Job
+from ticketrail.jobs import COMMANDS, Job
 from ticketrail.session import build_session
 
-_CONVERTERS: dict[str, Callable[[str], Any]] = {"int": int, "float": float, "date": date.fromisoformat}
+_CONVERTERS: dict[str, Callable[[str], Any]] = {
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "bool": lambda text: bool(("false", "true").index(text.lower())),
+}
+
+_PYTHON_ONLY = ("connect",)
 
 _HELP = {
     "as_of": "the date of the run; the day before it is reported",
+    "attempts": "tries per page while the API answers 429",
     "base_url": "address of the order API",
     "batches": "how many batches to apply the waiting changes in",
     "cursor": "the last order number already seen",
     "cutoff": "the first business date that is not learnt from",
     "files_per_batch": "the most new files in one micro-batch",
     "first_run_hour": "the UTC hour at which a date's first report runs",
+    "forgotten_after_minutes": "how long a ticket counts as open if it is not done",
+    "highest_price": "higher prices enter the model as this one",
     "interval": "keep running and look for new files this often, such as '5 minutes'",
     "lines_dir": "read the JSON-lines files in this folder instead of the table",
+    "load_limit": "the most that the log of a kitchen's load may differ from its usual one",
+    "longest_minutes": "longer durations enter the fit as this one",
+    "lowest_price": "lower prices enter the model as this one",
     "output_dir": "folder of this job's stored tables",
     "partial_runs": "publish, hold or fail",
+    "patience_pages": "throttled pages to try beyond the last known one before a run stalls",
+    "pause_seconds": "wait between pages",
     "seed": "seed of the random draws",
+    "shortest_minutes": "shorter durations enter the fit as this one",
     "size": "orders to draw per branch",
+    "skip_throttled_pages": "true to go on after a page that stayed rate limited",
+    "spike_factor": "days above this multiple of a branch's median count as the median; inf for none",
     "started_at": "the scheduled UTC start as ISO text; repeat it to resume",
     "status": "the order status that is reported",
+    "target_bytes": "the file size to merge toward",
     "threshold_minutes": "orders that take longer are delayed",
     "vendor_key": "the object under a JSON order's meta that holds the kitchen times",
     "zone": "IANA name of the local time zone",
@@ -44,7 +63,7 @@ def build_parser() -> ArgumentParser:
     """A subcommand for every job."""
     parser = ArgumentParser("ticketrail", description="Kitchen service-time reporting on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
@@ -58,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save or preview its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job = JOBS[options["job"]]
+    job = COMMANDS[options["job"]]
     try:
         settings = {setting.name: _value(setting, options) for setting in _settings(job)}
     except ValueError as error:
@@ -75,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _settings(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
-    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+    return [one for one in parameters if one.kind is one.KEYWORD_ONLY and one.name not in _PYTHON_ONLY]
 
 
 def _add_options(command: ArgumentParser, name: str, annotation: str, default: Any) -> None:

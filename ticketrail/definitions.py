@@ -21,18 +21,27 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """A job's result as one self-contained statement over the input tables."""
-    parts = TopologicalSorter(_dependencies(name)).static_order()
-    tables = ",\n".join(f"{part} AS (\n{_text(part)})" for part in parts)
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return with_dependencies(_text(name))
 
 
-def _dependencies(name: str) -> dict[str, list[str]]:
-    lines = (line for line in _text(name).splitlines() if line.startswith(_USES))
-    graph = {name: [used for line in lines for used in line.removeprefix(_USES).split(", ")]}
-    for used in graph[name]:
-        graph |= _dependencies(used)
+def with_dependencies(statement: str) -> str:
+    """A statement preceded by all the statements that it uses."""
+    parts = [*TopologicalSorter(_dependencies(statement)).static_order()]
+    tables = "".join(f"{part} AS (\n{_text(part)}),\n" for part in parts)
+    return f"WITH {tables}result AS (\n{statement})\nSELECT * FROM result"
+
+
+def _dependencies(statement: str) -> dict[str, list[str]]:
+    graph = {}
+    for name in _used_by(statement):
+        graph |= {name: _used_by(_text(name))} | _dependencies(_text(name))
     return graph
 
 
+def _used_by(statement: str) -> list[str]:
+    lines = (line for line in statement.splitlines() if line.startswith(_USES))
+    return [used for line in lines for used in line.removeprefix(_USES).split(", ")]
+
+
 def _text(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")

@@ -19,6 +19,7 @@ from ticketrail.models import (
     shrinkage,
 )
 from ticketrail.plans import (
+    compaction,
     daily_report,
     digest,
     export_loads,
@@ -29,6 +30,7 @@ from ticketrail.plans import (
     page_loads,
     refetch,
     report_steps,
+    scheduled,
 )
 from ticketrail.quality import export_audits, fetch_audits, labels, reconciliation, schema_drift
 from ticketrail.sources import api_fetch
@@ -37,6 +39,8 @@ from ticketrail.streaming import changes, export_lag, kitchen_alerts, orders, re
 Job = Callable[..., DataFrame]
 
 _ALL: tuple[Job, ...] = (
+    scheduled.fetch_and_report,
+    scheduled.cursor_top_up_report,
     daily_report.daily_report_full,
     daily_report.daily_report_timed,
     api_fetch.live_order_fetch,
@@ -50,9 +54,11 @@ _ALL: tuple[Job, ...] = (
     export_loads.json_file_ingest,
     export_loads.cursor_incremental_load,
     export_loads.union_order_sources,
+    compaction.compact_timing_table,
     export_reports.branch_report_full,
     export_reports.branch_report_timed,
     export_reports.yesterday_report,
+    export_reports.yesterday_timed_report,
     export_reports.backfill_reports,
     export_reports.backfill_timed_reports,
     export_reports.late_order_restatement,
@@ -162,3 +168,5 @@ _ALL: tuple[Job, ...] = (
     report_steps.report_sink_timed,
 )
 JOBS = {job.__name__: job for job in _ALL}
+# Compaction can also run alone. Its data folder is then a stored table rather than the input tables.
+COMMANDS = JOBS | {"compact_stored_table": compaction.compact_stored_table}

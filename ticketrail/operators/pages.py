@@ -57,9 +57,14 @@ class Harvest:
     pages: DataFrame
     elements: DataFrame
 
-    def kept_orders(self) -> DataFrame:
-        """The accepted and rejected orders on kept pages, with their page and run."""
-        return on_pages(self.elements, kept(self.pages))
+    def kept_orders(self, *page_columns: str) -> DataFrame:
+        """The accepted and rejected orders on kept pages, with their page, their run and any more page columns."""
+        return on_pages(self.elements, kept(self.pages), *page_columns)
+
+    def union(self, other: Harvest) -> Harvest:
+        """This harvest together with one of other runs."""
+        parts = zip((self.runs, self.pages, self.elements), (other.runs, other.pages, other.elements))
+        return Harvest(*(own.unionByName(more) for own, more in parts))
 
     def pages_with(self, *aggregates: Column) -> DataFrame:
         """All visited pages with aggregates of the accepted orders in their body; null without any."""
@@ -117,8 +122,9 @@ def visit_pages(runs: DataFrame, decoded: DataFrame, policy: FetchPolicy = PATIE
     """One row per run and visited page, with its ``outcome`` and the decoded response that answered it.
 
     Rows also carry the run's ``account_id``, ``started_at`` and the date it asked for, ``run_date``.
+    ``decoded`` is read twice and should be checkpointed.
     """
-    pages = checkpoint(_page_answers(runs, decoded, policy))
+    pages = _page_answers(runs, decoded, policy)
     outcome = F.col("outcome")
     is_last = is_kept() & (F.col("current_page") >= F.col("last_page"))
     ends = (
@@ -160,18 +166,18 @@ def by_run(pages: DataFrame) -> GroupedData:
     return pages.groupBy("run_id", "account_id", F.col("run_date").alias("business_date"), "started_at")
 
 
-def on_pages(elements: DataFrame, pages: DataFrame) -> DataFrame:
+def on_pages(elements: DataFrame, pages: DataFrame, *page_columns: str) -> DataFrame:
     """The elements that are on one of ``pages``, with their page and run.
 
     The join key is a single response, so a long run is spread like any other and needs no salt.
     """
-    origin = pages.select(*RESPONSE, "page", "account_id", "run_date", "started_at")
+    origin = pages.select(*RESPONSE, "page", "account_id", "run_date", "started_at", *page_columns)
     return lookup(elements, origin, RESPONSE, "inner", salts=1)
 
 
 def read_pages(spark: SparkSession, data_dir: str, policy: FetchPolicy = PATIENT) -> DataFrame:
     """The visited pages of every fetch run in ``data_dir``, without a look at their orders."""
-    decoded = decode_responses(API_RESPONSES.read(spark, data_dir))
+    decoded = checkpoint(decode_responses(API_RESPONSES.read(spark, data_dir)).select("run_id", "page", *_ANSWER))
     return visit_pages(FETCH_RUNS.read(spark, data_dir), decoded, policy)
 
 

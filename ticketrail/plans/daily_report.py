@@ -87,34 +87,45 @@ def publish_run_reports(
     the job can be given one day's runs or all of history, and be repeated.
     """
     spark = fetched.runs.sparkSession
-    problem_pages = not_kept(fetched.pages).withColumnRenamed("run_date", "business_date")
-    if partial_runs == "fail" and (problem := problem_pages.first()):
+    if partial_runs == "fail" and (problem := not_kept(fetched.pages).first()):
         raise RuntimeError(f"page {problem.page} of run {problem.run_id} was {problem.outcome}")
 
     published = DatedTable(spark, f"{output_dir}/published_runs", FETCH_RUNS.schema)
-    offered = _reporting_runs(fetched, complete_only=partial_runs == "hold")
-    winners = checkpoint(_not_superseded(offered, published.recovered()))
-    winning_pages = lookup(kept(fetched.pages), winners.select("run_id"), ["run_id"], "left_semi")
-
-    # A report is filed under the date that its run asked for, whatever date an order claims.
-    dates = {"order_business_date": F.col("business_date"), "business_date": F.col("run_date")}
-    orders = checkpoint(on_pages(accepted(fetched.elements), winning_pages).withColumns(dates))
-
-    extra = ("order_business_date", *AS_FETCHED)
-    store = ReportStore(orders, output_dir, edition, (*REPORT_KEY, "run_id"), extra, AS_FETCHED)
-    problems = DatedTable(spark, f"{output_dir}/page_problems", PAGE_PROBLEMS_SCHEMA)
-    in_parallel(
+
+    def publish() -> ReportStore:
+        offered = _reporting_runs(fetched, complete_only=partial_runs == "hold")
+        winners = checkpoint(_not_superseded(offered, published.recovered()))
+        winning_pages = checkpoint(kept(fetched.pages).join(winners, "run_id", "left_semi"))
+        orders = filed_by_run(on_pages(accepted(fetched.elements), winning_pages))
+        extra = ("order_business_date", *AS_FETCHED)
+        store = ReportStore(orders, output_dir, edition, (*REPORT_KEY, "run_id"), extra, AS_FETCHED)
+        scope = winners.select(*REPORT_KEY)
+        in_parallel(spark, [lambda: store.replace(orders, scope), lambda: published.replace(winners, scope)])
+        return store
+
+    store, *_ = in_parallel(
         spark,
         [
-            lambda: store.replace(orders, winners.select(*REPORT_KEY)),
-            lambda: published.upsert(winners, REPORT_KEY),
-            lambda: problems.replace(problem_pages, fetched.runs.select("business_date", "run_id")),
-            lambda: quarantine_orders(fetched, output_dir),
+            publish,
+            lambda: record_page_problems(fetched, output_dir),
+            lambda: quarantine_orders(fetched.kept_orders(), fetched.runs, output_dir),
         ],
     )
     return store.read_summary()
 
 
+def filed_by_run(orders: DataFrame) -> DataFrame:
+    """A report is filed under the date that its run asked for, whatever date an order claims."""
+    return orders.withColumns({"order_business_date": F.col("business_date"), "business_date": F.col("run_date")})
+
+
+def record_page_problems(fetched: Harvest, output_dir: str) -> None:
+    """Store the visited pages that were not kept, in place of the same runs' earlier ones."""
+    table = DatedTable(fetched.runs.sparkSession, f"{output_dir}/page_problems", PAGE_PROBLEMS_SCHEMA)
+    problems = not_kept(fetched.pages).withColumnRenamed("run_date", "business_date")
+    table.replace(problems, fetched.runs.select("business_date", "run_id"))
+
+
 def _checked_output(spark: SparkSession, data_dir: str, output_dir: str | None, partial_runs: str) -> str:
     if partial_runs not in PARTIAL_RUN_CHOICES:
         raise ValueError(f"partial_runs must be one of {PARTIAL_RUN_CHOICES}, got {partial_runs!r}")

@@ -24,11 +24,10 @@ def paged_order_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("run_id", "page", "outcome", "attempt", "status_code", last_page, orders_seen)
 
 
-def quarantine_orders(fetched: Harvest, output_dir: str) -> DatedTable:
-    """Store the rejected orders of a harvest with ``order_json``, in place of its runs' earlier ones."""
-    spark = fetched.runs.sparkSession
-    table = DatedTable(spark, f"{output_dir}/rejected_orders", QUARANTINE_SCHEMA, "run_date")
-    table.replace(rejected(fetched.kept_orders()), _run_scope(fetched.runs))
+def quarantine_orders(kept_orders: DataFrame, runs: DataFrame, output_dir: str) -> DatedTable:
+    """Store the rejected ones of the runs' orders with their ``order_json``, in place of the runs' earlier ones."""
+    table = DatedTable(runs.sparkSession, f"{output_dir}/rejected_orders", QUARANTINE_SCHEMA, "run_date")
+    table.replace(rejected(kept_orders), _run_scope(runs))
     return table
 
 
@@ -37,8 +36,9 @@ def page_order_timings(
 ) -> DataFrame:
     """Extract the timing of every usable order on a kept page, and quarantine the others."""
     fetched = read_harvest(spark, data_dir, rules, [*TIMING_COLUMNS, "order_json"])
-    quarantine_orders(fetched, output_folder(spark, output_dir, "page_order_timings"))
-    return accepted(fetched.kept_orders()).select(*POSITION, *TIMING_COLUMNS)
+    orders = fetched.kept_orders()
+    quarantine_orders(orders, fetched.runs, output_folder(spark, output_dir, "page_order_timings"))
+    return accepted(orders).select(*POSITION, *TIMING_COLUMNS)
 
 
 def rejected_orders(
@@ -46,7 +46,7 @@ def rejected_orders(
 ) -> DataFrame:
     """Quarantine the fetched orders that cannot be used, and list each with the first rule it breaks."""
     fetched = read_harvest(spark, data_dir, rules, ["order_ref", "order_json"])
-    table = quarantine_orders(fetched, output_folder(spark, output_dir, "rejected_orders"))
+    table = quarantine_orders(fetched.kept_orders(), fetched.runs, output_folder(spark, output_dir, "rejected_orders"))
     return table.read().select(*POSITION, "order_ref", "reject_reason")
 
 
@@ -96,7 +96,8 @@ def cursors_after(fetched: Harvest) -> DataFrame:
 def next_fetch_cursors(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give the order number above which each account and date can be topped up without a full fetch.
 
-    Pass the result to ``fetch_days``, and combine what it lands through ``merge_partial_runs``.
+    Pass the result to ``fetch_days``. It lands such runs in the subfolder ``top_ups``, so that none is taken for
+    a whole day; give that folder to ``merge_partial_runs`` as well to add their orders.
     """
     return cursors_after(read_harvest(spark, data_dir, rules, ["order_ref"]))
 

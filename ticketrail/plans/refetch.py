@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketrail.functions import times
 from ticketrail.quality.fetch_audits import refetch_plan
 from ticketrail.rules import DEFAULT_RULES, Rules
-from ticketrail.sources.api_client import OrderApi
+from ticketrail.sources.api_client import PATIENT, Connect, OrderApi
 from ticketrail.sources.api_fetch import fetch_days
 from ticketrail.storage.workspace import output_folder
 
@@ -18,6 +18,7 @@ def refetch_incomplete_days(
     *,
     base_url: str,
     started_at: str,
+    connect: Connect = OrderApi,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -26,6 +27,6 @@ def refetch_incomplete_days(
     Each new run starts at page 1, because pages will have shifted since the broken one and a report is
     built from a single run. With the data folder as ``output_dir``, the next daily report picks them up.
     """
-    api, start = OrderApi(base_url), times.as_utc(started_at)
+    api, start = connect(base_url, PATIENT), times.as_utc(started_at)
     output_dir = output_folder(spark, output_dir, "refetch_incomplete_days")
     return fetch_days(refetch_plan(spark, data_dir), api, output_dir, start, rules)

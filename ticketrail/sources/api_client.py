@@ -12,12 +12,13 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from http.client import HTTPException
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode, urlsplit
 from urllib.request import Request, urlopen
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,11 +38,18 @@ class FetchPolicy:
         attempts: Tries per page while the API answers 429.
         pause_seconds: Wait between pages. After a 429 it doubles with every attempt.
         skip_throttled_pages: Go on after a page that stayed rate limited, instead of ending the run.
+        patience_pages: How many such pages in a row to try beyond the last that is known to exist. The run is
+            then reported as failed, and goes on from there when the job is repeated.
     """
 
     attempts: int
     pause_seconds: float
     skip_throttled_pages: bool
+    patience_pages: int = 200
+
+    def __post_init__(self) -> None:
+        if min(self.attempts, self.patience_pages) < 1 or self.pause_seconds < 0:
+            raise ValueError("attempts and patience_pages must be at least 1, and pause_seconds at least 0")
 
     def backoff_seconds(self, attempt: int) -> float:
         """The wait after an attempt, counted from 1, that was rate limited."""
@@ -106,9 +114,24 @@ class OrderApi:
     sleep: Callable[[float], None] = time.sleep
 
     def __post_init__(self) -> None:
-        if urlsplit(self.base_url).scheme not in ("http", "https"):
+        address = urlsplit(self.base_url)
+        if address.scheme not in ("http", "https") or not address.hostname:
             raise ValueError(f"base_url must be an http(s) address, got {self.base_url!r}")
 
+    def has_token(self, account_id: int) -> bool:
+        try:
+            return bool(self.token_for(account_id))
+        except LookupError:
+            return False
+
+    def equip(self, legs: DataFrame) -> DataFrame:
+        """Where a service that differs by account or run joins what it needs to the planned page ranges."""
+        return legs
+
+    def for_leg(self, leg: Mapping[str, Any]) -> OrderApi:
+        """The client for one row of ``equip``."""
+        return self
+
     def walk(
         self,
         account_id: int,
@@ -155,6 +178,10 @@ class OrderApi:
                 self.sleep(self.policy.backoff_seconds(attempt))
 
 
+# Makes the client for an address and a policy. Jobs take one so that tokens and transport can come from anywhere.
+Connect = Callable[[str, FetchPolicy], OrderApi]
+
+
 def _page_numbers(body: str | None) -> tuple[int, int] | tuple[None, None]:
     """The current and last page of a well-formed body."""
     try:

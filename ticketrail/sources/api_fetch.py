@@ -4,12 +4,16 @@ The job lands ``fetch_runs`` and ``api_responses`` in a data folder and interpre
 between requests, so reports are always built from the landed responses and never from a second fetch.
 
 Work is cut into *legs* of consecutive pages. The first wave gives every run one leg, which is all that
-most need. Later waves spread the rest of a long run over several tasks. A lost executor costs only its
-legs, and a restarted job goes on after the last landed wave.
+most need. Later waves spread the rest of a long run over several tasks. A task holds only a few legs and a
+wave is landed in steps, so neither a lost executor nor a restart repeats many requests.
+
+A run that cannot go on for now is listed in ``stalled_runs`` and stays open for the next attempt at the job.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -22,14 +26,20 @@ from pyspark.sql.types import StructType
 from ticketrail.functions import times
 from ticketrail.operators.balance import lookup
 from ticketrail.rules import DEFAULT_RULES, Rules
-from ticketrail.sources.api_client import OrderApi
+from ticketrail.sources.api_client import PATIENT, TOKEN_VARIABLE, Connect, FetchPolicy, OrderApi
 from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS, InputTable
 from ticketrail.storage import files
-from ticketrail.storage.tables import no_rows
+from ticketrail.storage.tables import DatedTable, no_rows
 from ticketrail.storage.workspace import checkpoint, output_folder
 
+log = logging.getLogger(__name__)
+
 # The response log as this job writes it: two more columns let a wave be planned without reading bodies.
 FETCH_LOG = InputTable(API_RESPONSES.name, f"{API_RESPONSES.schema}, last_page BIGINT, ends_run BOOLEAN")
+# A run with a cursor holds only part of its day. It lands in this subfolder, where no daily report looks.
+TOP_UPS = "top_ups"
+_LEGS_PER_TASK = 4
+_TASKS_PER_CORE_AND_STEP = 4
 
 
 def plan_runs(wanted: DataFrame, started_at: datetime) -> DataFrame:
@@ -44,6 +54,18 @@ def plan_runs(wanted: DataFrame, started_at: datetime) -> DataFrame:
     return runs.select(F.shiftrightunsigned(F.xxhash64(*runs.columns), 1).alias("run_id"), "*")
 
 
+def with_tokens_checked(runs: DataFrame, api: OrderApi) -> DataFrame:
+    """A checkpoint of the runs with ``has_token``, as the executors see it. Fails if no account has one."""
+
+    def has_token(accounts: pa.Array) -> pa.Array:
+        return pa.array(map(api.has_token, accounts.to_pylist()), pa.bool_())
+
+    checked = checkpoint(runs.withColumn("has_token", F.arrow_udf(has_token, "boolean")("account_id")))
+    if checked.where("has_token").isEmpty() and not checked.isEmpty():
+        raise LookupError(f"no account has a token; give the executors {TOKEN_VARIABLE}[_<account>]")
+    return checked
+
+
 def fetch_pages(
     runs: DataFrame,
     api: OrderApi,
@@ -57,28 +79,38 @@ def fetch_pages(
 
     ``runs`` has the columns of ``fetch_runs``, and may add ``reference_after`` to ask only for orders
     numbered above it. An account is fetched by at most ``lanes`` tasks at once, which share its pace.
+    Neither that nor ``pages_per_leg`` changes which pages a run visits.
     """
-    spark = runs.sparkSession
+    spark, landing_dir = runs.sparkSession, _landing_of(runs, landing_dir)
+    runs = runs if "has_token" in runs.columns else with_tokens_checked(runs, api)
     _land_runs(runs, landing_dir)
+    open_runs = checkpoint(_with_progress(runs, landing_dir).withColumn("resumed_after", F.col("fetched")))
     while True:
-        legs = checkpoint(_next_legs(runs, _read_landed(spark, FETCH_LOG, landing_dir), pages_per_leg, lanes))
-        leg_count = legs.count()
-        if not leg_count:
+        legs = checkpoint(api.equip(_next_legs(open_runs, api.policy, pages_per_leg, lanes)))
+        if legs.isEmpty():
             break
-        tasks = min(leg_count, spark.sparkContext.defaultParallelism)
-        responses = _fetch_legs(legs.repartitionByRange(tasks, "lane", "account_id"), api, rules.status)
-        responses.write.mode("append").parquet(FETCH_LOG.path(landing_dir))
+        _land_wave(legs, api, landing_dir, rules.status)
+        open_runs = checkpoint(_with_progress(open_runs, landing_dir))
+        if open_runs.isEmpty():
+            break
+    _record_stalled(open_runs, runs, landing_dir)
     return _read_landed(spark, API_RESPONSES, landing_dir).join(runs, "run_id", "left_semi")
 
 
 def fetch_days(
     wanted: DataFrame, api: OrderApi, landing_dir: str, started_at: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Fetch the orders of each wanted ``account_id`` and ``business_date``; return a row per request."""
-    runs = checkpoint(plan_runs(wanted, started_at))
-    requests = fetch_pages(runs, api, landing_dir, rules).withColumn("body_bytes", F.octet_length("body"))
-    return lookup(requests, runs, ["run_id"]).select(
-        "run_id", "account_id", "business_date", "page", "attempt", "status_code", "body_bytes"
+    """Fetch the orders of each wanted ``account_id`` and ``business_date``; return a row per request.
+
+    ``failure`` says why a run has stalled. One that made no request has a single row without a page.
+    """
+    runs = with_tokens_checked(plan_runs(wanted, started_at), api)
+    requests = fetch_pages(runs, api, landing_dir, rules).withColumn("body_bytes", F.octet_length("body")).drop("body")
+    stalled = stalled_runs(runs.sparkSession, _landing_of(runs, landing_dir)).read()
+    silent = stalled.where(F.col("fetched") == 0).select("run_id")
+    described = runs.join(stalled.select("run_id", "failure"), "run_id", "left")
+    return lookup(requests.unionByName(silent, allowMissingColumns=True), described, ["run_id"], "inner").select(
+        "run_id", "account_id", "business_date", "page", "attempt", "status_code", "body_bytes", "failure"
     )
 
 
@@ -96,16 +128,31 @@ def live_order_fetch(
     *,
     base_url: str,
     started_at: str,
+    policy: FetchPolicy = PATIENT,
+    cursor: int | None = None,
+    connect: Connect = OrderApi,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Fetch yesterday's orders of every known account from the API and land the raw responses.
 
     ``started_at`` is the scheduled UTC start as ISO text. Repeat it to resume, or change it to fetch anew.
+    With a ``cursor`` only higher order numbers are asked for, and the runs land in the subfolder ``top_ups``.
     """
-    api, start = OrderApi(base_url), times.as_utc(started_at)
-    output_dir = output_folder(spark, output_dir, "live_order_fetch")
-    return fetch_previous_day(FETCH_RUNS.read(spark, data_dir), api, output_dir, start, rules)
+    api, start = connect(base_url, policy), times.as_utc(started_at)
+    accounts = FETCH_RUNS.read(spark, data_dir)
+    if cursor is not None:
+        accounts = accounts.withColumn("reference_after", F.lit(cursor).cast("long"))
+    return fetch_previous_day(accounts, api, output_folder(spark, output_dir, "live_order_fetch"), start, rules)
+
+
+def stalled_runs(spark: SparkSession, landing_dir: str) -> DatedTable:
+    """The runs that are still open: their account has ``no_token``, or stayed ``throttled`` beyond all patience."""
+    return DatedTable(spark, f"{landing_dir}/stalled_runs", f"{FETCH_RUNS.schema}, fetched INT, failure STRING")
+
+
+def _landing_of(runs: DataFrame, landing_dir: str) -> str:
+    return f"{landing_dir}/{TOP_UPS}" if "reference_after" in runs.columns else landing_dir
 
 
 def _read_landed(spark: SparkSession, table: InputTable, landing_dir: str) -> DataFrame:
@@ -116,49 +163,71 @@ def _read_landed(spark: SparkSession, table: InputTable, landing_dir: str) -> Da
 
 def _land_runs(runs: DataFrame, landing_dir: str) -> None:
     landed = _read_landed(runs.sparkSession, FETCH_RUNS, landing_dir)
-    new_runs = runs.join(landed, "run_id", "left_anti").select(landed.columns)
-    new_runs.write.mode("append").parquet(FETCH_RUNS.path(landing_dir))
+    columns = [name for name in runs.columns if name in (*landed.columns, "reference_after")]
+    runs.join(landed, "run_id", "left_anti").select(columns).write.mode("append").parquet(FETCH_RUNS.path(landing_dir))
 
 
-def _next_legs(runs: DataFrame, log: DataFrame, pages_per_leg: int, lanes: int) -> DataFrame:
+def _with_progress(runs: DataFrame, landing_dir: str) -> DataFrame:
+    """The runs that have not ended, with the last page ``fetched`` and the last that the API has made ``known``."""
+    progress = _read_landed(runs.sparkSession, FETCH_LOG, landing_dir).groupBy("run_id")
+    progress = progress.agg(F.max("page"), F.max("last_page"), F.max("ends_run"))
+    joined = runs.drop("fetched", "known").join(progress.toDF("run_id", "fetched", "known", "ended"), "run_id", "left")
+    return joined.where(~F.col("ended").eqNullSafe(True)).drop("ended").fillna(0, ["fetched", "known"])
+
+
+def _next_legs(open_runs: DataFrame, policy: FetchPolicy, pages_per_leg: int, lanes: int) -> DataFrame:
     """The page ranges to fetch now, each in one ``lane`` of its account's ``lanes``.
 
-    A run that has started goes on only up to the last page the API has announced. One that got nothing
-    but rate limits in its first leg has heard of no page and ends there.
+    Announced pages are fetched side by side. Beyond them a run feels its way one leg at a time, for as long
+    as the policy's patience lasts.
     """
-    progress = log.groupBy("run_id").agg(
-        F.max("page").alias("fetched"), F.max("last_page").alias("known"), F.max("ends_run").alias("ended")
-    )
-    is_new = F.col("fetched").isNull()
-    pages_left = F.when(is_new, pages_per_leg).when(~F.col("ended"), F.col("known") - F.col("fetched"))
-    leg_count = F.least(F.ceil(pages_left / pages_per_leg), F.lit(lanes))
-    first_page = F.coalesce("fetched", F.lit(0)) + F.col("leg_no") * pages_per_leg + 1
+    horizon = F.greatest(F.least("known", F.lit(2**30)), "resumed_after") + policy.patience_pages
+    announced_legs = F.ceil((F.col("known") - F.col("fetched")) / pages_per_leg)
+    leg_count = F.least(F.greatest(announced_legs, F.lit(1)), F.lit(lanes))
+    first_page = F.col("fetched") + F.col("leg_no") * pages_per_leg + 1
     account = Window.partitionBy("account_id")
     return (
-        runs.join(progress, "run_id", "left")
-        .where(pages_left > 0)
+        open_runs.where(F.col("has_token") & (F.col("fetched") < horizon))
         .withColumn("leg_no", F.explode(F.sequence(F.lit(0), leg_count - 1)))
         .select(
-            *runs.columns,
+            *open_runs.columns,
             first_page.alias("first"),
-            (first_page + pages_per_leg).alias("beyond"),
+            F.least(first_page + pages_per_leg, horizon + 1).alias("beyond"),
             (F.row_number().over(account.orderBy("run_id", "leg_no")) % lanes).alias("lane"),
             F.least(F.count("run_id").over(account), F.lit(lanes)).alias("lanes"),
         )
     )
 
 
+def _land_wave(legs: DataFrame, api: OrderApi, landing_dir: str, status: int) -> None:
+    leg_count, cores = legs.count(), legs.sparkSession.sparkContext.defaultParallelism
+    steps = math.ceil(leg_count / (cores * _TASKS_PER_CORE_AND_STEP * _LEGS_PER_TASK))
+    tasks = max(math.ceil(leg_count / steps / _LEGS_PER_TASK), min(leg_count, cores))
+    for step in range(steps):
+        due = legs.where(F.pmod(F.xxhash64("run_id"), F.lit(steps)) == step)
+        responses = _fetch_legs(due.repartitionByRange(tasks, "lane", "account_id"), api, status)
+        responses.write.mode("append").parquet(FETCH_LOG.path(landing_dir))
+
+
 def _fetch_legs(legs: DataFrame, api: OrderApi, status: int) -> DataFrame:
     schema = StructType.fromDDL(FETCH_LOG.schema)
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for leg in (leg for batch in batches for leg in batch.to_pylist()):
-            pages = range(leg["first"], leg["beyond"])
-            cursor = leg.get("reference_after")
-            responses = api.walk(leg["account_id"], leg["business_date"], status, pages, cursor, leg["lanes"])
+            request = leg["account_id"], leg["business_date"], status, range(leg["first"], leg["beyond"])
+            responses = api.for_leg(leg).walk(*request, leg.get("reference_after"), leg["lanes"])
             rows = [{"run_id": leg["run_id"], **response._asdict()} for response in responses]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     response_id = F.shiftrightunsigned(F.xxhash64("run_id", "page", "attempt"), 1)
     return legs.mapInArrow(fetch, schema).withColumn("response_id", response_id)
+
+
+def _record_stalled(open_runs: DataFrame, runs: DataFrame, landing_dir: str) -> None:
+    table, stalled = stalled_runs(runs.sparkSession, landing_dir), open_runs.count()
+    if stalled:
+        log.error("%d runs failed and are listed in %s. Repeat the job to go on with them.", stalled, table.path)
+    if stalled or table.stored_dates():
+        failure = F.when(F.col("has_token"), "throttled").otherwise("no_token")
+        table.replace(open_runs.withColumn("failure", failure), runs.select("business_date", "run_id"))
