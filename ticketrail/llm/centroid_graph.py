@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ticketrail.llm.arrays import Ragged, slices
+from ticketrail.llm.arrays import Ragged, run_offsets, slices
 
 _SPLIT_PASSES = 4
 _REFINING_PASSES = 3
@@ -27,8 +27,12 @@ class CentroidGraph:
     @classmethod
     def fit(cls, sample: np.ndarray, count: int) -> CentroidGraph:
         centroids = np.array([part.mean(axis=0) for part in _balanced_parts(sample, count)])
+        # K-means mends the cuts of the hierarchy but lets some lists swell, so those are split once more.
         for _ in range(_REFINING_PASSES):
-            centroids = _refined(centroids, sample)
+            centroids = np.array([members.mean(axis=0) for members in _lists(sample, centroids)])
+        share = len(sample) / max(count, 1)
+        split = (_balanced_parts(members, round(len(members) / share)) for members in _lists(sample, centroids))
+        centroids = np.unique([part.mean(axis=0) for parts in split for part in parts], axis=0)
         count = len(centroids)
         nearest, _ = nearest_centroids(centroids, centroids, _GRAPH_NEIGHBOURS + 1)
         targets = np.column_stack([nearest, np.roll(np.arange(count), -1)])
@@ -96,7 +100,7 @@ def nearest_centroids(points: np.ndarray, centroids: np.ndarray, count: int) ->
 
 def _balanced_parts(points: np.ndarray, count: int) -> list[np.ndarray]:
     """Hierarchical 2-means in which each cut is moved until the halves are in proportion to their parts."""
-    if count <= 1 or len(points) <= 1:
+    if count <= 1 or (points == points[0]).all():
         return [points]
     cut = max(len(points) * (count // 2) // count, 1)
     axis = points[-1] - points[0]
@@ -106,9 +110,7 @@ def _balanced_parts(points: np.ndarray, count: int) -> list[np.ndarray]:
     return _balanced_parts(points[:cut], count // 2) + _balanced_parts(points[cut:], count - count // 2)
 
 
-def _refined(centroids: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """One step of k-means across the cuts of the hierarchy. Centroids that attract no point are dropped."""
+def _lists(sample: np.ndarray, centroids: np.ndarray) -> list[np.ndarray]:
+    """The points nearest to each centroid that attracts any."""
     home = nearest_centroids(sample, centroids, 1)[0][:, 0]
-    sums, sizes = np.zeros_like(centroids), np.bincount(home, minlength=len(centroids))
-    np.add.at(sums, home, sample)
-    return sums[sizes > 0] / sizes[sizes > 0, None]
+    return np.split(sample[np.argsort(home, kind="stable")], run_offsets(np.sort(home))[1:-1])

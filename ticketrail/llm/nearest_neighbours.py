@@ -35,8 +35,9 @@ _LEAST_EXPONENT, _GREATEST_EXPONENT, _BISECTIONS = -30.0, 30.0, 11
 class IndexSettings:
     """Centroids are fitted on at most ``sample_rows`` vectors, and every vector is indexed.
 
-    There is a list for each ``list_rows`` vectors, up to ``most_lists``, which bounds what tasks hold in memory.
-    A list with more than ``shard_rows`` postings or queries is cut into shards that are all searched.
+    There is a list for each ``list_rows`` vectors, up to ``most_lists``. Splitting the largest can at most double
+    that number, which bounds what tasks hold in memory. A list with more than ``shard_rows`` postings or queries
+    is cut into shards that are all searched.
     """
 
     sample_rows: int = 65_536
