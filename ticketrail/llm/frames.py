@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.llm.arrays import run_offsets, slices
-from ticketrail.storage.workspace import checkpoint
+from ticketrail.storage import files
+from ticketrail.storage.workspace import checkpoint, shared_folder
 
 DIGEST = ("digest_high", "digest_low")
 
@@ -54,6 +57,23 @@ def settle(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows in the shared folder for the length of the block, and reads them back.
+
+    For many narrow rows, Parquet is far cheaper than a checkpoint, and readers take only the columns they need.
+    """
+    with files.staging_folder(spark, shared_folder(spark)) as folder:
+        paths = (f"{folder}/{number}" for number in count())
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = next(paths)
+            rows.write.option("parquet.enable.dictionary", False).parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
+
+
 def digest(*content: Column) -> list[Column]:
     """128 bits that stand for the content, as the columns ``digest_high`` and ``digest_low``."""
     return [F.xxhash64(F.lit(half), *content).alias(half) for half in DIGEST]
@@ -104,9 +124,9 @@ def group_offsets(keys: pa.Array) -> np.ndarray:
     return run_offsets(keys.to_numpy(zero_copy_only=False))
 
 
-def each_below(count: Column) -> Column:
-    """A generator of one row for each number from 0 to ``count - 1``. The count must be positive."""
-    return F.explode(F.sequence(F.lit(0), count - 1))
+def each_below(bound: Column) -> Column:
+    """A generator of one row for each number from 0 to ``bound - 1``. The bound must be positive."""
+    return F.explode(F.sequence(F.lit(0), bound - 1))
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

@@ -92,10 +92,9 @@ def lower_case(character: str) -> int:
 def split_words(texts: Ragged) -> Words:
     """Cut folded texts at spaces."""
     inside = texts.values != SPACE
-    opens = texts.firsts()
-    opens[1:] |= ~inside[:-1]
-    opens &= inside
-    letters, starts = texts.values[inside], np.flatnonzero(opens)
-    spellings, numbers = Ragged(letters, np.append(np.flatnonzero(opens[inside]), len(letters))).distinct()
+    is_cut = np.append(texts.firsts(), True)
+    is_cut[1:-1] |= inside[1:] != inside[:-1]
+    starts, ends = np.flatnonzero(is_cut[:-1] & inside), np.flatnonzero(is_cut[1:] & inside) + 1
+    spellings, numbers = Ragged.of_lengths(texts.values.compress(inside), ends - starts).distinct()
     numbers = Ragged(numbers, np.searchsorted(starts, texts.offsets))
     return Words(numbers, spellings, starts - np.repeat(texts.starts, numbers.lengths))
