@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.llm.arrays import Ragged, slices
-from ticketrail.llm.frames import Parked
+from ticketrail.llm.frames import Parked, with_fields
 from ticketrail.llm.perfect_hash import PerfectHash
 from ticketrail.llm.texts import SPACE, CharacterMap, code_points, per_text
 
@@ -58,9 +58,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     Null and empty texts have no ids. The strings of special tokens are ordinary text. Each row is encoded by
     itself, and other columns pass through.
     """
-    encoder = _Encoder.of(vocabulary)
-    parked = Parked(docs, ids=per_text(encoder.encode, "array<int>", F.col(text_col)))
-    return parked.restore(parked.rows, {ids_col: F.col("ids")})
+    ids = per_text(_Encoder.of(vocabulary).encode, "array<int>", F.col(text_col))
+    return with_fields(docs, F.struct(ids.alias(ids_col)))
 
 
 def decode(
