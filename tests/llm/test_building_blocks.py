@@ -6,6 +6,7 @@ from itertools import combinations
 from random import Random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import lowest_reachable
@@ -29,9 +30,10 @@ def test_components_of_a_long_chain_a_star_and_random_edges_across_tasks(spark):
     assert found == [(node, lowest[node]) for node in sorted({end for pair in pairs for end in pair})]
 
 
-def test_each_pair_of_a_bucket_meets_once_in_a_bounded_tile(spark):
+@pytest.mark.parametrize("settled_from", [1, 25, 100])
+def test_each_open_pair_of_a_bucket_meets_once_in_a_bounded_tile(spark, settled_from):
     members = [(1, node) for node in range(90)] + [(2, 5), (2, 95), (3, 96)]
-    tiles = tile_buckets(spark.createDataFrame(members, "bucket LONG, node LONG"), part_rows=10)
+    tiles = tile_buckets(spark.createDataFrame(members, "bucket LONG, node LONG"), 10, F.col("node") >= settled_from)
 
     def listed(rows: pa.RecordBatch):
         for left, right in tile_pairs(rows):
@@ -39,7 +41,8 @@ def test_each_pair_of_a_bucket_meets_once_in_a_bounded_tile(spark):
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         pairs = rows_of(map_groups(tiles, "tile", ["side"], listed, EDGES))
-    assert sorted(map(sorted, pairs)) == sorted(map(list, [*combinations(range(90), 2), (5, 95)]))
+    expected = [[one, other] for one, other in [*combinations(range(90), 2), (5, 95)] if one < settled_from]
+    assert sorted(map(sorted, pairs)) == sorted(expected)
     assert tiles.groupBy("tile").count().agg(F.max("count")).first()[0] < 40
 
 

@@ -21,14 +21,21 @@ WITHIN, LEFT, RIGHT = 0, 1, 2
 _PAIRS_AT_ONCE = 2**18
 
 
-def tile_buckets(members: DataFrame, part_rows: int) -> DataFrame:
-    """Give each (``bucket``, ``node``) a row for each ``tile`` it is in. Nodes alone in their bucket have none."""
+def tile_buckets(members: DataFrame, part_rows: int, is_settled: Column | None = None) -> DataFrame:
+    """Give each (``bucket``, ``node``) a row for each ``tile`` it is in. Nodes alone in their bucket have none.
+
+    The members of a bucket for which ``is_settled`` meet all its others, but not each other.
+    """
+    is_settled = F.lit(False) if is_settled is None else is_settled
     salted = with_salt(members, "node")
-    sizes = summarise(salted, ["bucket"], size=F.count(F.lit(1))).where(F.col("size") > 1)
-    parts = F.ceil(F.col("size") / part_rows)
-    own, other = F.pmod(F.xxhash64("bucket", "node"), parts), F.col("other_part")
-    sized = join_summary(salted, sizes, ["bucket"])
-    return sized.withColumn("other_part", each_below(parts)).select(
+    sizes = summarise(salted, ["bucket"], size=F.count(F.lit(1)), open_size=F.count_if(~is_settled))
+    sized = join_summary(salted, sizes.where((F.col("size") > 1) & (F.col("open_size") > 0)), ["bucket"])
+
+    open_parts, settled_parts = (F.ceil(F.expr(size) / part_rows) for size in ("open_size", "size - open_size"))
+    lot, other = F.xxhash64("bucket", "node"), F.col("other_part")
+    own = F.when(is_settled, open_parts + F.pmod(lot, settled_parts)).otherwise(F.pmod(lot, open_parts))
+    met_parts = F.when(is_settled, open_parts).otherwise(open_parts + settled_parts)
+    return sized.withColumn("other_part", each_below(met_parts)).select(
         *members.drop("bucket").columns,
         F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
         F.when(own == other, WITHIN).when(own < other, LEFT).otherwise(RIGHT).alias("side"),
