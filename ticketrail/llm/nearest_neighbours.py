@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -93,9 +93,11 @@ class VectorIndex:
         matrix = vector_matrix(vectors, width)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = _best([], k)
             for batch in filter(len, batches):
                 candidates = batch["id"].to_numpy(), vector_matrix(batch["vector"], width)
-                yield _best(list(_leaders(ids, matrix, *candidates, k)), k)
+                best = _merged([best, _best(list(_leaders(ids, matrix, *candidates, k)), k)], k)
+            yield best
 
         return _ranked(self.postings.where("is_home").select("id", "vector").mapInArrow(scan, _FINDS), k)
 
@@ -224,10 +226,14 @@ def _leaders(
     for part in slices(np.full(len(queries), len(ids)), _SCORES_AT_ONCE):
         rough = queries[part] @ vectors.T
         bar = np.partition(rough, -places, axis=1)[:, -places] - margins[part]
-        rows, columns = np.nonzero((rough >= bar[:, None]) & (query_ids[part, None] != ids))
-        for pairs in slices(np.ones(len(rows)), _PAIRS_AT_ONCE):
-            query, found = rows[pairs] + part.start, columns[pairs]
-            yield query_ids[query], ids[found], np.cumsum(queries[query] * vectors[found], axis=1)[:, -1].copy()
+        query, found = np.nonzero((rough >= bar[:, None]) & (query_ids[part, None] != ids))
+        scores = np.empty(len(query))
+        for pairs in slices(np.ones(len(query)), _PAIRS_AT_ONCE):
+            scores[pairs] = np.cumsum(queries[part][query[pairs]] * vectors[found[pairs]], axis=1)[:, -1]
+        # Copies of a vector all tie, which can make a shortlist as long as the list.
+        order = np.lexsort((ids[found], -scores, query))
+        leading = order[Ragged(order, run_offsets(query)).positions() < places]
+        yield query_ids[part][query[leading]], ids[found[leading]], scores[leading]
 
 
 def _best(finds: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> pa.RecordBatch:
@@ -243,12 +249,22 @@ def _best(finds: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> pa.
     return pa.record_batch({"query_id": query[order[ranked.starts]], **lists})
 
 
-def _ranked(finds: DataFrame, k: int) -> DataFrame:
-    def merge(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, scores = Ragged.of_lists(rows["ids"]), Ragged.of_lists(rows["scores"])
-        yield _best([(rows["query_id"].to_numpy()[ids.owners()], ids.values, scores.values)], k)
+def _merged(batches: Iterable[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """``_best`` of its own results."""
+    lists = ((rows["query_id"].to_numpy(), *map(Ragged.of_lists, (rows["ids"], rows["scores"]))) for rows in batches)
+    return _best([(query[ids.owners()], ids.values, scores.values) for query, ids, scores in lists], k)
+
 
-    merged = map_groups(finds, "query_id", [], merge, _FINDS)
+def _ranked(finds: DataFrame, k: int) -> DataFrame:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_query = _best([], k)
+        for batch in filter(len, batches):
+            best = _merged([last_query, batch], k)
+            yield best[:-1]
+            last_query = best[-1:]
+        yield last_query
+
+    merged = finds.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, _FINDS)
     places = merged.select("query_id", "scores", F.posexplode("ids").alias("place", "vec_id"))
     rank, score = F.col("place") + 1, F.col("scores")[F.col("place")]
     return places.select("query_id", rank.alias("rank"), "vec_id", score.alias("score"))
