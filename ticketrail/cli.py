@@ -9,7 +9,7 @@ import dataclasses
 import inspect
 import logging
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -59,11 +59,11 @@ _HELP = {
 }
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> ArgumentParser:
     """A subcommand for every job."""
     parser = ArgumentParser("ticketrail", description="Kitchen service-time reporting on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
@@ -73,11 +73,11 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Job] = COMMANDS) -> None:
     """Run the job that the arguments name, and save or preview its result."""
-    parser = build_parser()
+    parser = build_parser(commands)
     options = vars(parser.parse_args(arguments))
-    job = COMMANDS[options["job"]]
+    job = commands[options["job"]]
     try:
         settings = {setting.name: _value(setting, options) for setting in _settings(job)}
     except ValueError as error:
