@@ -16,7 +16,7 @@ from tests.support import rows_of, stopped_after
 from ticketrail.plans.daily_report import daily_report_full
 from ticketrail.plans.page_loads import next_fetch_cursors
 from ticketrail.plans.report_store import ReportStore
-from ticketrail.plans.scheduled import cursor_top_up_report, fetch_and_report
+from ticketrail.plans.scheduled import TopUps, cursor_top_up_report, fetch_and_report
 from ticketrail.sources.api_client import PATIENT, SINGLE_TRY, OrderApi
 from ticketrail.sources.api_fetch import fetch_days, fetch_pages, live_order_fetch
 from ticketrail.sources.tables import FETCH_RUNS
@@ -131,3 +131,15 @@ def test_top_ups_add_to_the_report_and_survive_a_stop(spark, data_dir_of, output
     assert rows_of(spark.read.parquet(f"{output_dir}/rejected_orders"), "order_ref") == [(13,)]
     assert spark.read.parquet(f"{output_dir}/timed_orders").count() == 11
     assert spark.read.parquet(f"{output_dir}/top_ups/api_responses.parquet").count() == 5 + 2
+
+
+@pytest.mark.parametrize(("turns", "sent_cursors"), [(1, [0, 0, 0]), (2, [0, 3, 3])])
+def test_a_backlog_of_fetches_stores_each_order_once(spark, data_dir_of, output_dir, monkeypatch, turns, sent_cursors):
+    monkeypatch.setattr(TopUps, "MOST_TURNS", turns)
+    data_dir = data_dir_of(fetch_runs=[run(1), run(2), run(3)])
+
+    summary = cursor_top_up_report(spark, data_dir, output_dir=output_dir, **service({1: numbered(3)}))
+
+    assert rows_of(summary, "total_orders", "topped_up_orders", "next_cursor") == [(3, 0, 3)]
+    sent = spark.read.parquet(f"{output_dir}/top_ups/fetch_runs.parquet")
+    assert rows_of(sent, "run_id", "reference_after") == list(enumerate(sent_cursors, start=1))

@@ -54,6 +54,14 @@ def test_a_replayed_batch_is_not_appended_twice(spark, output_dir, rows):
     assert rows_of(log.read(), "key", "batch_id") == [(1, 0), (1, 1), (2, 0), (2, 1)]
 
 
+def test_a_half_stored_batch_is_replaced_even_by_rows_read_from_the_log(spark, output_dir, rows):
+    log = BatchLog(spark, output_dir, SCHEMA)
+    log.append(rows((1, 1, MONDAY), (2, 1, MONDAY)), 0)
+    log.append(rows((1, 1, MONDAY)), 1)
+    log.append(log.read().where("batch_id = 0"), 1)
+    assert rows_of(log.read(), "key", "batch_id") == [(1, 0), (1, 1), (2, 0), (2, 1)]
+
+
 def test_a_keyed_table_stays_right_and_small_through_merges_and_a_stop(spark, output_dir, rows, monkeypatch):
     monkeypatch.setattr(keyed, "APPENDS_PER_TIER", 3)
     table = KeyedTable(spark, output_dir, SCHEMA, ["key"], ["version"])

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
 from ticketrail.functions.measures import order_count, valid_count
 from ticketrail.operators.balance import lookup, matching, not_matching
+from ticketrail.operators.ordering import before
 from ticketrail.operators.pages import Harvest, by_run, harvest, is_kept
 from ticketrail.operators.summary import FULL, TIMED, Edition, full_summary
 from ticketrail.operators.timings import TIMING_SCHEMA, accepted, timed
@@ -67,8 +68,13 @@ class TopUps:
     ``stored_orders`` is what the reports are made of. ``finished_fetches`` holds each fetch's cursors and is
     written last. A stopped job therefore takes the same fetches up again, finds their responses already landed,
     and replaces whatever they had stored.
+
+    A request needs the cursor that the fetch before it left, so those of one account and date take turns. Any
+    longer backlog shares the last turn's request cursor. That only asks for more than is needed: each fetch
+    still stores just the orders above its own cursor.
     """
 
+    MOST_TURNS = 5
     _ORDERS = (
         f"{TIMING_SCHEMA}, centiminutes BIGINT, is_delayed BOOLEAN, order_business_date DATE, "
         "account_id BIGINT, run_id BIGINT, reference_after BIGINT, page INT, order_index INT"
@@ -90,13 +96,13 @@ class TopUps:
         """Make those of the fetches that are not finished yet, and bring their reports up to date."""
         dates = distinct_dates(runs, "business_date")
         finished = self.finished.recovered(dates)
-        turn = F.row_number().over(Window.partitionBy(*REPORT_KEY).orderBy("started_at", "run_id"))
-        due = with_tokens_checked(not_matching(runs, finished.select("run_id")).withColumn("turn", turn), api)
+        turn = F.row_number().over(_in_fetch_order())
+        due = not_matching(runs, finished.select("run_id")).withColumn("turn", F.least(turn, F.lit(self.MOST_TURNS)))
+        due = with_tokens_checked(due, api)
         turns = due.agg(F.max("turn")).first()[0]
         if not turns:
             return
 
-        # A request needs the cursor that the fetch before it left, so those of one account and date take turns.
         made, harvests = finished.limit(0), []
         for number in range(1, turns + 1):
             cursors = _next_cursors(finished.unionByName(made)).withColumnRenamed("next_cursor", "reference_after")
@@ -104,9 +110,9 @@ class TopUps:
             asking = checkpoint(asking.fillna(0, "reference_after").drop("turn"))
             responses = fetch_pages(asking, api, self.folder, rules)
             harvests.append(harvest(asking.drop("has_token"), responses, REPORT_COLUMNS, api.policy, rules))
-            made = checkpoint(made.unionByName(_with_next_cursor(harvests[-1])))
+            made = checkpoint(made.unionByName(_with_cursors(harvests[-1])))
 
-        self._store(reduce(Harvest.union, harvests))
+        self._store(reduce(Harvest.union, harvests), made)
         pairs = made.select(*REPORT_KEY)
         self.reports.replace(matching(self.orders.read(dates), pairs), pairs)
         self.finished.upsert(made, ["business_date", "run_id"])
@@ -116,9 +122,10 @@ class TopUps:
         summary = self.reports.read_summary()
         return lookup(summary, _next_cursors(self.finished.read()), REPORT_KEY)
 
-    def _store(self, fetched: Harvest) -> None:
-        orders = fetched.kept_orders("reference_after")
-        beyond = filed_by_run(accepted(orders)).where(F.col("order_ref") > F.col("reference_after"))
+    def _store(self, fetched: Harvest, made: DataFrame) -> None:
+        orders = fetched.kept_orders()
+        offered = lookup(filed_by_run(accepted(orders)), made.select("run_id", "reference_after"), ["run_id"])
+        beyond = offered.where(F.col("order_ref") > F.col("reference_after"))
         in_parallel(
             self.spark,
             [
@@ -167,10 +174,17 @@ def _run_verdicts(fetched: Harvest) -> DataFrame:
     return by_run(pages).agg(verdict.alias("verdict"), F.every(is_kept()).alias("is_complete"))
 
 
-def _with_next_cursor(fetched: Harvest) -> DataFrame:
-    highest = F.greatest(F.max(F.when(is_kept(), F.col("order_ref"))), F.max("reference_after"))
+def _with_cursors(fetched: Harvest) -> DataFrame:
+    """Each run with its own cursor, ``reference_after``, and the ``next_cursor`` that it leaves."""
     pages = fetched.pages_with(F.max("order_ref").alias("order_ref"))
-    return by_run(pages).agg(F.max("reference_after").alias("reference_after"), highest.alias("next_cursor"))
+    highest = F.max(F.when(is_kept(), F.col("order_ref")))
+    runs = by_run(pages).agg(F.max("reference_after").alias("reference_after"), highest.alias("next_cursor"))
+    cursor = F.greatest("reference_after", F.max("next_cursor").over(before(_in_fetch_order())))
+    return runs.withColumns({"reference_after": cursor, "next_cursor": F.greatest(cursor, "next_cursor")})
+
+
+def _in_fetch_order() -> WindowSpec:
+    return Window.partitionBy(*REPORT_KEY).orderBy("started_at", "run_id")
 
 
 def _next_cursors(fetches: DataFrame) -> DataFrame:

@@ -292,8 +292,12 @@ class BatchLog(DatedTable):
         unchanged = {batch_id for batch_id, _ in set.intersection(*marks)}
         is_due = F.col("batch_id").isin([batch_id for batch_id in batch_ids if batch_id not in unchanged])
         dates = distinct_dates(stored.where(is_due), self.date_column)
+        if not dates:
+            return rows.where(is_due)
+        # The rows may have been derived from the very files that are about to be replaced.
+        due = checkpoint(rows.where(is_due))
         self.rewrite(self.read(dates).where(~is_due), dates)
-        return rows.where(is_due)
+        return due
 
 
 def fingerprint(*columns: str) -> Column:
@@ -309,7 +313,8 @@ def fingerprint(*columns: str) -> Column:
 def _dealt(rows: DataFrame, column: str, tasks: Mapping) -> DataFrame:
     """Give each value of the column as many tasks of its own as ``tasks`` says."""
     firsts = accumulate(tasks.values(), initial=0)
-    entries = (f"'{value}', array({first}, {count})" for (value, count), first in zip(tasks.items(), firsts))
-    own = F.expr(f"map({', '.join(entries)})")[F.coalesce(F.col(column).cast("string"), F.lit(str(None)))]
-    task = own[0] + F.pmod(F.hash(F.spark_partition_id(), *rows.columns), own[1])
-    return rows.withColumn("_task", task).repartitionById(sum(tasks.values()), "_task").drop("_task")
+    listed = ", ".join(f"('{value}', {first}, {count})" for (value, count), first in zip(tasks.items(), firsts))
+    shares = rows.sparkSession.sql(f"VALUES {listed} AS shares(_value, _first, _count)")
+    shared = rows.join(F.broadcast(shares), F.expr(f"_value = coalesce(string({column}), '{None}')"))
+    task = F.col("_first") + F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_count")
+    return shared.select(*rows.columns, task.alias("_task")).repartitionById(sum(tasks.values()), "_task").drop("_task")
