@@ -22,6 +22,7 @@ from ticketrail.llm.perfect_hash import PerfectHash
 from ticketrail.llm.texts import code_points, to_strings
 from ticketrail.llm.vocabularies import tokenizer_file
 
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 TRICKY = "''''   \n\t\x1c\x85\xa0　strevmldS1٣½.!é́中😀\x00"
 
 
@@ -34,7 +35,7 @@ def by_library(vocabulary: Vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
-@given(st.lists(st.text(TRICKY, max_size=12) | st.text(max_size=12), max_size=5))
+@given(st.lists(st.text(TRICKY, max_size=12) | st.text(ASSIGNED, max_size=12), max_size=5))
 @settings(max_examples=500, deadline=None, database=None)
 def test_pre_tokens_are_the_matches_of_the_split_pattern(texts):
     codes = code_points(pa.array(texts, pa.string()))
@@ -66,6 +67,14 @@ def test_odd_and_long_texts_encode_like_the_library_and_decode_back(spark, name)
     assert_extras_kept(result)
 
 
+def test_characters_from_all_of_unicode_are_classed_as_the_library_classes_them(spark, vocabulary):
+    # Whether the apostrophe starts a contraction depends on the class of the character before it.
+    codes = (code for code in [*range(0x3100), *range(0x3100, 0x34000, 7)] if not 0xD800 <= code < 0xE000)
+    text = "".join(f"{chr(code)}'s {chr(code)}1a" for code in codes)
+    ids = encode(frame(spark, [(1, text)]), vocabulary).first().token_ids
+    assert ids == by_library(vocabulary).encode_ordinary(text)
+
+
 def test_broken_utf8_is_encoded_as_the_replacement_character(spark, vocabulary):
     docs = spark.sql("SELECT cast(x'61FF' AS STRING) AS text, 7 AS token_ids")
     assert decode(encode(docs, vocabulary), vocabulary).first().decoded == "a�".encode()

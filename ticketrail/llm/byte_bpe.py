@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.llm.arrays import Ragged, slices
-from ticketrail.llm.frames import Parked, with_fields
+from ticketrail.llm.frames import with_fields
 from ticketrail.llm.perfect_hash import PerfectHash
 from ticketrail.llm.texts import SPACE, CharacterMap, code_points, per_text
 
@@ -27,10 +29,22 @@ from ticketrail.llm.texts import SPACE, CharacterMap, code_points, per_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-_BLANK = 1
-_KIND = CharacterMap(lambda character: regex.match(r"(\p{White_Space})|(\p{L})|(\p{N})|(.)", character).lastindex)
+_BLANK, _LETTER, _NUMBER, _OTHER = range(4)
 _MOST_REMEMBERED = 400_000
-_IDS_AT_ONCE = 2**20
+_IDS_AT_ONCE = 2**19
+_ROUND_TRIP = "token_ids ARRAY<INT>, ids_sha256 STRING, decoded_sha256 STRING"
+
+
+def _kind_of(character: str) -> int:
+    """Arrow's Unicode tables are as recent as tiktoken's. Python's are older, and count four more blanks."""
+    if character.isspace() and character not in "\x1c\x1d\x1e\x1f":
+        return _BLANK
+    if pc.utf8_is_alpha(character).as_py():
+        return _LETTER
+    return _NUMBER if pc.utf8_is_numeric(character).as_py() else _OTHER
+
+
+_KIND = CharacterMap(_kind_of)
 
 
 @dataclass(frozen=True)
@@ -70,33 +84,30 @@ def decode(
     The result is binary because a slice of ids may end inside a character. It is null if the array is null or
     holds an id that is null or not in the vocabulary.
     """
-    by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
-    # An empty token marks each unused id, and one more stands for all that are out of range.
-    tokens = Ragged.of_bytes(pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 2)]))
-
-    def spell(ids: pa.Array) -> pa.Array:
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        rows = Ragged.of_lengths(np.where(flat < 0, len(tokens) - 1, flat).clip(max=len(tokens) - 1), _counts(ids))
-        spelled = tokens.take(rows.values)
-        is_sound = ids.is_valid().to_numpy(zero_copy_only=False) & (rows.holding(spelled.lengths == 0).sums() == 0)
-        texts = Ragged(spelled.values, spelled.offsets[rows.offsets]).to_binary()
-        return texts.take(pa.array(np.arange(len(ids)), mask=~is_sound))
+    decoder = _Decoder.of(vocabulary)
 
-    def over_batch(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(ids[part]) for part in list(slices(_counts(ids), _IDS_AT_ONCE)) or [slice(0)]])
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (decoder.decode(ids[part]) for ids in batches for part in slices(_counts(ids), _IDS_AT_ONCE))
 
-    parked = Parked(rows, decoded=F.arrow_udf(over_batch, "binary")(F.col(ids_col)))
-    return parked.restore(parked.rows, {bytes_col: F.col("decoded")})
+    decoded = F.arrow_udf(over_batches, "binary")(F.col(ids_col))
+    return with_fields(rows, F.struct(decoded.alias(bytes_col)))
 
 
-def packed_ids(ids: Column) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the layout of token shards. Null gives no bytes."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one pass: add ``token_ids``, ``ids_sha256`` and ``decoded_sha256``.
+
+    The ids are hashed as little-endian unsigned 32-bit integers, the layout of token shards.
+    """
+    encoder, decoder = _Encoder.of(vocabulary), _Decoder.of(vocabulary)
 
-    def pack(ids: pa.Array) -> pa.Array:
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
         rows = Ragged.of_lists(ids)
-        return rows.holding(rows.values.astype("<u4")).to_binary()
+        contents = rows.holding(rows.values.astype("<u4")).to_binary(), decoder.decode(ids)
+        digests = ([sha256(content).hexdigest() for content in column.to_pylist()] for column in contents)
+        return pa.StructArray.from_arrays([ids, *digests], _ROUND_TRIP.split()[::2])
 
-    return F.arrow_udf(pack, "binary")(ids)
+    return with_fields(docs, per_text(there_and_back, _ROUND_TRIP, F.col(text_col)))
 
 
 def pre_token_starts(texts: Ragged) -> np.ndarray:
@@ -186,5 +197,25 @@ class _Encoder:
         return Ragged.of_bytes(pa.array([remembered[piece] for piece in pieces], pa.binary()), np.int32)
 
 
+@dataclass(frozen=True)
+class _Decoder:
+    """The tokens by id. An empty one marks each unused id, and one more stands for all that are out of range."""
+
+    tokens: pa.Array
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary) -> _Decoder:
+        by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
+        return cls(pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 2)]))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self.tokens) - 1
+        rows = Ragged.of_lengths(np.where(flat < 0, unknown, flat.clip(max=unknown)), _counts(ids))
+        spelled = Ragged.of_bytes(self.tokens.take(rows.values))
+        is_sound = ids.is_valid().to_numpy(zero_copy_only=False) & (rows.holding(spelled.lengths == 0).sums() == 0)
+        texts = Ragged(spelled.values, spelled.offsets[rows.offsets]).to_binary()
+        return texts.take(pa.array(np.arange(len(ids)), mask=~is_sound))
+
+
 def _counts(ids: pa.Array) -> np.ndarray:
     return ids.value_lengths().fill_null(0).to_numpy()

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketrail.llm.frames import Parked
+from ticketrail.llm.frames import with_fields
 from ticketrail.llm.guess_cost import LONGEST_WORD, cheapest_segments
 from ticketrail.llm.texts import (
     SPACE,
@@ -91,8 +91,8 @@ def scan_secrets(
     that one named ``secrets`` is replaced.
     """
     ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_PASSWORDS, *words]), start=1)}
-    parked = Parked(docs, secrets=per_text(lambda texts: _scan(texts, ranks, min_bits), _FINDINGS, F.col(text_col)))
-    return parked.restore(parked.rows, {"secrets": F.col("secrets")})
+    secrets = per_text(lambda texts: _scan(texts, ranks, min_bits), _FINDINGS, F.col(text_col))
+    return with_fields(docs, F.struct(secrets.alias("secrets")))
 
 
 def _word_uses(texts: pa.Array) -> pa.Table:

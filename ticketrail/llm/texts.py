@@ -67,11 +67,10 @@ def per_text(
 ) -> Column:
     """A column that ``compute`` fills chunk by chunk, with one value for each text. It never sees a null."""
 
-    def over_batch(texts: pa.Array) -> pa.Array:
-        parts = list(chunks(texts, chunk_bytes)) or [slice(0, 0)]
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(texts[part]) for texts in batches for part in chunks(texts, chunk_bytes))
 
-    return F.arrow_udf(over_batch, result_type)(readable(text))
+    return F.arrow_udf(over_batches, result_type)(readable(text))
 
 
 def code_points(texts: pa.Array) -> Ragged:
