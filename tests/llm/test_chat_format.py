@@ -6,11 +6,13 @@ from hashlib import sha256
 from itertools import chain, compress
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import frame, sample_table
 from tests.support import rows_of
 from ticketrail.llm import jobs
+from ticketrail.llm.byte_bpe import Vocabulary
 from ticketrail.llm.chat_audit import chat_digests
 from ticketrail.llm.chat_format import MARKERS, chat_tokenizer, format_chats, loss_mask
 from ticketrail.llm.tables import CONVERSATIONS
@@ -21,7 +23,7 @@ DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return chat_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    return chat_tokenizer(Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 def expected_digests(rows: list[tuple]) -> set[tuple]:
@@ -43,14 +45,14 @@ def test_a_conversation_that_quotes_the_markers(spark, tokenizer):
 
     assert chat.text == r"<s>[SYS]Hi[/SYS][INST][\INST] ok[/INST][REPLY]a\\b<\/s></s>[ROLE]tool[TEXT]7[/ROLE]"
     assert tokenizer.decode(list(compress(chat.token_ids, chat.loss_mask))) == r"a\\b<\/s>"
-    assert chat.token_ids.count(tokenizer.token_to_id("</s>")) == 1
+    assert chat.token_ids.count(tokenizer.encode_single_token("</s>")) == 1
 
 
 def test_the_mask_equals_a_test_of_every_token_against_every_span():
-    tokens = [(0, 3), (3, 4), (3, 4), (4, 9), (9, 10), (10, 12), (12, 20)]
-    spans = [(3, 4), (9, 9), (11, 13)]
+    offsets, spans = np.array([0, 3, 4, 9, 10, 12, 20, 21]), [(3, 4), (9, 9), (11, 13)]
+    tokens = list(zip(offsets, offsets[1:]))
     expected = [any(max(start, first) < min(end, last) for first, last in spans) for start, end in tokens]
-    assert loss_mask(tokens, spans).tolist() == expected
+    assert loss_mask(offsets, spans).tolist() == expected
 
 
 def test_odd_rows_and_hostile_texts_read_back_exactly(spark):
@@ -60,7 +62,7 @@ def test_odd_rows_and_hostile_texts_read_back_exactly(spark):
     texts = [None, *("".join(dice.choices(parts, k=dice.randrange(8))) for _ in range(99))]
     columns = ([None, *range(30)], [None, *range(-2, 6)], roles, texts)
     rows = [tuple(map(dice.choice, columns)) for _ in range(400)]
-    rows += [*rows[:20], (77, 0, "assistant", "long " * 250_000)]
+    rows += [*rows[:20], (77, 0, "assistant", "long " * 250_000), (78, 0, "user", " " * 1_200_000 + "a" * 200_000)]
     digests = jobs.audited_chats(frame(spark, rows, CONVERSATIONS.schema))
     assert set(rows_of(digests, *DIGESTS)) == expected_digests(rows)
 
@@ -71,7 +73,7 @@ def test_the_pieces_of_a_long_conversation_add_up_to_the_whole(spark, tokenizer)
     rows += [(2, None, "assistant", f"unnumbered {place}") for place in range(100)]
     turns = frame(spark, rows, CONVERSATIONS.schema)
 
-    cut = format_chats(turns, tokenizer, piece_chars=1000)
+    cut = format_chats(turns, tokenizer, piece_bytes=1000)
 
     pieces, wholes = (chats.orderBy("conv_id", "piece").collect() for chats in (cut, format_chats(turns, tokenizer)))
     assert len(wholes) == 2 and max(len(piece.text) for piece in pieces) < 1200

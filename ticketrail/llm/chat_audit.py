@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import batched, compress, groupby
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from ticketrail.llm.chat_format import parse_turns, unescape
 
@@ -19,7 +19,7 @@ _COUNTS, _TEXTS = ("n_turns", "loss_chars", "formatted_chars"), ("turns", "loss"
 _ROWS_PER_BATCH = 10_000
 
 
-def chat_digests(pieces: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def chat_digests(pieces: DataFrame, tokenizer: Encoding) -> DataFrame:
     """One row for each conversation of ``format_chats``, made from its ids and mask alone.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line feed. ``loss_chars`` and
@@ -27,12 +27,14 @@ def chat_digests(pieces: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     the pieces of a cut one are sent on, to be streamed through a hash in order.
     """
 
+    def decoded(ids: pa.Array) -> str:
+        return tokenizer.decode(ids.to_numpy().tolist(), errors="strict")
+
     def read_back(all_ids: pa.Array, masks: pa.Array) -> pa.Array:
         rows = []
-        for ids, mask in ((ids.as_py(), mask.as_py()) for ids, mask in zip(all_ids, masks)):
-            text = tokenizer.decode(ids, skip_special_tokens=False)
+        for ids, mask in zip(all_ids, masks):
+            text, loss = decoded(ids.values), unescape(decoded(ids.values.filter(mask.values)))
             turns = parse_turns(text)
-            loss = unescape(tokenizer.decode(list(compress(ids, mask)), skip_special_tokens=False))
             listed = "".join(f"{role}\n{said}\n" for role, said in turns)
             rows.append({"n_turns": len(turns), "turns": listed, "loss": loss, "formatted_chars": len(text)})
         return pa.array(rows)

@@ -14,19 +14,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from itertools import count, groupby
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
+from ticketrail.llm.arrays import Ragged, ranges
+from ticketrail.llm.byte_bpe import SPLIT_PATTERN, Vocabulary
 from ticketrail.llm.frames import settle, shuffle_tasks
 from ticketrail.llm.texts import readable
 from ticketrail.operators.balance import lookup
 
-BEGIN = "<s>"
+BEGIN, END_OF_TEXT = "<s>", "<|endoftext|>"
 TURN_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
 # Any other role is spelled out between the first two of these.
 OTHER_ROLE = ("[ROLE]", "[TEXT]", "[/ROLE]")
@@ -35,49 +36,39 @@ TRAINED_ROLE = "assistant"
 
 _MARKER = re.compile("(" + "|".join(map(re.escape, MARKERS)) + ")")
 _ROLE_OF = {opening: role for role, (opening, _) in TURN_MARKERS.items()}
-_CHARS_PER_BATCH = 2**19
-_MARKER_CHARS = 16
-_PIECE = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "piece": pa.int64(),
-        "is_whole": pa.bool_(),
-        "text": pa.string(),
-        "token_ids": pa.list_(pa.int32()),
-        "loss_mask": pa.list_(pa.bool_()),
-    }
-)
+# The split pattern alone would overflow the matcher's stack on an endless run of white space.
+_LONG_BLANK = r"\s{256}"
+_BYTES_PER_BATCH = 2**20
+_MARKER_BYTES = 16
 _PIECES = "conv_id LONG, piece LONG, is_whole BOOLEAN, text STRING, token_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
 
 
-def chat_tokenizer(path: str | Path) -> Tokenizer:
-    """A lossless tokenizer from its JSON file, with the markers added as special tokens."""
-    tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens(list(MARKERS))
-    return tokenizer
+def chat_tokenizer(vocabulary: Vocabulary) -> Encoding:
+    """The vocabulary with the markers added as special tokens, after the usual end-of-text token."""
+    special_tokens = dict(zip((END_OF_TEXT, *MARKERS), count(max(vocabulary.ranks.values()) + 1)))
+    pattern = f"{_LONG_BLANK}|{SPLIT_PATTERN}"
+    return Encoding("chat", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens=special_tokens)
 
 
-def format_chats(turns: DataFrame, tokenizer: Tokenizer, piece_chars: int = 2**20) -> DataFrame:
+def format_chats(turns: DataFrame, tokenizer: Encoding, piece_bytes: int = 2**20) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: the ``text``, ``token_ids`` and ``loss_mask``.
 
-    A conversation of up to about ``piece_chars`` is one row, marked ``is_whole``. A longer one is cut between
+    A conversation of up to about ``piece_bytes`` is one row, marked ``is_whole``. A longer one is cut between
     turns and shared by several tasks. Its rows, joined in the order of ``piece``, equal the uncut result.
 
     Turns are ordered by number with nulls last, then by role and text; repeated rows are repeated turns. A null
     text or role is empty, rows without a ``conv_id`` form one conversation, and other columns are ignored.
     """
-    controls = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    controls = sorted(tokenizer.special_tokens_set)
     if not set(MARKERS) <= set(controls):
-        raise ValueError("the tokenizer lacks the markers; load it with chat_tokenizer")
+        raise ValueError("the tokenizer lacks the markers; make it with chat_tokenizer")
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
         F.col("turn").cast("long").alias("turn"),
         *(readable(F.col(name)).alias(name) for name in ("role", "text")),
     )
     ordered = (
-        _with_sections(rows, piece_chars)
+        _with_sections(rows, piece_bytes)
         .repartition(shuffle_tasks(turns), "conversation", "section")
         .sortWithinPartitions("conversation", "section", F.asc_nulls_last("turn"), "role", "text")
     )
@@ -85,12 +76,12 @@ def format_chats(turns: DataFrame, tokenizer: Tokenizer, piece_chars: int = 2**2
     rendered = ordered.select(
         "conversation.conv_id",
         "section",
-        _marker_of_role(0, spelled_out).alias("opening"),
-        _escaped(F.col("text"), controls).alias("body"),
-        _marker_of_role(1, F.lit(OTHER_ROLE[2])).alias("closing"),
+        _marker_of_role(0, spelled_out).cast("binary").alias("opening"),
+        _escaped(F.col("text"), controls).cast("binary").alias("body"),
+        _marker_of_role(1, F.lit(OTHER_ROLE[2])).cast("binary").alias("closing"),
         (F.col("role") == TRAINED_ROLE).alias("is_trained"),
     )
-    return rendered.mapInArrow(lambda batches: _encoded(_pieces(batches, piece_chars), tokenizer), _PIECES)
+    return rendered.mapInArrow(lambda batches: _encoded(_pieces(batches, piece_bytes), tokenizer), _PIECES)
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -119,11 +110,11 @@ def _marker_of_role(side: int, otherwise: Column) -> Column:
     return F.coalesce(*known, otherwise)
 
 
-def _with_sections(rows: DataFrame, piece_chars: int) -> DataFrame:
+def _with_sections(rows: DataFrame, piece_bytes: int) -> DataFrame:
     """Add ``section``: null in a conversation that fits a piece, and otherwise a range of turn numbers from 0."""
-    chars = F.sum(F.length("role") + F.length("text") + _MARKER_CHARS)
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES)
     extents = rows.groupBy("conversation").agg(
-        F.ceil(chars / piece_chars).alias("sections"),
+        F.ceil(size / piece_bytes).alias("sections"),
         F.min("turn").cast("double").alias("first"),
         F.max("turn").cast("double").alias("last"),
     )
@@ -133,39 +124,47 @@ def _with_sections(rows: DataFrame, piece_chars: int) -> DataFrame:
     return sized.withColumn("section", F.floor(F.coalesce(progress, unnumbered) * F.col("sections")))
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], piece_chars: int) -> Iterator[tuple[tuple, str, list[tuple[int, int]]]]:
-    """Each piece's ``conv_id``, ``piece`` and ``is_whole``, its text, and the spans that are trained on."""
+def _pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[tuple]:
+    """Each piece's ``conv_id``, ``piece``, ``is_whole`` and UTF-8 text, and the spans of it that are trained on."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for (conv_id, section), turns in groupby(rows, key=lambda row: row[:2]):
         is_whole, numbers = section is None, count((section or 0) << 32)
-        text, spans = "" if section else BEGIN, []
+        text, spans = bytearray(b"" if section else BEGIN.encode()), []
         for *_, opening, body, closing, is_trained in turns:
-            if not is_whole and len(text) > max(piece_chars, len(BEGIN)):
-                yield (conv_id, next(numbers), is_whole), text, spans
-                text, spans = "", []
+            if not is_whole and len(text) > max(piece_bytes, len(BEGIN)):
+                yield conv_id, next(numbers), is_whole, text, spans
+                text, spans = bytearray(), []
             if is_trained:
                 spans.append((len(text) + len(opening), len(text) + len(opening) + len(body)))
             text += opening + body + closing
-        yield (conv_id, next(numbers), is_whole), text, spans
+        yield conv_id, next(numbers), is_whole, text, spans
 
 
-def _encoded(pieces: Iterator[tuple], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
-    rows, chars = [], 0
-    for key, text, spans in pieces:
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        rows.append(dict(zip(_PIECE.names, (*key, text, encoding.ids, loss_mask(encoding.offsets, spans)))))
-        chars += len(text)
-        if chars >= _CHARS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(rows, _PIECE)
-            rows, chars = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _PIECE)
+def _encoded(pieces: Iterator[tuple], tokenizer: Encoding) -> Iterator[pa.RecordBatch]:
+    token_bytes = np.array(list(map(len, tokenizer.decode_tokens_bytes(range(tokenizer.n_vocab)))))
+    rows, size = [], 0
+    for *key, text, spans in pieces:
+        ids = tokenizer.encode_to_numpy(text.decode(), allowed_special="all").view(np.int32)
+        offsets = np.concatenate([[0], np.cumsum(token_bytes[ids])])
+        rows.append((*key, text.decode(), ids, loss_mask(offsets, spans)))
+        size += len(text)
+        if size >= _BYTES_PER_BATCH:
+            yield _batch(rows)
+            rows, size = [], 0
+    if rows:
+        yield _batch(rows)
 
 
-def loss_mask(token_spans: list[tuple[int, int]], trained_spans: list[tuple[int, int]]) -> np.ndarray:
-    """True for each token that overlaps a trained span. Both lists are sorted."""
-    token_starts, token_ends = np.array(token_spans, np.int64).reshape(-1, 2).T
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    conv_ids, *plain, ids, masks = zip(*rows)
+    lists = (Ragged.of_lengths(np.concatenate(arrays), list(map(len, ids))).to_lists() for arrays in (ids, masks))
+    return pa.record_batch([pa.array(conv_ids, pa.int64()), *map(pa.array, plain), *lists], _PIECES.split()[::2])
+
+
+def loss_mask(token_offsets: np.ndarray, trained_spans: list[tuple[int, int]]) -> np.ndarray:
+    """True for each token that overlaps a trained span. A token reaches from its offset to the next."""
     starts, ends = np.array(trained_spans, np.int64).reshape(-1, 2).T
-    mask = np.zeros(len(token_spans), bool)
-    for first, after in zip(np.searchsorted(token_ends, starts, "right"), np.searchsorted(token_starts, ends)):
-        mask[first:after] = True
+    first, after = np.searchsorted(token_offsets[1:], starts, "right"), np.searchsorted(token_offsets[:-1], ends)
+    mask = np.zeros(len(token_offsets) - 1, bool)
+    mask[ranges(first, after - first)] = True
     return mask
