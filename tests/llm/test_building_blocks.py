@@ -1,4 +1,4 @@
-"""Components, tiles and salted summaries."""
+"""Components, tiles, salted summaries and the command line."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import lowest_reachable
 from tests.support import AS_IF_LARGE, rows_of, settings
+from ticketrail.cli import main
 from ticketrail.llm.components import EDGES, connected_components
 from ticketrail.llm.frames import Parked, join_summary, map_groups, settle, summarise, with_salt
+from ticketrail.llm.jobs import JOBS
 from ticketrail.llm.tiles import tile_buckets, tile_pairs
 
 
@@ -59,3 +61,8 @@ def test_parked_columns_survive_any_name_and_outputs_replace_theirs(spark):
     parked = Parked(rows, work=F.col("work") * 10)
     restored = parked.restore(parked.rows, {"score": F.col("work"), "new": F.lit(0)})
     assert restored.first().asDict() == {"parked_1": 1, "a.b": 2, "score": 40, "work": 4, "new": 0}
+
+
+def test_a_corpus_job_runs_from_the_command_line(spark, sample_dir, output_dir):
+    main(["formatted_conversations", "--data-dir", sample_dir, "--result-dir", output_dir], JOBS)
+    assert spark.read.parquet(output_dir).first().text.startswith("<s>")
