@@ -20,6 +20,7 @@ DIGEST = ("digest_high", "digest_low")
 
 # One bit of a long stands for each salt.
 _SALTS = 64
+_BITMAP_WORDS = 2**21
 _GROUP_CHUNK_BYTES = 4 * 2**20
 _ROW_BYTES = 32
 
@@ -96,6 +97,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.withColumn("salt", F.explode(used)).drop("salts"), [*keys, "salt"], how)
 
 
+def join_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """An inner join of wide rows to a few of their keys, in which most other rows are dropped before the shuffle.
+
+    They are tested against a bitmap of the keys' hashes, whose size is bounded. Far more keys than it has bits
+    only make it let everything through.
+    """
+    key_hash = F.xxhash64(key)
+    word, bit = F.pmod(key_hash, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(key_hash, 58).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(bits.alias("bits")))
+    return rows.join(bitmap, (word == F.col("word")) & (F.bit_get("bits", bit) == 1), "left_semi").join(wanted, key)
+
+
 def map_groups(
     rows: DataFrame,
     key: str,
