@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.llm.arrays import Ragged, matrix_rows, ranges, run_offsets, scramble, to_matrix
-from ticketrail.llm.frames import DIGEST, Parked, digest, map_groups, settle
+from ticketrail.llm.frames import DIGEST, Parked, digest, join_wanted, map_groups, settle
 from ticketrail.llm.similarity import Links, SimilarityJoin, distinct_contents, stored_items
 from ticketrail.llm.texts import SPACE, CharacterMap, chunks, code_points, lower_case, per_text, readable, split_words
 from ticketrail.llm.tiles import tile_buckets, tile_pairs
@@ -90,11 +90,12 @@ def jaccard_join(
     members = contents.select("node", F.posexplode("bands").alias("band", "bucket"))
     sketched = tile_buckets(members, settings.part_rows).join(contents.select("node", "bands", "signature"), "node")
     places = "tile LONG, side INT, band INT, node LONG"
-    survivors = settle(map_groups(sketched, "tile", ["side"], candidates.surviving_rows, places))
+    survivors = map_groups(sketched, "tile", ["side"], candidates.surviving_rows, places)
 
     visits = survivors.groupBy("node").agg(F.collect_list(F.struct("tile", "side", "band")).alias("visits"))
-    wanted = visits.join(contents, "node").withColumn("owner", F.struct(F.col("lowest_id").alias("id"), *DIGEST))
-    fetched = _one_row_each(texts.select(_owner(), "text").join(wanted, "owner"))
+    owner = F.struct(F.col("lowest_id").alias("id"), *DIGEST)
+    wanted = settle(visits.join(contents, "node").withColumn("owner", owner))
+    fetched = _one_row_each(join_wanted(texts.select(_owner(), "text"), wanted, "owner"))
     tiles = fetched.select(F.inline("visits"), "node", "lowest_id", "copies", "bands", "signature", "text")
     return SimilarityJoin(items, contents, tiles, lambda rows: _verified(rows, candidates, settings))
 
