@@ -94,8 +94,9 @@ def publish_run_reports(
 
     def publish() -> ReportStore:
         offered = _reporting_runs(fetched, complete_only=partial_runs == "hold")
-        winners = checkpoint(_not_superseded(offered, published.recovered()))
-        winning_pages = checkpoint(kept(fetched.pages).join(winners, "run_id", "left_semi"))
+        latest = _not_superseded(offered, published.recovered())
+        winning_pages = checkpoint(kept(fetched.pages).join(latest, "run_id", "left_semi"))
+        winners = by_run(winning_pages).count()
         orders = filed_by_run(on_pages(accepted(fetched.elements), winning_pages))
         extra = ("order_business_date", *AS_FETCHED)
         store = ReportStore(orders, output_dir, edition, (*REPORT_KEY, "run_id"), extra, AS_FETCHED)

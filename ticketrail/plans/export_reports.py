@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions import times
 from ticketrail.functions.measures import zero_filled
+from ticketrail.operators.parsing import with_columns_once
 from ticketrail.operators.summary import (
     BRANCH,
     FULL,
@@ -217,7 +218,7 @@ def _report_store(export: DataFrame, output_dir: str, edition: Edition, rules: R
 
 
 def _with_day(export: DataFrame) -> DataFrame:
-    return export.withColumn("day", times.parse_date(F.col("business_date")))
+    return with_columns_once(export.drop("day"), day=times.parse_date(F.col("business_date")))
 
 
 def _fingerprints(export: DataFrame, rules: Rules) -> dict[date | None, str]:
@@ -233,7 +234,7 @@ def _staged_by_step(export: DataFrame, steps: Sequence[Dates], folder: str, rule
     if all(None not in dates for dates in steps):
         export = export.where(F.col("business_date").isin([day.isoformat() for dates in steps for day in dates]))
     step = F.coalesce(*(F.when(on_dates("day", dates), number) for number, dates in enumerate(steps)))
-    rows = classify_export(_with_day(export).withColumn("step", step).dropna(subset="step"), rules)
+    rows = classify_export(_with_day(export).withColumn("step", step).where(F.col("step").isNotNull()), rules)
     rows = rows.withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.col("day").isNull(), "undated")))
     unreported = F.when(F.col("reject_reason").isNotNull(), F.struct(*SET_ASIDE_COLUMNS)).alias("unreported")
     rows = rows.select(*_REPORT_INPUT, unreported, "step")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketrail.operators.balance import matching
-from ticketrail.operators.ordering import latest_rows
+from ticketrail.operators.ordering import latest_rows, sort_evenly
 from ticketrail.storage import files
 from ticketrail.storage.tables import no_rows
 from ticketrail.storage.workspace import checkpoint
@@ -67,17 +67,16 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows. Each takes effect unless its key already has a greater version."""
-        self._append(rows.to(self.schema).hint("rebalance", *self.key), tier=0)
+        self._append(rows.to(self.schema), tier=0)
         for tier in count():
             names = files.entry_names(self.spark, self._folder(tier))
             if len({found[1] for found in map(_WRITE_ID.match, names) if found}) < APPENDS_PER_TIER:
                 break
-            current = latest_rows(self._read(self._folder(tier)), self.key, self.version)
-            self._append(current.repartitionByRange(*self.key), tier + 1)
+            self._append(latest_rows(self._read(self._folder(tier)), self.key, self.version), tier + 1)
             no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self._folder(tier))
 
     def _append(self, rows: DataFrame, tier: int) -> None:
-        rows.sortWithinPartitions(*self.key).write.mode("append").parquet(self._folder(tier))
+        sort_evenly(rows, *self.key).write.mode("append").parquet(self._folder(tier))
 
     def _read(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)

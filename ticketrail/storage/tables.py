@@ -304,10 +304,10 @@ def fingerprint(*columns: str) -> Column:
     """Aggregate: a digest of the rows that does not depend on their order.
 
     Spark's hash passes over nulls, so each value goes with a flag. Otherwise it could move to a null neighbour
-    unnoticed.
+    unnoticed. The hashes are summed in thirds, which trillions of rows do not overflow.
     """
-    flagged = (part for name in columns for part in (F.isnull(name), name))
-    return F.sum(F.xxhash64(*flagged).cast("decimal(19,0)")).cast("string")
+    row_hash = F.xxhash64(*(part for name in columns for part in (F.isnull(name), name)))
+    return F.concat_ws("-", *(F.sum(F.shiftright(row_hash, bits).bitwiseAND(2**21 - 1)) for bits in (0, 21, 42)))
 
 
 def _dealt(rows: DataFrame, column: str, tasks: Mapping) -> DataFrame:
