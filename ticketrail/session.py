@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when a later step must shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small shuffle may still hold many dates, each of which costs a file, so keep it spread over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Order files compress more than tenfold and are costly to parse, so small ones are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Jobs with many stages reuse generated code, which the default cache of 100 classes soon evicts.
