@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, settings
 from ticketrail.models.regression import least_squares
 from ticketrail.operators.balance import fan_out, join_back, lookup
-from ticketrail.operators.intervals import merge_spans, oldest_backlog_at_starts, sweep
+from ticketrail.operators.intervals import merge_spans, oldest_backlog_at_starts, sweep, with_backlog
 from ticketrail.operators.nesting import count_nested
 from ticketrail.operators.ordering import sort_evenly, with_rank, with_running_totals
+from ticketrail.operators.versions import compact_export
 from ticketrail.storage.workspace import checkpoint
 
 DICE = Random(11)
@@ -54,6 +56,35 @@ def test_backlogs_match_a_double_loop(spans):
     assert rows_of(backlogs) == sorted({backlog(key, start) for key, start, _ in SPANS})
 
 
+@pytest.mark.parametrize("copies", [1, 30_000])
+def test_spans_get_their_backlog_in_one_shuffle_unless_their_key_has_a_crowded_hour(spark, spans, copies):
+    weights = Counter(SPANS) + Counter({("a", 300, 4500): copies})
+
+    def backlog(key: str, moment: int) -> tuple:
+        still_open = [span for span in weights if span[0] == key and span[1] < moment < span[2]]
+        return sum(map(weights.get, still_open)), min((start for _, start, _ in still_open), default=None)
+
+    crowd = spark.range(copies, numPartitions=16).selectExpr("'a'", "300L", "4500L")
+    met = with_backlog(checkpoint(spans.union(crowd)), ["key"])
+    expected = sorted((*span, *backlog(*span[:2]), weight) for span, weight in weights.items())
+    assert rows_of(met.groupBy(met.columns).count()) == expected
+    assert (plan_of(met).count("hashpartitioning") == 1) == (copies == 1)
+    assert fullest_task_share(met) < 0.4
+
+
+def test_versions_take_one_shuffle_and_a_hot_order_is_reduced_before_its_own(skewed):
+    export = skewed.selectExpr(
+        *("key AS reference", "spark_partition_id() % 2 AS status", "'2024-03-01' AS business_date"),
+        *("1D AS subtotal_price", "1L AS branch_key", "TIMESTAMP_NTZ '2024-03-01 10:00:00' AS loaded_at"),
+        "struct(struct('' AS kitchen_received_at, '' AS kitchen_done_at) AS pos) AS meta",
+    )
+    export = checkpoint(export)
+    usual, with_hot_order = compact_export(export.where("reference > 0")), compact_export(export)
+    assert [plan_of(rows).count("hashpartitioning") for rows in (usual, with_hot_order)] == [1, 3]
+    assert rows_of(with_hot_order.where("reference = 0"), "status", "copies", "versions") == [(1, 40_000, 2)]
+    assert rows_of(with_hot_order.groupBy("copies", "versions").count()) == [(1, 1, 80_000), (40_000, 2, 1)]
+
+
 def test_nested_counts_match_a_double_loop_even_if_batches_split_groups(spark, spans):
     counts = {
         (key, start, end, sum(other == key and start < first and last < end for other, first, last in SPANS))

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
-from ticketrail.operators.balance import join_back
-from ticketrail.operators.intervals import backlog_at_starts, merge_spans, oldest_backlog_at_starts, sweep
+from ticketrail.operators.intervals import backlog_at_starts, merge_spans, sweep, with_backlog
 from ticketrail.operators.timings import lasting_up_to, read_tickets
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.storage.workspace import checkpoint
@@ -29,8 +28,7 @@ def open_spans(tickets: DataFrame) -> DataFrame:
 def load_met(tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket with the earlier ones still open when it arrived, and the age of the oldest."""
     spans = checkpoint(open_spans(tickets).select("order_ref", "branch_code", "period_minutes", "start", "end"))
-    backlogs = oldest_backlog_at_starts(sweep(spans, _KITCHEN, times.DAY), _KITCHEN)
-    return join_back(spans, backlogs.withColumnRenamed("moment", "start"), [*_KITCHEN, "start"]).select(
+    return with_backlog(spans, _KITCHEN).select(
         "order_ref",
         "branch_code",
         times.local_time(F.col("start"), rules.zone).alias("kitchen_received"),

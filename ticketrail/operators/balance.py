@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +62,25 @@ def fan_out(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return dealt.repartition(tasks, key, "_salt").join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def split_by_heat(
+    rows: DataFrame,
+    keys: Sequence[str],
+    usual_plan: Callable[[DataFrame], DataFrame],
+    hot_plan: Callable[[DataFrame], DataFrame],
+    within: Sequence[Column] = (),
+) -> DataFrame:
+    """Apply one of two equivalent plans to each key, so that only hot keys pay for being spread.
+
+    ``usual_plan`` may send to one task all rows of a key that agree in ``within``. A key is hot if a sample
+    shows many such rows.
+    """
+    hot = _hot_hashes(rows, keys, within)
+    if not hot:
+        return usual_plan(rows)
+    is_hot = _key_hash(rows, keys).isin(hot)
+    return usual_plan(rows.where(~is_hot)).unionByName(hot_plan(rows.where(is_hot)))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The size in memory of rows made of numbers, times, text and structs of those. Runs a job."""
     sizes = (_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
@@ -89,16 +108,25 @@ def _join_salting_hot_keys(
     The sample decides where rows go, never which rows match. The salt is the input partition, so it separates
     even exact copies and survives a task's retry.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    counts = facts.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
-    commonest = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
-    is_hot = key_hash.isin([row[0] for row in commonest.take(_MOST_HOT_KEYS)])
+    is_hot = _key_hash(facts, keys).isin(_hot_hashes(facts, keys))
     salts = F.when(is_hot, _shuffle_tasks(facts) * salts_per_task).otherwise(1)
     dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_hashes(rows: DataFrame, keys: Sequence[str], within: Sequence[Column] = ()) -> list[int]:
+    """The hashes of the keys that have the largest groups in a sample."""
+    groups = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(_key_hash(rows, keys).alias("key_hash"), *within)
+    large = groups.count().where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE)
+    largest = large.groupBy("key_hash").agg(F.max("count").alias("count")).orderBy(F.desc("count"))
+    return [row.key_hash for row in largest.take(_MOST_HOT_KEYS)]
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,7 +1,7 @@
 """Overlap between spans of time, found without ever pairing one span with another.
 
-A span has integer columns ``start`` and ``end``. Time is cut into blocks and equal moments are summed
-before the shuffle, so the work of one task is bounded by the clock rather than by how busy a key is.
+A span has integer columns ``start`` and ``end``. Time is cut into blocks, and a busy key's equal moments are
+summed before the shuffle, so the work of one task is bounded by the clock rather than by how busy a key is.
 """
 
 from __future__ import annotations
@@ -11,9 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketrail.functions.times import DAY, floor_to
+from ticketrail.functions.times import DAY, HOUR, floor_to
+from ticketrail.operators.balance import join_back, split_by_heat
 from ticketrail.operators.ordering import before, so_far
 
+# What can happen to a span, in the order in which it counts within one moment.
+_ENDS, _TAKES_OVER, _STARTS = range(3)
+
 
 def sweep(
     spans: DataFrame,
@@ -29,8 +33,7 @@ def sweep(
     sums of the columns ``at_start`` and ``at_end`` count a span only once, where it truly starts or ends.
     """
     start, end, block = F.col("start"), F.col("end"), F.col("block")
-    blocks = F.sequence(floor_to(start, block_width), floor_to(end - 1, block_width), F.lit(block_width))
-    events = spans.withColumn("block", F.explode(blocks)).select(
+    events = _in_blocks(spans, block_width).select(
         "*", F.posexplode(F.array(start, F.least(end, block + block_width))).alias("closes", "moment")
     )
     opens = F.col("closes") == 0
@@ -73,6 +76,20 @@ def oldest_backlog_at_starts(moments: DataFrame, keys: Sequence[str]) -> DataFra
     return probes.select(*keys, "moment", "backlog", oldest_start)
 
 
+def with_backlog(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to checkpointed spans of seconds the ``backlog`` of earlier ones still open, and its ``oldest_start``.
+
+    Spans are shuffled once, by key and hour. A key with too many in some hour is swept instead, and joined back.
+    """
+
+    def swept(busy: DataFrame) -> DataFrame:
+        backlogs = oldest_backlog_at_starts(sweep(busy, keys, DAY), keys)
+        return join_back(busy, backlogs.withColumnRenamed("moment", "start"), [*keys, "start"])
+
+    hour = floor_to(F.col("start"), HOUR)
+    return split_by_heat(spans, keys, lambda usual: _backlog_by_hour(usual, keys), swept, within=[hour])
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str], gap: int = 0) -> DataFrame:
     """Merge spans of seconds that overlap, touch or lie within ``gap`` of each other, summing ``amounts``.
 
@@ -101,3 +118,31 @@ def merge_stretches(spans: DataFrame, keys: Sequence[str], amounts: Sequence[str
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), *sums)
         .drop("stretch")
     )
+
+
+def _in_blocks(spans: DataFrame, width: int) -> DataFrame:
+    """Each span once for every ``block`` that it overlaps."""
+    blocks = F.sequence(floor_to(F.col("start"), width), floor_to(F.col("end") - 1, width), F.lit(width))
+    return spans.withColumn("block", F.explode(blocks))
+
+
+def _backlog_by_hour(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The backlog is what started earlier less what has ended. Its oldest is found as in a sweep."""
+    start, end, event, takes_over_at = map(F.col, ("start", "end", "event", "takes_over_at"))
+    block = Window.partitionBy(*keys, "block")
+    by_start, by_event = block.orderBy(start), so_far(block.orderBy("at", event))
+    ranked = _in_blocks(spans, HOUR).select(
+        "*",
+        (F.rank().over(by_start) - 1).alias("started_earlier"),
+        F.greatest(start, F.max(end).over(before(by_start))).alias("takes_over_at"),
+    )
+    moments = F.array(end, F.when(end > takes_over_at, takes_over_at), F.when(start >= F.col("block"), start))
+    events = ranked.select("*", F.posexplode(moments).alias("event", "at")).dropna(subset="at")
+    met = events.select(
+        *spans.columns,
+        event,
+        (F.col("started_earlier") - F.count_if(event == _ENDS).over(by_event)).alias("backlog"),
+        F.max(F.when(event == _TAKES_OVER, start)).over(by_event).alias("oldest_start"),
+    )
+    oldest_start = F.when(F.col("backlog") > 0, F.col("oldest_start"))
+    return met.where(event == _STARTS).drop("event").withColumn("oldest_start", oldest_start)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
+from ticketrail.operators.balance import split_by_heat
 from ticketrail.operators.timings import with_kitchen_instants, with_kitchen_text, with_timing
 from ticketrail.rules import DEFAULT_RULES, Rules
 
@@ -51,11 +52,17 @@ def ticket_lifetimes(changes: DataFrame) -> DataFrame:
 
 
 def compact_export(export: DataFrame) -> DataFrame:
-    """The last loaded version of each numbered order, with its counts of ``copies`` and ``versions``."""
-    versions = (
-        with_kitchen_text(export.where(F.col("reference").isNotNull()))
-        .groupBy("reference", *ORDER_VALUES)
-        .agg(F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies"))
+    """The last loaded version of each numbered order, with its counts of ``copies`` and ``versions``.
+
+    Most orders have a row or two, and are shuffled once. A much-repeated one is reduced before each of two shuffles.
+    """
+    rows = with_kitchen_text(export.dropna(subset="reference")).select("reference", "loaded_at", *ORDER_VALUES)
+    return split_by_heat(rows, ["reference"], lambda usual: _compacted(usual.repartition("reference")), _compacted)
+
+
+def _compacted(rows: DataFrame) -> DataFrame:
+    versions = rows.groupBy("reference", *ORDER_VALUES).agg(
+        F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies")
     )
     return (
         versions.groupBy("reference")
