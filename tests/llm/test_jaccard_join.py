@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     sample_table,
     with_changes,
 )
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from ticketrail.llm import jobs
 from ticketrail.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_join
 
@@ -93,3 +93,16 @@ def test_no_documents(spark):
 def test_a_threshold_that_the_signature_cannot_serve_is_refused():
     with pytest.raises(ValueError, match="cannot find"):
         JaccardSettings(threshold=0.01).bands()
+
+
+def test_one_row_of_a_group_stays_when_its_near_copies_share_an_id_or_have_none(spark):
+    dice = Random(8)
+    groups = {"same id": [5, 5, 5, 9], "no ids": [None, None, None], "one id": [None, None, 7]}
+    originals = {name: made_up_words(dice, 300) for name in groups}
+    rows = [(doc_id, with_changes(originals[name], dice, 1), name) for name, ids in groups.items() for doc_id in ids]
+    schema = "doc_id LONG, text STRING, name STRING"
+
+    kept, kept_of_reversed = (drop_near_duplicates(frame(spark, some, schema)) for some in (rows, rows[::-1] * 3))
+    assert rows_of(kept, "name", "doc_id") == [("no ids", None), ("one id", 7), ("same id", 5)]
+    assert rows_of(kept_of_reversed, "name", "text") == rows_of(kept, "name", "text")
+    assert "row_number(), 1, Partial" in plan_of(kept_of_reversed)

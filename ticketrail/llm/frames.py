@@ -98,7 +98,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def join_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """An inner join of wide rows to a few of their keys, in which most other rows are dropped before the shuffle.
+    """An inner join of wide rows to a few of their keys, in which most other rows are dropped before the shuffle."""
+    return probably_wanted(rows, wanted, key).join(wanted, key)
+
+
+def probably_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows that have one of the keys, and few others. They are not shuffled.
 
     They are tested against a bitmap of the keys' hashes, whose size is bounded. Far more keys than it has bits
     only make it let everything through.
@@ -107,7 +112,7 @@ def join_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     word, bit = F.pmod(key_hash, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(key_hash, 58).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(bits.alias("bits")))
-    return rows.join(bitmap, (word == F.col("word")) & (F.bit_get("bits", bit) == 1), "left_semi").join(wanted, key)
+    return rows.join(bitmap, (word == F.col("word")) & (F.bit_get("bits", bit) == 1), "left_semi")
 
 
 def map_groups(

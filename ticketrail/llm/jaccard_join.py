@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.llm.arrays import Ragged, matrix_rows, ranges, run_offsets, scramble, to_matrix
-from ticketrail.llm.frames import DIGEST, Parked, digest, join_wanted, map_groups, settle
+from ticketrail.llm.frames import DIGEST, Parked, digest, map_groups, probably_wanted, settle
 from ticketrail.llm.similarity import Links, SimilarityJoin, distinct_contents, stored_items
 from ticketrail.llm.texts import SPACE, CharacterMap, chunks, code_points, lower_case, per_text, readable, split_words
 from ticketrail.llm.tiles import tile_buckets, tile_pairs
@@ -95,7 +95,7 @@ def jaccard_join(
     visits = survivors.groupBy("node").agg(F.collect_list(F.struct("tile", "side", "band")).alias("visits"))
     owner = F.struct(F.col("lowest_id").alias("id"), *DIGEST)
     wanted = settle(visits.join(contents, "node").withColumn("owner", owner))
-    fetched = _one_row_each(join_wanted(texts.select(_owner(), "text"), wanted, "owner"))
+    fetched = _one_row_each(texts.select(_owner(), "text"), wanted)
     tiles = fetched.select(F.inline("visits"), "node", "lowest_id", "copies", "bands", "signature", "text")
     return SimilarityJoin(items, contents, tiles, lambda rows: _verified(rows, candidates, settings))
 
@@ -103,14 +103,19 @@ def jaccard_join(
 def drop_near_duplicates(
     docs: DataFrame, settings: JaccardSettings = JaccardSettings(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep one row, that of the lowest id, of each group of ``jaccard_join``. Texts without words all stay."""
-    groups = jaccard_join(docs, settings, id_col, text_col).groups()
-    verdicts = settle(groups.where(F.col("n_links") > 0).select(_owner(), "kept").distinct())
+    """Keep one row, that of the lowest id, of each group of ``jaccard_join``. Texts without words all stay.
+
+    If different texts of a group have that id, or the group has only null ids, their digests choose among them.
+    Other columns pass through.
+    """
+    linked = jaccard_join(docs, settings, id_col, text_col).groups().where(F.col("n_links") > 0)
+    surplus = settle(linked.groupBy(_owner(), "leads").count().where(~F.col("leads") | (F.col("count") > 1)))
     high, low = digest(readable(F.col(text_col)))
     parked = Parked(docs, id=F.col(id_col).cast("long"), digest_high=high, digest_low=low)
-    judged = parked.rows.withColumn("owner", _owner()).join(verdicts, "owner", "left")
-    is_first = F.row_number().over(Window.partitionBy("owner").orderBy("owner")) == 1
-    staying = judged.withColumn("stays", F.col("kept").isNull() | (F.col("kept") & is_first)).where("stays")
+    rows = parked.rows.withColumn("owner", _owner())
+    staying, repeated_leaders = rows.join(surplus, "owner", "left_anti"), surplus.where("leads").select("owner")
+    if not repeated_leaders.isEmpty():
+        staying = staying.unionByName(_one_row_each(rows, repeated_leaders))
     return parked.restore(staying, {})
 
 
@@ -119,9 +124,11 @@ def _owner() -> Column:
     return F.struct("id", *DIGEST).alias("owner")
 
 
-def _one_row_each(rows: DataFrame) -> DataFrame:
+def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join each wanted ``owner`` to one of its rows. Every task drops its own repeats before the shuffle."""
     number = F.row_number().over(Window.partitionBy("owner").orderBy("owner"))
-    return rows.withColumn("number", number).where(F.col("number") == 1)
+    numbered = probably_wanted(rows, wanted, "owner").withColumn("number", number)
+    return numbered.where(F.col("number") == 1).drop("number").join(wanted, "owner")
 
 
 def _shingles(words: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -65,11 +65,12 @@ class SimilarityJoin:
         return named.select("id", F.coalesce("lowest_id", "id").alias("lowest_id"))
 
     def groups(self) -> DataFrame:
-        """Per input row: ``id``, the digest, ``n_links``, ``group_id`` and ``kept``.
+        """Per input row: ``id``, the digest, ``n_links``, ``group_id``, ``kept`` and ``leads``.
 
         ``n_links`` counts the other rows linked directly, copies included. ``group_id`` is the lowest id that
-        links reach, and ``kept`` says that it is the row's own. Pairs are never written out: each task reduces
-        its links to a count and one spanning edge for each node.
+        links reach, and ``kept`` says that it is the row's own. Where different contents have that id, only the one
+        with the lowest digest ``leads``. Pairs are never written out: each task reduces its links to a count and
+        one spanning edge for each node.
         """
         links = settle(self._reduced_links())
         degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -82,17 +83,24 @@ class SimilarityJoin:
             .withColumn("component", F.coalesce("component", "node"))
         )
         linked = with_salt(linked, "node")
-        lowest = summarise(linked, ["component"], group_id=F.min("lowest_id"))
-        figures = join_summary(linked, lowest, ["component"]).select(
-            *DIGEST, "n_links", "group_id", F.col("copy_salts").alias("salts")
+        precedence = F.struct(F.isnull("lowest_id").alias("is_unnamed"), "lowest_id", *DIGEST)
+        leaders = summarise(linked, ["component"], leader=F.min(precedence))
+        figures = join_summary(linked, leaders, ["component"]).select(
+            *DIGEST,
+            "n_links",
+            F.col("leader.lowest_id").alias("group_id"),
+            (precedence == F.col("leader")).alias("is_leader"),
+            F.col("copy_salts").alias("salts"),
         )
         group_id = F.coalesce("group_id", "id")
+        kept = group_id.eqNullSafe(F.col("id"))
         return join_summary(self.items.select("id", *DIGEST, "salt"), figures, DIGEST, "left").select(
             "id",
             *DIGEST,
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             group_id.alias("group_id"),
-            group_id.eqNullSafe(F.col("id")).alias("kept"),
+            kept.alias("kept"),
+            (kept & F.coalesce("is_leader", F.lit(True))).alias("leads"),
         )
 
     def _reduced_links(self) -> DataFrame:
