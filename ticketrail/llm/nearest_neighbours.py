@@ -50,9 +50,9 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` holds ``list``, ``id``, ``vector`` and ``is_home``, which marks each vector's nearest list."""
+    """``entries`` holds each ``id`` and ``vector`` once, with the ``lists`` that it is posted to, nearest first."""
 
-    postings: DataFrame
+    entries: DataFrame
     graph: CentroidGraph
     residents: np.ndarray
     list_sizes: np.ndarray
@@ -74,12 +74,13 @@ class VectorIndex:
             return lists.holding(lists.values.astype(np.int32)).to_lists()
 
         queries = _usable(queries, id_col, vector_col)
-        routed = settle(queries.withColumn("lists", F.arrow_udf(route, "array<int>")("vector")))
-        probes = routed.select(F.explode("lists").alias("list"), "id", "vector")
+        probes = _by_list(settle(queries.withColumn("lists", F.arrow_udf(route, "array<int>")("vector"))))
         shards = _piece_count(self.list_sizes, self.shard_rows)
         blocks = _piece_count(_rows_per_list(probes, len(residents)), self.shard_rows)
 
-        postings = self.postings.select("*", _piece_of_row(shards).alias("shard"), each_below(blocks).alias("block"))
+        is_searched = (shards > 0) & (blocks > 0)
+        postings, probes = _by_list(self.entries).where(is_searched), probes.where(is_searched)
+        postings = postings.select("*", _piece_of_row(shards).alias("shard"), each_below(blocks).alias("block"))
         probes = probes.select("*", each_below(shards).alias("shard"), _piece_of_row(blocks).alias("block"))
         tile = ((F.col("block") * shards + F.col("shard")) * len(residents) + F.col("list")).alias("tile")
         tiles = postings.select(tile, F.lit(False).alias("is_query"), "id", "vector")
@@ -99,7 +100,7 @@ class VectorIndex:
                 best = _merged([best, _best(list(_leaders(ids, matrix, *candidates, k)), k)], k)
             yield best
 
-        return _ranked(self.postings.where("is_home").select("id", "vector").mapInArrow(scan, _FINDS), k)
+        return _ranked(self.entries.select("id", "vector").mapInArrow(scan, _FINDS), k)
 
     def ratio_for_recall(
         self,
@@ -115,8 +116,8 @@ class VectorIndex:
         sample = _sample(queries, sample_queries, queries.count())
         truth = self.exact_search(sample, k).select("query_id", F.col("vec_id").alias("id"))
         # The truth has at most k rows for each sampled query.
-        homes = self.postings.join(F.broadcast(truth), "id").groupBy("query_id", "id").agg(F.collect_set("list"))
-        homes = homes.toDF("query_id", "id", "lists").toArrow()
+        posted = _by_list(self.entries.join(F.broadcast(truth), "id"))
+        homes = posted.groupBy("query_id", "id").agg(F.collect_set("list").alias("lists")).toArrow()
         if not len(homes):
             return 1.0
         lists = Ragged.of_lists(homes["lists"].combine_chunks())
@@ -158,11 +159,14 @@ def build_index(
         lists, joins = graph.assign(_lifted(vectors, width, longest), settings.replicas, settings.boundary_ratio)
         return Ragged.of_lengths(lists[joins].astype(np.int32), joins.sum(axis=1)).to_lists()
 
-    posted = points.select("*", F.posexplode(F.arrow_udf(assign, "array<int>")("vector")).alias("place", "list"))
-    postings = settle(posted.select("list", "id", "vector", (F.col("place") == 0).alias("is_home")))
-    homes = postings.where("is_home").groupBy("id").agg(F.min("list").alias("list"))
-    residents, sizes = (_rows_per_list(rows, len(graph.centroids)) for rows in (homes, postings))
-    return VectorIndex(postings, graph, residents, sizes, settings.shard_rows)
+    entries = settle(points.withColumn("lists", F.arrow_udf(assign, "array<int>")("vector")))
+    homes = entries.groupBy("id").agg(F.min(F.col("lists")[0]).alias("list"))
+    residents, sizes = (_rows_per_list(rows, len(graph.centroids)) for rows in (homes, _by_list(entries)))
+    return VectorIndex(entries, graph, residents, sizes, settings.shard_rows)
+
+
+def _by_list(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("list", F.explode("lists")).drop("lists")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -193,8 +197,8 @@ def _rows_per_list(rows: DataFrame, lists: int) -> np.ndarray:
 
 
 def _piece_count(sizes: np.ndarray, piece_rows: int) -> Column:
-    """Into how many pieces the row's list is cut."""
-    pieces = ", ".join(str(max(math.ceil(size / piece_rows), 1)) for size in sizes)
+    """Into how many pieces the row's list is cut; none if it is empty."""
+    pieces = ", ".join(str(math.ceil(size / piece_rows)) for size in sizes)
     return F.expr(f"array({pieces})")[F.col("list")].cast("long")
 
 
@@ -251,8 +255,18 @@ def _best(finds: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> pa.
 
 def _merged(batches: Iterable[pa.RecordBatch], k: int) -> pa.RecordBatch:
     """``_best`` of its own results."""
-    lists = ((rows["query_id"].to_numpy(), *map(Ragged.of_lists, (rows["ids"], rows["scores"]))) for rows in batches)
-    return _best([(query[ids.owners()], ids.values, scores.values) for query, ids, scores in lists], k)
+    return _best([_contenders(finds, k) for finds in batches], k)
+
+
+def _contenders(finds: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query id, id, score) of the finds, less those that a whole row of ``k`` beats. Those need no sorting."""
+    query_ids, query = np.unique(finds["query_id"].to_numpy(), return_inverse=True)
+    ids, scores = Ragged.of_lists(finds["ids"]), Ragged.of_lists(finds["scores"])
+    bars, is_full = np.full(len(query_ids), -np.inf), scores.lengths == k
+    np.maximum.at(bars, query[is_full], scores.values[scores.starts[is_full] + k - 1])
+    asking = query[scores.owners()]
+    stays = ~(scores.values < bars[asking])
+    return query_ids[asking[stays]], ids.values[stays], scores.values[stays]
 
 
 def _ranked(finds: DataFrame, k: int) -> DataFrame:
