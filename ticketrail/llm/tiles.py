@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.llm.arrays import ranges, run_offsets, slices
@@ -21,7 +21,7 @@ WITHIN, LEFT, RIGHT = 0, 1, 2
 _PAIRS_AT_ONCE = 2**18
 
 
-def tile_buckets(members: DataFrame, part_rows: int, is_settled: Column | None = None) -> DataFrame:
+def tile_buckets(members: DataFrame, part_rows: int | Column, is_settled: Column | None = None) -> DataFrame:
     """Give each (``bucket``, ``node``) a row for each ``tile`` it is in. Nodes alone in their bucket have none.
 
     The members of a bucket for which ``is_settled`` meet all its others, but not each other.
