@@ -7,6 +7,7 @@ from itertools import cycle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_extras_kept, frame, sample_table
 from tests.support import AS_IF_LARGE, plan_of, rows_of, settings
@@ -48,6 +49,24 @@ def test_the_job_meets_each_target_within_half_a_document(spark, sample_dir):
         assert abs(own.taken.sum() - targets[source]) <= own["size"].max() / 2
 
 
+def test_the_job_reports_each_use_at_its_place_in_the_sorted_sequence(spark, tmp_path):
+    rows = [(number, "word " * (1 + number % 7), "abc"[number % 3]) for number in [*range(90), 3, 3]]
+    docs = spark.createDataFrame([*rows, (None, "word", "a"), (90, None, "a"), (90, None, "a")], SOURCED)
+    docs.withColumns({"lang": F.lit("en"), "n_chars": F.length("text").cast("long")}).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    sequence = mix(docs, repeating_schedules(docs.select("source"), jobs.SOURCE_SCHEDULES)).collect()
+
+    with settings(spark, AS_IF_LARGE):
+        result = jobs.source_mix(spark, str(tmp_path)).collect()
+
+    uses = {place: (row.doc_id, at) for row in result for place, at in zip(row.places, row.positions, strict=True)}
+    assert uses == {place: (use.doc_id, use.position) for place, use in enumerate(sequence)}
+    assert len(result) == docs.count()
+    assert all(row.taken == row.size * len(row.places) for row in result)
+    assert {len(row.places) for row in result if row.size} == {0, 1, 2}
+
+
 def test_caps_cascade_and_odd_rows_count(spark):
     rows = [(1, "a b", "B"), (1, "a b", "B"), (None, "a\xa0b\tc " * 20, "a"), (2, None, "é"), (3, " \n", "é")]
     rows += [(number, "word " * 2, None) for number in range(10, 110)]

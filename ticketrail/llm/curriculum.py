@@ -9,7 +9,7 @@ All of it is built-in Spark functions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from ticketrail.storage.workspace import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 _BLOCKS_PER_TASK = 4
+_TRAINING_ORDER = ("position", "source_key", "draw")
 # Sums of decimals do not depend on the order of the rows, so reruns agree to the last bit.
 _EXACT = "decimal(38, 18)"
 
@@ -72,10 +73,36 @@ def allot_words(docs: DataFrame, schedules: DataFrame, settings: MixSettings = M
 def mix(docs: DataFrame, schedules: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The training sequence of ``allot_words``: a row for each use of a document, range-sorted by ``position``."""
     parked, rows = _allotted(docs, schedules, settings)
-    uses = rows.withColumn("position", F.explode("positions")).orderBy("position", "source_key", "draw")
+    uses = rows.withColumn("position", F.explode("positions")).orderBy(*_TRAINING_ORDER)
     return parked.restore(uses, {"position": F.col("position")})
 
 
+def mix_by_document(docs: DataFrame, schedules: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+    """The sequence of ``mix``, summed up per ``doc_id`` and ``source`` with the figures of ``allot_words``.
+
+    ``taken``, ``positions`` and ``places`` are read off the range-sorted uses. A place is the number of a use in
+    the whole sequence, from 0. An unused document has none, and repeated rows stay documents of their own.
+    """
+    names = {"id_col": "doc_id", "source_col": "source", "text_col": "text"}
+    docs = docs.select(settings.id_col, settings.source_col, settings.text_col).toDF(*names.values())
+    parked, rows = _allotted(docs, schedules, replace(settings, **names))
+    figures = ("size", "source_size", "target")
+    rows = rows.withColumn("position", F.explode_outer("positions"))
+    rows = parked.restore(rows, {name: F.col(name) for name in (*figures, *_TRAINING_ORDER, "middle")})
+    sequence = sorted_blocks(rows.drop("text"), *_TRAINING_ORDER, "middle")
+
+    document = ("doc_id", "source", *figures)
+    uses = with_running_totals(sequence.dropna(subset="position"), [], ["row_id"], number=F.lit(1))
+    used = uses.groupBy(*document, "middle").agg(
+        F.sum("size").alias("taken"),
+        F.sort_array(F.collect_list("position")).alias("positions"),
+        F.sort_array(F.collect_list(F.col("number") - 1)).alias("places"),
+    )
+    nowhere = F.array().cast("array<long>")
+    unused = sequence.where(F.col("position").isNull()).select(*document)
+    return used.drop("middle").unionByName(unused.withColumns(dict(taken=F.lit(0), positions=nowhere, places=nowhere)))
+
+
 def _allotted(docs: DataFrame, schedules: DataFrame, settings: MixSettings) -> tuple[Parked, DataFrame]:
     text = F.col(settings.text_col)
     parked = Parked(
