@@ -22,7 +22,7 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 
 
 def base_spans(text: str) -> list[str]:
-    found = [("assign", *match.span(2)) for match in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(match[2]) >= 12]
+    found = [("assign", *match.span()) for match in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(match[2]) >= 12]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return [f"{kind}:{start}:{end}" for kind, start, end in sorted(found, key=lambda span: span[1])]
@@ -96,6 +96,13 @@ def test_the_job_keeps_exactly_the_base_findings(spark, sample_dir, tmp_path):
         assert digest == sha256(",".join(expected).encode()).hexdigest()
 
 
+def test_an_assignment_is_listed_from_its_name_and_ahead_of_what_its_value_holds(spark, tmp_path):
+    frame(spark, [(1, "😀 Token = '0123456789abcdef'")]).write.parquet(DOCUMENTS.path(str(tmp_path)))
+    spans = "assign:2:27,hex:11:27"
+    digest = sha256(spans.encode()).hexdigest()
+    assert rows_of(jobs.document_secrets(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, spans)]
+
+
 def test_the_word_list_counts_the_whole_corpus(spark):
     docs = frame(spark, [(1, "Rare, ok: common COMMON"), (2, None), (3, "common also 12345")])
     assert commonest_words(docs, 2) == ["common", "also"]
