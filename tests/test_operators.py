@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, settings
 from ticketrail.models.regression import least_squares
+from ticketrail.operators import balance
 from ticketrail.operators.balance import fan_out, join_back, lookup
 from ticketrail.operators.intervals import merge_spans, oldest_backlog_at_starts, sweep, with_backlog
 from ticketrail.operators.nesting import count_nested
@@ -85,6 +86,17 @@ def test_versions_take_one_shuffle_and_a_hot_order_is_reduced_before_its_own(ske
     assert rows_of(with_hot_order.groupBy("copies", "versions").count()) == [(1, 1, 80_000), (40_000, 2, 1)]
 
 
+def test_more_orders_get_more_tasks_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 1000)
+    export = spark.range(40_000).selectExpr(
+        *("id AS reference", "4 AS status", "'2024-03-01' AS business_date", "1D AS subtotal_price"),
+        *("1L AS branch_key", "TIMESTAMP_NTZ '2024-03-01 10:00:00' AS loaded_at"),
+        "struct(struct('' AS kitchen_received_at, '' AS kitchen_done_at) AS pos) AS meta",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert fullest_task_share(checkpoint(compact_export(export))) * 40_000 < 1200
+
+
 def test_nested_counts_match_a_double_loop_even_if_batches_split_groups(spark, spans):
     counts = {
         (key, start, end, sum(other == key and start < first and last < end for other, first, last in SPANS))

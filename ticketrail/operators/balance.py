@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 SALTS = 16
 HOT_KEY_ROWS = 10_000
+ROWS_PER_TASK = 250_000
 _SAMPLED_SHARE = 0.005
 # A key that is not among so many commonest holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
@@ -81,6 +83,16 @@ def split_by_heat(
     return usual_plan(rows.where(~is_hot)).unionByName(hot_plan(rows.where(is_hot)))
 
 
+def repartition_by_count(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys of small groups into as many tasks as keep each within about ``ROWS_PER_TASK``. Runs a job.
+
+    Adaptive execution would size the tasks by compressed bytes, and so give one millions of rows to sort or hash.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = max(math.ceil(rows.count() / ROWS_PER_TASK / cores), 1)
+    return rows.repartition(cores * tasks_per_core, *keys)
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The size in memory of rows made of numbers, times, text and structs of those. Runs a job."""
     sizes = (_value_bytes(rows[field.name], field.dataType) for field in rows.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
-from ticketrail.operators.balance import split_by_heat
+from ticketrail.operators.balance import repartition_by_count, split_by_heat
 from ticketrail.operators.timings import with_kitchen_instants, with_kitchen_text, with_timing
 from ticketrail.rules import DEFAULT_RULES, Rules
 
@@ -56,8 +56,12 @@ def compact_export(export: DataFrame) -> DataFrame:
 
     Most orders have a row or two, and are shuffled once. A much-repeated one is reduced before each of two shuffles.
     """
+
+    def shuffled_once(usual: DataFrame) -> DataFrame:
+        return _compacted(repartition_by_count(usual, "reference"))
+
     rows = with_kitchen_text(export.dropna(subset="reference")).select("reference", "loaded_at", *ORDER_VALUES)
-    return split_by_heat(rows, ["reference"], lambda usual: _compacted(usual.repartition("reference")), _compacted)
+    return split_by_heat(rows, ["reference"], shuffled_once, _compacted)
 
 
 def _compacted(rows: DataFrame) -> DataFrame:
