@@ -73,6 +73,13 @@ def test_spans_get_their_backlog_in_one_shuffle_unless_their_key_has_a_crowded_h
     assert fullest_task_share(met) < 0.4
 
 
+def test_more_spans_get_more_tasks_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 1000)
+    spans = checkpoint(spark.range(40_000).selectExpr("id % 50 AS key", "id * 10 AS start", "id * 10 + 900 AS end"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert fullest_task_share(checkpoint(with_backlog(spans, ["key"]))) * 40_000 < 1200
+
+
 def test_versions_take_one_shuffle_and_a_hot_order_is_reduced_before_its_own(skewed):
     export = skewed.selectExpr(
         *("key AS reference", "spark_partition_id() % 2 AS status", "'2024-03-01' AS business_date"),

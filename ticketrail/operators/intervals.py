@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import DAY, HOUR, floor_to
-from ticketrail.operators.balance import join_back, split_by_heat
+from ticketrail.operators.balance import join_back, repartition_by_count, split_by_heat
 from ticketrail.operators.ordering import before, so_far
 
 # What can happen to a span, in the order in which it counts within one moment.
@@ -131,7 +131,7 @@ def _backlog_by_hour(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     start, end, event, takes_over_at = map(F.col, ("start", "end", "event", "takes_over_at"))
     block = Window.partitionBy(*keys, "block")
     by_start, by_event = block.orderBy(start), so_far(block.orderBy("at", event))
-    ranked = _in_blocks(spans, HOUR).select(
+    ranked = repartition_by_count(_in_blocks(spans, HOUR), *keys, "block").select(
         "*",
         (F.rank().over(by_start) - 1).alias("started_earlier"),
         F.greatest(start, F.max(end).over(before(by_start))).alias("takes_over_at"),
