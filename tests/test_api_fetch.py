@@ -101,6 +101,19 @@ def test_the_dates_of_one_account_share_its_pace(spark, output_dir):
     assert rows_of(landed.groupBy("body").count()) == [("16", 20), ("[]", 1)]
 
 
+def test_ten_times_the_runs_are_landed_in_no_more_steps_or_files(spark, tmp_path):
+    refusing = OrderApi(BASE_URL, token_for=str, get=lambda *_: (400, None))
+
+    def landed_files(accounts: int) -> int:
+        folder = tmp_path / str(accounts)
+        requests = fetch_previous_day(spark.range(accounts).toDF("account_id"), refusing, str(folder), STARTED_AT)
+        assert rows_of(requests, "account_id", "page") == [(account, 1) for account in range(accounts)]
+        return len(list(folder.glob("api_responses.parquet/*.parquet")))
+
+    accounts = 200 * spark.sparkContext.defaultParallelism
+    assert landed_files(10 * accounts) <= landed_files(accounts)
+
+
 class ScriptedWire(HTTPSHandler):
     """Stands in for the connection only, so that urllib's handling of errors and redirects is real."""
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions import times
 from ticketrail.functions.measures import order_count, valid_count
-from ticketrail.operators.balance import lookup, matching, not_matching
+from ticketrail.operators.balance import lookup, matching, not_matching, repartition_by_count
 from ticketrail.operators.ordering import before
-from ticketrail.operators.pages import Harvest, by_run, harvest, is_kept
+from ticketrail.operators.pages import RESPONSE, Harvest, by_run, harvest, is_kept
 from ticketrail.operators.summary import FULL, TIMED, Edition, full_summary
 from ticketrail.operators.timings import TIMING_SCHEMA, accepted, timed
 from ticketrail.plans.daily_report import (
@@ -109,6 +109,9 @@ class TopUps:
             asking = due.where(F.col("turn") == number).join(cursors, list(REPORT_KEY), "left")
             asking = checkpoint(asking.fillna(0, "reference_after").drop("turn"))
             responses = fetch_pages(asking, api, self.folder, rules)
+            if number > 1:
+                # A later turn's responses fill few of the log's files, so one or two tasks would parse them all.
+                responses = repartition_by_count(responses, *RESPONSE)
             harvests.append(harvest(asking.drop("has_token"), responses, REPORT_COLUMNS, api.policy, rules))
             made = checkpoint(made.unionByName(_with_cursors(harvests[-1])))
 

@@ -4,8 +4,8 @@ The job lands ``fetch_runs`` and ``api_responses`` in a data folder and interpre
 between requests, so reports are always built from the landed responses and never from a second fetch.
 
 Work is cut into *legs* of consecutive pages. The first wave gives every run one leg, which is all that
-most need. Later waves spread the rest of a long run over several tasks. A task holds only a few legs and a
-wave is landed in steps, so neither a lost executor nor a restart repeats many requests.
+most need. Later waves spread the rest of a long run over several tasks. A task holds a bounded number of
+legs and a wave is landed in a few steps, so a lost executor or a restart repeats only a small share of the requests.
 
 A run that cannot go on for now is listed in ``stalled_runs`` and stays open for the next attempt at the job.
 """
@@ -16,6 +16,7 @@ import logging
 import math
 from collections.abc import Iterator
 from datetime import datetime
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,13 +25,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticketrail.functions import times
-from ticketrail.operators.balance import lookup
+from ticketrail.operators.balance import lookup, matching
 from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.api_client import PATIENT, TOKEN_VARIABLE, Connect, FetchPolicy, OrderApi
 from ticketrail.sources.tables import API_RESPONSES, FETCH_RUNS, InputTable
 from ticketrail.storage import files
 from ticketrail.storage.tables import DatedTable, no_rows
-from ticketrail.storage.workspace import checkpoint, output_folder
+from ticketrail.storage.workspace import checkpoint, output_folder, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +39,10 @@ log = logging.getLogger(__name__)
 FETCH_LOG = InputTable(API_RESPONSES.name, f"{API_RESPONSES.schema}, last_page BIGINT, ends_run BOOLEAN")
 # A run with a cursor holds only part of its day. It lands in this subfolder, where no daily report looks.
 TOP_UPS = "top_ups"
-_LEGS_PER_TASK = 4
-_TASKS_PER_CORE_AND_STEP = 4
+_FEWEST_LEGS_PER_TASK, _MOST_LEGS_PER_TASK = 16, 1000
+# Every step is a Spark job that adds files, so a larger wave gets larger steps rather than more.
+_MOST_STEPS = 8
+_RESPONSES_PER_BATCH = 200
 
 
 def plan_runs(wanted: DataFrame, started_at: datetime) -> DataFrame:
@@ -86,7 +89,7 @@ def fetch_pages(
     _land_runs(runs, landing_dir)
     open_runs = checkpoint(_with_progress(runs, landing_dir).withColumn("resumed_after", F.col("fetched")))
     while True:
-        legs = checkpoint(api.equip(_next_legs(open_runs, api.policy, pages_per_leg, lanes)))
+        legs = checkpoint(_next_legs(open_runs, api.policy, pages_per_leg, lanes))
         if legs.isEmpty():
             break
         _land_wave(legs, api, landing_dir, rules.status)
@@ -94,7 +97,7 @@ def fetch_pages(
         if open_runs.isEmpty():
             break
     _record_stalled(open_runs, runs, landing_dir)
-    return _read_landed(spark, API_RESPONSES, landing_dir).join(runs, "run_id", "left_semi")
+    return matching(_read_landed(spark, API_RESPONSES, landing_dir), runs.select("run_id"))
 
 
 def fetch_days(
@@ -201,23 +204,41 @@ def _next_legs(open_runs: DataFrame, policy: FetchPolicy, pages_per_leg: int, la
 
 def _land_wave(legs: DataFrame, api: OrderApi, landing_dir: str, status: int) -> None:
     leg_count, cores = legs.count(), legs.sparkSession.sparkContext.defaultParallelism
-    steps = math.ceil(leg_count / (cores * _TASKS_PER_CORE_AND_STEP * _LEGS_PER_TASK))
-    tasks = max(math.ceil(leg_count / steps / _LEGS_PER_TASK), min(leg_count, cores))
-    for step in range(steps):
-        due = legs.where(F.pmod(F.xxhash64("run_id"), F.lit(steps)) == step)
+    steps = min(math.ceil(leg_count / (cores * _FEWEST_LEGS_PER_TASK)), _MOST_STEPS)
+    tasks = min(cores * math.ceil(leg_count / steps / cores / _MOST_LEGS_PER_TASK), leg_count)
+    for due in _in_steps(api.equip(legs), steps, tasks):
         responses = _fetch_legs(due.repartitionByRange(tasks, "lane", "account_id"), api, status)
         responses.write.mode("append").parquet(FETCH_LOG.path(landing_dir))
 
 
+def _in_steps(legs: DataFrame, steps: int, files_per_step: int) -> Iterator[DataFrame]:
+    """The legs of a share of the runs at a time. They are stored by step, so that each step reads only its own."""
+    if steps == 1:
+        yield checkpoint(legs)
+        return
+    spark = legs.sparkSession
+    numbered = legs.withColumn("step", F.pmod(F.xxhash64("run_id"), F.lit(steps)))
+    file_number = F.col("step") * files_per_step + F.pmod(F.hash("run_id", "first"), F.lit(files_per_step))
+    dealt = numbered.repartitionById(steps * files_per_step, file_number.cast("int"))
+    with files.staging_folder(spark, shared_folder(spark)) as folder:
+        dealt.write.partitionBy("step").parquet(f"{folder}/legs")
+        stored = spark.read.schema(numbered.schema).parquet(f"{folder}/legs")
+        for step in range(steps):
+            yield stored.where(F.col("step") == step).drop("step")
+
+
 def _fetch_legs(legs: DataFrame, api: OrderApi, status: int) -> DataFrame:
     schema = StructType.fromDDL(FETCH_LOG.schema)
     arrow_schema = to_arrow_schema(schema)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for leg in (leg for batch in batches for leg in batch.to_pylist()):
+    def requested(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for leg in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             request = leg["account_id"], leg["business_date"], status, range(leg["first"], leg["beyond"])
             responses = api.for_leg(leg).walk(*request, leg.get("reference_after"), leg["lanes"])
-            rows = [{"run_id": leg["run_id"], **response._asdict()} for response in responses]
+            yield from ({"run_id": leg["run_id"], **response._asdict()} for response in responses)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(requested(batches), _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     response_id = F.shiftrightunsigned(F.xxhash64("run_id", "page", "attempt"), 1)
