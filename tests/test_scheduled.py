@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
+import shutil
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from tests.builders import DAY, json_order, run
-from tests.support import rows_of, stopped_after
+from tests.builders import DAY, json_order, page_body, run
+from tests.support import rows_moved, rows_of, stopped_after
 from ticketrail.plans.daily_report import daily_report_full
 from ticketrail.plans.page_loads import next_fetch_cursors
 from ticketrail.plans.report_store import ReportStore
@@ -20,6 +21,7 @@ from ticketrail.plans.scheduled import TopUps, cursor_top_up_report, fetch_and_r
 from ticketrail.sources.api_client import PATIENT, SINGLE_TRY, OrderApi
 from ticketrail.sources.api_fetch import fetch_days, fetch_pages, live_order_fetch
 from ticketrail.sources.tables import FETCH_RUNS
+from ticketrail.storage import files
 
 BASE_URL = "https://orders.invalid"
 STARTED_AT = "2024-01-16T05:00"
@@ -143,3 +145,55 @@ def test_a_backlog_of_fetches_stores_each_order_once(spark, data_dir_of, output_
     assert rows_of(summary, "total_orders", "topped_up_orders", "next_cursor") == [(3, 0, 3)]
     sent = spark.read.parquet(f"{output_dir}/top_ups/fetch_runs.parquet")
     assert rows_of(sent, "run_id", "reference_after") == list(enumerate(sent_cursors, start=1))
+
+
+def test_a_new_fetch_reads_none_of_the_older_responses(spark, data_dir_of, output_dir):
+    api = service({1: numbered(200), 2: numbered(1)})["connect"](BASE_URL)
+    long_run, short_run = (FETCH_RUNS.read(spark, data_dir_of(fetch_runs=[run(n, n)])) for n in (1, 2))
+    assert fetch_pages(long_run, api, output_dir).count() == 100
+
+    read, _ = rows_moved(spark, lambda: fetch_pages(short_run, api, output_dir).collect())
+
+    assert 0 < read < 10
+
+
+def test_the_first_orders_of_a_date_are_reported_without_being_read_back(spark, data_dir_of, output_dir):
+    body = page_body(numbered(500))
+    connect = partial(OrderApi, token_for=str, get=lambda *_: (200, body))
+    job = partial(cursor_top_up_report, base_url=BASE_URL, connect=connect, output_dir=output_dir)
+    data_dir = data_dir_of(fetch_runs=[run()])
+    assert FETCH_RUNS.read(spark, data_dir).count() == 1
+
+    read, _ = rows_moved(spark, lambda: job(spark, data_dir).collect())
+
+    assert 0 < read < 50
+    for name in ("stored_orders", "timed_orders"):
+        assert spark.read.parquet(f"{output_dir}/{name}").count() == 500
+
+
+def test_begun_and_new_dates_are_topped_up_together_after_a_swap_was_cut_short(spark, data_dir_of, output_dir):
+    def top_up(runs: list[dict], orders: int) -> list[tuple]:
+        api = service(dict.fromkeys([1, 2], numbered(orders)))
+        summary = cursor_top_up_report(spark, data_dir_of(fetch_runs=runs), output_dir=output_dir, **api)
+        return rows_of(summary, "account_id", "business_date", "total_orders", "topped_up_orders")
+
+    next_day = DAY + timedelta(days=1)
+    top_up([run(1, 1), run(2, 2)], 3)
+    later = [run(3, 1, hour=4), run(4, 1, next_day)]
+    with stopped_after(files, "write_note"):
+        top_up(later, 5)
+    shutil.rmtree(f"{output_dir}/stored_orders/business_date={DAY}")
+
+    assert top_up(later, 5) == [(1, DAY, 5, 2), (1, next_day, 5, 0), (2, DAY, 3, 0)]
+
+
+def test_repeated_orders_count_and_a_run_without_an_account_is_stored_but_not_reported(spark, data_dir_of, output_dir):
+    body = page_body([json_order(7), json_order(7), json_order(None), json_order(8, code=None)])
+    connect = partial(OrderApi, token_for=str, get=lambda *_: (200, body))
+    data_dir = data_dir_of(fetch_runs=[run(1), run(2, account_id=None)])
+
+    summary = cursor_top_up_report(spark, data_dir, base_url=BASE_URL, connect=connect, output_dir=output_dir)
+
+    assert rows_of(summary, "account_id", "total_orders", "next_cursor") == [(1, 2, 8)]
+    stored = spark.read.parquet(f"{output_dir}/stored_orders")
+    assert rows_of(stored.groupBy("account_id").count()) == [(1, 3), (None, 3)]

cursor_top_up_report: stop rereading what it has just stored

Symptom: Every turn and wave of requests scanned the whole response log, and the orders just stored were read back and joined once per report table.
Evidence: On 16,881 fetches the profiler counted 2,323,382 rows read, 67 Parquet scans, 441 stages and 280 MB of shuffle; 850,270 of the rows were stored orders.
Fix: A new fetch reads only the log files it added, legs are dealt without a sampling pass, cursors join the pages instead of the orders, and one checkpoint of the added orders feeds the store and the reports of dates that had none.
Effect: at 1 GB of input CPU 1218 -> 1263 s, shuffle 2.36 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.58 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3520 -> 3317 s, shuffle 21.84 -> 18.90 GB, spill 0.00 -> 0.00 GB, read 30.16 -> 18.07 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 914 -> 908 s, shuffle 1.99 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 501 -> 501 MB.

@@ -166,12 +166,12 @@ def by_run(pages: DataFrame) -> GroupedData:
     return pages.groupBy("run_id", "account_id", F.col("run_date").alias("business_date"), "started_at")
 
 
-def on_pages(elements: DataFrame, pages: DataFrame) -> DataFrame:
-    """The elements that are on one of ``pages``, with their page and run.
+def on_pages(elements: DataFrame, pages: DataFrame, *more: str) -> DataFrame:
+    """The elements that are on one of ``pages``, with their page and run and any ``more`` of the page's columns.
 
     The join key is a single response, so a long run is spread like any other and needs no salt.
     """
-    origin = pages.select(*RESPONSE, "page", "account_id", "run_date", "started_at")
+    origin = pages.select(*RESPONSE, "page", "account_id", "run_date", "started_at", *more)
     return lookup(elements, origin, RESPONSE, "inner", salts=1)
 
 

@@ -13,7 +13,7 @@ from ticketrail.functions import times
 from ticketrail.functions.measures import order_count, valid_count
 from ticketrail.operators.balance import lookup, matching, not_matching, repartition_by_count
 from ticketrail.operators.ordering import before
-from ticketrail.operators.pages import RESPONSE, Harvest, by_run, harvest, is_kept
+from ticketrail.operators.pages import RESPONSE, Harvest, by_run, harvest, is_kept, kept, on_pages
 from ticketrail.operators.summary import FULL, TIMED, Edition, full_summary
 from ticketrail.operators.timings import TIMING_SCHEMA, accepted, timed
 from ticketrail.plans.daily_report import (
@@ -30,7 +30,7 @@ from ticketrail.rules import DEFAULT_RULES, Rules
 from ticketrail.sources.api_client import PATIENT, SINGLE_TRY, Connect, OrderApi
 from ticketrail.sources.api_fetch import fetch_pages, plan_runs, with_tokens_checked
 from ticketrail.sources.tables import FETCH_RUNS, require_tables
-from ticketrail.storage.tables import DatedTable, distinct_dates
+from ticketrail.storage.tables import DatedTable, distinct_dates, on_dates
 from ticketrail.storage.workspace import checkpoint, in_parallel, output_folder
 
 
@@ -115,28 +115,36 @@ class TopUps:
             harvests.append(harvest(asking.drop("has_token"), responses, REPORT_COLUMNS, api.policy, rules))
             made = checkpoint(made.unionByName(_with_cursors(harvests[-1])))
 
-        self._store(reduce(Harvest.union, harvests), made)
+        begun_dates = self.orders.recovered_dates() & dates
+        added = self._store(reduce(Harvest.union, harvests), made)
         pairs = made.select(*REPORT_KEY)
-        self.reports.replace(matching(self.orders.read(dates), pairs), pairs)
+        # Any other date holds just the orders that were added, so it need not be read back.
+        on_new_dates = added.dropna(subset=REPORT_KEY).where(~on_dates("business_date", begun_dates))
+        self.reports.replace(matching(self.orders.read(begun_dates), pairs).unionByName(on_new_dates), pairs)
         self.finished.upsert(made, ["business_date", "run_id"])
 
     def read_summary(self) -> DataFrame:
         """The stored summary, with the cursor that each account's next fetch of the date will send."""
         summary = self.reports.read_summary()
-        return lookup(summary, _next_cursors(self.finished.read()), REPORT_KEY)
-
-    def _store(self, fetched: Harvest, made: DataFrame) -> None:
-        orders = fetched.kept_orders()
-        offered = lookup(filed_by_run(accepted(orders)), made.select("run_id", "reference_after"), ["run_id"])
+        return lookup(summary, checkpoint(_next_cursors(self.finished.read())), REPORT_KEY)
+
+    def _store(self, fetched: Harvest, made: DataFrame) -> DataFrame:
+        """Store what the fetches brought in, and return the orders that they added."""
+        # The cursors are joined to the pages, so that the far more numerous orders go through one join only.
+        cursors = made.select("run_id", "reference_after")
+        pages = checkpoint(lookup(kept(fetched.pages).drop("reference_after"), cursors, ["run_id"]))
+        offered = filed_by_run(on_pages(accepted(fetched.elements), pages, "reference_after"))
         beyond = offered.where(F.col("order_ref") > F.col("reference_after"))
+        added = checkpoint(beyond.select(self.orders.schema.names))
         in_parallel(
             self.spark,
             [
-                lambda: self.orders.replace(beyond, fetched.runs.select("business_date", "run_id")),
+                lambda: self.orders.replace(added, fetched.runs.select("business_date", "run_id")),
                 lambda: record_page_problems(fetched, self.folder),
-                lambda: quarantine_orders(orders, fetched.runs, self.folder),
+                lambda: quarantine_orders(fetched.kept_orders(), fetched.runs, self.folder),
             ],
         )
+        return added
 
     @staticmethod
     def _summarise(orders: DataFrame, by: Sequence[str]) -> DataFrame:

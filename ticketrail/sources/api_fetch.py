@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime
 from itertools import batched
 
@@ -86,18 +86,24 @@ def fetch_pages(
     """
     spark, landing_dir = runs.sparkSession, _landing_of(runs, landing_dir)
     runs = runs if "has_token" in runs.columns else with_tokens_checked(runs, api)
-    _land_runs(runs, landing_dir)
-    open_runs = checkpoint(_with_progress(runs, landing_dir).withColumn("resumed_after", F.col("fetched")))
+    is_resumed = _land_runs(runs, landing_dir)
+    # A run lands before its first request, so the log's older files matter only to a resumed one.
+    earlier = _read_landed(spark, FETCH_LOG, landing_dir, None if is_resumed else ())
+    unstarted = runs.withColumns({"fetched": F.lit(0), "known": F.lit(0)})
+    open_runs = checkpoint(_with_progress(unstarted, earlier).withColumn("resumed_after", F.col("fetched")))
+    new_files: set[str] = set()
     while True:
         legs = checkpoint(_next_legs(open_runs, api.policy, pages_per_leg, lanes))
         if legs.isEmpty():
             break
-        _land_wave(legs, api, landing_dir, rules.status)
-        open_runs = checkpoint(_with_progress(open_runs, landing_dir))
+        wave_files = _land_wave(legs, api, landing_dir, rules.status)
+        new_files |= wave_files
+        open_runs = checkpoint(_with_progress(open_runs, _read_landed(spark, FETCH_LOG, landing_dir, wave_files)))
         if open_runs.isEmpty():
             break
     _record_stalled(open_runs, runs, landing_dir)
-    return matching(_read_landed(spark, API_RESPONSES, landing_dir), runs.select("run_id"))
+    responses = _read_landed(spark, API_RESPONSES, landing_dir, None if is_resumed else new_files)
+    return matching(responses, runs.select("run_id"))
 
 
 def fetch_days(
@@ -158,24 +164,34 @@ def _landing_of(runs: DataFrame, landing_dir: str) -> str:
     return f"{landing_dir}/{TOP_UPS}" if "reference_after" in runs.columns else landing_dir
 
 
-def _read_landed(spark: SparkSession, table: InputTable, landing_dir: str) -> DataFrame:
-    if files.exists(spark, table.path(landing_dir)):
+def _read_landed(
+    spark: SparkSession, table: InputTable, landing_dir: str, file_names: Collection[str] | None = None
+) -> DataFrame:
+    """The landed rows, or only those in the named files. No other file is opened."""
+    if file_names:
+        return table.read(spark, landing_dir).where(F.col("_metadata.file_name").isin(*file_names))
+    if file_names is None and files.exists(spark, table.path(landing_dir)):
         return table.read(spark, landing_dir)
     return no_rows(spark, StructType.fromDDL(table.schema))
 
 
-def _land_runs(runs: DataFrame, landing_dir: str) -> None:
+def _land_runs(runs: DataFrame, landing_dir: str) -> bool:
+    """Land the runs that are new, and say whether any had landed before."""
     landed = _read_landed(runs.sparkSession, FETCH_RUNS, landing_dir)
     columns = [name for name in runs.columns if name in (*landed.columns, "reference_after")]
-    runs.join(landed, "run_id", "left_anti").select(columns).write.mode("append").parquet(FETCH_RUNS.path(landing_dir))
+    is_resumed = not runs.join(landed, "run_id", "left_semi").isEmpty()
+    new_runs = runs.join(landed, "run_id", "left_anti") if is_resumed else runs
+    new_runs.select(columns).write.mode("append").parquet(FETCH_RUNS.path(landing_dir))
+    return is_resumed
 
 
-def _with_progress(runs: DataFrame, landing_dir: str) -> DataFrame:
-    """The runs that have not ended, with the last page ``fetched`` and the last that the API has made ``known``."""
-    progress = _read_landed(runs.sparkSession, FETCH_LOG, landing_dir).groupBy("run_id")
-    progress = progress.agg(F.max("page"), F.max("last_page"), F.max("ends_run"))
-    joined = runs.drop("fetched", "known").join(progress.toDF("run_id", "fetched", "known", "ended"), "run_id", "left")
-    return joined.where(~F.col("ended").eqNullSafe(True)).drop("ended").fillna(0, ["fetched", "known"])
+def _with_progress(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The runs that ``responses`` do not end, with the last page ``fetched`` and the last made ``known`` so far."""
+    figures = ("page", "last_page", "ends_run")
+    progress = responses.groupBy("run_id").agg(*(F.max(name).alias(name) for name in figures))
+    still_open = runs.join(progress, "run_id", "left").where(~F.col("ends_run").eqNullSafe(True))
+    reached = {"fetched": F.greatest("fetched", "page"), "known": F.greatest("known", "last_page")}
+    return still_open.withColumns(reached).drop(*figures)
 
 
 def _next_legs(open_runs: DataFrame, policy: FetchPolicy, pages_per_leg: int, lanes: int) -> DataFrame:
@@ -202,13 +218,18 @@ def _next_legs(open_runs: DataFrame, policy: FetchPolicy, pages_per_leg: int, la
     )
 
 
-def _land_wave(legs: DataFrame, api: OrderApi, landing_dir: str, status: int) -> None:
-    leg_count, cores = legs.count(), legs.sparkSession.sparkContext.defaultParallelism
+def _land_wave(legs: DataFrame, api: OrderApi, landing_dir: str, status: int) -> set[str]:
+    """Fetch the legs, and return the names of the files that they added to the log."""
+    spark, log_path = legs.sparkSession, FETCH_LOG.path(landing_dir)
+    older_files = files.entry_names(spark, log_path)
+    leg_count, cores = legs.count(), spark.sparkContext.defaultParallelism
     steps = min(math.ceil(leg_count / (cores * _FEWEST_LEGS_PER_TASK)), _MOST_STEPS)
     tasks = min(cores * math.ceil(leg_count / steps / cores / _MOST_LEGS_PER_TASK), leg_count)
+    # An account's lanes go to consecutive tasks. Ranges would cost every step a second read, for their sample.
+    task = F.pmod(F.hash("account_id").cast("long") + F.col("lane"), F.lit(tasks)).cast("int")
     for due in _in_steps(api.equip(legs), steps, tasks):
-        responses = _fetch_legs(due.repartitionByRange(tasks, "lane", "account_id"), api, status)
-        responses.write.mode("append").parquet(FETCH_LOG.path(landing_dir))
+        _fetch_legs(due.repartitionById(tasks, task), api, status).write.mode("append").parquet(log_path)
+    return files.entry_names(spark, log_path) - older_files
 
 
 def _in_steps(legs: DataFrame, steps: int, files_per_step: int) -> Iterator[DataFrame]:

@@ -207,6 +207,11 @@ class DatedTable:
         self._finish_interrupted_rewrite()
         return self.read(dates)
 
+    def recovered_dates(self) -> set[date | None]:
+        """The dates that have a folder, after completing any rewrite that was cut short."""
+        self._finish_interrupted_rewrite()
+        return self.stored_dates()
+
     def complete_through(self) -> date | None:
         """The date from which an incremental load goes on; ``None`` if it must start from the beginning."""
         noted = files.read_note(self.spark, self._complete_note)
