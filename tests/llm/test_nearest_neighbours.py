@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import frame, sample_table
 from tests.support import rows_of
 from ticketrail.llm import jobs
 from ticketrail.llm.centroid_graph import CentroidGraph, nearest_centroids
-from ticketrail.llm.nearest_neighbours import IndexSettings, build_index
+from ticketrail.llm.nearest_neighbours import IndexSettings, _scan, build_index
 
 VECTORS = "vec_id LONG, embedding ARRAY<FLOAT>"
 
@@ -31,6 +33,12 @@ def recall(found: list[tuple], expected: list[tuple]) -> float:
     return len(without_rank[0] & without_rank[1]) / len(expected)
 
 
+def tile_of(postings: list[tuple], queries: list[tuple]) -> pa.RecordBatch:
+    ids, vectors = zip(*postings, *queries)
+    is_query = [False] * len(postings) + [True] * len(queries)
+    return pa.record_batch({"tile": [0] * len(ids), "is_query": is_query, "id": ids, "vector": vectors})
+
+
 def test_the_job_reaches_its_recall_with_full_and_ordered_lists(spark, sample_dir):
     vectors = np.array(sample_table(sample_dir, "embeddings")["embedding"].to_pylist())
     expected = brute_force(vectors, range(0, len(vectors), 20), 20)
@@ -86,3 +94,23 @@ def test_without_candidates_nothing_is_found(spark, rows):
     index, queries = build_index(frame(spark, rows, VECTORS)), frame(spark, [(0, [1.0, 2.0, 3.0])], VECTORS)
     assert index.search(queries, 5, index.ratio_for_recall(queries, 5)).collect() == []
     assert index.search(queries.limit(0), 5, index.ratio_for_recall(queries.limit(0), 5)).collect() == []
+
+
+def test_a_list_is_scored_exactly_without_a_copy_of_the_vectors_for_each_pair():
+    vectors = np.random.default_rng(5).normal(size=(200, 512))
+    tile = tile_of(list(enumerate(vectors)), list(enumerate(vectors)))
+    (found,) = _scan(tile, 20)
+    expected = [row[2:] for row in brute_force(vectors, range(200), 20)]
+    assert list(zip(found["ids"].flatten().to_pylist(), found["scores"].flatten().to_pylist())) == expected
+
+    tracemalloc.start()
+    list(_scan(tile, 20))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 4 * tile.nbytes
+
+
+def test_among_many_copies_the_smallest_ids_win_and_a_repeated_id_has_its_best_score():
+    postings = [(number, [1.0]) for number in range(50, 0, -1)] + [(40, [3.0]), (2, [-1.0]), (3, [1.0])]
+    (found,) = _scan(tile_of(postings, [(1, [1.0]), (1, [1.0])]), 4)
+    assert found.to_pylist() == [{"query_id": 1, "ids": [40, 2, 3, 4], "scores": [3.0, 1.0, 1.0, 1.0]}]

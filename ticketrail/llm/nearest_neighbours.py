op4_nearest_neighbours: do less work for each pair of vectors

Symptom: The search took 1,076 CPU seconds a GB, half of them in Python while scanning the posting lists.
Evidence: A profile showed both vectors copied for every shortlisted pair and all pairs sorted three times by every key; the sample's sort also hashed both vectors at every comparison.
Fix: Sum scores a component at a time in the same order, sort a shortlist only when ties make it too long, sort by later keys only within ties, and sort the sample by a stored hash.
Effect: at 0.6 GB of input CPU 198 -> 172 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8422 -> 5032 s, shuffle 60.93 -> 60.93 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 44 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 194 -> 202 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,6 @@ log = logging.getLogger(__name__)
 
 _FINDS = "query_id LONG, ids ARRAY<LONG>, scores ARRAY<DOUBLE>"
 _SCORES_AT_ONCE = 2**20
-_PAIRS_AT_ONCE = 2**12
 # The ratios tried are 1 plus a power of two between these.
 _LEAST_EXPONENT, _GREATEST_EXPONENT, _BISECTIONS = -30.0, 30.0, 11
 
@@ -176,8 +176,9 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def _sample(points: DataFrame, size: int, of: int) -> pa.Table:
     """At most ``size`` rows, the same however they are partitioned. Tasks send in only about twice as many."""
-    draw = F.xxhash64("id", "vector") / 2.0**64 + 0.5
-    return points.where(draw * of <= 2 * size + 20).orderBy(draw).limit(size).toArrow()
+    # Sorting by the expression itself would hash both vectors again at every comparison.
+    drawn = points.withColumn("draw", F.xxhash64("id", "vector") / 2.0**64 + 0.5)
+    return drawn.where(F.col("draw") * of <= 2 * size + 20).orderBy("draw").limit(size).drop("draw").toArrow()
 
 
 def _lifted(vectors: pa.Array, width: int, longest: float) -> np.ndarray:
@@ -230,23 +231,39 @@ def _leaders(
     for part in slices(np.full(len(queries), len(ids)), _SCORES_AT_ONCE):
         rough = queries[part] @ vectors.T
         bar = np.partition(rough, -places, axis=1)[:, -places] - margins[part]
-        query, found = np.nonzero((rough >= bar[:, None]) & (query_ids[part, None] != ids))
-        scores = np.empty(len(query))
-        for pairs in slices(np.ones(len(query)), _PAIRS_AT_ONCE):
-            scores[pairs] = np.cumsum(queries[part][query[pairs]] * vectors[found[pairs]], axis=1)[:, -1]
+        is_listed = (rough >= bar[:, None]) & (query_ids[part, None] != ids)
+        query, found = np.divmod(np.flatnonzero(is_listed), len(ids))
+        shortlists = Ragged.of_lengths(found, np.bincount(query, minlength=len(rough)))
+        scores = _inner_products(queries[part], vectors, shortlists)
         # Copies of a vector all tie, which can make a shortlist as long as the list.
-        order = np.lexsort((ids[found], -scores, query))
-        leading = order[Ragged(order, run_offsets(query)).positions() < places]
-        yield query_ids[part][query[leading]], ids[found[leading]], scores[leading]
+        if (shortlists.lengths > places).any():
+            leading = _order(query, -scores, ids[found])[shortlists.positions() < places]
+            query, found, scores = query[leading], found[leading], scores[leading]
+        yield query_ids[part][query], ids[found], scores
+
+
+def _inner_products(queries: np.ndarray, vectors: np.ndarray, shortlists: Ragged) -> np.ndarray:
+    """Each query's scores with its shortlist, summed a component at a time so that no vector is copied per pair."""
+    scores = np.full(len(shortlists.values), -0.0)  # Unlike 0.0, this start keeps the sign of a zero.
+    lengths = shortlists.lengths
+    for of_queries, of_vectors in zip(queries.T, vectors.T):
+        scores += of_queries.repeat(lengths) * np.ascontiguousarray(of_vectors)[shortlists.values]
+    return scores
+
+
+def _order(*keys: np.ndarray) -> np.ndarray:
+    """A stable order by the keys. Arrow sorts by a later key only within ties, where ``lexsort`` sorts all by each."""
+    columns = pa.record_batch({f"key_{number}": key for number, key in enumerate(keys)})
+    return pc.sort_indices(columns, [(name, "ascending") for name in columns.column_names]).to_numpy()
 
 
 def _best(finds: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> pa.RecordBatch:
     """One row for each query, with its ``k`` best different ids in order."""
     nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     query, ids, scores = map(np.concatenate, zip(nothing, *finds))
-    order = np.lexsort((-scores, ids, query))
+    order = _order(query, ids, -scores)
     order = order[run_offsets(query[order], ids[order])[:-1]]
-    order = order[np.lexsort((-scores[order], query[order]))]
+    order = order[_order(query[order], -scores[order])]
     ranked = Ragged(order, run_offsets(query[order]))
     best = ranked.without(ranked.positions() >= k)
     lists = {name: best.holding(values[best.values]).to_lists() for name, values in (("ids", ids), ("scores", scores))}
