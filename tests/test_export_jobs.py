@@ -177,6 +177,39 @@ def test_a_restatement_rewrites_only_dates_with_late_rows(spark, data_dir_of, ou
     assert files_of(f"{output_dir}/summary", NEXT_TEN.date()) == untouched
 
 
+def test_a_restatement_parses_the_export_once_and_each_table_reads_only_its_rows(spark, data_dir_of, output_dir):
+    data_dir = data_dir_of(pos_orders=[*map(order, range(99)), order(99, loaded_at=NEXT_TEN)])
+
+    read, written = rows_moved(spark, lambda: late_order_restatement(spark, data_dir, output_dir=output_dir).collect())
+
+    # The export is read twice, and for each of the two reports its valid orders are read four times.
+    assert read < 11 * 100
+    # The parsed rows, and then each report's orders and its summary row.
+    assert written == 100 + (99 + 1) + (100 + 1)
+
+
+def test_a_restatement_of_odd_rows_is_repeatable_and_stores_what_a_backfill_does(spark, data_dir_of, tmp_path):
+    days = [TEN + timedelta(days=number) for number in range(4)]
+    late = {"loaded_at": datetime(2024, 2, 1)}
+    rows = [
+        *[order(1, code=None), order(2, seconds=None), order(3, branch=None), order(4, **late), order(4, **late)],
+        *[order(5, seconds=None, at=days[1]), order(6, at=days[1], loaded_at=None)],
+        *[order(7, at=days[2], **late), order(8, at=days[2], branch=None, **late)],
+        *[order(9, at=days[3]), order(10, business_date=None)],
+    ]
+    data_dir, restated, backfilled = data_dir_of(pos_orders=rows), tmp_path / "restated", tmp_path / "backfilled"
+
+    for _ in range(2):
+        changes = late_order_restatement(spark, data_dir, output_dir=str(restated))
+        totals = rows_of(changes, "business_date", "first_total", "total_orders")
+        assert totals == [(DAY, 1, 3), (days[1].date(), 0, 2), (days[2].date(), 0, 1)]
+
+    backfill_reports(spark, data_dir, output_dir=str(backfilled))
+    for name in ("summary", "valid_orders", "invalid_orders", "unreported_rows"):
+        assert_same_rows(spark.read.parquet(str(restated / name)), spark.read.parquet(str(backfilled / name)))
+    assert (restated / "published_dates.json").read_text() == (backfilled / "published_dates.json").read_text()
+
+
 def test_a_second_csv_export_replaces_the_first(spark, data_dir_of, output_dir):
     first = [order(1), order(2, seconds=None), order(3, at=NEXT_TEN)]
     report_csv_export(spark, data_dir_of(pos_orders=first), output_dir=output_dir)

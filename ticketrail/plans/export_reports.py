late_order_restatement: make both reports from one parse

Symptom: The job scanned the export six times and parsed it four times, and every output table read the whole staged copy.
Evidence: On 2.5 million export rows the profiler counted 54,858,995 rows read, 21 Parquet scans, 48 stages and 1,904 CPU seconds a GB.
Fix: One backfill stages the rows once, filed by kind and by whether they were in time, and publishes the first report and then the rerun from that; the first figures are read from the stored first summary.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 724 s, shuffle 2.85 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 3.94 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4370 -> 3710 s, shuffle 16.80 -> 17.02 GB, spill 0.00 -> 0.00 GB, read 49.89 -> 23.94 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1089 -> 696 s, shuffle 2.85 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 3.93 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions import times
@@ -52,6 +52,10 @@ SHEET_TITLES = {"valid_orders": "Valid Orders", "invalid_orders": "Invalid Order
 # In the ledger: this date has a report, but the next backfill must publish it again.
 _UNCHECKED = "unchecked"
 _REPORT_INPUT = (*TIMING_COLUMNS, "centiminutes", "is_delayed", "created_at")
+# The kinds of staged rows.
+_VALID, _INVALID, _UNREPORTED = range(3)
+
+Ledger = dict[date | None, str]
 
 
 def branch_report_full(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -107,7 +111,14 @@ def publish_day(
 
 
 def backfill(
-    export: DataFrame, output_dir: str, edition: Edition = FULL, rules: Rules = DEFAULT_RULES, dates_per_step: int = 92
+    export: DataFrame,
+    output_dir: str,
+    edition: Edition = FULL,
+    rules: Rules = DEFAULT_RULES,
+    dates_per_step: int = 92,
+    *,
+    is_in_time: Column | None = None,
+    on_first_summary: Callable[[DataFrame], None] | None = None,
 ) -> ReportStore:
     """Bring every business date that ``export`` covers up to date; one that no longer reports is emptied.
 
@@ -116,19 +127,25 @@ def backfill(
     A ledger beside the tables holds a fingerprint of the raw rows of every fully published date, so unchanged
     dates cost one scan and are neither parsed nor copied. A date loses its fingerprint before it is rewritten
     and gets the new one once all tables have it, so a restart redoes only the step that was cut short.
+
+    With ``is_in_time``, a condition on the export's rows and their ``day``, a date that has no report yet first
+    gets one of those rows alone, and is published again only if it has others. ``on_first_summary`` is given the
+    stored summary of the first reports before any is replaced. Both reports come from one parse.
     """
     store = _report_store(export, output_dir, edition, rules)
-    ledger, fingerprints = _read_ledger(store), _fingerprints(export, rules)
+    is_in_time = F.lit(False) if is_in_time is None else is_in_time.eqNullSafe(True)
+    ledger, (fingerprints, first_marks) = _read_ledger(store), _fingerprints(export, is_in_time, rules)
     changed = sorted((day for day, mark in fingerprints.items() if ledger.get(day) != mark), key=str)
+    first = {day: mark for day, mark in first_marks.items() if day not in ledger}
+    final = {day: fingerprints[day] for day in changed if first.get(day) != fingerprints[day]}
     steps = list(batched(changed, dates_per_step))
     if steps:
         with files.staging_folder(store.spark, shared_folder(store.spark)) as folder:
-            staged = _staged_by_step(export, steps, folder, rules)
-            for number, dates in enumerate(steps):
-                _write_ledger(store, ledger | dict.fromkeys(dates, _UNCHECKED))
-                _publish_step(staged.where(F.col("step") == number), dates, store)
-                ledger |= {day: fingerprints[day] for day in dates}
-                _write_ledger(store, ledger)
+            staged = _staged_by_step(export, steps, is_in_time, folder, rules)
+            _publish_steps(staged.where("is_in_time"), steps, first, store)
+            if first and on_first_summary:
+                on_first_summary(store.read_summary(first))
+            _publish_steps(staged, steps, final, store, only_growing=first)
     log.info("Published %d dates; %d were up to date.", len(changed), len(fingerprints) - len(changed))
     return store
 
@@ -164,15 +181,21 @@ def late_order_restatement(
     """
     export, output_dir = POS_ORDERS.read(spark, data_dir), output_folder(spark, output_dir, "late_order_restatement")
     first_run = times.midnight_after(F.col("day")) + F.lit(first_run_hour).cast("interval hour")
-    in_time = _with_day(export).where(F.col("loaded_at") <= first_run)
+    is_in_time = F.col("loaded_at") <= first_run
+    in_time = _with_day(export).where(is_in_time)
 
+    # An earlier run's first reports may have been replaced since, so only their figures are computed anew.
     published = _read_ledger(_report_store(export, output_dir, FULL, rules))
-    backfill(in_time.where(~on_dates("day", published)), output_dir, FULL, rules)
-    store = backfill(export, output_dir, FULL, rules)
-
-    key, first_orders = ["business_date", *BRANCH], accepted(classify_export(in_time, rules))
+    first_orders = accepted(classify_export(in_time.where(on_dates("day", published)), rules))
     first_dates = distinct_dates(dates_with_report(first_orders), "business_date")
-    first = full_summary(first_orders.where(on_dates("business_date", first_dates)), ["business_date"])
+    firsts = [full_summary(first_orders.where(on_dates("business_date", first_dates)), ["business_date"])]
+
+    def keep(summary: DataFrame) -> None:
+        firsts.append(checkpoint(summary))
+
+    store = backfill(export, output_dir, FULL, rules, is_in_time=is_in_time, on_first_summary=keep)
+
+    key, first = ["business_date", *BRANCH], reduce(DataFrame.unionByName, firsts)
     compared = store.read_summary().alias("now").join(first.alias("first"), key, "left")
     return compared.select(
         *key,
@@ -221,30 +244,65 @@ def _with_day(export: DataFrame) -> DataFrame:
     return with_columns_once(export.drop("day"), day=times.parse_date(F.col("business_date")))
 
 
-def _fingerprints(export: DataFrame, rules: Rules) -> dict[date | None, str]:
-    """For each date that has rows of any status, a digest of all that its report depends on."""
+def _fingerprints(export: DataFrame, is_in_time: Column, rules: Rules) -> tuple[Ledger, Ledger]:
+    """For each date that has rows of any status, a digest of all that its report depends on.
+
+    The second ledger is for reports of the rows in time. Only a date that has no others gets its digest there.
+    """
     raw = ("reference", "status", "subtotal_price", "created_at", "account_id", "branch_key", "loaded_at", "branch")
     nested = ("branch.reference", "meta.pos.kitchen_received_at", "meta.pos.kitchen_done_at")
-    per_date = _with_day(export).groupBy("day").agg(fingerprint("business_date", *raw, *nested))
-    return {day: f"{mark} {rules.status} {rules.threshold_minutes:g} {rules.zone}" for day, mark in per_date.collect()}
+    figures = fingerprint("business_date", *raw, *nested), F.bool_or(is_in_time), F.every(is_in_time)
+    marks, first_marks = {}, {}
+    for day, digest, any_in_time, all_in_time in _with_day(export).groupBy("day").agg(*figures).collect():
+        marks[day] = f"{digest} {rules.status} {rules.threshold_minutes:g} {rules.zone}"
+        if any_in_time:
+            first_marks[day] = marks[day] if all_in_time else _UNCHECKED
+    return marks, first_marks
+
 
+def _staged_by_step(
+    export: DataFrame, steps: Sequence[Dates], is_in_time: Column, folder: str, rules: Rules
+) -> DataFrame:
+    """Parse the rows of the steps' dates once, into a folder for each ``step``, ``kind`` and ``is_in_time``.
 
-def _staged_by_step(export: DataFrame, steps: Sequence[Dates], folder: str, rules: Rules) -> DataFrame:
-    """Parse the rows of the steps' dates once, into a folder for each ``step``."""
+    Valid and invalid orders share no file, so Parquet's null counts let a reader of either skip the others.
+    """
     if all(None not in dates for dates in steps):
         export = export.where(F.col("business_date").isin([day.isoformat() for dates in steps for day in dates]))
     step = F.coalesce(*(F.when(on_dates("day", dates), number) for number, dates in enumerate(steps)))
     rows = classify_export(_with_day(export).withColumn("step", step).where(F.col("step").isNotNull()), rules)
     rows = rows.withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.col("day").isNull(), "undated")))
     unreported = F.when(F.col("reject_reason").isNotNull(), F.struct(*SET_ASIDE_COLUMNS)).alias("unreported")
-    rows = rows.select(*_REPORT_INPUT, unreported, "step")
-    rows.write.mode("append").partitionBy("step").parquet(folder)
-    return export.sparkSession.read.schema(rows.schema).parquet(folder)
+    kind = F.when(F.isnotnull("reject_reason"), _UNREPORTED).when(F.isnull("period_minutes"), _INVALID)
+    # The three are digits of one folder number, since every partition column widens the rows that the writer sorts.
+    part = F.col("step") * 100 + kind.otherwise(_VALID) * 10 + is_in_time.cast("int")
+    rows = rows.select(*_REPORT_INPUT, unreported, part.alias("part"))
+    rows.write.mode("append").partitionBy("part").parquet(folder)
+    staged = export.sparkSession.read.schema(rows.schema).parquet(folder)
+    return staged.selectExpr("*", "part div 100 AS step", "part div 10 % 10 AS kind", "part % 10 = 1 AS is_in_time")
+
+
+def _publish_steps(
+    staged: DataFrame, steps: Sequence[Dates], marks: Ledger, store: ReportStore, only_growing: Dates = ()
+) -> None:
+    """Publish the dates of ``marks`` a step at a time, and enter each in the ledger once all tables have it.
+
+    The dates in ``only_growing`` have lost no row since they were stored, so no table needs emptying for them.
+    """
+    ledger = _read_ledger(store)
+    for number, step in enumerate(steps):
+        if dates := [day for day in step if day in marks]:
+            _write_ledger(store, ledger | dict.fromkeys(dates, _UNCHECKED))
+            rows = staged.where((F.col("step") == number) & on_dates("business_date", dates))
+            _publish_step(rows, [day for day in dates if day not in only_growing], store)
+            ledger |= {day: marks[day] for day in dates}
+            _write_ledger(store, ledger)
 
 
 def _publish_step(rows: DataFrame, dates: Dates, store: ReportStore) -> None:
-    orders = rows.where(F.col("unreported").isNull())
-    unreported = rows.where(F.col("unreported").isNotNull()).select("unreported.*", "business_date")
+    """Make ``rows`` the whole content of their dates in every table, and empty any other of ``dates``."""
+    orders = rows.where(F.col("kind") != _UNREPORTED)
+    unreported = rows.where(F.col("kind") == _UNREPORTED).select("unreported.*", "business_date")
     aside = DatedTable(store.spark, f"{store.folder}/unreported_rows", unreported.schema)
 
     def publish() -> None:
@@ -254,11 +312,11 @@ def _publish_step(rows: DataFrame, dates: Dates, store: ReportStore) -> None:
     in_parallel(store.spark, [publish, lambda: aside.replace_dates(unreported, dates)])
 
 
-def _read_ledger(store: ReportStore) -> dict[date | None, str]:
+def _read_ledger(store: ReportStore) -> Ledger:
     ledger = files.read_note(store.spark, f"{store.folder}/published_dates.json") or {}
     return {date.fromisoformat(day) if day else None: mark for day, mark in ledger.items()}
 
 
-def _write_ledger(store: ReportStore, ledger: dict[date | None, str]) -> None:
+def _write_ledger(store: ReportStore, ledger: Ledger) -> None:
     content = dict(sorted((day.isoformat() if day else "", mark) for day, mark in ledger.items()))
     files.write_note(store.spark, f"{store.folder}/published_dates.json", content)
